@@ -1,0 +1,196 @@
+"""Keeping stored tables current as later data arrives.
+
+Each run reads and rewrites only the partitions that its new rows touch, and commits its rows and
+its progress together. A run can be stopped anywhere and started again, or simply repeated.
+"""
+
+from collections.abc import Sequence
+from datetime import datetime, timedelta
+from itertools import pairwise
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from faregate.functions.clock import month_start, wall_clock
+from faregate.operators.records import (
+    hourly_totals,
+    service_date,
+    valid_counts,
+    with_hour_as_text,
+)
+from faregate.operators.validation import valid_lines
+from faregate.schemas import DEFAULT_YEAR, HOURLY_KEY, HOURLY_SCHEMA, RECORD, RECORD_SCHEMA, STATION
+from faregate.sources.scratch import materialized, scratch_folder
+from faregate.sources.tables import read_raw_lines, read_table
+from faregate.sources.versioned import VersionedTable
+
+COUNT_KEY = ("transit_timestamp", STATION, "payment_method", "fare_class_category")
+
+
+def record_table(spark: SparkSession, location: str) -> VersionedTable:
+    """Distinct records with the time each first landed, stored by month."""
+    schema = f"{RECORD_SCHEMA}, first_landed_at TIMESTAMP_NTZ"
+    return VersionedTable(spark, location, schema, month_start(F.col("hour_start")))
+
+
+def load_new_lines(
+    records: VersionedTable,
+    lines: DataFrame,
+    before: datetime | None = None,
+    year: int = DEFAULT_YEAR,
+) -> None:
+    """Add the records that the table lacks from the lines landed since its last load.
+
+    `before` ends the period to load; without it, everything that has landed is taken. Older lines
+    are left out by a filter on `landed_at`, so they are never parsed again.
+    """
+    since, before = _next_period(records, lines, "landed_at", before)
+    if before is None:
+        return
+    landed = (
+        valid_lines(lines.where(_between("landed_at", since, before)), [year])
+        .groupBy(*RECORD)
+        .agg(F.min("landed_at").alias("first_landed_at"))
+    )
+    if since is None:
+        records.append(landed, loaded_before=before.isoformat())
+        return
+    with materialized(landed, records.spark) as candidates:
+        stored = records.read(records.partitions_of(candidates))
+        missing = candidates.join(stored, list(RECORD), "left_anti")
+        records.append(missing, loaded_before=before.isoformat())
+
+
+def count_table(spark: SparkSession, location: str) -> VersionedTable:
+    """The latest statement of every count, withdrawals included, stored by month."""
+    schema = (
+        "transit_timestamp TIMESTAMP_NTZ, station_complex_id STRING, payment_method STRING, "
+        "fare_class_category STRING, ridership INT, received_at TIMESTAMP_NTZ"
+    )
+    return VersionedTable(spark, location, schema, month_start(F.col("transit_timestamp")))
+
+
+def merge_counts(counts: VersionedTable, fare_counts: DataFrame) -> None:
+    """Merge a batch of feed rows: per count, the latest statement wins, then the higher one.
+
+    A withdrawal stays in the table as the winning row, so batches may come in any order and a
+    replayed one revives nothing.
+    """
+    statements = fare_counts.select(*COUNT_KEY, "ridership", "received_at").dropna()
+    counts.merge(statements, _latest_statements)
+
+
+def current_counts(counts: VersionedTable) -> DataFrame:
+    """The counts that have not been withdrawn."""
+    return counts.read().where(F.col("ridership") > 0)
+
+
+def _latest_statements(statements: DataFrame) -> DataFrame:
+    latest = F.max(F.struct("received_at", "ridership")).alias("latest")
+    winners = statements.groupBy(*COUNT_KEY).agg(latest)
+    return winners.select(*COUNT_KEY, "latest.ridership", "latest.received_at")
+
+
+def hourly_table(spark: SparkSession, location: str) -> VersionedTable:
+    """Hourly totals of the feed, stored by date."""
+    return VersionedTable(spark, location, HOURLY_SCHEMA, service_date())
+
+
+def refresh_hours(
+    hourly: VersionedTable,
+    fare_counts: DataFrame,
+    before: datetime | None = None,
+    year: int = DEFAULT_YEAR,
+) -> DataFrame:
+    """Rebuild the dates that rows received since the last refresh touch; return what changed.
+
+    `fare_counts` is the whole feed, not just its new rows: only a date's earlier rows can tell
+    whether a later one is a repeat.
+    """
+    since, before = _next_period(hourly, fare_counts, "received_at", before)
+    if before is None:
+        return _changes(hourly.read([]), hourly.read([]))
+    known = valid_counts(fare_counts.where(_between("received_at", None, before)), year)
+    dates = hourly.partitions_of(known.where(_between("received_at", since, None)))
+    old = hourly.read(dates)
+    records = known.where(_on_dates("transit_timestamp", dates)).select(*RECORD).distinct()
+    hourly.replace(dates, hourly_totals(records), loaded_before=before.isoformat())
+    return _changes(old, hourly.read(dates))
+
+
+def _changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    old_total = F.col("old_total")
+    return (
+        new.withColumnRenamed("total_ridership", "new_total")
+        .join(old.withColumnRenamed("total_ridership", "old_total"), list(HOURLY_KEY), "left")
+        .where(~old_total.eqNullSafe(F.col("new_total")))
+        .select(
+            *HOURLY_KEY,
+            "old_total",
+            "new_total",
+            F.when(old_total.isNull(), "inserted").otherwise("updated").alias("change_kind"),
+        )
+    )
+
+
+def _next_period(
+    table: VersionedTable, rows: DataFrame, arrival: str, before: datetime | None
+) -> tuple[datetime | None, datetime | None]:
+    """Start and end of the arrival times to load. The end is None if there is nothing to do."""
+    noted = table.note.get("loaded_before")
+    since = datetime.fromisoformat(noted) if noted else None
+    if before is None:
+        latest = rows.where(_between(arrival, since, None)).agg(F.max(arrival)).first()[0]
+        return since, latest and latest + timedelta(microseconds=1)
+    return since, before if since is None or since < before else None
+
+
+def _between(column: str, start: datetime | None, end: datetime | None) -> Column:
+    """Whether a time lies from `start` up to but excluding `end`; None leaves that side open."""
+    started = F.col(column) >= wall_clock(start) if start else F.lit(True)
+    return started & (F.col(column) < wall_clock(end)) if end else started
+
+
+def _on_dates(column: str, dates: Sequence[str]) -> Column:
+    """Whether a time falls on one of the sorted `dates`, with their span as a filter for the scan."""
+    if not dates:
+        return F.lit(False)
+    days = [datetime.fromisoformat(day) for day in dates]
+    span = _between(column, days[0], days[-1] + timedelta(days=1))
+    return span & F.col(column).cast("date").isin([day.date() for day in days])
+
+
+def incremental_file_load(
+    spark: SparkSession,
+    data_dir: str,
+    cutoffs: Sequence[datetime] = (datetime(2024, 7, 1), datetime(2024, 11, 1)),
+) -> DataFrame:
+    """Load the raw lines in one run per landing period, and return the stored records."""
+    lines = read_raw_lines(spark, data_dir)
+    records = record_table(spark, scratch_folder(spark, "records"))
+    for before in (*cutoffs, None):
+        load_new_lines(records, lines, before)
+    return with_hour_as_text(records.read())
+
+
+def upsert_restated_counts(
+    spark: SparkSession,
+    data_dir: str,
+    cutoffs: Sequence[datetime] = (datetime(2024, 2, 1), datetime(2024, 4, 1)),
+) -> DataFrame:
+    """Merge the feed in one batch per arrival period, and return the counts that stand."""
+    feed = read_table(spark, data_dir, "fare_counts")
+    counts = count_table(spark, scratch_folder(spark, "counts"))
+    for start, end in pairwise((None, *cutoffs, None)):
+        merge_counts(counts, feed.where(_between("received_at", start, end)))
+    return current_counts(counts)
+
+
+def refresh_changed_hours(
+    spark: SparkSession, data_dir: str, first_build_before: datetime = datetime(2024, 3, 15)
+) -> DataFrame:
+    """Store the hourly totals known on one day, refresh them, and return the totals that changed."""
+    feed = read_table(spark, data_dir, "fare_counts")
+    hourly = hourly_table(spark, scratch_folder(spark, "hourly"))
+    refresh_hours(hourly, feed, first_build_before)
+    return refresh_hours(hourly, feed)
