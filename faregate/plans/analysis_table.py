@@ -7,6 +7,7 @@ from faregate.reports.weather import read_weather_days
 from faregate.schemas import STATION
 from faregate.sources.parquet import publish
 from faregate.sources.scratch import scratch_folder
+from faregate.sources.tables import fitting_period
 
 
 def analysis_rows(weather_days: DataFrame, assigned_reports: DataFrame) -> DataFrame:
@@ -36,4 +37,5 @@ def station_day_analysis_table(
     """
     assigned = station_reports(*read_reports_and_stations(spark, data_dir))
     rows = analysis_rows(read_weather_days(spark, data_dir), assigned)
-    return publish(rows, name, location or scratch_folder(spark, "analysis"), "service_date")
+    period = fitting_period(spark, data_dir, "fare_counts")
+    return publish(rows, name, location or scratch_folder(spark, "analysis"), period)

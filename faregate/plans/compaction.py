@@ -9,12 +9,14 @@ from faregate.functions.timestamps import exact_hour
 from faregate.operators.cleaned_text import cleaned_fields
 from faregate.operators.projection import with_columns_once
 from faregate.schemas import DEFAULT_YEAR, RECORD
-from faregate.sources.parquet import write_by_month
+from faregate.sources.parquet import Period, write_hourly_table
 from faregate.sources.scratch import scratch_folder
-from faregate.sources.tables import read_table
+from faregate.sources.tables import fitting_period, read_table
 
 
-def compact(cleaned_lines: DataFrame, base: str, year: int = DEFAULT_YEAR) -> DataFrame:
+def compact(
+    cleaned_lines: DataFrame, base: str, year: int = DEFAULT_YEAR, period: Period = Period.DAY
+) -> DataFrame:
     """Write the distinct records to `base/records`, and return them as read back.
 
     Each record tells how many `copies` it had and in how many `files`. Lines that are not exactly a
@@ -27,7 +29,7 @@ def compact(cleaned_lines: DataFrame, base: str, year: int = DEFAULT_YEAR) -> Da
         .groupBy(*RECORD)
         .agg(F.count("*").alias("copies"), F.count_distinct("file_name").alias("files"))
     )
-    return write_by_month(records, f"{base}/records")
+    return write_hourly_table(records, f"{base}/records", period)
 
 
 def _with_soundness(cleaned_lines: DataFrame, year: int) -> DataFrame:
@@ -46,4 +48,6 @@ def _with_soundness(cleaned_lines: DataFrame, year: int) -> DataFrame:
 
 def compact_cleaned_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compact the stored cleaned lines into a typed table in which no record counts twice."""
-    return compact(read_table(spark, data_dir, "cleaned_lines"), scratch_folder(spark, "compact"))
+    cleaned_lines = read_table(spark, data_dir, "cleaned_lines")
+    period = fitting_period(spark, data_dir, "cleaned_lines")
+    return compact(cleaned_lines, scratch_folder(spark, "compact"), period=period)

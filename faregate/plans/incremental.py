@@ -11,26 +11,22 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faregate.functions.clock import month_start, wall_clock
-from faregate.operators.records import (
-    hourly_totals,
-    service_date,
-    valid_counts,
-    with_hour_as_text,
-)
+from faregate.functions.clock import wall_clock
+from faregate.operators.records import hourly_totals, valid_counts, with_hour_as_text
 from faregate.operators.validation import valid_lines
 from faregate.schemas import DEFAULT_YEAR, HOURLY_KEY, HOURLY_SCHEMA, RECORD, RECORD_SCHEMA, STATION
+from faregate.sources.parquet import Period
 from faregate.sources.scratch import materialized, scratch_folder
-from faregate.sources.tables import read_raw_lines, read_table
+from faregate.sources.tables import fitting_period, read_raw_lines, read_table
 from faregate.sources.versioned import VersionedTable
 
 COUNT_KEY = ("transit_timestamp", STATION, "payment_method", "fare_class_category")
 
 
-def record_table(spark: SparkSession, location: str) -> VersionedTable:
-    """Distinct records with the time each first landed, stored by month."""
+def record_table(spark: SparkSession, location: str, period: Period = Period.DAY) -> VersionedTable:
+    """Distinct records with the time each first landed."""
     schema = f"{RECORD_SCHEMA}, first_landed_at TIMESTAMP_NTZ"
-    return VersionedTable(spark, location, schema, month_start(F.col("hour_start")))
+    return VersionedTable.create_if_missing(spark, location, schema, "hour_start", period)
 
 
 def load_new_lines(
@@ -41,10 +37,10 @@ def load_new_lines(
 ) -> None:
     """Add the records that the table lacks from the lines landed since its last load.
 
-    `before` ends the period to load; without it, everything that has landed is taken. Older lines
+    `before` ends the span to load; without it, everything that has landed is taken. Older lines
     are left out by a filter on `landed_at`, so they are never parsed again.
     """
-    since, before = _next_period(records, lines, "landed_at", before)
+    since, before = _arrivals_to_load(records, lines, "landed_at", before)
     if before is None:
         return
     landed = (
@@ -61,13 +57,13 @@ def load_new_lines(
         records.append(missing, loaded_before=before.isoformat())
 
 
-def count_table(spark: SparkSession, location: str) -> VersionedTable:
-    """The latest statement of every count, withdrawals included, stored by month."""
+def count_table(spark: SparkSession, location: str, period: Period = Period.DAY) -> VersionedTable:
+    """The latest statement of every count, withdrawals included."""
     schema = (
         "transit_timestamp TIMESTAMP_NTZ, station_complex_id STRING, payment_method STRING, "
         "fare_class_category STRING, ridership INT, received_at TIMESTAMP_NTZ"
     )
-    return VersionedTable(spark, location, schema, month_start(F.col("transit_timestamp")))
+    return VersionedTable.create_if_missing(spark, location, schema, "transit_timestamp", period)
 
 
 def merge_counts(counts: VersionedTable, fare_counts: DataFrame) -> None:
@@ -93,7 +89,7 @@ def _latest_statements(statements: DataFrame) -> DataFrame:
 
 def hourly_table(spark: SparkSession, location: str) -> VersionedTable:
     """Hourly totals of the feed, stored by date."""
-    return VersionedTable(spark, location, HOURLY_SCHEMA, service_date())
+    return VersionedTable.create_if_missing(spark, location, HOURLY_SCHEMA, "hour_start")
 
 
 def refresh_hours(
@@ -107,7 +103,7 @@ def refresh_hours(
     `fare_counts` is the whole feed, not just its new rows: only a date's earlier rows can tell
     whether a later one is a repeat.
     """
-    since, before = _next_period(hourly, fare_counts, "received_at", before)
+    since, before = _arrivals_to_load(hourly, fare_counts, "received_at", before)
     if before is None:
         return _changes(hourly.read([]), hourly.read([]))
     known = valid_counts(fare_counts.where(_between("received_at", None, before)), year)
@@ -133,7 +129,7 @@ def _changes(old: DataFrame, new: DataFrame) -> DataFrame:
     )
 
 
-def _next_period(
+def _arrivals_to_load(
     table: VersionedTable, rows: DataFrame, arrival: str, before: datetime | None
 ) -> tuple[datetime | None, datetime | None]:
     """Start and end of the arrival times to load. The end is None if there is nothing to do."""
@@ -167,7 +163,8 @@ def incremental_file_load(
 ) -> DataFrame:
     """Load the raw lines in one run per landing period, and return the stored records."""
     lines = read_raw_lines(spark, data_dir)
-    records = record_table(spark, scratch_folder(spark, "records"))
+    period = fitting_period(spark, data_dir, "ridership_lines")
+    records = record_table(spark, scratch_folder(spark, "records"), period)
     for before in (*cutoffs, None):
         load_new_lines(records, lines, before)
     return with_hour_as_text(records.read())
@@ -180,7 +177,8 @@ def upsert_restated_counts(
 ) -> DataFrame:
     """Merge the feed in one batch per arrival period, and return the counts that stand."""
     feed = read_table(spark, data_dir, "fare_counts")
-    counts = count_table(spark, scratch_folder(spark, "counts"))
+    period = fitting_period(spark, data_dir, "fare_counts")
+    counts = count_table(spark, scratch_folder(spark, "counts"), period)
     for start, end in pairwise((None, *cutoffs, None)):
         merge_counts(counts, feed.where(_between("received_at", start, end)))
     return current_counts(counts)

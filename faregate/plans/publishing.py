@@ -1,41 +1,47 @@
 """Typed hourly tables for SQL users, built straight from raw lines."""
 
 from collections.abc import Collection
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faregate.operators.records import hourly_totals, line_records, service_date
 from faregate.schemas import DEFAULT_YEAR, HISTORY_YEARS, HOURLY_KEY, HOURLY_SCHEMA, STATION
-from faregate.sources.parquet import publish, write_by_month
+from faregate.sources.parquet import Period, publish, write_hourly_table
 from faregate.sources.scratch import scratch_folder
-from faregate.sources.tables import read_raw_lines, read_table
+from faregate.sources.tables import fitting_period, read_raw_lines, read_table
 from faregate.sources.versioned import VersionedTable
 
 
 def publish_hourly(
-    lines: DataFrame, name: str, location: str, years: Collection[int] = (DEFAULT_YEAR,)
+    lines: DataFrame,
+    name: str,
+    location: str,
+    years: Collection[int] = (DEFAULT_YEAR,),
+    period: Period = Period.DAY,
 ) -> DataFrame:
-    """Publish the hourly totals of `lines` as `name`, partitioned by date, replacing earlier rows."""
+    """Publish the hourly totals of `lines` as `name`, replacing its earlier rows."""
     totals = (
         line_records(lines, years)
         .groupBy(*HOURLY_KEY)
         .agg(F.sum("ridership").alias("total_ridership"), F.count("*").alias("records"))
         .select(*HOURLY_KEY, service_date(), "total_ridership", "records")
     )
-    return publish(totals, name, location, partition_by="service_date")
+    return publish(totals, name, location, period)
 
 
 def history_table(spark: SparkSession, location: str) -> VersionedTable:
     """Hourly totals of many years, stored by year."""
-    return VersionedTable(spark, location, f"year INT, {HOURLY_SCHEMA}", F.col("year"))
+    schema = f"year INT, {HOURLY_SCHEMA}"
+    return VersionedTable.create_if_missing(spark, location, schema, "hour_start", Period.YEAR)
 
 
 def rebuild_years(history: VersionedTable, lines: DataFrame, years: Collection[int]) -> None:
     """Compute `years` anew from `lines`, in one pass, and leave all other years as they are."""
     totals = hourly_totals(line_records(lines, years))
     by_year = totals.select(F.year("hour_start").alias("year"), "*")
-    history.replace([str(year) for year in years], by_year)
+    history.replace([str(date(year, 1, 1)) for year in years], by_year)
 
 
 def with_station_details(totals: DataFrame, stations: DataFrame) -> DataFrame:
@@ -49,7 +55,9 @@ def publish_hourly_table(
     spark: SparkSession, data_dir: str, name: str = "faregate_station_hourly"
 ) -> DataFrame:
     """Publish hourly totals in the catalog, and return them as SQL users see them."""
-    return publish_hourly(read_raw_lines(spark, data_dir), name, scratch_folder(spark, "publish"))
+    lines = read_raw_lines(spark, data_dir)
+    period = fitting_period(spark, data_dir, "ridership_lines")
+    return publish_hourly(lines, name, scratch_folder(spark, "publish"), period=period)
 
 
 def backfill_all_years(spark: SparkSession, data_dir: str, rebuilt_year: int = 2023) -> DataFrame:
@@ -65,4 +73,5 @@ def hourly_with_station_details(spark: SparkSession, data_dir: str) -> DataFrame
     """Store hourly totals with each station's name, borough and position, and return them."""
     totals = hourly_totals(line_records(read_raw_lines(spark, data_dir)))
     enriched = with_station_details(totals, read_table(spark, data_dir, "station_complexes"))
-    return write_by_month(enriched, f"{scratch_folder(spark, 'details')}/hourly")
+    period = fitting_period(spark, data_dir, "ridership_lines")
+    return write_hourly_table(enriched, f"{scratch_folder(spark, 'details')}/hourly", period)

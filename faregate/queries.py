@@ -80,13 +80,13 @@ from faregate.streaming.feed import (
     stream_crowding_alerts,
     stream_on_time_totals,
     stream_station_status,
-    stream_weather_join,
 )
 from faregate.streaming.lines import (
     stream_clean_lines,
     stream_quality_counters,
     stream_station_hourly,
 )
+from faregate.streaming.weather import stream_weather_join
 
 QUERIES = {
     query.__name__: query

@@ -1,31 +1,50 @@
-"""Typed output tables, and publishing them under a name that SQL users can query."""
+"""Typed output tables, partitioned by time, and publishing them under a name for SQL users."""
 
-from pyspark.sql import DataFrame, DataFrameWriter
+from enum import StrEnum
+
+from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
-from faregate.functions.clock import month_start
 from faregate.sources.files import StoragePath, unique_name
 
 
-def partitioned_writer(frame: DataFrame, column: str) -> DataFrameWriter:
-    """A Parquet writer with one folder per value of `column` and files of a sensible size.
+class Period(StrEnum):
+    """The span of time that one partition of a stored table covers."""
+
+    DAY = "day"
+    MONTH = "month"
+    YEAR = "year"
+
+    @property
+    def column(self) -> str:
+        """The name of the partition column."""
+        return "service_date" if self is Period.DAY else f"service_{self}"
+
+    def start(self, time: str) -> Column:
+        """The first date of the period in which the column `time` lies."""
+        day = F.col(time).cast("date")
+        return day if self is Period.DAY else F.trunc(day, self.value)
+
+
+def partitioned_writer(frame: DataFrame, column: str, value: Column) -> DataFrameWriter:
+    """A Parquet writer with one folder `column=...` per `value` and files of a sensible size.
 
     Rebalancing gathers a small partition into one file and splits a large one over many tasks.
     """
+    frame = frame.withColumn(column, value)
     if frame.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true":
         frame = frame.hint("rebalance", column)
     return frame.write.format("parquet").partitionBy(column)
 
 
-def write_by_month(frame: DataFrame, folder: str) -> DataFrame:
-    """Write a new table partitioned by the month of `hour_start`, and return it as read back."""
-    monthly = frame.withColumn("month", month_start(F.col("hour_start")))
-    partitioned_writer(monthly, "month").save(str(folder))
-    return frame.sparkSession.read.schema(monthly.schema).parquet(str(folder)).drop("month")
+def write_hourly_table(frame: DataFrame, folder: str, period: Period = Period.DAY) -> DataFrame:
+    """Write a new table partitioned by the period of `hour_start`, and return it as read back."""
+    partitioned_writer(frame, period.column, period.start("hour_start")).save(str(folder))
+    return frame.sparkSession.read.schema(frame.schema).parquet(str(folder)).select(*frame.columns)
 
 
-def publish(frame: DataFrame, name: str, location: str, partition_by: str) -> DataFrame:
-    """Make `frame` the content of `name` in the catalog, and return it as read from there.
+def publish(frame: DataFrame, name: str, location: str, period: Period = Period.DAY) -> DataFrame:
+    """Make `frame`, which has a `service_date`, the content of `name` in the catalog; return that.
 
     Each publication is a table of its own, in a new folder under `location`. `name` is a view that
     is pointed at it once it is complete, so readers see the old rows or the new ones, never a mix,
@@ -35,7 +54,8 @@ def publish(frame: DataFrame, name: str, location: str, partition_by: str) -> Da
     edition = unique_name()
     folder = StoragePath(spark, location) / edition
     table = _quoted(f"{name}_{edition}")
-    partitioned_writer(frame, partition_by).saveAsTable(table, path=folder.qualified())
+    writer = partitioned_writer(frame, period.column, period.start("service_date"))
+    writer.saveAsTable(table, path=folder.qualified())
     columns = ", ".join(_quoted(column) for column in frame.columns)
     spark.sql(f"CREATE OR REPLACE VIEW {_quoted(name)} AS SELECT {columns} FROM {table}")
     return spark.table(_quoted(name))

@@ -4,9 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from faregate.schemas import TABLE_SCHEMAS
 from faregate.sources.files import StoragePath
+from faregate.sources.parquet import Period
 
-# Below this many stored bytes per core, a table has too few row groups to keep all cores busy.
-_BUSY_BYTES_PER_CORE = 8 * 1024 * 1024
+_MEGABYTE = 1 << 20
+
+# Spark cuts a table into splits of no less than this, so a small one leaves most cores idle.
+_SMALLEST_SPLIT_BYTES = 4 * _MEGABYTE
+
+# From this size on, a year of input has enough rows to fill a file for every day.
+_DAILY_FILES_FROM_BYTES = 366 * 16 * _MEGABYTE
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -25,13 +31,22 @@ def read_raw_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def spread_if_small(raw_lines: DataFrame, data_dir: str) -> DataFrame:
-    """Spread a small table of raw lines over all cores, as parsing costs far more than moving them.
+    """Spread a small table of raw lines over all cores, as parsing costs far more than moving.
 
     A large table is left alone, to be parsed where it is read.
     """
     spark = raw_lines.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    stored_bytes = StoragePath(spark, table_path(data_dir, "ridership_lines")).size()
-    if stored_bytes < cores * _BUSY_BYTES_PER_CORE:
+    if _stored_bytes(spark, data_dir, "ridership_lines") < cores * _SMALLEST_SPLIT_BYTES:
         return raw_lines.repartition(cores, "line_id")
     return raw_lines
+
+
+def fitting_period(spark: SparkSession, data_dir: str, name: str) -> Period:
+    """How to partition what is derived from a table: by day, unless that gives only tiny files."""
+    is_large = _stored_bytes(spark, data_dir, name) >= _DAILY_FILES_FROM_BYTES
+    return Period.DAY if is_large else Period.MONTH
+
+
+def _stored_bytes(spark: SparkSession, data_dir: str, name: str) -> int:
+    return StoragePath(spark, table_path(data_dir, name)).size()

@@ -1,12 +1,18 @@
 """Partitioned Parquet tables that can be changed safely while jobs may stop at any moment."""
 
 from collections.abc import Callable, Collection
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faregate.sources.files import StoragePath, unique_name
-from faregate.sources.parquet import partitioned_writer
+from faregate.sources.parquet import Period, partitioned_writer
+
+# A partition that has been appended to this often is rewritten, so small files cannot pile up.
+MAX_APPENDS = 32
+
+_PARTITION = "part"
 
 
 class VersionedTable:
@@ -16,22 +22,33 @@ class VersionedTable:
     change exists only once its manifest does, and the manifest carries the job's `note` (how far
     it has loaded, which batch it has applied), so rows and progress cannot disagree.
 
-    `partition` is an expression over the rows that gives a year, month or date. Its values pass
-    through this process, so there must be few of them. A table has one writer at a time: a handle
-    that has fallen behind fails when it tries to commit.
+    Partitions are named by their first date. A table has one writer at a time: a handle that has
+    fallen behind fails when it tries to commit.
     """
 
-    def __init__(
-        self, spark: SparkSession, location: str, schema: str, partition: Column | None = None
-    ):
+    def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self._root = StoragePath(spark, location)
-        self._manifests = self._root / "_versions"
-        self._schema = schema
-        self._partition = F.lit("all") if partition is None else partition.cast("string")
-        committed = [name for name in self._manifests.names() if name.endswith(".json")]
-        empty = {"version": 0, "folders": {}, "note": {}}
-        self._manifest = (self._manifests / committed[-1]).read_json() if committed else empty
+        versions = [name for name in (self._root / "_versions").names() if name.endswith(".json")]
+        if not versions:
+            raise FileNotFoundError(f"{location} holds no table")
+        self._manifest = (self._root / f"_versions/{versions[-1]}").read_json()
+
+    @classmethod
+    def create_if_missing(
+        cls,
+        spark: SparkSession,
+        location: str,
+        schema: str,
+        time: str | None = None,
+        period: Period = Period.DAY,
+    ) -> Self:
+        """Open a table. A new one is partitioned by the `period` of its column `time`, if any."""
+        first = _manifest_path(StoragePath(spark, location), 0)
+        if not first.exists():
+            layout = {"schema": schema, "time": time, "period": period}
+            first.write_json({**layout, "version": 0, "folders": {}, "note": {}})
+        return cls(spark, location)
 
     @property
     def note(self) -> dict:
@@ -49,40 +66,63 @@ class VersionedTable:
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced rows and of stopped runs, for a retention job to clear away."""
-        data = self._root / "data"
-        stored = {f"{data}/{write}/{p}" for write in data.names() for p in self._written(write)}
+        writes = (self._root / "data").names()
+        stored = {f"{self._root}/{path}" for w in writes for path in self._written(w).values()}
         return sorted(stored - set(self.folders()))
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The current rows. Later changes to the table do not affect the returned DataFrame."""
-        return self.spark.read.schema(self._schema).parquet(*self.folders(partitions))
+        return self.spark.read.schema(self._manifest["schema"]).parquet(*self.folders(partitions))
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
-        """The partitions that `rows` belong to."""
-        return sorted(row[0] for row in rows.select(self._partition).distinct().collect())
+        """The partitions that `rows` belong to. The calendar bounds their number."""
+        starts = rows.select(self._partition().alias("start")).distinct()
+        return sorted(name for (name,) in starts.select(F.col("start").cast("string")).collect())
 
     def append(self, rows: DataFrame, **note) -> None:
-        """Add `rows` without rewriting anything."""
-        self.replace((), rows, **note)
-
-    def replace(self, partitions: Collection[str] | None, rows: DataFrame, **note) -> None:
-        """Empty the given partitions, or with None all of them, and add `rows`, in one step."""
-        write = unique_name()
-        writer = partitioned_writer(rows.withColumn("part", self._partition), "part")
-        writer.save(f"{self._root}/data/{write}")
-        current = {} if partitions is None else self._manifest["folders"]
-        folders = {partition: current[partition] for partition in current if partition not in partitions}
-        for name in self._written(write):
-            partition = name.removeprefix("part=")
-            folders[partition] = [*folders.get(partition, ()), f"data/{write}/{name}"]
-        manifest = {"version": self._manifest["version"] + 1, "folders": folders, "note": note}
-        (self._manifests / f"{manifest['version']:010d}.json").write_json(manifest)
-        self._manifest = manifest
+        """Add `rows`. Stored rows are rewritten only to merge the files of many earlier appends."""
+        stored = self._manifest["folders"]
+        scattered = [partition for partition in stored if len(stored[partition]) >= MAX_APPENDS]
+        if scattered:
+            rows = rows.unionByName(self.read(scattered))
+        self.replace(scattered, rows, **note)
 
     def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], **note) -> None:
         """Upsert: rewrite the partitions that `rows` touch as `combine(stored rows + rows)`."""
         touched = self.partitions_of(rows) if self.folders() else []
-        self.replace(touched, combine(self.read(touched).unionByName(rows)), **note)
+        if self.folders(touched):
+            rows = rows.unionByName(self.read(touched))
+        self.replace(touched, combine(rows), **note)
+
+    def overwrite(self, rows: DataFrame, **note) -> None:
+        """Make `rows` the whole content of the table."""
+        self.replace(self._manifest["folders"], rows, **note)
+
+    def replace(self, partitions: Collection[str], rows: DataFrame, **note) -> None:
+        """Empty the given partitions and add `rows`, in one step."""
+        write = unique_name()
+        partitioned_writer(rows, _PARTITION, self._partition()).save(f"{self._root}/data/{write}")
+        stored = self._manifest["folders"]
+        folders = {name: stored[name] for name in stored if name not in partitions}
+        for name, folder in self._written(write).items():
+            folders[name] = [*folders.get(name, ()), folder]
+        version = self._manifest["version"] + 1
+        manifest = {**self._manifest, "version": version, "folders": folders, "note": note}
+        _manifest_path(self._root, version).write_json(manifest)
+        self._manifest = manifest
+
+    def _partition(self) -> Column:
+        time, period = self._manifest["time"], Period(self._manifest["period"])
+        return period.start(time) if time else F.lit("all")
+
+    def _written(self, write: str) -> dict[str, str]:
+        """The folder of each partition that one write filled, relative to the table."""
+        return {
+            name.removeprefix(f"{_PARTITION}="): f"data/{write}/{name}"
+            for name in (self._root / f"data/{write}").names()
+            if name.startswith(f"{_PARTITION}=")
+        }
+
 
-    def _written(self, write: str) -> list[str]:
-        return [name for name in (self._root / f"data/{write}").names() if name.startswith("part=")]
+def _manifest_path(root: StoragePath, version: int) -> StoragePath:
+    return root / f"_versions/{version:010d}.json"

@@ -1,155 +1,134 @@
-"""Streams over the live feed: on-time totals, crowding alerts, station status and weather.
+"""Streams over the live feed: on-time totals, crowding alerts and station status.
 
-Each `start_*` function keeps its tables and its progress in one folder and resumes from there.
+Each `start_*` function keeps a `VersionedTable` in the folder of its settings.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from faregate.functions.clock import floor_hour, hour_number, in_year, month_start, plus_hours
-from faregate.functions.numbers import finite, or_zero
-from faregate.operators.records import valid_counts
-from faregate.reports.weather import placed_observations
-from faregate.schemas import DEFAULT_YEAR, HOURLY_KEY, HOURLY_KEY_SCHEMA, RECORD, STATION
-from faregate.sources.scratch import scratch_folder
+from faregate.functions.clock import hour_number, plus_hours
+from faregate.operators.records import station_hours, valid_counts
+from faregate.schemas import HOURLY_KEY, HOURLY_KEY_SCHEMA, RECORD, STATION
+from faregate.sources.scratch import materialized
 from faregate.sources.streams import stream_table
-from faregate.sources.tables import read_table
 from faregate.sources.versioned import VersionedTable
 from faregate.streaming.updates import (
+    StreamSettings,
     first_seen,
-    is_pending,
+    is_applied,
     new_records,
+    one_off_settings,
     start,
     start_merging,
     start_updates,
     sums_by,
+    with_batch_time,
 )
 
-
-def on_time_store(spark: SparkSession, folder: str) -> VersionedTable:
-    """The hourly on-time and late riders that `start_on_time_totals` keeps."""
-    schema = f"{HOURLY_KEY_SCHEMA}, on_time_ridership BIGINT, late_ridership BIGINT"
-    return VersionedTable(spark, f"{folder}/totals", schema, month_start(F.col("hour_start")))
+_ON_TIME_SCHEMA = f"{HOURLY_KEY_SCHEMA}, on_time_ridership BIGINT, late_ridership BIGINT"
+_WINDOW_SCHEMA = (
+    "station_complex_id STRING, window_start TIMESTAMP_NTZ, window_end TIMESTAMP_NTZ, "
+    "total_ridership BIGINT"
+)
+_STATUS_SCHEMA = (
+    "station_complex_id STRING, last_hour TIMESTAMP_NTZ, last_hour_ridership BIGINT, "
+    "total_ridership BIGINT, silent_hours INT, is_silent BOOLEAN"
+)
 
 
 def start_on_time_totals(
-    fare_counts: DataFrame,
-    folder: str,
-    year: int = DEFAULT_YEAR,
-    interval: str | None = None,
-    close_after_hours: int = 48,
-) -> list[StreamingQuery]:
+    fare_counts: DataFrame, settings: StreamSettings, close_after_hours: int = 48
+) -> tuple[StreamingQuery, StreamingQuery]:
     """Total each hour's riders by whether they were reported before the hour closed.
 
     Lateness is read from a row's own times, not from when the job happens to see it: a record first
     seen late moves to the on-time total if an on-time copy turns up. A second stream sets the late
-    rows aside in `folder/late_rows`.
+    rows aside, as Parquet in the subfolder `late_rows`.
     """
-    counts = valid_counts(fare_counts, year)
-    on_time = F.col("received_at") <= plus_hours(F.col("hour_start"), close_after_hours)
-    sightings = counts.groupBy(*RECORD).agg(
-        first_seen().cast("int").alias("new"), first_seen(on_time).cast("int").alias("now_on_time")
+    table = VersionedTable.create_if_missing(
+        fare_counts.sparkSession, settings.folder, _ON_TIME_SCHEMA, "hour_start", settings.period
     )
-    riders, now_on_time = F.col("ridership"), F.col("now_on_time")
-    changes = sightings.select(
-        *HOURLY_KEY,
-        (riders * now_on_time).alias("on_time_ridership"),
-        (riders * (F.col("new") - now_on_time)).alias("late_ridership"),
+    counts = valid_counts(fare_counts, settings.year)
+    on_time = F.col("received_at") <= plus_hours(F.col("hour_start"), close_after_hours)
+    newly_seen = F.when(first_seen(), F.col("ridership")).otherwise(0)
+    newly_on_time = F.when(first_seen(on_time), F.col("ridership")).otherwise(0)
+    changes = (
+        with_batch_time(counts)
+        .groupBy(*RECORD)
+        .agg(
+            newly_on_time.alias("on_time_ridership"),
+            (newly_seen - newly_on_time).alias("late_ridership"),
+        )
+        .drop("fare_class_category", "ridership")
     )
-    table = on_time_store(fare_counts.sparkSession, folder)
+    late_folder = f"{settings.folder}/late_rows"
     late_rows = counts.where(~on_time).select(*fare_counts.columns)
-    late_folder = f"{folder}/late_rows"
-    return [
-        start_merging(changes, table, sums_by(HOURLY_KEY), folder, interval),
-        start(late_rows.writeStream.format("parquet").option("path", late_folder), late_folder, interval),
-    ]
-
-
-def alert_store(spark: SparkSession, folder: str) -> VersionedTable:
-    """The windows at or above the threshold that `start_crowding_alerts` keeps."""
-    return _window_table(spark, f"{folder}/alerts")
-
-
-def _window_table(spark: SparkSession, location: str) -> VersionedTable:
-    schema = (
-        "station_complex_id STRING, window_start TIMESTAMP_NTZ, window_end TIMESTAMP_NTZ, "
-        "total_ridership BIGINT"
+    late_writer = late_rows.writeStream.format("parquet").option("path", late_folder)
+    return (
+        start_merging(changes, table, sums_by(HOURLY_KEY), settings),
+        start(late_writer, late_folder, settings.interval),
     )
-    return VersionedTable(spark, location, schema, month_start(F.col("window_start")))
 
 
 def start_crowding_alerts(
-    fare_counts: DataFrame,
-    folder: str,
-    year: int = DEFAULT_YEAR,
-    interval: str | None = None,
-    window_hours: int = 3,
-    threshold: int = 2000,
+    fare_counts: DataFrame, settings: StreamSettings, window_hours: int = 3, threshold: int = 2000
 ) -> StreamingQuery:
     """Keep one alert per station and sliding window whose riders reach `threshold`.
 
-    The totals of all windows are kept as well, since a late row can still lift any of them.
+    A late row can still lift any window, so the totals of all are kept in the subfolder `windows`.
     """
     spark = fare_counts.sparkSession
-    windows, alerts = _window_table(spark, f"{folder}/windows"), alert_store(spark, folder)
+    layout = (_WINDOW_SCHEMA, "window_start", settings.period)
+    alerts = VersionedTable.create_if_missing(spark, settings.folder, *layout)
+    windows = VersionedTable.create_if_missing(spark, f"{settings.folder}/windows", *layout)
+    window = F.window("hour_start", f"{window_hours} hours", "1 hour")
     add_up = sums_by([STATION, "window_start", "window_end"])
 
-    def window_totals(records: DataFrame) -> DataFrame:
-        starts = F.array(*(plus_hours(F.col("hour_start"), -back) for back in range(window_hours)))
-        return add_up(
-            records.select(STATION, F.explode(starts).alias("window_start"), "ridership")
-            .withColumn("window_end", plus_hours(F.col("window_start"), window_hours))
-            .withColumnRenamed("ridership", "total_ridership")
-        )
-
-    def store(rows: DataFrame, batch_id: int) -> None:
-        if is_pending(windows, batch_id):
-            windows.merge(rows, add_up, batch_id=batch_id)
-        touched = windows.partitions_of(rows)
-        alerts.replace(touched, windows.read(touched).where(F.col("total_ridership") >= threshold))
-
-    records = new_records(valid_counts(fare_counts, year))
-    return start_updates(records, window_totals, store, folder, interval)
-
+    def store(records: DataFrame, batch_id: int) -> None:
+        with materialized(station_hours(records), spark) as hours:
+            added = hours.withColumn("window", window).selectExpr(
+                STATION,
+                "window.start AS window_start",
+                "window.end AS window_end",
+                "total_ridership",
+            )
+            if not is_applied(windows, batch_id):
+                windows.merge(added, add_up, batch_id=batch_id)
+            touched = windows.partitions_of(added)
+        crowded = windows.read(touched).where(F.col("total_ridership") >= threshold)
+        alerts.replace(touched, crowded, batch_id=batch_id)
 
-def status_store(spark: SparkSession, folder: str) -> VersionedTable:
-    """The row per station that `start_station_status` keeps."""
-    schema = (
-        "station_complex_id STRING, last_hour TIMESTAMP_NTZ, last_hour_ridership BIGINT, "
-        "total_ridership BIGINT, silent_hours INT, is_silent BOOLEAN"
-    )
-    return VersionedTable(spark, folder, schema)
+    records = new_records(valid_counts(fare_counts, settings.year))
+    return start_updates(records, alerts, store, settings)
 
 
 def start_station_status(
-    fare_counts: DataFrame,
-    folder: str,
-    year: int = DEFAULT_YEAR,
-    interval: str | None = None,
-    silent_after_hours: int = 24,
+    fare_counts: DataFrame, settings: StreamSettings, silent_after_hours: int = 24
 ) -> StreamingQuery:
-    """Keep each station's latest hour, its totals, and how far it lags behind the newest hour."""
-    table = status_store(fare_counts.sparkSession, folder)
+    """Keep each station's latest hour, its totals, and how far it lags behind the newest hour.
+
+    A newer hour at any station changes the lag of all, so each batch writes every station's row.
+    """
+    spark = fare_counts.sparkSession
+    table = VersionedTable.create_if_missing(spark, settings.folder, _STATUS_SCHEMA)
     last_hour = hour_number(F.col("last_hour"))
 
-    def store(rows: DataFrame, batch_id: int) -> None:
-        newest = rows.agg(F.max(last_hour)).first()[0]
-        if newest is None or not is_pending(table, batch_id):
-            return
-        newest = max(newest, table.note.get("newest_hour", newest))
-        lag = newest - last_hour
-        status = _latest_and_total(table.read().select(*rows.columns).unionByName(rows))
-        status = status.withColumns({"silent_hours": lag, "is_silent": lag > silent_after_hours})
-        table.replace(None, status, batch_id=batch_id, newest_hour=newest)
+    def store(batch: DataFrame, batch_id: int) -> None:
+        merged = _latest_and_total(batch.unionByName(table.read().select(*batch.columns)))
+        with materialized(merged, spark) as stations:
+            newest_hour = stations.agg(F.max(last_hour)).first()[0]
+            lag = F.lit(newest_hour).cast("int") - last_hour
+            silence = {"silent_hours": lag, "is_silent": lag > silent_after_hours}
+            table.overwrite(stations.withColumns(silence), batch_id=batch_id)
 
-    changes = new_records(valid_counts(fare_counts, year)).selectExpr(
+    changes = new_records(valid_counts(fare_counts, settings.year)).selectExpr(
         STATION,
         "hour_start AS last_hour",
         "ridership AS last_hour_ridership",
         "ridership AS total_ridership",
     )
-    return start_updates(changes, _latest_and_total, store, folder, interval)
+    return start_updates(changes, table, store, settings)
 
 
 def _latest_and_total(rows: DataFrame) -> DataFrame:
@@ -164,107 +143,23 @@ def _latest_and_total(rows: DataFrame) -> DataFrame:
     )
 
 
-def borough_hour_store(spark: SparkSession, folder: str) -> VersionedTable:
-    """What `start_weather_join` keeps. Hours that have only weather so far have null riders."""
-    schema = (
-        "borough STRING, hour_start TIMESTAMP_NTZ, total_ridership BIGINT, observations INT, "
-        "max_temperature_c DOUBLE, max_precipitation_mm DOUBLE"
-    )
-    return VersionedTable(spark, folder, schema, month_start(F.col("hour_start")))
-
-
-def start_weather_join(
-    fare_counts: DataFrame,
-    observations: DataFrame,
-    stations: DataFrame,
-    folder: str,
-    year: int = DEFAULT_YEAR,
-    interval: str | None = None,
-) -> StreamingQuery:
-    """Join the streams of counts and of weather by borough and hour; `stations` is static.
-
-    An outer join of two streams needs a watermark and drops what comes after it. Here both sides are
-    folded into the same row instead, so either may come first and neither can be too late.
-    """
-    table = borough_hour_store(fare_counts.sparkSession, folder)
-    boroughs = stations.where(F.col("borough").isNotNull()).select(STATION, "borough")
-    maxima = [F.max(name).alias(name) for name in ("max_temperature_c", "max_precipitation_mm")]
-    weather = (
-        placed_observations(observations)
-        .where(in_year(F.col("observed_at"), year))
-        .select(
-            "borough",
-            "observed_at",
-            floor_hour(F.col("observed_at")).alias("hour_start"),
-            finite("temperature_c").alias("max_temperature_c"),
-            finite("precipitation_mm").alias("max_precipitation_mm"),
-        )
-    )
-    sightings = (
-        valid_counts(fare_counts, year)
-        .select(*RECORD)
-        .unionByName(weather, allowMissingColumns=True)
-        .groupBy(*RECORD, "borough", "observed_at")
-        .agg(first_seen().alias("is_new"), *maxima)
-    )
-
-    def combine(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("borough", "hour_start").agg(
-            F.sum("total_ridership").alias("total_ridership"),
-            or_zero(F.sum("observations")).cast("int").alias("observations"),
-            *maxima,
-        )
-
-    def borough_hours(batch: DataFrame) -> DataFrame:
-        is_new = F.col("is_new")
-        return combine(
-            batch.groupBy(STATION, F.col("borough").alias("observed_in"), "hour_start")
-            .agg(
-                F.sum(F.when(is_new, F.col("ridership"))).alias("total_ridership"),
-                F.count(F.when(is_new, F.col("observed_at"))).alias("observations"),
-                *maxima,
-            )
-            .join(boroughs, STATION, "left")
-            .withColumn("borough", F.coalesce("borough", "observed_in"))
-            .where(F.col("borough").isNotNull())
-        )
-
-    def store(rows: DataFrame, batch_id: int) -> None:
-        if is_pending(table, batch_id):
-            table.merge(rows, combine, batch_id=batch_id)
-
-    return start_updates(sightings, borough_hours, store, folder, interval)
-
-
 def stream_on_time_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the feed, and return each hour's riders split into on time and reported late."""
-    folder = scratch_folder(spark, "stream")
-    for query in start_on_time_totals(stream_table(spark, data_dir, "fare_counts"), folder):
+    settings = one_off_settings(spark, data_dir, "fare_counts")
+    for query in start_on_time_totals(stream_table(spark, data_dir, "fare_counts"), settings):
         query.awaitTermination()
-    return on_time_store(spark, folder).read()
+    return VersionedTable(spark, settings.folder).read()
 
 
 def stream_crowding_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the feed, and return the three-hour windows in which a station was crowded."""
-    folder = scratch_folder(spark, "stream")
-    start_crowding_alerts(stream_table(spark, data_dir, "fare_counts"), folder).awaitTermination()
-    return alert_store(spark, folder).read()
+    settings = one_off_settings(spark, data_dir, "fare_counts")
+    start_crowding_alerts(stream_table(spark, data_dir, "fare_counts"), settings).awaitTermination()
+    return VersionedTable(spark, settings.folder).read()
 
 
 def stream_station_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the feed, and return each station's status after the last file."""
-    folder = scratch_folder(spark, "stream")
-    start_station_status(stream_table(spark, data_dir, "fare_counts"), folder).awaitTermination()
-    return status_store(spark, folder).read()
-
-
-def stream_weather_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the feed and the weather, and return each borough hour's riders with its weather."""
-    folder = scratch_folder(spark, "stream")
-    start_weather_join(
-        stream_table(spark, data_dir, "fare_counts"),
-        stream_table(spark, data_dir, "weather_observations"),
-        read_table(spark, data_dir, "station_complexes"),
-        folder,
-    ).awaitTermination()
-    return borough_hour_store(spark, folder).read().where(F.col("total_ridership").isNotNull())
+    settings = one_off_settings(spark, data_dir, "fare_counts")
+    start_station_status(stream_table(spark, data_dir, "fare_counts"), settings).awaitTermination()
+    return VersionedTable(spark, settings.folder).read()

@@ -1,101 +1,85 @@
 """The cleaning and hourly jobs as streams over raw files.
 
-Each `start_*` function keeps its table and its progress in one folder and resumes from there.
+Each `start_*` function keeps a `VersionedTable` in the folder of its settings.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from faregate.functions.clock import month_start
 from faregate.operators.records import with_hour_as_text
 from faregate.operators.validation import classify, valid_lines
-from faregate.schemas import DEFAULT_YEAR, HOURLY_KEY, HOURLY_SCHEMA, RECORD_SCHEMA
-from faregate.sources.scratch import scratch_folder
+from faregate.schemas import HOURLY_KEY, HOURLY_SCHEMA, RECORD_SCHEMA
 from faregate.sources.streams import stream_raw_lines
 from faregate.sources.versioned import VersionedTable
 from faregate.streaming.updates import (
-    is_pending,
+    StreamSettings,
     new_records,
+    one_off_settings,
     start_merging,
     start_updates,
     sums_by,
 )
 
+_COUNTER_SCHEMA = "landed_date DATE, outcome STRING, line_count BIGINT, share DOUBLE"
 
-def cleaned_store(spark: SparkSession, folder: str) -> VersionedTable:
-    """The distinct records that `start_cleaning` keeps."""
-    return VersionedTable(spark, folder, RECORD_SCHEMA, month_start(F.col("hour_start")))
 
+def start_cleaning(lines: DataFrame, settings: StreamSettings) -> StreamingQuery:
+    """Validate landing lines and append each record to the table the first time it appears."""
+    table = VersionedTable.create_if_missing(
+        lines.sparkSession, settings.folder, RECORD_SCHEMA, "hour_start", settings.period
+    )
 
-def start_cleaning(
-    lines: DataFrame, folder: str, year: int = DEFAULT_YEAR, interval: str | None = None
-) -> StreamingQuery:
-    """Validate landing lines and append each record to the store the first time it appears."""
-    table = cleaned_store(lines.sparkSession, folder)
-
-    def append(records: DataFrame, batch_id: int) -> None:
-        if is_pending(table, batch_id):
-            table.append(records, batch_id=batch_id)
-
-    records = new_records(valid_lines(lines, [year]))
-    return start_updates(records, lambda batch: batch, append, folder, interval)
-
+    def store(records: DataFrame, batch_id: int) -> None:
+        table.append(records, batch_id=batch_id)
 
-def counter_store(spark: SparkSession, folder: str) -> VersionedTable:
-    """The lines per landing date and outcome that `start_counting` keeps."""
-    schema = "landed_date DATE, outcome STRING, line_count BIGINT, share DOUBLE"
-    return VersionedTable(spark, folder, schema)
+    return start_updates(new_records(valid_lines(lines, [settings.year])), table, store, settings)
 
 
-def start_counting(
-    lines: DataFrame, folder: str, year: int = DEFAULT_YEAR, interval: str | None = None
-) -> StreamingQuery:
-    """Add the outcomes of landing lines to the counters. The stored table is the only state."""
-    keys = ["landed_date", "outcome"]
+def start_counting(lines: DataFrame, settings: StreamSettings) -> StreamingQuery:
+    """Count landing lines per date and outcome. The table, seven rows a day, is the only state."""
+    table = VersionedTable.create_if_missing(lines.sparkSession, settings.folder, _COUNTER_SCHEMA)
     share = F.col("line_count") / F.sum("line_count").over(Window.partitionBy("landed_date"))
 
-    def count(rows: DataFrame) -> DataFrame:
-        return sums_by(keys)(rows.drop("share")).withColumn("share", share)
+    def store(batch: DataFrame, batch_id: int) -> None:
+        counted = batch.unionByName(table.read().drop("share"))
+        counters = counted.transform(sums_by(["landed_date", "outcome"]))
+        table.overwrite(counters.withColumn("share", share), batch_id=batch_id)
 
-    outcomes = classify(lines, [year]).select(
-        F.col("landed_at").cast("date").alias("landed_date"), "outcome", F.lit(1).alias("line_count")
+    outcomes = classify(lines, [settings.year]).select(
+        F.col("landed_at").cast("date").alias("landed_date"),
+        "outcome",
+        F.lit(1).alias("line_count"),
     )
-    table = counter_store(lines.sparkSession, folder)
-    return start_merging(outcomes, table, count, folder, interval)
+    return start_updates(outcomes, table, store, settings)
 
 
-def hourly_store(spark: SparkSession, folder: str) -> VersionedTable:
-    """The hourly totals that `start_totalling` keeps."""
-    return VersionedTable(spark, folder, HOURLY_SCHEMA, month_start(F.col("hour_start")))
-
-
-def start_totalling(
-    lines: DataFrame, folder: str, year: int = DEFAULT_YEAR, interval: str | None = None
-) -> StreamingQuery:
+def start_totalling(lines: DataFrame, settings: StreamSettings) -> StreamingQuery:
     """Validate landing lines and add each new record's riders to the total of its own hour."""
-    records = new_records(valid_lines(lines, [year]))
+    table = VersionedTable.create_if_missing(
+        lines.sparkSession, settings.folder, HOURLY_SCHEMA, "hour_start", settings.period
+    )
+    records = new_records(valid_lines(lines, [settings.year]))
     riders = records.select(*HOURLY_KEY, F.col("ridership").alias("total_ridership"))
-    table = hourly_store(lines.sparkSession, folder)
-    return start_merging(riders, table, sums_by(HOURLY_KEY), folder, interval)
+    return start_merging(riders, table, sums_by(HOURLY_KEY), settings)
 
 
 def stream_clean_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the raw lines as a stream, and return the stored records after the last file."""
-    folder = scratch_folder(spark, "stream")
-    start_cleaning(stream_raw_lines(spark, data_dir), folder).awaitTermination()
-    return with_hour_as_text(cleaned_store(spark, folder).read())
+    settings = one_off_settings(spark, data_dir, "ridership_lines")
+    start_cleaning(stream_raw_lines(spark, data_dir), settings).awaitTermination()
+    return with_hour_as_text(VersionedTable(spark, settings.folder).read())
 
 
 def stream_quality_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count outcomes per landing date as a stream, and return the counters after the last file."""
-    folder = scratch_folder(spark, "stream")
-    start_counting(stream_raw_lines(spark, data_dir), folder).awaitTermination()
-    return counter_store(spark, folder).read()
+    settings = one_off_settings(spark, data_dir, "ridership_lines")
+    start_counting(stream_raw_lines(spark, data_dir), settings).awaitTermination()
+    return VersionedTable(spark, settings.folder).read()
 
 
 def stream_station_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean and total the raw lines as one stream, and return the totals after the last file."""
-    folder = scratch_folder(spark, "stream")
-    start_totalling(stream_raw_lines(spark, data_dir), folder).awaitTermination()
-    return hourly_store(spark, folder).read()
+    settings = one_off_settings(spark, data_dir, "ridership_lines")
+    start_totalling(stream_raw_lines(spark, data_dir), settings).awaitTermination()
+    return VersionedTable(spark, settings.folder).read()

@@ -1,19 +1,22 @@
 """What the streaming jobs share: spotting new records, and applying each batch exactly once.
 
-No job sets a watermark, because a repeat or a late row may come months after its hour and must still
-count correctly. State is one small entry per distinct record of the one year that a job covers, and
-it is kept on disk in RocksDB, not on the heap.
+No job sets a watermark, because a repeat or a late row may come months after its hour and must
+still count correctly. State is one small entry per distinct record of the one year that a job
+covers, and it is kept on disk in RocksDB, not on the heap.
 """
 
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from faregate.schemas import RECORD
-from faregate.sources.scratch import materialized
+from faregate.schemas import DEFAULT_YEAR, RECORD
+from faregate.sources.parquet import Period
+from faregate.sources.scratch import materialized, scratch_folder
+from faregate.sources.tables import fitting_period
 from faregate.sources.versioned import VersionedTable
 
 Step = Callable[[DataFrame], DataFrame]
@@ -27,14 +30,39 @@ _STATE_DEFAULTS = {
 }
 
 
+@dataclass(frozen=True)
+class StreamSettings:
+    """Where and how a streaming job runs.
+
+    `folder` holds the job's table and its progress, and the job resumes from there. It looks for
+    new files every `interval`, such as "5 minutes"; without one it works through what has landed
+    and then ends.
+    """
+
+    folder: str
+    year: int = DEFAULT_YEAR
+    interval: str | None = None
+    period: Period = Period.DAY
+
+
+def one_off_settings(spark: SparkSession, data_dir: str, table: str) -> StreamSettings:
+    """Settings for streaming an input table once into scratch space."""
+    period = fitting_period(spark, data_dir, table)
+    return StreamSettings(scratch_folder(spark, "stream"), period=period)
+
+
+def with_batch_time(rows: DataFrame) -> DataFrame:
+    """Add `batch_time`, which tells batches apart. Spark reuses it when it replays a batch."""
+    return rows.withColumn("batch_time", F.current_timestamp())
+
+
 def first_seen(condition: Column | bool = True) -> Column:
     """Streaming aggregate: whether this batch is the first with a row that meets `condition`.
 
-    Batches are told apart by their timestamp, which Spark records and reuses when it replays one.
+    In update mode a group is emitted only by a batch that has rows for it, which is its latest.
     """
-    batch = F.current_timestamp()
-    seen_in = F.when(F.lit(condition), batch)
-    return F.min(seen_in).eqNullSafe(batch) & F.max(seen_in).eqNullSafe(batch)
+    seen_in = F.when(F.lit(condition), F.col("batch_time"))
+    return F.min(seen_in).eqNullSafe(F.max("batch_time"))
 
 
 def new_records(rows: DataFrame) -> DataFrame:
@@ -43,7 +71,8 @@ def new_records(rows: DataFrame) -> DataFrame:
     Streaming `dropDuplicates` would shuffle every copy of a record to one task. An aggregate merges
     the copies first, so a gate that repeats one row without end cannot stall the job.
     """
-    return rows.groupBy(*RECORD).agg(first_seen().alias("is_new")).where("is_new").drop("is_new")
+    sightings = with_batch_time(rows).groupBy(*RECORD).agg(first_seen().alias("is_new"))
+    return sightings.where("is_new").drop("is_new")
 
 
 def sums_by(keys: Sequence[str]) -> Step:
@@ -56,54 +85,63 @@ def sums_by(keys: Sequence[str]) -> Step:
     return add_up
 
 
-def is_pending(table: VersionedTable, batch_id: int) -> bool:
-    """Whether `table` still lacks this batch. After a stop, Spark delivers the last one again."""
-    return table.note.get("batch_id", -1) < batch_id
+def is_applied(table: VersionedTable, batch_id: int) -> bool:
+    """Whether `table` already holds this batch. After a stop, Spark delivers the last one again."""
+    applied = table.note.get("batch_id", -1)
+    if applied > batch_id:
+        raise RuntimeError("the table is ahead of its stream, whose saved progress must be lost")
+    return applied == batch_id
 
 
 def start_merging(
-    changes: DataFrame, table: VersionedTable, combine: Step, folder: str, interval: str | None
+    changes: DataFrame, table: VersionedTable, combine: Step, settings: StreamSettings
 ) -> StreamingQuery:
     """Fold every batch of `changes` into `table`. `combine` reduces rows to one per key."""
 
-    def store(rows: DataFrame, batch_id: int) -> None:
-        if is_pending(table, batch_id):
-            table.merge(rows, combine, batch_id=batch_id)
+    def store(batch: DataFrame, batch_id: int) -> None:
+        merge_batch(table, batch, combine, batch_id)
+
+    return start_updates(changes, table, store, settings)
 
-    return start_updates(changes, combine, store, folder, interval)
+
+def merge_batch(table: VersionedTable, batch: DataFrame, combine: Step, batch_id: int) -> None:
+    """Fold one batch into `table`, computing the batch only once."""
+    if not table.folders():
+        table.append(combine(batch), batch_id=batch_id)
+        return
+    with materialized(combine(batch), table.spark) as rows:
+        table.merge(rows, combine, batch_id=batch_id)
 
 
 def start_updates(
     changes: DataFrame,
-    prepare: Step,
+    table: VersionedTable,
     store: Callable[[DataFrame, int], None],
-    folder: str,
-    interval: str | None,
+    settings: StreamSettings,
 ) -> StreamingQuery:
-    """Pass `prepare(batch)` and its id to `store`, which may read it as often as it likes."""
-    spark = changes.sparkSession
+    """Call `store` for each batch that `table` lacks. It must note the `batch_id` in `table`."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        with materialized(prepare(batch), spark) as rows:
-            store(rows, batch_id)
+        if is_applied(table, batch_id):
+            # Spark saves the state of a batch only while computing it.
+            batch.write.format("noop").mode("append").save()
+        else:
+            store(batch, batch_id)
 
-    with _state_on_disk(spark):
-        return start(changes.writeStream.outputMode("update").foreachBatch(handle), folder, interval)
+    writer = changes.writeStream.outputMode("update").foreachBatch(handle)
+    with _state_on_disk(changes.sparkSession):
+        return start(writer, settings.folder, settings.interval)
 
 
 def start(writer: DataStreamWriter, folder: str, interval: str | None) -> StreamingQuery:
-    """Start a stream that keeps its progress in `folder`, next to the output it belongs to.
-
-    It looks for new files every `interval`, such as "5 minutes". Without one it works through what
-    has landed and then ends.
-    """
+    """Start a stream that keeps its progress in `folder`, next to the output it belongs to."""
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return writer.option("checkpointLocation", f"{folder}/_progress").trigger(**trigger).start()
 
 
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Fill in state settings that the session leaves open, just while a starting stream copies them."""
+    """Fill in state settings that the session leaves open, while a starting stream copies them."""
     added = [key for key in _STATE_DEFAULTS if spark.conf.get(key, None) is None]
     for key in added:
         spark.conf.set(key, _STATE_DEFAULTS[key])
