@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from faregate.functions.clock import month_label, month_start
 from faregate.functions.numbers import most_frequent, or_zero, sum_where
-from faregate.functions.text import clean_field, is_missing, split_fields
+from faregate.functions.text import clean_field, split_fields, unless_missing
 from faregate.operators.validation import is_header, valid_lines
 from faregate.schemas import RAW_FIELDS, RECORD, STATION
 from faregate.sources.tables import read_raw_lines, read_table
@@ -17,12 +17,12 @@ _SKETCH_BITS = 14
 def profile_fields(lines: DataFrame) -> DataFrame:
     """Per raw field: how often it is present or missing, and its values' number, length and mode."""
     fields = F.slice(split_fields(F.col("line")), 1, len(RAW_FIELDS))
-    text, value, count = F.col("text"), F.col("value"), F.col("count")
+    value, count = F.col("value"), F.col("count")
     frequencies = (
         lines.where(~is_header())
         .select(F.posexplode(fields).alias("field_index", "field"))
         .withColumn("text", clean_field(F.col("field")))
-        .groupBy("field_index", F.when(~is_missing(text), text).alias("value"))
+        .groupBy("field_index", unless_missing(F.col("text")).alias("value"))
         .count()
     )
     # A row without a count for each field keeps those in the result that no line has.

@@ -1,15 +1,11 @@
-"""Checks on the live feed: spellings, delays, silences, names, and agreement with the list."""
-
-from fractions import Fraction
+"""What the live feed says: its spellings, its station names, and its agreement with the list."""
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from faregate.functions.clock import hour_at, hour_number, in_year, seconds_between
-from faregate.functions.numbers import finite, most_frequent, sum_where
+from faregate.functions.clock import in_year
+from faregate.functions.numbers import finite, most_frequent
 from faregate.functions.text import is_missing, plain_form
-from faregate.operators.ranking import cumulative_counts, exact_quantiles
-from faregate.operators.records import valid_counts
 from faregate.schemas import DEFAULT_YEAR, STATION
 from faregate.sources.tables import read_table
 
@@ -38,46 +34,6 @@ def spelling_variants(fare_counts: DataFrame) -> DataFrame:
     return variants.select("field", "spelling", "plain_form", "row_count", "preferred")
 
 
-def arrival_delays(
-    fare_counts: DataFrame, year: int = DEFAULT_YEAR, late_after_hours: int = 48
-) -> DataFrame:
-    """Per service date: its early and late rows, and exact quantiles of the delay in seconds."""
-    time, delay = F.col("transit_timestamp"), F.col("delay")
-    delays = fare_counts.where(in_year(time, year)).select(
-        time.cast("date").alias("service_date"),
-        seconds_between(time, F.col("received_at")).alias("delay"),
-    )
-    quantiles = {"median_delay_s": Fraction(1, 2), "p99_delay_s": Fraction(99, 100)}
-    return (
-        cumulative_counts(delays, "service_date", "delay")
-        .groupBy("service_date")
-        .agg(
-            F.sum("rows").alias("row_count"),
-            sum_where(delay < 0, "rows").alias("early_rows"),
-            sum_where(delay > late_after_hours * 3600, "rows").alias("late_rows"),
-            *exact_quantiles("delay", quantiles),
-            F.max(delay).alias("max_delay_s"),
-        )
-    )
-
-
-def silences(records: DataFrame, min_hours: int = 24) -> DataFrame:
-    """Runs of at least `min_hours` silent hours between two reporting hours of a station."""
-    hour, next_hour = F.col("hour"), F.col("next_hour")
-    return (
-        records.select(STATION, hour_number(F.col("hour_start")).alias("hour"))
-        .distinct()
-        .withColumn("next_hour", F.lead(hour).over(Window.partitionBy(STATION).orderBy(hour)))
-        .select(
-            STATION,
-            hour_at(hour + 1).alias("gap_start"),
-            hour_at(next_hour).alias("gap_end"),
-            (next_hour - hour - 1).alias("silent_hours"),
-        )
-        .where(F.col("silent_hours") >= min_hours)
-    )
-
-
 def list_mismatches(
     fare_counts: DataFrame, stations: DataFrame, tolerance_degrees: float = 0.005
 ) -> DataFrame:
@@ -137,16 +93,6 @@ def label_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     return spelling_variants(read_table(spark, data_dir, "fare_counts"))
 
 
-def delivery_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How late each day's counts arrive, to decide when its totals can be called final."""
-    return arrival_delays(read_table(spark, data_dir, "fare_counts"))
-
-
-def reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stretches of a day or more in which a station reported nothing: closures or lost data."""
-    return silences(valid_counts(read_table(spark, data_dir, "fare_counts")))
-
-
 def station_list_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unknown ids, unused stations, and boroughs or positions on which feed and list disagree."""
     return list_mismatches(

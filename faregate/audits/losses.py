@@ -1,12 +1,26 @@
-"""Where riders vanish or double up after validation, without any counter noticing."""
+"""Where riders vanish, move or double up after validation, without any counter noticing."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faregate.functions.numbers import sum_where
-from faregate.operators.cleaned_text import key_is_whole, record_line, with_key_and_count
-from faregate.operators.records import line_records, with_hour_as_text
-from faregate.operators.validation import valid_lines
+from faregate.functions.timestamps import rolls_over
+from faregate.operators.cleaned_text import (
+    key_is_whole,
+    record_line,
+    text_totals,
+    with_key_and_count,
+)
+from faregate.operators.projection import with_columns_once
+from faregate.operators.records import (
+    feed_records,
+    line_records,
+    station_days,
+    valid_counts,
+    with_hour_as_text,
+)
+from faregate.operators.statements import latest_statements, statements
+from faregate.operators.validation import valid_lines, with_time
 from faregate.schemas import RECORD, STATION
 from faregate.sources.tables import read_raw_lines, read_table
 
@@ -94,6 +108,39 @@ def misread_lines(cleaned_lines: DataFrame) -> DataFrame:
     )
 
 
+def rolled_lines(lines: DataFrame) -> DataFrame:
+    """The valid lines whose written time does not exist, with the hour that their riders go to."""
+    timed = with_columns_once(with_time(lines), rolled=rolls_over(F.col("time_parts")))
+    accepted = valid_lines(timed.where("rolled").select(*lines.columns))
+    return with_hour_as_text(accepted.select(*lines.columns, "hour_start", "ridership"))
+
+
+def overflowing_totals(cleaned_lines: DataFrame) -> DataFrame:
+    """The hourly text totals that do not fit into 32 bits, each with the value it would wrap to."""
+    total = F.col("total_ridership")
+    wrapped = (F.pmod(total + 2**31, 2**32) - 2**31).cast("int")
+    overflowing = text_totals(cleaned_lines).where(total != wrapped)
+    return overflowing.drop("key").withColumn("wrapped_total", wrapped)
+
+
+def overcounts(fare_counts: DataFrame) -> DataFrame:
+    """The station days on which the sum of all records differs from that of the standing counts.
+
+    The `overcount` is positive where restated or withdrawn values stay in the sum, and negative
+    where equal counts from different minutes of an hour collapse into one record.
+    """
+    recorded = station_days(feed_records(fare_counts))
+    standing = station_days(valid_counts(latest_statements(statements(fare_counts))))
+    day = [STATION, "service_date"]
+    return (
+        recorded.toDF(*day, "record_ridership")
+        .join(standing.toDF(*day, "standing_ridership"), day, "left")
+        .fillna(0, ["standing_ridership"])
+        .withColumn("overcount", F.col("record_ridership") - F.col("standing_ridership"))
+        .where(F.col("overcount") != 0)
+    )
+
+
 def duplicate_loss_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """What de-duplication removes per station: true repeats, and lines that merely collapse."""
     return duplicate_losses(read_raw_lines(spark, data_dir))
@@ -112,3 +159,18 @@ def stage_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 def dropped_cleaned_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored cleaned lines that the hourly job silently drops or may misread."""
     return misread_lines(read_table(spark, data_dir, "cleaned_lines"))
+
+
+def rolled_over_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw lines that are accepted only because an impossible time rolls over to a real one."""
+    return rolled_lines(read_raw_lines(spark, data_dir).drop("landed_at"))
+
+
+def overflowing_hourly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hourly totals that a consumer with 32-bit counts would get wrong."""
+    return overflowing_totals(read_table(spark, data_dir, "cleaned_lines"))
+
+
+def restatement_overcount(spark: SparkSession, data_dir: str) -> DataFrame:
+    """By how much the cleaned feed miscounts each station day, given its restatements."""
+    return overcounts(read_table(spark, data_dir, "fare_counts"))

@@ -31,6 +31,11 @@ def count_outcomes(classified: DataFrame) -> DataFrame:
     return classified.agg(*_counters()).unpivot([], [TOTAL_RECORDS, *Outcome], "counter", "value")
 
 
+def quality_counters(lines: DataFrame, years: Collection[int] = (DEFAULT_YEAR,)) -> dict[str, int]:
+    """The eight quality counters of raw lines, by name."""
+    return dict(count_outcomes(classify(lines, years)).collect())
+
+
 def format_counters(counters: Mapping[str, int]) -> str:
     """One `name: value` line per counter."""
     return "\n".join(f"{name}: {value}" for name, value in counters.items())

@@ -27,7 +27,8 @@ _PAIRED_QUOTES_TO_END = r'[^"]*(?:"[^"]*"[^"]*)*+\z'
 def split_fields(line: Column) -> Column:
     """All fields of a line as written, empty ones included."""
     opening = rf"(?:\A{_THROUGH_UNPAIRED_QUOTE}(?={_PAIRED_QUOTES_TO_END}))?"
-    return F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(rf"\G({opening}{_FIELD}),"))
+    matched = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(rf"\G({opening}{_FIELD}),"))
+    return F.when(line.contains('"'), matched).otherwise(F.split(line, ","))
 
 
 def pick_fields(line: Column, positions: Collection[int], required: int) -> Column:
@@ -51,8 +52,19 @@ def trim_blanks(text: Column) -> Column:
 
 def clean_field(field: Column) -> Column:
     """A field trimmed, then freed of one quote at each end; blanks inside the quotes stay."""
-    trimmed = trim_blanks(field)
-    return F.when(field.contains('"'), F.regexp_replace(trimmed, r'\A"|"\z', "")).otherwise(trimmed)
+    # Blanks and the quote all sort before "#", so nearly every field takes one of two short cuts.
+    bare = (field >= "#") & (F.substring(field, -1, 1) >= "#")
+    quoted = field.startswith('"') & field.endswith('"')
+    return (
+        F.when(bare, field)
+        .when(quoted, F.substring(field, 2, F.length(field) - 2))
+        .otherwise(F.regexp_replace(trim_blanks(field), r'\A"|"\z', ""))
+    )
+
+
+def clean_fields(line: Column) -> Column:
+    """All fields of a line, each cleaned."""
+    return F.transform(split_fields(line), clean_field)
 
 
 def is_missing(text: Column) -> Column:
@@ -62,6 +74,11 @@ def is_missing(text: Column) -> Column:
     return text.isNull() | (suspect & text.rlike(_MISSING))
 
 
+def unless_missing(text: Column) -> Column:
+    """`text`, or null where it `is_missing`."""
+    return F.when(~is_missing(text), text)
+
+
 def strict_int(text: Column) -> Column:
     """The 32-bit value of optionally signed ASCII digits; null for anything else, even padding."""
     return F.when(text.rlike(r"\A[+-]?[0-9]+\z"), text.try_cast("int"))

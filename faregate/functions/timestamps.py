@@ -59,6 +59,14 @@ def rolled_seconds(parts: Column) -> Column:
     return days * _DAY_SECONDS + hours * 3600 + minute * 60 + second
 
 
+def rolls_over(parts: Column) -> Column:
+    """Whether `written_parts` name a time that no calendar and twelve-hour clock can show."""
+    month, day, year, hour, minute, second = (parts[i].cast("int") for i in range(MARKER))
+    as_written = F.try_make_timestamp_ntz(year, month, day, hour, minute, second)
+    in_range = year.between(1, 9999) & (hour <= 12) & (second <= 59)
+    return F.when(in_range, as_written.isNull()).otherwise(parts.isNotNull())
+
+
 def within_years(seconds: Column, first: int, last: int) -> Column:
     """Whether `rolled_seconds` fall in the years `first` to `last`, both included."""
     first_day = (date(first, 1, 1) - EPOCH.date()).days
@@ -85,5 +93,5 @@ def iso_time(text: Column) -> Column:
 
 
 def exact_hour(text: Column) -> Column:
-    """The hour in `yyyy-MM-dd HH:00:00`, as cleaned lines write it; null unless it is a real one."""
+    """The hour in `yyyy-MM-dd HH:00:00`, as cleaned lines write it; null unless it is real."""
     return F.when(text.rlike(rf"\A{_ISO_DATE} {_ISO_HOUR}:00:00\z"), text.try_cast("timestamp_ntz"))

@@ -9,7 +9,7 @@ from collections import Counter
 from datetime import date, timedelta
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -52,7 +52,7 @@ def score_risk(
     first_such_day = F.lit(start) + F.pmod(F.col("weekday") - start.weekday(), 7)
     such_days = F.sequence(first_such_day, F.lit(end + timedelta(7)), F.expr("INTERVAL 7 DAYS"))
     return (
-        _with_probability(history)
+        history.withColumn("probability", _fitted_probability(history))
         .select(STATION, F.explode(such_days).alias("service_date"), "probability")
         .where(day < end)
         .join(report_days, [STATION, "service_date"], "left")
@@ -83,17 +83,19 @@ def _weekday_history(sizes: DataFrame, known_days: DataFrame, first: date, end:
     )
 
 
-def _with_probability(history: DataFrame) -> DataFrame:
+def _fitted_probability(history: DataFrame) -> Column:
     """Fit on two weighted rows per station and weekday, which stand for all its dates."""
     if history.isEmpty():
-        return history.withColumn("probability", F.lit(0.0))
-    featured = history.withColumn("features", array_to_vector("inputs"))
+        return F.lit(0.0)
     outcomes = F.stack(F.lit(2), F.lit(1), "hits", F.lit(0), F.col("dates") - F.col("hits"))
-    training = featured.select("features", outcomes.alias("label", "weight"))
-    model = LogisticRegression(weightCol="weight", regParam=1e-4, maxIter=30, tol=1e-4).fit(
-        training.where(F.col("weight") > 0)
-    )
-    return model.transform(featured).withColumn("probability", vector_to_array("probability")[1])
+    training = history.select(
+        array_to_vector("inputs").alias("features"), outcomes.alias("label", "weight")
+    ).where(F.col("weight") > 0)
+    regression = LogisticRegression(weightCol="weight", regParam=1e-4, maxIter=30, tol=1e-4)
+    model = regression.fit(training)
+    # `model.transform` would ship the session to the tasks, which fails once it has observed a job.
+    terms = (float(slope) * F.col("inputs")[i] for i, slope in enumerate(model.coefficients))
+    return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
 
 
 def crime_risk_model(

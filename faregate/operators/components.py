@@ -1,7 +1,7 @@
 """Connected components of a graph of any size."""
 
 from collections.abc import Iterator
-from itertools import batched
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -10,35 +10,34 @@ from pyspark.sql import functions as F
 
 from faregate.sources.scratch import materialize
 
-# A task merges at most this many Arrow batches of edges at a time, which bounds its memory.
-_BATCHES_PER_CHUNK = 256
 
-
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, edges_per_task: int = 1_000_000) -> DataFrame:
     """For edges between 64-bit nodes `a` and `b`: each `node` and its smallest linked `component`.
 
     Every task collapses its own range of edges into local components. A node that several tasks saw
-    ties their components together, and those ties form the much smaller graph of the next pass. The
-    passes needed depend on the number of tasks, not on how long a chain is, and neither a huge
-    component nor a node with a huge number of edges ever has to fit in one task.
+    ties their components together, and those ties form the much smaller graph of the next pass. A
+    long chain therefore does not take one pass per link, and neither a huge component nor a node
+    with a huge number of edges ever has to fit in one task.
     """
-    local_roots = materialize(
-        edges.select("a", "b")
-        .distinct()
-        .orderBy("a", "b")
-        .mapInArrow(_collapse_chunks, "node BIGINT, root BIGINT")
-    )
+    # Ranges of the higher end bring a node's edges together, so it drops out of the next pass.
+    ends = F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")
+    edges = materialize(edges.select(*ends).distinct())
+    tasks = max(1, ceil(edges.count() / edges_per_task))
+    ranges = edges.repartitionByRange(tasks, "a", "b")
+    local_roots = ranges.mapInArrow(_collapse, "node BIGINT, root BIGINT")
+    if tasks == 1:
+        return local_roots.toDF("node", "component")
+
+    local_roots = materialize(local_roots)
     labels = local_roots.groupBy("node").agg(F.min("root").alias("component"))
     ties = local_roots.join(labels, "node").where(F.col("root") != F.col("component"))
-    if ties.isEmpty():
-        return labels
-    merged = connected_components(ties.selectExpr("component AS a", "root AS b"))
+    merged = connected_components(ties.selectExpr("root AS a", "component AS b"), edges_per_task)
     joined = labels.join(merged.toDF("component", "merged"), "component", "left")
     return joined.select("node", F.coalesce("merged", "component").alias("component"))
 
 
 def smallest_linked(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """For nodes 0 to `size` - 1 and edges from `a` to `b`: the smallest node each is linked with."""
+    """For nodes 0 to `size` - 1 and edges from `a` to `b`: the smallest one each is linked with."""
     root = np.arange(size)
     while (root[a] != root[b]).any():
         np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
@@ -47,9 +46,9 @@ def smallest_linked(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return root
 
 
-def _collapse_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for chunk in batched(batches, _BATCHES_PER_CHUNK):
-        edges = pa.Table.from_batches(chunk)
+def _collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    if batches := list(batches):
+        edges = pa.Table.from_batches(batches)
         ends = np.concatenate([edges["a"].to_numpy(), edges["b"].to_numpy()])
         nodes, numbers = np.unique(ends, return_inverse=True)
         root = smallest_linked(len(nodes), *np.split(numbers, 2))

@@ -6,6 +6,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from faregate.functions.numbers import or_zero
 from faregate.sources.scratch import materialize
 
 _VALUES_PER_BAND = 1 << 16
@@ -47,7 +48,8 @@ def cumulative_counts(frame: DataFrame, group: str, value: str) -> DataFrame:
     counts = (
         frame.groupBy(group, value)
         .agg(F.count("*").alias("rows"))
-        .withColumn("band", F.floor(F.col(value) / _VALUES_PER_BAND))
+        # A band that cannot be null adds no filter to one side of the join, so both share one scan.
+        .withColumn("band", or_zero(F.floor(F.col(value) / _VALUES_PER_BAND)))
     )
     groups = Window.partitionBy(group)
     bands = (
@@ -69,7 +71,8 @@ def cumulative_counts(frame: DataFrame, group: str, value: str) -> DataFrame:
 def exact_quantiles(value: str, shares: Mapping[str, Fraction]) -> list[Column]:
     """Aggregates over `cumulative_counts`: the value at each share of the rows, rounded up."""
     up_to, total = F.col("rows_up_to"), F.col("group_rows")
-    return [
-        F.min(F.when(up_to * share.denominator >= total * share.numerator, F.col(value))).alias(name)
-        for name, share in shares.items()
-    ]
+
+    def reached(share: Fraction) -> Column:
+        return F.when(up_to * share.denominator >= total * share.numerator, F.col(value))
+
+    return [F.min(reached(share)).alias(name) for name, share in shares.items()]

@@ -9,7 +9,7 @@ from collections.abc import Collection
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faregate.functions.clock import floor_hour, in_year
+from faregate.functions.clock import floor_hour, in_year, month_start
 from faregate.functions.text import is_missing
 from faregate.operators.validation import valid_lines
 from faregate.schemas import DEFAULT_YEAR, HOURLY_KEY, RECORD, STATION
@@ -63,6 +63,11 @@ def service_date() -> Column:
     return F.col("hour_start").cast("date").alias("service_date")
 
 
+def service_month() -> Column:
+    """The first date of the `month` of `hour_start`."""
+    return month_start(F.col("hour_start")).alias("month")
+
+
 def with_hour_as_text(records: DataFrame) -> DataFrame:
     """Turn `hour_start` into the `timestamp` text of cleaned lines, `yyyy-MM-dd HH:00:00`."""
     as_text = records.withColumn("hour_start", F.col("hour_start").cast("string"))

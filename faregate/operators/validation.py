@@ -14,7 +14,7 @@ from faregate.functions.clock import hour_at
 from faregate.functions.text import clean_field, is_missing, pick_fields, strict_int
 from faregate.functions.timestamps import in_any_year, rolled_seconds, written_parts
 from faregate.operators.projection import with_columns_once
-from faregate.schemas import DEFAULT_YEAR, RAW_FIELDS, RECORD, STATION
+from faregate.schemas import DEFAULT_YEAR, LABELS, RAW_FIELDS, RECORD, STATION
 
 
 class Outcome(StrEnum):
@@ -39,8 +39,7 @@ RULE_OUTCOMES = {
     "bad_fare_class": Outcome.NULL_FARE_CLASS_CATEGORY,
 }
 
-_LABELS = (STATION, "payment_method", "fare_class_category")
-_PICKED_POSITIONS = [RAW_FIELDS.index(name) for name in (*_LABELS, "ridership")]
+_PICKED_POSITIONS = [RAW_FIELDS.index(name) for name in (*LABELS, "ridership")]
 
 
 def is_header() -> Column:
@@ -72,7 +71,7 @@ def with_fields(lines: DataFrame) -> DataFrame:
     """Add `complete` (twelve fields or more), the three labels, `count_text` and `ridership`."""
     picked = F.col("picked")
     cleaned = {
-        name: clean_field(F.get(picked, i)) for i, name in enumerate((*_LABELS, "count_text"))
+        name: clean_field(F.get(picked, i)) for i, name in enumerate((*LABELS, "count_text"))
     }
     return (
         lines.withColumn("picked", pick_fields(F.col("line"), _PICKED_POSITIONS, len(RAW_FIELDS)))
@@ -95,16 +94,15 @@ def broken_rules(years: Collection[int]) -> dict[str, Column]:
 
 
 def with_outcome(parsed: DataFrame, keep: Collection[str], years: Collection[int]) -> DataFrame:
-    """The columns `keep`, the `outcome` and the record's five values, which only valid lines have."""
+    """The columns `keep`, the `outcome`, and the record's five values if the line is valid."""
     broken = broken_rules(years)
     first_broken = [F.when(broken[rule], outcome.value) for rule, outcome in RULE_OUTCOMES.items()]
     outcome = F.coalesce(*first_broken, F.lit(Outcome.VALID_RECORDS.value))
-    values = {name: F.col(name) for name in RECORD[1:]}
-    judged = with_columns_once(parsed, outcome=outcome)
-    hour_start = hour_at(F.floor(F.col("seconds") / 3600))
+    values = {name: F.col(name) for name in RECORD}
+    values["hour_start"] = hour_at(F.floor(F.col("seconds") / 3600))
     valid = has_outcome(Outcome.VALID_RECORDS)
-    record = (F.when(valid, v).alias(name) for name, v in {"hour_start": hour_start, **values}.items())
-    return judged.select(*keep, "outcome", *record)
+    record = (F.when(valid, value).alias(name) for name, value in values.items())
+    return with_columns_once(parsed, outcome=outcome).select(*keep, "outcome", *record)
 
 
 def classify(lines: DataFrame, years: Collection[int] = (DEFAULT_YEAR,)) -> DataFrame:

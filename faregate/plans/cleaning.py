@@ -4,28 +4,47 @@ import logging
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from faregate.audits.outcomes import TOTAL_RECORDS, format_counters
 from faregate.functions.numbers import sum_where
 from faregate.operators.cleaned_text import record_line
 from faregate.operators.records import with_hour_as_text
 from faregate.operators.validation import Outcome, classify, has_outcome, valid_lines
-from faregate.schemas import DEFAULT_YEAR, RECORD
+from faregate.schemas import DEFAULT_YEAR, LABELS, RECORD
 from faregate.sources.scratch import materialize, scratch_folder
 from faregate.sources.tables import read_raw_lines
-from faregate.sources.text import read_numbered_lines, write_lines, write_sorted_lines
+from faregate.sources.text import in_file_order, read_numbered_lines, write_lines
 
 log = logging.getLogger(__name__)
 
 
-def write_cleaned(classified: DataFrame, folder: str) -> dict[str, int]:
-    """Write the distinct records among classified lines as text; return the quality counters.
+def write_cleaned(
+    lines: DataFrame, folder: str, years: Collection[int] = (DEFAULT_YEAR,), ordered: bool = False
+) -> dict[str, int]:
+    """Write the distinct records of raw `lines` as text, and return the quality counters.
 
     One pass and one shuffle serve both: rejected lines travel as one tally per outcome next to the
-    records. The tallies are read in the final stage, where Spark counts each task once however
-    often it ran, so the counters stay exact when executors are lost.
+    records. With `ordered`, a second shuffle puts the files into the total order of their bytes.
+    """
+    tallies = classify(lines, years).groupBy("outcome", record_line()).count()
+    return _write_and_count(in_file_order(tallies, "line") if ordered else tallies, folder)
+
+
+def export_sorted_records(
+    lines: DataFrame, folder: str, years: Collection[int] = (DEFAULT_YEAR,)
+) -> None:
+    """Write the distinct cleaned lines in the total order of their bytes, without counting."""
+    cleaned = valid_lines(lines, years).select(record_line()).distinct()
+    write_lines(in_file_order(cleaned, "line"), folder)
+
+
+def _write_and_count(tallies: DataFrame, folder: str) -> dict[str, int]:
+    """Write the valid ones among distinct `line` tallies, adding up all of them on the way.
+
+    They are added up in the final stage, where Spark counts each task once however often it ran,
+    so the counters stay exact when executors are lost.
     """
-    tallies = classified.groupBy("outcome", record_line()).count()
     observation = Observation()
     per_outcome = (sum_where(has_outcome(outcome), "count").alias(outcome) for outcome in Outcome)
     observed = tallies.observe(observation, *per_outcome)
@@ -37,20 +56,21 @@ def write_cleaned(classified: DataFrame, folder: str) -> dict[str, int]:
     return counters
 
 
-def export_sorted_records(
-    lines: DataFrame, folder: str, years: Collection[int] = (DEFAULT_YEAR,)
-) -> None:
-    """Write the distinct cleaned lines in the total order of their bytes."""
-    write_sorted_lines(valid_lines(lines, years).select(record_line()).distinct(), folder)
+def _as_line_tallies(record_tallies: DataFrame) -> DataFrame:
+    """Different records can give one line only if a label holds a comma, so only those shuffle."""
+    has_comma = F.concat_ws("", *LABELS).contains(",")
+    plain = record_tallies.where(~has_comma).select("outcome", record_line(), "count")
+    ambiguous = record_tallies.where(has_comma).groupBy("outcome", record_line())
+    return plain.unionByName(ambiguous.agg(F.sum("count").alias("count")))
 
 
 def clean_ridership(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the raw lines into a text folder, and return the distinct records."""
     # Unquoted text cannot be read back where a label holds a comma, so the parsed values are kept.
-    classified = materialize(classify(read_raw_lines(spark, data_dir)).select("outcome", *RECORD))
-    write_cleaned(classified, f"{scratch_folder(spark, 'clean')}/cleaned")
-    valid = classified.where(has_outcome(Outcome.VALID_RECORDS))
-    return with_hour_as_text(valid.select(*RECORD).distinct())
+    classified = classify(read_raw_lines(spark, data_dir))
+    tallies = materialize(classified.groupBy("outcome", *RECORD).count())
+    _write_and_count(_as_line_tallies(tallies), f"{scratch_folder(spark, 'clean')}/cleaned")
+    return with_hour_as_text(tallies.where(has_outcome(Outcome.VALID_RECORDS)).select(*RECORD))
 
 
 def cleaned_sorted_export(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,16 +7,15 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faregate.audits.outcomes import count_outcomes
+from faregate.audits.outcomes import quality_counters
 from faregate.functions.clock import wall_clock
-from faregate.operators.validation import classify
 from faregate.plans.cleaning import write_cleaned
 from faregate.plans.hourly import read_hourly, write_hourly
 from faregate.schemas import DEFAULT_YEAR
 from faregate.sources.files import StoragePath, unique_name
 from faregate.sources.scratch import scratch_folder
 from faregate.sources.tables import read_raw_lines
-from faregate.sources.text import is_finished, read_lines
+from faregate.sources.text import is_finished, read_part_files
 
 log = logging.getLogger(__name__)
 
@@ -35,31 +34,32 @@ class StageError(RuntimeError):
 
 
 def run_both_stages(
-    lines: DataFrame, base: str, years: Collection[int] = (DEFAULT_YEAR,)
+    lines: DataFrame, base: str, years: Collection[int] = (DEFAULT_YEAR,), ordered: bool = False
 ) -> dict[str, int]:
-    """Clean `lines` into `base/cleaned`, total that into `base/station_hourly`, return the counters.
+    """Clean `lines` into `base/cleaned`, total that into `base/station_hourly`, return counters.
 
-    A run that stopped in stage two goes on from its finished cleaned folder. Any other earlier
-    output is refused and left as it is; `reset_output` makes room.
+    A stopped run can be started again; if it got to stage two, it goes on from its finished cleaned
+    folder. Any other earlier output is refused and left as it is; `reset_output` makes room.
     """
     spark = lines.sparkSession
     root = StoragePath(spark, base)
     cleaned, hourly = root / CLEANED, root / STATION_HOURLY
     resuming = is_finished(cleaned) and not is_finished(hourly)
-    if not resuming and (cleaned.exists() or hourly.exists()):
+    if not resuming and (_holds_output(cleaned) or _holds_output(hourly)):
         raise FileExistsError(f"{base} holds the output of an earlier run; reset it first")
 
+    saved_counters = cleaned / _COUNTERS_FILE
     with _stage("cleaning"):
-        saved = cleaned / _COUNTERS_FILE
         if not resuming:
-            saved.write_json(write_cleaned(classify(lines, years), str(cleaned)))
-        elif not saved.exists():
-            saved.write_json(dict(count_outcomes(classify(lines, years)).collect()))
+            _archive(root, [CLEANED])
+            saved_counters.write_json(write_cleaned(lines, str(cleaned), years, ordered))
+        elif not saved_counters.exists():
+            saved_counters.write_json(quality_counters(lines, years))
 
     with _stage("aggregation"):
         _archive(root, [STATION_HOURLY])
-        write_hourly(read_lines(spark, str(cleaned)), str(hourly))
-    return saved.read_json()
+        write_hourly(read_part_files(spark, str(cleaned)), str(hourly), ordered)
+    return saved_counters.read_json()
 
 
 def reset_output(spark: SparkSession, base: str) -> str | None:
@@ -72,6 +72,11 @@ def reset_output(spark: SparkSession, base: str) -> str | None:
     return _archive(StoragePath(spark, base), [CLEANED, STATION_HOURLY])
 
 
+def _holds_output(folder: StoragePath) -> bool:
+    """Whether `folder` holds more than the working files of a write that never finished."""
+    return any(name != "_temporary" for name in folder.names())
+
+
 def _archive(root: StoragePath, names: Collection[str]) -> str | None:
     present = [name for name in names if (root / name).exists()]
     if not present:
@@ -108,7 +113,7 @@ def reset_and_rerun(
     reset_output(spark, base)
     run_both_stages(lines, base)
     cleaned, hourly = (
-        read_lines(spark, f"{base}/{name}").select(F.lit(name).alias("folder"), "line")
+        read_part_files(spark, f"{base}/{name}").select(F.lit(name).alias("folder"), "line")
         for name in (CLEANED, STATION_HOURLY)
     )
     return cleaned.unionByName(hourly)

@@ -6,22 +6,21 @@ from pyspark.sql import functions as F
 from faregate.operators.cleaned_text import TOTAL_FIELDS, text_totals, total_line
 from faregate.sources.scratch import scratch_folder
 from faregate.sources.tables import read_table
-from faregate.sources.text import read_lines, read_numbered_lines, write_lines, write_sorted_lines
+from faregate.sources.text import in_file_order, read_numbered_lines, read_part_files, write_lines
 
 
-def write_hourly(cleaned_lines: DataFrame, folder: str) -> None:
-    """Total cleaned lines and write `timestamp,station,payment,total` lines."""
-    write_lines(text_totals(cleaned_lines).select(total_line()), folder)
+def write_hourly(cleaned_lines: DataFrame, folder: str, ordered: bool = False) -> None:
+    """Total cleaned lines and write `timestamp,station,payment,total` lines.
 
-
-def export_sorted_totals(cleaned_lines: DataFrame, folder: str) -> None:
-    """Like `write_hourly`, in the byte order of the pipe-joined key: station 10 comes before 1."""
-    write_sorted_lines(text_totals(cleaned_lines).select("key", total_line()), folder, "key")
+    With `ordered`, the files follow the bytes of the pipe-joined key: station 10 comes before 1.
+    """
+    totals = text_totals(cleaned_lines).select("key", total_line())
+    write_lines(in_file_order(totals, "key") if ordered else totals, folder)
 
 
 def read_hourly(spark: SparkSession, folder: str) -> DataFrame:
     """A folder written by `write_hourly` as columns. None of its fields can hold a comma."""
-    fields = read_lines(spark, folder).select(F.split("line", ",").alias("fields"))
+    fields = read_part_files(spark, folder).select(F.split("line", ",").alias("fields"))
     named = fields.select([F.col("fields")[i].alias(name) for i, name in enumerate(TOTAL_FIELDS)])
     return named.withColumn("total_ridership", F.col("total_ridership").cast("long"))
 
@@ -34,7 +33,7 @@ def station_hourly_from_cleaned(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def hourly_sorted_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the hourly totals in key order, and return each line with its position in the files."""
+    """Export the hourly totals in key order, and return each with its position in the files."""
     folder = f"{scratch_folder(spark, 'export')}/station_hourly"
-    export_sorted_totals(read_table(spark, data_dir, "cleaned_lines"), folder)
+    write_hourly(read_table(spark, data_dir, "cleaned_lines"), folder, ordered=True)
     return read_numbered_lines(spark, folder).selectExpr("line_id AS position", "line")

@@ -13,15 +13,14 @@ from pyspark.sql import functions as F
 
 from faregate.functions.clock import wall_clock
 from faregate.operators.records import hourly_totals, valid_counts, with_hour_as_text
+from faregate.operators.statements import latest_statements, statements
 from faregate.operators.validation import valid_lines
-from faregate.schemas import DEFAULT_YEAR, HOURLY_KEY, HOURLY_SCHEMA, RECORD, RECORD_SCHEMA, STATION
+from faregate.schemas import DEFAULT_YEAR, HOURLY_KEY, HOURLY_SCHEMA, RECORD, RECORD_SCHEMA
 from faregate.sources.parquet import Period
 from faregate.sources.scratch import materialized, scratch_folder
 from faregate.sources.tables import fitting_period, read_raw_lines, read_table
 from faregate.sources.versioned import VersionedTable
 
-COUNT_KEY = ("transit_timestamp", STATION, "payment_method", "fare_class_category")
-
 
 def record_table(spark: SparkSession, location: str, period: Period = Period.DAY) -> VersionedTable:
     """Distinct records with the time each first landed."""
@@ -72,8 +71,7 @@ def merge_counts(counts: VersionedTable, fare_counts: DataFrame) -> None:
     A withdrawal stays in the table as the winning row, so batches may come in any order and a
     replayed one revives nothing.
     """
-    statements = fare_counts.select(*COUNT_KEY, "ridership", "received_at").dropna()
-    counts.merge(statements, _latest_statements)
+    counts.merge(statements(fare_counts), latest_statements)
 
 
 def current_counts(counts: VersionedTable) -> DataFrame:
@@ -81,12 +79,6 @@ def current_counts(counts: VersionedTable) -> DataFrame:
     return counts.read().where(F.col("ridership") > 0)
 
 
-def _latest_statements(statements: DataFrame) -> DataFrame:
-    latest = F.max(F.struct("received_at", "ridership")).alias("latest")
-    winners = statements.groupBy(*COUNT_KEY).agg(latest)
-    return winners.select(*COUNT_KEY, "latest.ridership", "latest.received_at")
-
-
 def hourly_table(spark: SparkSession, location: str) -> VersionedTable:
     """Hourly totals of the feed, stored by date."""
     return VersionedTable.create_if_missing(spark, location, HOURLY_SCHEMA, "hour_start")
@@ -148,7 +140,7 @@ def _between(column: str, start: datetime | None, end: datetime | None) -> Colum
 
 
 def _on_dates(column: str, dates: Sequence[str]) -> Column:
-    """Whether a time falls on one of the sorted `dates`, with their span as a filter for the scan."""
+    """Whether a time falls on one of the sorted `dates`, with their span as a scan filter."""
     if not dates:
         return F.lit(False)
     days = [datetime.fromisoformat(day) for day in dates]
@@ -187,7 +179,7 @@ def upsert_restated_counts(
 def refresh_changed_hours(
     spark: SparkSession, data_dir: str, first_build_before: datetime = datetime(2024, 3, 15)
 ) -> DataFrame:
-    """Store the hourly totals known on one day, refresh them, and return the totals that changed."""
+    """Store the hourly totals known on one day, refresh them, and return those that changed."""
     feed = read_table(spark, data_dir, "fare_counts")
     hourly = hourly_table(spark, scratch_folder(spark, "hourly"))
     refresh_hours(hourly, feed, first_build_before)

@@ -1,25 +1,14 @@
-"""Line-by-line views of the cleaning stage: fields, times, outcomes, and what can be repaired."""
+"""Line-by-line views of the cleaning stage: each raw line's fields, its time and its outcome."""
 
 from collections.abc import Collection
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faregate.functions.clock import EPOCH, seconds_between, wall_clock
-from faregate.functions.text import clean_field, split_fields, strict_int
-from faregate.functions.timestamps import YEAR, iso_time, time_at, within_years
-from faregate.operators.projection import with_columns_once
-from faregate.operators.records import with_hour_as_text
-from faregate.operators.validation import (
-    Outcome,
-    classify,
-    has_outcome,
-    is_header,
-    with_fields,
-    with_outcome,
-    with_time,
-)
-from faregate.schemas import DEFAULT_YEAR, RAW_FIELDS, RECORD
+from faregate.functions.text import clean_fields
+from faregate.functions.timestamps import YEAR, time_at, within_years
+from faregate.operators.validation import Outcome, classify, has_outcome, is_header, with_time
+from faregate.schemas import DEFAULT_YEAR, RAW_FIELDS
 from faregate.sources.scratch import scratch_folder
 from faregate.sources.tables import read_raw_lines
 
@@ -29,8 +18,8 @@ _SHOWN_YEARS = (1900, 9999)
 
 def stage_fields(lines: DataFrame) -> DataFrame:
     """Each line's `field_count` and its twelve cleaned fields, null where the line is too short."""
-    fields = lines.where(~is_header()).withColumn("fields", split_fields(F.col("line")))
-    named = (clean_field(F.get("fields", i)).alias(name) for i, name in enumerate(RAW_FIELDS))
+    fields = lines.where(~is_header()).withColumn("fields", clean_fields(F.col("line")))
+    named = (F.get("fields", i).alias(name) for i, name in enumerate(RAW_FIELDS))
     return fields.select("line_id", F.size("fields").alias("field_count"), *named)
 
 
@@ -60,33 +49,6 @@ def quarantine(
     return lines.sparkSession.read.schema(outcomes.schema).parquet(str(folder))
 
 
-def recover(lines: DataFrame, years: Collection[int] = (DEFAULT_YEAR,)) -> DataFrame:
-    """The records of lines that fail only for an ISO time or a count like `1,234` or `5.0`."""
-    first_field = F.when(F.col("seconds").isNull(), split_fields(F.col("line"))[0])
-    repairs = with_columns_once(
-        with_fields(with_time(lines)).withColumn("first_field", first_field),
-        repaired_time=iso_time(clean_field(F.col("first_field"))),
-        repaired_count=F.when(F.col("ridership").isNull(), _plain_digits(F.col("count_text"))),
-    )
-    time, count = F.col("repaired_time"), F.col("repaired_count")
-    flags = {"fixed_timestamp": time.isNotNull(), "fixed_ridership": count.isNotNull()}
-    values = {
-        "seconds": F.coalesce("seconds", seconds_between(wall_clock(EPOCH), time)),
-        "ridership": F.coalesce("ridership", strict_int(count)),
-    }
-    repaired = repairs.where(time.isNotNull() | count.isNotNull()).withColumns(flags | values)
-    judged = with_outcome(repaired, ["line_id", *flags], years)
-    recovered = judged.where(has_outcome(Outcome.VALID_RECORDS))
-    return with_hour_as_text(recovered.select("line_id", *RECORD, *flags))
-
-
-def _plain_digits(count: Column) -> Column:
-    """A count without its thousands separators or its fraction of zeros; null if it has neither."""
-    grouped = count.rlike(r"\A[0-9]{1,3}(?:,[0-9]{3})++\z")
-    zero_fraction = count.rlike(r"\A[0-9]+\.0+\z")
-    return F.when(grouped | zero_fraction, F.replace(F.substring_index(count, ".", 1), F.lit(",")))
-
-
 def split_raw_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw lines as twelve named text fields, split and unquoted but not validated."""
     return stage_fields(read_raw_lines(spark, data_dir))
@@ -101,8 +63,3 @@ def classify_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the rejected raw lines, and return the outcome of every line."""
     folder = f"{scratch_folder(spark, 'quarantine')}/outcomes"
     return quarantine(read_raw_lines(spark, data_dir), folder).drop("line")
-
-
-def recover_rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The records won back from raw lines that were rejected only for their notation."""
-    return recover(read_raw_lines(spark, data_dir))

@@ -6,9 +6,7 @@ from faregate.audits.deliveries import (
     resent_file_overlap,
 )
 from faregate.audits.feed import (
-    delivery_lateness,
     label_spelling_variants,
-    reporting_gaps,
     station_list_mismatches,
     station_name_history,
 )
@@ -16,6 +14,9 @@ from faregate.audits.losses import (
     conflicting_counts,
     dropped_cleaned_lines,
     duplicate_loss_audit,
+    overflowing_hourly_totals,
+    restatement_overcount,
+    rolled_over_timestamps,
     stage_reconciliation,
 )
 from faregate.audits.outcomes import (
@@ -24,6 +25,7 @@ from faregate.audits.outcomes import (
     quality_report,
     rule_failure_overlap,
 )
+from faregate.audits.timeliness import day_completeness, delivery_lateness, reporting_gaps
 from faregate.models.crime_risk import crime_risk_model
 from faregate.models.flows import origin_destination_flows
 from faregate.models.forecast import daily_ridership_forecast
@@ -46,23 +48,22 @@ from faregate.plans.publishing import (
     hourly_with_station_details,
     publish_hourly_table,
 )
-from faregate.plans.staging import (
-    classify_lines,
-    parse_transit_timestamps,
+from faregate.plans.repairs import (
+    completed_station_list,
+    harmonized_hourly_totals,
     recover_rejected_lines,
-    split_raw_fields,
 )
+from faregate.plans.staging import classify_lines, parse_transit_timestamps, split_raw_fields
 from faregate.reports.crime import (
     crime_hotspots,
     crime_nearest_station,
     crime_rate_per_rider,
     ridership_around_crimes,
 )
+from faregate.reports.fares import fare_class_mix, payment_share_by_week, transfer_share_by_station
 from faregate.reports.neighbourhoods import closure_spillover, walkable_station_groups
 from faregate.reports.network import (
     approx_load_percentiles,
-    fare_class_mix,
-    payment_share_by_week,
     ridership_rollup,
     route_ridership,
     top_stations_by_month,
@@ -105,37 +106,44 @@ QUERIES = {
         publish_hourly_table,
         backfill_all_years,
         hourly_with_station_details,
+        recover_rejected_lines,
+        harmonized_hourly_totals,
+        completed_station_list,
         split_raw_fields,
         parse_transit_timestamps,
         classify_lines,
-        recover_rejected_lines,
         clean_fare_counts,
         raw_field_profile,
         resent_file_overlap,
         approx_distinct_records,
         label_spelling_variants,
-        delivery_lateness,
-        reporting_gaps,
         station_list_mismatches,
         station_name_history,
         duplicate_loss_audit,
         conflicting_counts,
         stage_reconciliation,
         dropped_cleaned_lines,
+        rolled_over_timestamps,
+        overflowing_hourly_totals,
+        restatement_overcount,
         quality_report,
         quality_by_file,
         rule_failure_overlap,
         audit_sample,
+        delivery_lateness,
+        day_completeness,
+        reporting_gaps,
         crime_nearest_station,
         crime_rate_per_rider,
         ridership_around_crimes,
         crime_hotspots,
+        payment_share_by_week,
+        fare_class_mix,
+        transfer_share_by_station,
         walkable_station_groups,
         closure_spillover,
         ridership_rollup,
         top_stations_by_month,
-        payment_share_by_week,
-        fare_class_mix,
         route_ridership,
         approx_load_percentiles,
         station_peak_hours,
@@ -149,10 +157,10 @@ QUERIES = {
         stream_on_time_totals,
         stream_crowding_alerts,
         stream_station_status,
-        stream_weather_join,
         stream_clean_lines,
         stream_quality_counters,
         stream_station_hourly,
+        stream_weather_join,
         crime_risk_model,
         origin_destination_flows,
         daily_ridership_forecast,

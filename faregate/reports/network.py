@@ -1,11 +1,17 @@
-"""Ridership across the network: boroughs, routes, the busiest stations, fares and payments."""
+"""Ridership across the network: boroughs, routes, the busiest stations and typical loads."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faregate.functions.clock import month_label, month_start
+from faregate.functions.clock import month_label
 from faregate.operators.ranking import top_rows
-from faregate.operators.records import clean_fare_counts, station_days, station_hours, totals_by
+from faregate.operators.records import (
+    clean_fare_counts,
+    service_month,
+    station_days,
+    station_hours,
+    totals_by,
+)
 from faregate.schemas import STATION
 from faregate.sources.scratch import materialize
 from faregate.sources.tables import read_table
@@ -14,15 +20,11 @@ from faregate.sources.tables import read_table
 _LEVELS = ("station", "borough", "month", "total")
 
 
-def _month() -> Column:
-    return month_start(F.col("hour_start")).alias("month")
-
-
 def rollup_by_borough(records: DataFrame, stations: DataFrame) -> DataFrame:
     """Riders and distinct stations per month, borough and station, with all subtotals."""
     level = F.array(*map(F.lit, _LEVELS))[F.bit_count(F.grouping_id())]
     return (
-        totals_by(records, _month(), STATION)
+        totals_by(records, service_month(), STATION)
         .withColumn("month", month_label(F.col("month")))
         .join(stations.select(STATION, "borough"), STATION, "left")
         .rollup("month", "borough", STATION)
@@ -42,7 +44,7 @@ def busiest_stations(records: DataFrame, stations: DataFrame, top: int = 10) ->
     ahead of each leader, so no borough is ever ranked as a whole.
     """
     boroughs = stations.where(F.col("borough").isNotNull()).select(STATION, "borough")
-    totals = materialize(totals_by(records, _month(), STATION).join(boroughs, STATION))
+    totals = materialize(totals_by(records, service_month(), STATION).join(boroughs, STATION))
     riders = F.col("total_ridership")
     earlier = totals.select(
         F.add_months("month", 1).alias("month"),
@@ -70,59 +72,6 @@ def busiest_stations(records: DataFrame, stations: DataFrame, top: int = 10) ->
     )
 
 
-def payment_shares(records: DataFrame) -> DataFrame:
-    """Each payment method's share of a station's week, and its share in the week before."""
-
-    def week_before(value: Column, *series: str) -> Column:
-        weeks = Window.partitionBy(*series).orderBy("week_start")
-        adjacent = F.lag("week_start").over(weeks) == F.date_sub("week_start", 7)
-        return F.when(adjacent, F.lag(value).over(weeks))
-
-    riders = F.col("total_ridership")
-    week = F.trunc(F.col("hour_start").cast("date"), "week").alias("week_start")
-    methods = totals_by(records, STATION, week, "payment_method")
-    weeks = (
-        methods.groupBy(STATION, "week_start")
-        .agg(F.sum(riders).alias("week_total"))
-        .withColumn("previous_week_total", week_before(F.col("week_total"), STATION))
-    )
-    previous_riders = F.coalesce(week_before(riders, STATION, "payment_method"), F.lit(0))
-    return (
-        methods.withColumn("previous_riders", previous_riders)
-        .join(weeks, [STATION, "week_start"])
-        .select(
-            *methods.columns,
-            (riders / F.col("week_total")).alias("share"),
-            (F.col("previous_riders") / F.col("previous_week_total")).alias("previous_share"),
-        )
-    )
-
-
-def fare_class_shares(records: DataFrame) -> DataFrame:
-    """Each fare class's share of a station's month, its share of the network, and their ratio."""
-    totals = totals_by(records, _month(), STATION, "fare_class_category")
-    riders = F.col("total_ridership")
-    wholes = {
-        "station_total": ["month", STATION],
-        "class_total": ["month", "fare_class_category"],
-        "network_total": ["month"],
-    }
-    joined = totals
-    for name, keys in wholes.items():
-        joined = joined.join(totals.groupBy(*keys).agg(F.sum(riders).alias(name)), keys)
-    share = riders / F.col("station_total")
-    network_share = F.col("class_total") / F.col("network_total")
-    return joined.select(
-        month_label(F.col("month")).alias("month"),
-        STATION,
-        "fare_class_category",
-        riders,
-        share.alias("share"),
-        network_share.alias("network_share"),
-        (share / network_share).alias("lift"),
-    )
-
-
 def allocate_to_routes(days: DataFrame, stations: DataFrame) -> DataFrame:
     """Daily riders per route, with each station's riders shared evenly among its routes.
 
@@ -151,7 +100,7 @@ def load_percentiles(hours: DataFrame) -> DataFrame:
     percents = (50, 90, 99)
     estimates = F.percentile_approx("total_ridership", [percent / 100 for percent in percents])
     return (
-        hours.groupBy(_month(), F.hour("hour_start").alias("hour_of_day"))
+        hours.groupBy(service_month(), F.hour("hour_start").alias("hour_of_day"))
         .agg(F.count("*").alias("loads"), estimates.alias("estimates"))
         .select(
             month_label(F.col("month")).alias("month"),
@@ -174,16 +123,6 @@ def top_stations_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return busiest_stations(clean_fare_counts(spark, data_dir), stations)
 
 
-def payment_share_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How riders move between payment methods, per station and week."""
-    return payment_shares(clean_fare_counts(spark, data_dir))
-
-
-def fare_class_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which fare classes each station relies on, compared with the whole network."""
-    return fare_class_shares(clean_fare_counts(spark, data_dir))
-
-
 def route_ridership(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated daily ridership per route."""
     stations = read_table(spark, data_dir, "station_complexes")

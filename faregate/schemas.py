@@ -24,8 +24,11 @@ RAW_FIELDS = (
 
 STATION = "station_complex_id"
 
+# The texts of a record.
+LABELS = (STATION, "payment_method", "fare_class_category")
+
 # A record is one distinct combination of these five values.
-RECORD = ("hour_start", STATION, "payment_method", "fare_class_category", "ridership")
+RECORD = ("hour_start", *LABELS, "ridership")
 
 # The grain of the hourly totals.
 HOURLY_KEY = ("hour_start", STATION, "payment_method")

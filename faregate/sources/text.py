@@ -28,6 +28,11 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return with_file_details(spark.read.text(str(path)))
 
 
+def read_part_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Like `read_lines`, for just the files that a job has written to `folder`."""
+    return with_file_details(spark.read.text(str(folder), pathGlobFilter="part-*"))
+
+
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     """`line_id`, `file_name` and `line`, where ids count from 1 through the files in name order.
 
@@ -58,14 +63,11 @@ def write_lines(lines: DataFrame, folder: str) -> None:
     lines.select("line").write.options(**_WRITE_OPTIONS).text(str(folder))
 
 
-def write_sorted_lines(lines: DataFrame, folder: str, order_by: str = "line") -> None:
-    """Write `line` so that the files, read in name order, follow the UTF-8 bytes of `order_by`."""
+def in_file_order(lines: DataFrame, key: str) -> DataFrame:
+    """Sort `lines` so that their files, read in name order, follow the UTF-8 bytes of `key`."""
     if int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions")) <= _MAX_SORTED_FILES:
-        ordered = lines.orderBy(order_by)
-    else:
-        ranges = lines.repartitionByRange(_MAX_SORTED_FILES, order_by)
-        ordered = ranges.sortWithinPartitions(order_by)
-    write_lines(ordered, folder)
+        return lines.orderBy(key)
+    return lines.repartitionByRange(_MAX_SORTED_FILES, key).sortWithinPartitions(key)
 
 
 def is_finished(folder: StoragePath) -> bool:

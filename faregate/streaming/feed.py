@@ -15,6 +15,7 @@ from faregate.sources.streams import stream_table
 from faregate.sources.versioned import VersionedTable
 from faregate.streaming.updates import (
     StreamSettings,
+    await_streams,
     first_seen,
     is_applied,
     new_records,
@@ -146,8 +147,7 @@ def _latest_and_total(rows: DataFrame) -> DataFrame:
 def stream_on_time_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the feed, and return each hour's riders split into on time and reported late."""
     settings = one_off_settings(spark, data_dir, "fare_counts")
-    for query in start_on_time_totals(stream_table(spark, data_dir, "fare_counts"), settings):
-        query.awaitTermination()
+    await_streams(*start_on_time_totals(stream_table(spark, data_dir, "fare_counts"), settings))
     return VersionedTable(spark, settings.folder).read()
 
 

@@ -139,6 +139,17 @@ def start(writer: DataStreamWriter, folder: str, interval: str | None) -> Stream
     return writer.option("checkpointLocation", f"{folder}/_progress").trigger(**trigger).start()
 
 
+def await_streams(*streams: StreamingQuery) -> None:
+    """Wait until all `streams` have ended. If one fails, stop the others and raise its error."""
+    running = list(streams)
+    try:
+        while running:
+            running = [stream for stream in running if not stream.awaitTermination(timeout=5)]
+    finally:
+        for stream in running:
+            stream.stop()
+
+
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
     """Fill in state settings that the session leaves open, while a starting stream copies them."""
