@@ -15,7 +15,7 @@ _SKETCH_BITS = 14
 
 
 def profile_fields(lines: DataFrame) -> DataFrame:
-    """Per raw field: how often it is present or missing, and its values' number, length and mode."""
+    """Per field: how often it is present or missing, and its values' number, length and mode."""
     fields = F.slice(split_fields(F.col("line")), 1, len(RAW_FIELDS))
     value, count = F.col("value"), F.col("count")
     frequencies = (

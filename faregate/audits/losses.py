@@ -50,7 +50,7 @@ def duplicate_losses(lines: DataFrame) -> DataFrame:
 
 
 def count_conflicts(records: DataFrame) -> DataFrame:
-    """The hours in which one station, payment method and fare class has several different counts."""
+    """The hours in which one station, payment method and fare class has different counts."""
     return (
         records.groupBy(*RECORD[:-1])
         .agg(

@@ -45,11 +45,6 @@ def pick_fields(line: Column, positions: Collection[int], required: int) -> Colu
     return F.split(F.regexp_replace(line, rf"\A{leading}{_PAIRED_QUOTES_TO_END}", captured), "\n")
 
 
-def trim_blanks(text: Column) -> Column:
-    """`text` without spaces and control characters at either end."""
-    return F.btrim(text, F.lit(_BLANKS))
-
-
 def clean_field(field: Column) -> Column:
     """A field trimmed, then freed of one quote at each end; blanks inside the quotes stay."""
     # Blanks and the quote all sort before "#", so nearly every field takes one of two short cuts.
@@ -58,7 +53,7 @@ def clean_field(field: Column) -> Column:
     return (
         F.when(bare, field)
         .when(quoted, F.substring(field, 2, F.length(field) - 2))
-        .otherwise(F.regexp_replace(trim_blanks(field), r'\A"|"\z', ""))
+        .otherwise(F.regexp_replace(F.btrim(field, F.lit(_BLANKS)), r'\A"|"\z', ""))
     )
 
 
@@ -86,8 +81,10 @@ def strict_int(text: Column) -> Column:
 
 def plain_form(label: Column) -> Column:
     """A label trimmed, with single spaces inside and A to Z lowered."""
-    spaced = F.regexp_replace(trim_blanks(label), r"[\x00-\x20]+", " ")
-    return F.translate(spaced, ascii_uppercase, ascii_lowercase)
+    is_ascii = F.octet_length(label) == F.length(label)
+    letter_by_letter = F.translate(label, ascii_uppercase, ascii_lowercase)
+    lowered = F.when(is_ascii, F.lower(label)).otherwise(letter_by_letter)
+    return F.trim(F.regexp_replace(lowered, r"[\x00-\x20]+", " "))
 
 
 def comma_joined(*columns: str) -> Column:

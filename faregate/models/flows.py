@@ -1,7 +1,7 @@
 """Where riders travel, estimated from entries alone.
 
-Gates count entries but no exits. Most riders return, though, so a station's evening entries tell how
-many came there in the morning. A gravity model shares out each station's morning entries in
+Gates count entries but no exits. Most riders return, though, so a station's evening entries tell
+how many came there in the morning. A gravity model shares out each station's morning entries in
 proportion to those, favouring short trips and trips without a change, and the shares are then
 balanced until arrivals follow the evening entries.
 
@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from faregate.functions.clock import day_type
-from faregate.functions.geo import Grid, position
+from faregate.functions.geo import Grid, in_space, position
 from faregate.functions.numbers import sum_where
 from faregate.operators.records import clean_fare_counts, service_date
 from faregate.operators.spatial import pairs_within
@@ -83,11 +83,11 @@ def estimate_flows(
 
 
 def _places(stations: DataFrame) -> DataFrame:
-    """Positioned stations with the `place` they count as. Pooling bounds the partners of a place."""
+    """Positioned stations with the `place` they count as. Pooling bounds a place's partners."""
     located = (
         stations.select(STATION, position(), "routes")
         .where(F.col("position").isNotNull())
-        .withColumn("cell", _POOLING_GRID.cell(F.col("position")))
+        .withColumn("cell", _POOLING_GRID.cell(in_space(F.col("position"))))
     )
     pools = (
         located.groupBy("cell")
@@ -132,7 +132,8 @@ def _balance(trips: DataFrame, model: GravityModel) -> DataFrame:
     """Add `riders`: in turn, correct each destination's `pull` and share out each origin anew."""
     riders, pull = F.col("riders"), F.col("pull")
     draw = F.col("appeal") * pull
-    shared_out = F.col("morning") * draw / F.sum(draw).over(Window.partitionBy("period", "origin_id"))
+    all_draws = F.sum(draw).over(Window.partitionBy("period", "origin_id"))
+    shared_out = F.col("morning") * draw / all_draws
     arrivals = F.sum(riders).over(Window.partitionBy("period", "destination_id"))
     corrected = F.pow(pull * F.col("evening") / arrivals, model.firmness)
 

@@ -18,7 +18,9 @@ from faregate.sources.scratch import materialize
 _STATIONS_PER_TASK = 100_000
 
 
-def station_profiles(records: DataFrame, slot: Column, slots: int, min_dates: int = 28) -> DataFrame:
+def station_profiles(
+    records: DataFrame, slot: Column, slots: int, min_dates: int = 28
+) -> DataFrame:
     """Per station with enough dates: the shares of its riders in each `slot`, as a `profile`."""
     riders = F.col("riders")
     per_slot = records.groupBy(STATION, slot.alias("slot")).agg(
@@ -74,6 +76,6 @@ def similar_stations(spark: SparkSession, data_dir: str, matches: int = 5) -> Da
 
 
 def station_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stations in four types by the shape of their day, such as homes, workplaces and night life."""
+    """Stations in four types by the shape of their day, such as homes or workplaces."""
     records = clean_fare_counts(spark, data_dir)
     return cluster_profiles(station_profiles(records, F.hour("hour_start"), 24))

@@ -1,9 +1,9 @@
 """Approximate nearest neighbours among vectors, at a cost in proportion to their number.
 
 The vectors are sorted along several Z-order curves, each through its own random projection, so that
-close vectors tend to end up close in at least one order (Tao et al., "Quality and Efficiency in High
-Dimensional Nearest Neighbor Search", 2009). Every order is cut into blocks of bounded size, whatever
-the data looks like, and a block yields only each member's best few matches.
+close vectors tend to end up close in at least one order (Tao et al., "Quality and Efficiency in
+High Dimensional Nearest Neighbor Search", 2009). Every order is cut into blocks of bounded size,
+whatever the data looks like, and a block yields only each member's best few matches.
 """
 
 from collections.abc import Iterator

@@ -11,8 +11,8 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faregate.functions.clock import wall_clock
-from faregate.operators.records import hourly_totals, valid_counts, with_hour_as_text
+from faregate.functions.clock import in_year, wall_clock
+from faregate.operators.records import feed_records, hourly_totals, with_hour_as_text
 from faregate.operators.statements import latest_statements, statements
 from faregate.operators.validation import valid_lines
 from faregate.schemas import DEFAULT_YEAR, HOURLY_KEY, HOURLY_SCHEMA, RECORD, RECORD_SCHEMA
@@ -98,11 +98,16 @@ def refresh_hours(
     since, before = _arrivals_to_load(hourly, fare_counts, "received_at", before)
     if before is None:
         return _changes(hourly.read([]), hourly.read([]))
-    known = valid_counts(fare_counts.where(_between("received_at", None, before)), year)
-    dates = hourly.partitions_of(known.where(_between("received_at", since, None)))
+    this_year = in_year(F.col("transit_timestamp"), year)
+    known = fare_counts.where(this_year & _between("received_at", None, before))
+    dates = None
+    if since is not None:
+        later = known.where(_between("received_at", since, None))
+        dates = hourly.partitions_of(later.selectExpr("transit_timestamp AS hour_start"))
+        known = known.where(_on_dates("transit_timestamp", dates))
     old = hourly.read(dates)
-    records = known.where(_on_dates("transit_timestamp", dates)).select(*RECORD).distinct()
-    hourly.replace(dates, hourly_totals(records), loaded_before=before.isoformat())
+    totals = hourly_totals(feed_records(known, year))
+    hourly.replace(dates or (), totals, loaded_before=before.isoformat())
     return _changes(old, hourly.read(dates))
 
 

@@ -55,12 +55,12 @@ from faregate.plans.repairs import (
 )
 from faregate.plans.staging import classify_lines, parse_transit_timestamps, split_raw_fields
 from faregate.reports.crime import (
-    crime_hotspots,
     crime_nearest_station,
     crime_rate_per_rider,
     ridership_around_crimes,
 )
 from faregate.reports.fares import fare_class_mix, payment_share_by_week, transfer_share_by_station
+from faregate.reports.hotspots import crime_hotspots
 from faregate.reports.neighbourhoods import closure_spillover, walkable_station_groups
 from faregate.reports.network import (
     approx_load_percentiles,
@@ -136,10 +136,10 @@ QUERIES = {
         crime_nearest_station,
         crime_rate_per_rider,
         ridership_around_crimes,
-        crime_hotspots,
         payment_share_by_week,
         fare_class_mix,
         transfer_share_by_station,
+        crime_hotspots,
         walkable_station_groups,
         closure_spillover,
         ridership_rollup,

@@ -47,9 +47,8 @@ def spillover(days: DataFrame, stations: DataFrame, radius_m: float = 800) -> Da
     """
     days, positions = materialize(days), station_positions(stations)
     weekday = F.weekday("service_date").alias("weekday")
-    calendars = days.groupBy(STATION, weekday).agg(
-        F.map_from_entries(F.collect_list(F.struct("service_date", "day_ridership"))).alias("riders")
-    )
+    by_date = F.map_from_entries(F.collect_list(F.struct("service_date", "day_ridership")))
+    calendars = days.groupBy(STATION, weekday).agg(by_date.alias("riders"))
     closures = (
         closed_days(days)
         .groupBy(STATION, weekday)

@@ -100,7 +100,8 @@ def outlying_days(days: DataFrame, min_dates: int = 8, mads: float = 6) -> DataF
     return (
         days.withColumn("weekday", F.weekday("service_date"))
         .withColumn("median_ridership", F.median("day_ridership").over(peers))
-        .withColumns({"mad": F.median(F.abs(excess)).over(peers), "dates": F.count("*").over(peers)})
+        .withColumn("mad", F.median(F.abs(excess)).over(peers))
+        .withColumn("dates", F.count("*").over(peers))
         .where((F.col("dates") >= min_dates) & (mad > 0) & (F.abs(excess) > mads * mad))
         .withColumn("direction", F.when(excess > 0, "high").otherwise("low"))
         .drop("weekday", "dates")

@@ -2,6 +2,7 @@
 
 import json
 from datetime import UTC, datetime
+from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -12,6 +13,13 @@ def unique_name() -> str:
     return f"{datetime.now(UTC):%Y%m%d_%H%M%S}_{uuid4().hex[:12]}"
 
 
+class Size(NamedTuple):
+    """An amount of stored data."""
+
+    files: int
+    bytes: int
+
+
 class StoragePath:
     """A file or folder reached through the session's Hadoop configuration."""
 
@@ -37,9 +45,10 @@ class StoragePath:
         """The absolute location, with its scheme."""
         return self._fs.makeQualified(self._path).toString()
 
-    def size(self) -> int:
-        """Bytes in this file, or in all files below this folder."""
-        return self._fs.getContentSummary(self._path).getLength()
+    def size(self) -> Size:
+        """How much this file, or everything below this folder, holds."""
+        summary = self._fs.getContentSummary(self._path)
+        return Size(summary.getFileCount(), summary.getLength())
 
     def names(self) -> list[str]:
         """The sorted names in this folder; none if it is missing."""

@@ -12,7 +12,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new, empty folder that all executors can reach and that lasts as long as the application."""
+    """A new folder that all executors can reach and that lasts as long as the application."""
     return str(_new_folder(spark, purpose))
 
 

@@ -37,16 +37,13 @@ def spread_if_small(raw_lines: DataFrame, data_dir: str) -> DataFrame:
     """
     spark = raw_lines.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    if _stored_bytes(spark, data_dir, "ridership_lines") < cores * _SMALLEST_SPLIT_BYTES:
+    size = StoragePath(spark, table_path(data_dir, "ridership_lines")).size()
+    if size.files < cores and size.bytes < cores * _SMALLEST_SPLIT_BYTES:
         return raw_lines.repartition(cores, "line_id")
     return raw_lines
 
 
 def fitting_period(spark: SparkSession, data_dir: str, name: str) -> Period:
     """How to partition what is derived from a table: by day, unless that gives only tiny files."""
-    is_large = _stored_bytes(spark, data_dir, name) >= _DAILY_FILES_FROM_BYTES
-    return Period.DAY if is_large else Period.MONTH
-
-
-def _stored_bytes(spark: SparkSession, data_dir: str, name: str) -> int:
-    return StoragePath(spark, table_path(data_dir, name)).size()
+    size = StoragePath(spark, table_path(data_dir, name)).size()
+    return Period.DAY if size.bytes >= _DAILY_FILES_FROM_BYTES else Period.MONTH
