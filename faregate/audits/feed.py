@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from faregate.functions.clock import in_year
 from faregate.functions.numbers import finite, most_frequent
 from faregate.functions.text import is_missing, plain_form
+from faregate.operators.groups import with_group_values
 from faregate.schemas import DEFAULT_YEAR, STATION
 from faregate.sources.tables import read_table
 
@@ -22,15 +23,12 @@ def spelling_variants(fare_counts: DataFrame) -> DataFrame:
         .agg(F.sum("count").alias("row_count"))
         .withColumn("plain_form", plain_form(spelling))
     )
-    split_labels = (
-        spellings.groupBy("field", "plain_form")
-        .agg(
-            F.count("*").alias("spellings"),
-            most_frequent(spelling, F.col("row_count")).alias("preferred"),
-        )
-        .where(F.col("spellings") > 1)
-    )
-    variants = spellings.join(split_labels, ["field", "plain_form"])
+    variants = with_group_values(
+        spellings,
+        ["field", "plain_form"],
+        spellings=F.count("*"),
+        preferred=most_frequent(spelling, F.col("row_count")),
+    ).where(F.col("spellings") > 1)
     return variants.select("field", "spelling", "plain_form", "row_count", "preferred")
 
 

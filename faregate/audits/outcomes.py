@@ -43,12 +43,14 @@ def format_counters(counters: Mapping[str, int]) -> str:
 
 def outcomes_by_file(lines: DataFrame, years: Collection[int] = (DEFAULT_YEAR,)) -> DataFrame:
     """Each file's header count, its counters, and the share of its lines that are defective."""
-    outcomes = classify(lines, years).select("file_name", "outcome")
-    headers = lines.where(is_header()).select("file_name")
+    # Headers pass through as empty lines, so that the same scan can count them.
+    header = F.col("header")
+    blanked = {"header": is_header(), "line": F.when(is_header(), "").otherwise(F.col("line"))}
     counted = (
-        outcomes.unionByName(headers, allowMissingColumns=True)
+        classify(lines.withColumns(blanked), years)
+        .withColumn("outcome", F.when(~header, F.col("outcome")))
         .groupBy("file_name")
-        .agg(F.count_if(F.col("outcome").isNull()).alias("header_lines"), *_counters())
+        .agg(F.count_if(header).alias("header_lines"), *_counters())
     )
     total = F.col("total_records")
     defective = total - F.col("valid_records") - F.col("filtered_wrong_year")

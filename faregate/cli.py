@@ -42,7 +42,7 @@ _ARGUMENTS = {
     "table": {"help": "the folder of the stored table"},
     "name": {"help": "the name under which SQL users find the table"},
     "data_dir": {"help": "the folder of the input tables"},
-    "query": {"choices": sorted(QUERIES), "metavar": "query", "help": "one of: %(choices)s"},
+    "query": {"choices": sorted(QUERIES), "metavar": "query", "help": "a name that `list` shows"},
     "line_job": {"choices": list(_LINE_STREAMS)},
     "feed_job": {"choices": _FEED_STREAMS},
     "--year": {"type": int, "default": DEFAULT_YEAR, "help": "the year to keep (%(default)s)"},
@@ -68,6 +68,9 @@ _ARGUMENTS = {
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status."""
     args = _parser().parse_args(argv)
+    if args.command == "list":
+        print(_query_list())
+        return 0
     spark = SparkSession.builder.appName(f"faregate {args.command}").getOrCreate()
     try:
         args.run(spark, args)
@@ -107,9 +110,14 @@ def _parser() -> ArgumentParser:
     add("stream", _stream, "line_job", "input", *streaming)
     add("stream-feed", _stream_feed, "feed_job", "data_dir", *streaming)
     add("query", _query, "query", "data_dir", "--output")
+    commands.add_parser("list", help="Show the ready-made queries and what each is for.")
     return parser
 
 
+def _query_list() -> str:
+    return "\n".join(f"{name}: {query.__doc__.splitlines()[0]}" for name, query in QUERIES.items())
+
+
 def _clean(spark: SparkSession, args: Namespace) -> None:
     """Turn raw lines into distinct valid records, and print the quality counters."""
     counters = write_cleaned(read_lines(spark, args.input), args.output, args.years, args.sorted)

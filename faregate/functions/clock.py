@@ -30,17 +30,17 @@ def hour_number(time: Column) -> Column:
 
 def plus_hours(time: Column, hours: Column | int) -> Column:
     """`time` moved by whole hours."""
-    return time + F.make_dt_interval(F.lit(0), F.lit(hours))
+    return time + F.lit(hours).cast("interval hour")
 
 
 def hour_at(number: Column) -> Column:
     """The start of the hour with this `hour_number`."""
-    return plus_hours(wall_clock(EPOCH), number.cast("int"))
+    return plus_hours(wall_clock(EPOCH), number)
 
 
 def floor_hour(time: Column) -> Column:
-    """The start of the hour in which `time` lies."""
-    return hour_at(hour_number(time))
+    """The start of the hour in which `time` lies. Spark drops the rows in which it is null."""
+    return F.window(time, "1 hour")["start"]
 
 
 def seconds_between(start: Column, end: Column) -> Column:

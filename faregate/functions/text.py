@@ -32,29 +32,27 @@ def split_fields(line: Column) -> Column:
 
 
 def pick_fields(line: Column, positions: Collection[int], required: int) -> Column:
-    """The fields at two or more `positions`, in line order, without cutting out the others.
+    """A quicker `split_fields` that vouches only for the fields at `positions`.
 
-    A line with fewer than `required` fields comes back as an array of one element. Lines hold no
-    line feed, so one can stand between the captured fields until they are split apart.
+    The result has `required` elements if the line has at least that many fields, and else fewer.
+    Lines hold no line feed, so one can stand between the captured fields until they are split.
     """
-    if len(positions) < 2 or max(positions) >= required - 1:
-        raise ValueError("pick two or more fields that lie before the last required one")
+    if max(positions) >= required - 1:
+        raise ValueError("pick fields that lie before the last required one")
     fields = [f"(?:{_THROUGH_UNPAIRED_QUOTE})??{_FIELD}"] + [_FIELD] * (required - 2)
     leading = "".join(f"({f})," if i in positions else f"{f}," for i, f in enumerate(fields))
-    captured = "\n".join(f"${group}" for group in range(1, len(positions) + 1))
-    return F.split(F.regexp_replace(line, rf"\A{leading}{_PAIRED_QUOTES_TO_END}", captured), "\n")
+    groups = {position: f"${group}" for group, position in enumerate(sorted(positions), 1)}
+    captured = "\n".join(groups.get(position, "") for position in range(required))
+    marked = F.regexp_replace(line, rf"\A{leading}{_PAIRED_QUOTES_TO_END}", captured)
+    return F.when(line.contains('"'), F.split(marked, "\n")).otherwise(F.split(line, ",", required))
 
 
 def clean_field(field: Column) -> Column:
     """A field trimmed, then freed of one quote at each end; blanks inside the quotes stay."""
-    # Blanks and the quote all sort before "#", so nearly every field takes one of two short cuts.
+    # Blanks and the quote all sort before "#", so two comparisons spare most fields the work.
     bare = (field >= "#") & (F.substring(field, -1, 1) >= "#")
-    quoted = field.startswith('"') & field.endswith('"')
-    return (
-        F.when(bare, field)
-        .when(quoted, F.substring(field, 2, F.length(field) - 2))
-        .otherwise(F.regexp_replace(F.btrim(field, F.lit(_BLANKS)), r'\A"|"\z', ""))
-    )
+    unquoted = F.regexp_replace(F.btrim(field, F.lit(_BLANKS)), r'\A"|"\z', "")
+    return F.when(bare, field).otherwise(unquoted)
 
 
 def clean_fields(line: Column) -> Column:

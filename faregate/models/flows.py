@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from faregate.functions.clock import day_type
 from faregate.functions.geo import Grid, in_space, position
 from faregate.functions.numbers import sum_where
+from faregate.operators.groups import with_group_values
 from faregate.operators.records import clean_fare_counts, service_date
 from faregate.operators.spatial import pairs_within
 from faregate.schemas import STATION
@@ -26,7 +27,8 @@ from faregate.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
-# More stations than this in one cell are treated as a single complex, named by the smallest id.
+# More stations than this in one cell are balanced as one place. Each stays an origin of its own,
+# and as a destination they go by their smallest id.
 _POOLING_GRID = Grid(500)
 _POOL_ABOVE = 8
 
@@ -63,38 +65,40 @@ def estimate_flows(
     """
     places = _places(stations)
     period = day_type(F.col("service_date")) if period is None else period
-    entries = materialize(
-        _daily_entries(records, model, period)
-        .join(places.select(STATION, "place"), STATION, "left")
-        .groupBy("period", F.coalesce("place", STATION).alias(STATION))
+    daily = _daily_entries(records, model, period)
+    entries = materialize(daily.join(places.select(STATION, "place"), STATION, "left"))
+    pooled = (
+        entries.groupBy("period", F.col("place").alias(STATION))
         .agg(F.sum("morning").alias("morning"), F.sum("evening").alias("evening"))
-        .join(places.select(STATION, "position", "routes"), STATION, "left")
+        .join(places.select(STATION, "position", "routes"), STATION)
     )
-    origins = entries.where(F.col("morning") > 0).withColumnRenamed(STATION, "origin_id")
-    flows = _balance(_possible_trips(origins, entries.where(F.col("evening") > 0), model), model)
-    return origins.join(flows.drop("morning"), ["period", "origin_id"], "left").select(
-        "period",
-        "origin_id",
-        "destination_id",
-        "distance_m",
-        "shares_route",
-        F.coalesce("riders", "morning").alias("riders_per_day"),
+    trips = _balance(_possible_trips(pooled, model), model)
+    shares = trips.withColumn("share", F.col("riders") / F.col("morning")).drop("morning")
+    return (
+        entries.where(F.col("morning") > 0)
+        .join(shares.withColumnRenamed("origin_id", "place"), ["period", "place"], "left")
+        .select(
+            "period",
+            F.col(STATION).alias("origin_id"),
+            "destination_id",
+            "distance_m",
+            "shares_route",
+            (F.col("morning") * F.coalesce("share", F.lit(1.0))).alias("riders_per_day"),
+        )
     )
 
 
 def _places(stations: DataFrame) -> DataFrame:
     """Positioned stations with the `place` they count as. Pooling bounds a place's partners."""
-    located = (
+    place = F.when(F.col("members") > _POOL_ABOVE, F.col("pool")).otherwise(F.col(STATION))
+    return (
         stations.select(STATION, position(), "routes")
         .where(F.col("position").isNotNull())
         .withColumn("cell", _POOLING_GRID.cell(in_space(F.col("position"))))
+        .transform(with_group_values, ["cell"], pool=F.min(STATION), members=F.count("*"))
+        .withColumn("place", place)
+        .transform(materialize)
     )
-    pools = (
-        located.groupBy("cell")
-        .agg(F.min(STATION).alias("pool"), F.count("*").alias("members"))
-        .where(F.col("members") > _POOL_ABOVE)
-    )
-    return located.join(pools, "cell", "left").withColumn("place", F.coalesce("pool", STATION))
 
 
 def _daily_entries(records: DataFrame, model: GravityModel, period: Column) -> DataFrame:
@@ -111,10 +115,12 @@ def _daily_entries(records: DataFrame, model: GravityModel, period: Column) -> D
     )
 
 
-def _possible_trips(origins: DataFrame, destinations: DataFrame, model: GravityModel) -> DataFrame:
+def _possible_trips(places: DataFrame, model: GravityModel) -> DataFrame:
     """Origins with each destination in reach, and the trip's `appeal` before balancing."""
-    starts = origins.select("period", "origin_id", "morning", "routes", "position")
-    ends = destinations.selectExpr(
+    starts = places.where(F.col("morning") > 0).selectExpr(
+        "period", f"{STATION} AS origin_id", "morning", "routes", "position"
+    )
+    ends = places.where(F.col("evening") > 0).selectExpr(
         "period", f"{STATION} AS destination_id", "evening", "routes AS onward_routes", "position"
     )
     nearness = F.pow(1 - F.col("distance_m") / model.longest_trip_m, 2)

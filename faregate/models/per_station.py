@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from itertools import combinations_with_replacement
+from math import prod
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -83,9 +84,8 @@ def weather_responses(weather_days: DataFrame, min_days: int = 28) -> DataFrame:
         )
         return a * (e * i - f * h) - b * (d * i - f * g) + c * (d * h - e * g)
 
-    first, second, third = (F.col(_covariance_name(name, name)) for name in predictors)
     whole = determinant(predictors)
-    divisor = F.when(whole > _COLLINEAR * first * second * third, whole)
+    divisor = F.when(whole > _COLLINEAR * prod(map(_real_variance, predictors)), whole)
     slopes = {
         f"b_{name}": determinant([response if p == name else p for p in predictors]) / divisor
         for name in predictors
@@ -96,6 +96,12 @@ def weather_responses(weather_days: DataFrame, min_days: int = 28) -> DataFrame:
     )
 
 
+def _real_variance(name: str) -> Column:
+    """A predictor's variance, or null if it is no more than the rounding error of a constant."""
+    variance = F.col(_covariance_name(name, name))
+    return F.when(F.sqrt(variance) > _COLLINEAR * F.abs(F.col(name)), variance)
+
+
 def _covariance_name(a: str, b: str) -> str:
     return "_with_".join(sorted((a, b)))
 

@@ -39,7 +39,9 @@ RULE_OUTCOMES = {
     "bad_fare_class": Outcome.NULL_FARE_CLASS_CATEGORY,
 }
 
-_PICKED_POSITIONS = [RAW_FIELDS.index(name) for name in (*LABELS, "ridership")]
+# The columns that `with_fields` cuts out of a line, each with its position there.
+_PICKED = {name: RAW_FIELDS.index(name) for name in LABELS}
+_PICKED["count_text"] = RAW_FIELDS.index("ridership")
 
 
 def is_header() -> Column:
@@ -69,13 +71,10 @@ def with_time(lines: DataFrame) -> DataFrame:
 
 def with_fields(lines: DataFrame) -> DataFrame:
     """Add `complete` (twelve fields or more), the three labels, `count_text` and `ridership`."""
-    picked = F.col("picked")
-    cleaned = {
-        name: clean_field(F.get(picked, i)) for i, name in enumerate((*LABELS, "count_text"))
-    }
+    cleaned = {name: clean_field(F.get("picked", position)) for name, position in _PICKED.items()}
     return (
-        lines.withColumn("picked", pick_fields(F.col("line"), _PICKED_POSITIONS, len(RAW_FIELDS)))
-        .withColumns({"complete": F.size(picked) == len(cleaned), **cleaned})
+        lines.withColumn("picked", pick_fields(F.col("line"), _PICKED.values(), len(RAW_FIELDS)))
+        .withColumns({"complete": F.size("picked") == len(RAW_FIELDS), **cleaned})
         .withColumn("ridership", strict_int(F.col("count_text")))
     )
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from faregate.functions.clock import month_label
 from faregate.functions.numbers import sum_where
+from faregate.operators.groups import with_group_values
 from faregate.operators.records import clean_fare_counts, service_month, totals_by, valid_counts
 from faregate.operators.statements import latest_statements, statements
 from faregate.schemas import DEFAULT_YEAR, STATION
@@ -41,26 +42,26 @@ def payment_shares(records: DataFrame) -> DataFrame:
 
 def fare_class_shares(records: DataFrame) -> DataFrame:
     """Each fare class's share of a station's month, its share of the network, and their ratio."""
+    riders, class_total = F.col("total_ridership"), F.col("class_total")
+    monthly_class = ["month", "fare_class_category"]
     totals = totals_by(records, service_month(), STATION, "fare_class_category")
-    riders = F.col("total_ridership")
-    wholes = {
-        "station_total": ["month", STATION],
-        "class_total": ["month", "fare_class_category"],
-        "network_total": ["month"],
-    }
-    joined = totals
-    for name, keys in wholes.items():
-        joined = joined.join(totals.groupBy(*keys).agg(F.sum(riders).alias(name)), keys)
-    share = riders / F.col("station_total")
-    network_share = F.col("class_total") / F.col("network_total")
-    return joined.select(
-        month_label(F.col("month")).alias("month"),
-        STATION,
-        "fare_class_category",
-        riders,
-        share.alias("share"),
-        network_share.alias("network_share"),
-        (share / network_share).alias("lift"),
+    network = (
+        totals.groupBy(*monthly_class)
+        .agg(F.sum(riders).alias("class_total"))
+        .transform(with_group_values, ["month"], network_total=F.sum(class_total))
+    )
+    return (
+        with_group_values(totals, ["month", STATION], station_total=F.sum(riders))
+        .join(network, monthly_class)
+        .select(
+            month_label(F.col("month")).alias("month"),
+            STATION,
+            "fare_class_category",
+            riders,
+            (riders / F.col("station_total")).alias("share"),
+            (class_total / F.col("network_total")).alias("network_share"),
+        )
+        .withColumn("lift", F.col("share") / F.col("network_share"))
     )
 
 

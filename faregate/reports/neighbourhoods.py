@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from faregate.functions.numbers import or_zero
+from faregate.operators.groups import with_group_values
 from faregate.operators.records import clean_fare_counts, station_days, totals_by
 from faregate.operators.spatial import linked_groups, pairs_within, station_positions
 from faregate.schemas import STATION
@@ -21,12 +22,14 @@ def walkable_groups(records: DataFrame, stations: DataFrame, radius_m: float = 5
         .join(totals_by(records, STATION), STATION, "left")
         .withColumn("group", group)
     )
-    groups = members.groupBy("group").agg(
-        F.min(STATION).alias("group_id"),
-        F.count("*").alias("group_size"),
-        or_zero(F.sum("total_ridership")).alias("group_ridership"),
+    grouped = with_group_values(
+        members,
+        ["group"],
+        group_id=F.min(STATION),
+        group_size=F.count("*"),
+        group_ridership=or_zero(F.sum("total_ridership")),
     )
-    return members.select(STATION, "group").join(groups, "group").drop("group")
+    return grouped.drop("group", "total_ridership")
 
 
 def closed_days(days: DataFrame) -> DataFrame:

@@ -92,13 +92,14 @@ def allocate_to_routes(days: DataFrame, stations: DataFrame) -> DataFrame:
     )
 
 
-def load_percentiles(hours: DataFrame) -> DataFrame:
+def load_percentiles(hours: DataFrame, accuracy: int = 2000) -> DataFrame:
     """Per month and hour of day: the number of station loads and their estimated percentiles.
 
-    Mergeable summaries stand in for a sort; their error in rank is about one in ten thousand.
+    Mergeable summaries stand in for a sort; they miss the true rank by at most 1 / `accuracy`.
     """
     percents = (50, 90, 99)
-    estimates = F.percentile_approx("total_ridership", [percent / 100 for percent in percents])
+    shares = [percent / 100 for percent in percents]
+    estimates = F.percentile_approx("total_ridership", shares, accuracy)
     return (
         hours.groupBy(service_month(), F.hour("hour_start").alias("hour_of_day"))
         .agg(F.count("*").alias("loads"), estimates.alias("estimates"))

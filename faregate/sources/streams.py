@@ -1,27 +1,36 @@
-"""Landing files as streams. Options such as `maxBytesPerTrigger` go to Spark's file source."""
+"""Landing files as streams."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from faregate.schemas import TABLE_SCHEMAS
 from faregate.sources.files import StoragePath
 from faregate.sources.tables import spread_if_small, table_path
 from faregate.sources.text import with_file_details
 
+# A backlog is worked through in batches of this size per shuffle partition, each saved on its own.
+_BATCH_BYTES_PER_PARTITION = 256 << 20
 
-def stream_lines(spark: SparkSession, folder: str, **options: str) -> DataFrame:
+
+def stream_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of text files as they land in `folder`."""
-    return with_file_details(spark.readStream.options(**options).text(str(folder)))
+    return with_file_details(_reader(spark).text(str(folder)))
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, **options: str) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The Parquet files of an input table as they land, under its declared schema."""
     path = table_path(data_dir, name)
     if StoragePath(spark, path).is_file():
         # The file source takes folders and patterns only, so a single file is named by a pattern.
         path = table_path(data_dir, f"{{{name}}}")
-    return spark.readStream.schema(TABLE_SCHEMAS[name]).options(**options).parquet(path)
+    return _reader(spark).schema(TABLE_SCHEMAS[name]).parquet(path)
 
 
 def stream_raw_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table `ridership_lines` as a stream, laid out for parsing."""
     return spread_if_small(stream_table(spark, data_dir, "ridership_lines"), data_dir)
+
+
+def _reader(spark: SparkSession) -> DataStreamReader:
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return spark.readStream.option("maxBytesPerTrigger", partitions * _BATCH_BYTES_PER_PARTITION)

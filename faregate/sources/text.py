@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from faregate.functions.timestamps import time_at
 from faregate.sources.files import StoragePath
 
 # Part files are numbered with five digits, so beyond this many their names stop sorting in order.
@@ -16,9 +17,11 @@ _WRITE_OPTIONS = {
 
 def with_file_details(text: DataFrame) -> DataFrame:
     """A batch or streaming text scan as `file_name`, `landed_at` and `line`."""
+    # Landing times are in UTC, since local ones run backwards when the clocks are put back.
+    modified = F.unix_millis("_metadata.file_modification_time").cast("decimal(18,0)") / 1000
     return text.select(
         F.col("_metadata.file_path").alias("file_name"),
-        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("landed_at"),
+        time_at(modified).alias("landed_at"),
         F.col("value").alias("line"),
     )
 

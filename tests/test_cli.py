@@ -7,6 +7,7 @@ import pytest
 
 from faregate.cli import main
 from faregate.plans.incremental import current_counts
+from faregate.queries import QUERIES
 from faregate.sources.versioned import VersionedTable
 from tests.support import HEADER, assert_same_rows, expected, raw_line, rows_of, stored_lines
 
@@ -135,3 +136,9 @@ def test_commands_on_the_feed(spark, awkward_dir, out):
 def test_query_writes_its_result(spark, awkward_dir, out):
     assert run("query", "quality_report", awkward_dir, "--output", out) == 0
     assert_same_rows(spark.read.parquet(str(out)), expected("quality_report", awkward_dir))
+
+
+def test_every_query_is_listed_with_its_purpose(capsys):
+    assert run("list") == 0
+    purposes = dict(line.split(": ", 1) for line in capsys.readouterr().out.splitlines())
+    assert purposes.keys() == QUERIES.keys() and all(purposes.values())

@@ -102,10 +102,12 @@ def test_weather_responses_equal_least_squares(spark, awkward_dir):
 
 
 def test_collinear_weather_gives_no_coefficients(spark):
-    rain = {"never": lambda n: 0.0, "steady": lambda n: 0.1, "with the heat": lambda n: 0.3 * n + 1}
-    rows = [(s, day(n), 10 + n % 3, mm(n), n / 7) for s, mm in rain.items() for n in range(30)]
+    rain = {f"steady {tenths:02}": [tenths / 10] * 30 for tenths in range(40)}
+    rain["with the heat"] = [0.3 * n + 1 for n in range(30)]
+    rows = [(s, day(n), 10 + n % 3, mm[n], n / 7) for s, mm in rain.items() for n in range(30)]
     days = frame(spark, f"{DAYS}, max_precipitation_mm DOUBLE, max_temperature_c DOUBLE", rows)
-    assert rows_of(weather_responses(days)) == [(name, 30, *[None] * 4) for name in rain]
+    responses = weather_responses(days.repartition(9, "service_date"))
+    assert rows_of(responses) == [(name, 30, *[None] * 4) for name in rain]
 
 
 def test_level_shifts_take_the_earliest_of_equal_splits(spark):

@@ -3,7 +3,10 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from faregate.audits.outcomes import outcomes_by_file
+from faregate.operators.groups import with_group_values
 from faregate.operators.records import hourly_totals, line_records
 from faregate.operators.validation import classify
 from faregate.plans.repairs import recover
@@ -57,7 +60,7 @@ def test_a_line_is_split_once_and_combined_before_each_shuffle(lines):
     assert "ReadSchema: struct<line:string>" in plan
 
 
-@pytest.mark.parametrize("parse", [classify, line_records, stage_fields, recover])
+@pytest.mark.parametrize("parse", [classify, line_records, outcomes_by_file, stage_fields, recover])
 def test_generated_parsing_code_is_small_enough_to_be_compiled(lines, capsys, parse):
     parse(lines).explain("codegen")
     sizes = re.findall(r"maxMethodCodeSize:(-?\d+)", capsys.readouterr().out)
@@ -76,3 +79,14 @@ def test_a_report_reads_the_feed_once_and_stays_distributed(spark, awkward_dir,
     plan = physical_plan(QUERIES[name](spark, awkward_dir))
     assert plan.count("fare_counts.parquet") == 1
     assert not re.search("SinglePartition|Broadcast|Cartesian|Python|InArrow|InPandas", plan)
+
+
+def test_a_hot_group_is_split_when_it_is_joined_with_its_aggregate(spark, configure):
+    configure("spark.sql.adaptive.enabled", True)
+    configure("spark.sql.shuffle.partitions", 40)
+    configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "20k")
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "20k")
+    rows = spark.range(60_000, numPartitions=8).selectExpr("id", "if(id % 3 = 0, 0, id % 997) AS g")
+    sized = with_group_values(rows, ["g"], size=F.count("*"))
+    assert max(row.size for row in sized.collect()) >= 20_000
+    assert "skew=true" in physical_plan(sized)

@@ -49,14 +49,17 @@ def test_picked_fields_are_those_of_the_full_split(spark, value):
     lines = random_lines()
     for line, picked in zip(lines, evaluate(spark, pick_fields(value, [0, 2], 5), lines)):
         fields = split_by_counting(line)
-        assert picked == ([fields[0], fields[2]] if len(fields) >= 5 else [line])
+        if len(fields) < 5:
+            assert len(picked) < 5
+        else:
+            assert (len(picked), picked[0], picked[2]) == (5, fields[0], fields[2])
 
 
 def test_many_quotes_do_not_overflow_the_stack(spark, value):
     quotes = '"q,"' * 50_000
     line = f"a,{quotes},c,d"
     assert evaluate(spark, split_fields(value), [line]) == [["a", quotes, "c", "d"]]
-    assert evaluate(spark, pick_fields(value, [0, 2], 4), [line]) == [["a", "c"]]
+    assert evaluate(spark, pick_fields(value, [0, 2], 4), [line]) == [["a", "", "c", ""]]
 
 
 def test_every_short_field_is_trimmed_then_unquoted(spark, value):

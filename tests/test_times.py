@@ -62,8 +62,8 @@ def test_iso_times_must_be_real(spark, value):
 
 
 def test_hours_ignore_clock_changes(spark, value):
-    times = [datetime(2024, 3, 10, 2, 30), datetime(1969, 12, 31, 23, 59, 59, 999_999), None]
-    floored = [datetime(2024, 3, 10, 2), datetime(1969, 12, 31, 23), None]
+    times = [datetime(2024, 3, 10, 2, 30), datetime(1969, 12, 31, 23, 59, 59, 999_999)]
+    floored = [datetime(2024, 3, 10, 2), datetime(1969, 12, 31, 23)]
     assert evaluate(spark, floor_hour(value), times, "TIMESTAMP_NTZ") == floored
     later = evaluate(spark, plus_hours(value, 1), [datetime(2024, 3, 10, 1)], "TIMESTAMP_NTZ")
     assert later == floored[:1]
