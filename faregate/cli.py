@@ -4,12 +4,13 @@ import logging
 import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from datetime import datetime
 
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from faregate.audits.outcomes import format_counters, quality_counters
-from faregate.plans import incremental, publishing
+from faregate.plans import feed_updates, file_loads, publishing
 from faregate.plans.cleaning import write_cleaned
 from faregate.plans.compaction import compact
 from faregate.plans.full_run import reset_output, run_both_stages
@@ -20,7 +21,7 @@ from faregate.schemas import DEFAULT_YEAR
 from faregate.sources.parquet import Period
 from faregate.sources.streams import stream_lines, stream_table
 from faregate.sources.tables import read_table
-from faregate.sources.text import read_lines, read_numbered_lines
+from faregate.sources.text import list_files, read_lines, read_numbered_lines
 from faregate.sources.versioned import VersionedTable
 from faregate.streaming import feed, lines
 from faregate.streaming.updates import StreamSettings, await_streams
@@ -58,6 +59,10 @@ _ARGUMENTS = {
         "default": Period.DAY,
         "help": "what one partition of a new table covers (%(default)s)",
     },
+    "--before": {
+        "type": datetime.fromisoformat,
+        "help": "the arrival time up to which the feed is complete (that of its latest row)",
+    },
     "--sorted": {"action": "store_true", "help": "put the output files into one total order"},
     "--reset": {"action": "store_true", "help": "set earlier output aside first"},
     "--interval": {"help": "keep running and look for new files this often, such as '5 minutes'"},
@@ -104,7 +109,7 @@ def _parser() -> ArgumentParser:
     add("backfill", _backfill, "input", "table", "--years")
     add("load", _load, "input", "table", "--year", "--period")
     add("upsert", _upsert, "data_dir", "table", "--period")
-    add("refresh", _refresh, "data_dir", "table", "--year")
+    add("refresh", _refresh, "data_dir", "table", "--year", "--before")
     add("unused", _unused, "table")
     streaming = ("table", "--year", "--interval", "--period")
     add("stream", _stream, "line_job", "input", *streaming)
@@ -171,22 +176,24 @@ def _backfill(spark: SparkSession, args: Namespace) -> None:
 
 
 def _load(spark: SparkSession, args: Namespace) -> None:
-    """Add the records of the raw files that have landed since the last load."""
-    records = incremental.record_table(spark, args.table, args.period)
-    incremental.load_new_lines(records, read_lines(spark, args.input), year=args.year)
+    """Add the records of the raw files that have not been loaded yet."""
+    # Listing first keeps a file that lands just now out of the ledger until its lines can be read.
+    deliveries = list_files(spark, args.input)
+    records = file_loads.record_table(spark, args.table, args.period)
+    file_loads.load_deliveries(records, deliveries, read_lines(spark, args.input), args.year)
 
 
 def _upsert(spark: SparkSession, args: Namespace) -> None:
     """Merge a batch of the feed into the table of current counts."""
-    counts = incremental.count_table(spark, args.table, args.period)
-    incremental.merge_counts(counts, read_table(spark, args.data_dir, "fare_counts"))
+    counts = feed_updates.count_table(spark, args.table, args.period)
+    feed_updates.merge_counts(counts, read_table(spark, args.data_dir, "fare_counts"))
 
 
 def _refresh(spark: SparkSession, args: Namespace) -> None:
     """Bring the feed's hourly totals up to date, rewriting only the dates with new rows."""
-    hourly = incremental.hourly_table(spark, args.table)
+    hourly = feed_updates.hourly_table(spark, args.table)
     fare_counts = read_table(spark, args.data_dir, "fare_counts")
-    changes = incremental.refresh_hours(hourly, fare_counts, year=args.year)
+    changes = feed_updates.refresh_hours(hourly, fare_counts, args.before, args.year)
     print(f"{changes.count()} totals changed")
 
 

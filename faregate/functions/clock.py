@@ -18,9 +18,17 @@ def wall_clock(moment: date | str) -> Column:
     return F.lit(str(moment)).cast("timestamp_ntz")
 
 
+def between(time: Column | str, start: date | None, end: date | None) -> Column:
+    """Whether `time` lies from `start` up to but excluding `end`; None leaves that side open."""
+    time = F.col(time) if isinstance(time, str) else time
+    has_started = time >= wall_clock(start) if start else F.lit(True)
+    has_not_ended = time < wall_clock(end) if end else F.lit(True)
+    return has_started & has_not_ended
+
+
 def in_year(time: Column, year: int) -> Column:
     """Whether `time` lies in `year`, as a range test that a scan can apply."""
-    return (time >= wall_clock(date(year, 1, 1))) & (time < wall_clock(date(year + 1, 1, 1)))
+    return between(time, date(year, 1, 1), date(year + 1, 1, 1))
 
 
 def hour_number(time: Column) -> Column:

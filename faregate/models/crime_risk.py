@@ -13,7 +13,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from faregate.functions.clock import wall_clock
+from faregate.functions.clock import between, wall_clock
 from faregate.operators.records import feed_records, totals_by
 from faregate.operators.spatial import station_positions
 from faregate.reports.crime import read_reports_and_stations, station_reports
@@ -39,7 +39,7 @@ def score_risk(
         raise ValueError("the learning and the scoring period must each hold a date")
     day = F.col("service_date")
     occurred = F.col("occurred_at")
-    recent = reports.where((occurred >= wall_clock(learn_from)) & (occurred < wall_clock(end)))
+    recent = reports.where(between(occurred, learn_from, end))
     report_days = materialize(
         station_reports(recent, stations, "reported_at")
         .groupBy(STATION, occurred.cast("date").alias("service_date"))

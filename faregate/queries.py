@@ -36,13 +36,10 @@ from faregate.operators.records import clean_fare_counts
 from faregate.plans.analysis_table import station_day_analysis_table
 from faregate.plans.cleaning import clean_ridership, cleaned_sorted_export
 from faregate.plans.compaction import compact_cleaned_lines
+from faregate.plans.feed_updates import refresh_changed_hours, upsert_restated_counts
+from faregate.plans.file_loads import incremental_file_load
 from faregate.plans.full_run import reset_and_rerun, ridership_end_to_end
 from faregate.plans.hourly import hourly_sorted_export, station_hourly_from_cleaned
-from faregate.plans.incremental import (
-    incremental_file_load,
-    refresh_changed_hours,
-    upsert_restated_counts,
-)
 from faregate.plans.publishing import (
     backfill_all_years,
     hourly_with_station_details,
@@ -96,13 +93,13 @@ QUERIES = {
         clean_ridership,
         cleaned_sorted_export,
         compact_cleaned_lines,
+        upsert_restated_counts,
+        refresh_changed_hours,
+        incremental_file_load,
         ridership_end_to_end,
         reset_and_rerun,
         station_hourly_from_cleaned,
         hourly_sorted_export,
-        incremental_file_load,
-        upsert_restated_counts,
-        refresh_changed_hours,
         publish_hourly_table,
         backfill_all_years,
         hourly_with_station_details,

@@ -11,6 +11,9 @@ from faregate.sources.text import with_file_details
 # A backlog is worked through in batches of this size per shuffle partition, each saved on its own.
 _BATCH_BYTES_PER_PARTITION = 256 << 20
 
+# By default Spark ignores a file that was last modified a week before the newest one it has seen.
+_ANY_AGE = "36500d"
+
 
 def stream_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of text files as they land in `folder`."""
@@ -33,4 +36,5 @@ def stream_raw_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _reader(spark: SparkSession) -> DataStreamReader:
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return spark.readStream.option("maxBytesPerTrigger", partitions * _BATCH_BYTES_PER_PARTITION)
+    batch_bytes = partitions * _BATCH_BYTES_PER_PARTITION
+    return spark.readStream.options(maxBytesPerTrigger=batch_bytes, maxFileAge=_ANY_AGE)

@@ -1,6 +1,6 @@
 """Folders of plain text lines. The writers refuse a folder that already exists."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from faregate.functions.timestamps import time_at
@@ -9,6 +9,7 @@ from faregate.sources.files import StoragePath
 # Part files are numbered with five digits, so beyond this many their names stop sorting in order.
 _MAX_SORTED_FILES = 100_000
 
+# Whatever the cluster's defaults, finished folders get their marker and each task writes one file.
 _WRITE_OPTIONS = {
     "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
     "maxRecordsPerFile": "0",
@@ -17,17 +18,22 @@ _WRITE_OPTIONS = {
 
 def with_file_details(text: DataFrame) -> DataFrame:
     """A batch or streaming text scan as `file_name`, `landed_at` and `line`."""
-    # Landing times are in UTC, since local ones run backwards when the clocks are put back.
+    return text.select(*_file_details(), F.col("value").alias("line"))
+
+
+def list_files(spark: SparkSession, path: str) -> DataFrame:
+    """`file_name` and `landed_at` of what `read_lines` would read, without opening a file."""
+    return spark.read.format("binaryFile").load(str(path)).select(*_file_details())
+
+
+def _file_details() -> list[Column]:
+    """A file lands when it was last modified. That is in UTC, as local time can run backwards."""
     modified = F.unix_millis("_metadata.file_modification_time").cast("decimal(18,0)") / 1000
-    return text.select(
-        F.col("_metadata.file_path").alias("file_name"),
-        time_at(modified).alias("landed_at"),
-        F.col("value").alias("line"),
-    )
+    return [F.col("_metadata.file_path").alias("file_name"), time_at(modified).alias("landed_at")]
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of a file, folder or glob. A file counts as landed when it was last modified."""
+    """The lines of a file, folder or glob."""
     return with_file_details(spark.read.text(str(path)))
 
 

@@ -28,6 +28,7 @@ class VersionedTable:
 
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
+        self.location = str(location)
         self._root = StoragePath(spark, location)
         versions = [name for name in (self._root / "_versions").names() if name.endswith(".json")]
         if not versions:

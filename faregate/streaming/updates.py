@@ -5,7 +5,7 @@ still count correctly. State is one small entry per distinct record of the one y
 covers, and it is kept on disk in RocksDB, not on the heap.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -21,6 +21,9 @@ from faregate.sources.versioned import VersionedTable
 
 Step = Callable[[DataFrame], DataFrame]
 
+_ADAPTIVE = "spark.sql.adaptive.enabled"
+
+# How state is kept, unless the session says otherwise.
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -120,16 +123,21 @@ def start_updates(
     settings: StreamSettings,
 ) -> StreamingQuery:
     """Call `store` for each batch that `table` lacks. It must note the `batch_id` in `table`."""
+    spark = changes.sparkSession
+    # Spark turns this off for a stream with state. Storing needs it to size files and joins.
+    adaptive = {_ADAPTIVE: spark.conf.get(_ADAPTIVE)}
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if is_applied(table, batch_id):
             # Spark saves the state of a batch only while computing it.
             batch.write.format("noop").mode("append").save()
-        else:
+            return
+        with _configured(batch.sparkSession, adaptive):
             store(batch, batch_id)
 
     writer = changes.writeStream.outputMode("update").foreachBatch(handle)
-    with _state_on_disk(changes.sparkSession):
+    left_open = {key: v for key, v in _STATE_DEFAULTS.items() if spark.conf.get(key, None) is None}
+    with _configured(spark, left_open):
         return start(writer, settings.folder, settings.interval)
 
 
@@ -151,13 +159,16 @@ def await_streams(*streams: StreamingQuery) -> None:
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Fill in state settings that the session leaves open, while a starting stream copies them."""
-    added = [key for key in _STATE_DEFAULTS if spark.conf.get(key, None) is None]
-    for key in added:
-        spark.conf.set(key, _STATE_DEFAULTS[key])
+def _configured(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for a `with` block. A stream started in it keeps a copy of them."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key in added:
-            spark.conf.unset(key)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

@@ -1,6 +1,7 @@
 """Building small inputs and comparing results."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from datetime import datetime
 from pathlib import Path
 
@@ -107,6 +108,15 @@ def assert_same_rows(result: DataFrame | pa.Table, wanted: pa.Table) -> None:
     pd.testing.assert_frame_equal(left[inexact], right[inexact], rtol=1e-9, atol=1e-9)
 
 
+def side_by_side(request, run: Callable[[str], object]) -> Iterator[dict[str, Future]]:
+    """For a class fixture: `run(name)` for all selected tests at once, as one leaves cores idle."""
+    selected = [item for item in request.session.items if item.cls is request.cls]
+    names = [item.callspec.params["name"] for item in selected]
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(run, name) for name in names}
+    pool.shutdown(cancel_futures=True)
+
+
 def physical_plan(result: DataFrame) -> str:
     """The plan that Spark would run."""
     return result._jdf.queryExecution().executedPlan().toString()

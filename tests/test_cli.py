@@ -2,11 +2,12 @@
 
 import os
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 
 from faregate.cli import main
-from faregate.plans.incremental import current_counts
+from faregate.plans.feed_updates import current_counts
 from faregate.queries import QUERIES
 from faregate.sources.versioned import VersionedTable
 from tests.support import HEADER, assert_same_rows, expected, raw_line, rows_of, stored_lines
@@ -31,7 +32,7 @@ def land(path, lines, day: int) -> None:
 def raw(tmp_path):
     last_year = raw_line(time="03/05/2023 08:00:00 AM")
     land(tmp_path / "raw/a.csv", [HEADER, raw_line(), "cut,short", last_year], day=1)
-    land(tmp_path / "raw/b.csv", [HEADER, raw_line(), raw_line(fare="Half")], day=2)
+    land(tmp_path / "raw/b.csv", [HEADER, raw_line(), raw_line(fare="Half")], day=20)
     return tmp_path / "raw"
 
 
@@ -82,7 +83,7 @@ def test_quality(raw, capsys):
 def test_quarantine_keeps_rejected_lines_unchanged(spark, raw, out):
     assert run("quarantine", raw, out) == 0
     [(line_id, file_name, line)] = rows_of(spark.read.parquet(f"{out}/outcome=INVALID_TIMESTAMP"))
-    assert (line_id, os.path.basename(file_name), line) == (3, "a.csv", "cut,short")
+    assert (line_id, Path(file_name).name, line) == (3, "a.csv", "cut,short")
 
 
 def test_compact_sets_unsound_lines_aside(spark, tmp_path, out):
@@ -114,10 +115,11 @@ def test_backfill_leaves_other_years_untouched(spark, raw, out, capsys):
 def test_only_new_files_are_read(spark, raw, out, command):
     assert run(*command, raw, out) == 0
     land(raw / "a.csv", [raw_line(station="changed after it was loaded")], day=1)
-    land(raw / "c.csv", [raw_line(), raw_line(station="2")], day=3)
+    land(raw / "c.csv", [raw_line(), raw_line(station="2")], day=21)
+    land(raw / "moved in with an old time.csv", [raw_line(station="3")], day=1)
     assert run(*command, raw, out) == 0
     stations = [record[1] for record in rows_of(VersionedTable(spark, out).read())]
-    assert stations == ["1", "1", "2"]
+    assert stations == ["1", "1", "2", "3"]
 
 
 def test_commands_on_the_feed(spark, awkward_dir, out):
@@ -142,3 +144,8 @@ def test_every_query_is_listed_with_its_purpose(capsys):
     assert run("list") == 0
     purposes = dict(line.split(": ", 1) for line in capsys.readouterr().out.splitlines())
     assert purposes.keys() == QUERIES.keys() and all(purposes.values())
+
+
+def test_the_readme_names_every_query():
+    readme = (Path(__file__).parents[1] / "README.md").read_text()
+    assert [name for name in QUERIES if f"- `{name}`: " not in readme] == []

@@ -1,13 +1,10 @@
 """Every ready-made query against its DuckDB statement, and on tables without rows."""
 
-from concurrent.futures import ThreadPoolExecutor
-
-import pyarrow as pa
 import pytest
 
 from faregate.duckdb_sql import has_statement
 from faregate.queries import QUERIES
-from tests.support import assert_same_rows, expected
+from tests.support import assert_same_rows, expected, side_by_side
 
 STATED = [name for name in QUERIES if has_statement(name)]
 
@@ -17,17 +14,9 @@ FIXED_ROWS = {"quality_report": 8, "raw_field_profile": 12, "crime_effect_on_rid
 
 @pytest.fixture(scope="class")
 def runs(request, spark):
-    """A class's selected queries, run side by side, since planning one leaves most cores idle."""
+    """The result of each query on the tables that the class names."""
     data_dir = request.getfixturevalue(request.cls.tables)
-    selected = [item for item in request.session.items if item.cls is request.cls]
-    names = [item.callspec.params["name"] for item in selected]
-
-    def run(name: str) -> pa.Table:
-        return QUERIES[name](spark, data_dir).toArrow()
-
-    pool = ThreadPoolExecutor(4)
-    yield {name: pool.submit(run, name) for name in names}
-    pool.shutdown(cancel_futures=True)
+    yield from side_by_side(request, lambda name: QUERIES[name](spark, data_dir).toArrow())
 
 
 class TestAwkwardTables:

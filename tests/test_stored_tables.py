@@ -1,5 +1,6 @@
 """Stored tables and the incremental jobs that keep them, also when a run is stopped."""
 
+import os
 from datetime import date, datetime
 from itertools import permutations
 from pathlib import Path
@@ -7,10 +8,12 @@ from types import SimpleNamespace
 
 import pytest
 
-from faregate.plans import incremental
+from faregate.functions.clock import between
+from faregate.plans import feed_updates, file_loads
 from faregate.sources import versioned
 from faregate.sources.files import StoragePath
 from faregate.sources.scratch import CHECKPOINT_SETTING, materialized, scratch_folder
+from faregate.sources.text import list_files, read_lines
 from faregate.sources.versioned import VersionedTable
 from tests.support import feed_row, frame, lines_frame, raw_line, rows_of
 
@@ -23,7 +26,7 @@ def table(spark, tmp_path):
     return VersionedTable.create_if_missing(spark, tmp_path, SCHEMA, "day")
 
 
-def stop(*_arguments):
+def stop(*_arguments, **_note):
     raise OSError("stopped")
 
 
@@ -36,6 +39,14 @@ def test_a_change_touches_only_its_partitions_and_spares_running_readers(spark,
     assert rows_of(earlier) == [(MONDAY, 1), (TUESDAY, 2)]
 
 
+def test_rows_without_a_manifest_are_not_part_of_the_table(spark, table, tmp_path, monkeypatch):
+    monkeypatch.setattr(StoragePath, "write_json", stop)
+    with pytest.raises(OSError):
+        table.append(frame(spark, SCHEMA, [(MONDAY, 1)]), batch_id=1)
+    reopened = VersionedTable(spark, tmp_path)
+    assert (rows_of(reopened.read()), reopened.note, len(reopened.unused_folders())) == ([], {}, 1)
+
+
 def test_many_appends_are_merged(spark, table, monkeypatch):
     monkeypatch.setattr(versioned, "MAX_APPENDS", 2)
     for n in range(3):
@@ -77,17 +88,26 @@ def test_a_stopped_load_can_be_run_again_and_repeated(spark, tmp_path, monkeypat
     both = june.union(lines_frame(spark, [raw_line(), raw_line(station="2")], "2024-07-01"))
 
     def load(lines) -> list[tuple]:
-        records = incremental.record_table(spark, tmp_path)
-        incremental.load_new_lines(records, lines)
+        records = file_loads.record_table(spark, tmp_path)
+        file_loads.load_deliveries(records, lines, lines)
         return rows_of(records.read().select("station_complex_id", "first_landed_at"))
 
     load(june)
     with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(StoragePath, "write_json", stop)
+        patch.setattr(VersionedTable, "append", stop)
         load(both)
     assert load(both) == load(both) == [("1", datetime(2024, 6, 1)), ("2", datetime(2024, 7, 1))]
 
 
+def test_a_filter_on_landing_time_skips_whole_files(spark, tmp_path):
+    for name, modified in {"old.gz": 0, "new": 1_000_000.25}.items():
+        (tmp_path / name).write_text("not compressed, so reading the old file would fail")
+        os.utime(tmp_path / name, (modified, modified))
+    _, landed_at = rows_of(list_files(spark, tmp_path))[0]
+    assert landed_at == datetime(1970, 1, 12, 13, 46, 40, 250_000)
+    assert read_lines(spark, tmp_path).where(between("landed_at", landed_at, None)).count() == 1
+
+
 def test_restatements_win_in_any_batch_order_and_withdrawals_last(spark, tmp_path):
     hour = "2024-03-05 08:00"
     batches = [
@@ -95,10 +115,10 @@ def test_restatements_win_in_any_batch_order_and_withdrawals_last(spark, tmp_pat
         [feed_row(hour, 0, "2024-03-06"), *(feed_row(hour, n, "2024-03-06", "2") for n in (3, 4))],
     ]
     for attempt, (first, second) in enumerate(permutations(batches)):
-        counts = incremental.count_table(spark, tmp_path / str(attempt))
+        counts = feed_updates.count_table(spark, tmp_path / str(attempt))
         for batch in (first, second, first):
-            incremental.merge_counts(counts, frame(spark, "fare_counts", batch))
-        standing = incremental.current_counts(counts).select("station_complex_id", "ridership")
+            feed_updates.merge_counts(counts, frame(spark, "fare_counts", batch))
+        standing = feed_updates.current_counts(counts).select("station_complex_id", "ridership")
         assert rows_of(standing) == [("2", 4)]
 
 
@@ -110,14 +130,14 @@ def test_a_refresh_rewrites_only_the_dates_with_later_rows(spark, tmp_path):
         feed_row("2024-03-03 09:00", 1, "2024-04-01"),
     ]
     feed = frame(spark, "fare_counts", early + later)
-    hourly = incremental.hourly_table(spark, tmp_path)
-    incremental.refresh_hours(hourly, feed, datetime(2024, 3, 15))
+    hourly = feed_updates.hourly_table(spark, tmp_path)
+    feed_updates.refresh_hours(hourly, feed, datetime(2024, 3, 15))
     untouched = hourly.folders(["2024-03-02"])
 
-    assert rows_of(incremental.refresh_hours(hourly, feed)) == [
+    assert rows_of(feed_updates.refresh_hours(hourly, feed)) == [
         (datetime(2024, 3, 3, 8), "1", "tap", 5, 7, "updated"),
         (datetime(2024, 3, 3, 9), "1", "tap", None, 1, "inserted"),
     ]
     assert hourly.folders(["2024-03-02"]) == untouched
     assert [total for *_, total in rows_of(hourly.read())] == [5, 5, 7, 1]
-    assert incremental.refresh_hours(hourly, feed).isEmpty()
+    assert feed_updates.refresh_hours(hourly, feed).isEmpty()

@@ -2,6 +2,7 @@
 
 from random import Random
 
+import pyarrow as pa
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -13,72 +14,88 @@ from faregate.streaming import feed, lines
 from faregate.streaming.updates import StreamSettings, await_streams, is_applied
 from faregate.streaming.weather import read_borough_hours, start_weather_join
 from tests.awkward_tables import STATIONS, awkward_rows
-from tests.support import assert_same_rows, expected, feed_row, frame, rows_of, write_tables
+from tests.support import (
+    assert_same_rows,
+    expected,
+    feed_row,
+    frame,
+    rows_of,
+    side_by_side,
+    write_tables,
+)
 
 JOBS = {
-    "stream_clean_lines": ("ridership_lines", lines.start_cleaning),
-    "stream_quality_counters": ("ridership_lines", lines.start_counting),
-    "stream_station_hourly": ("ridership_lines", lines.start_totalling),
-    "stream_on_time_totals": ("fare_counts", feed.start_on_time_totals),
-    "stream_crowding_alerts": ("fare_counts", feed.start_crowding_alerts),
-    "stream_station_status": ("fare_counts", feed.start_station_status),
+    "stream_clean_lines": (lines.start_cleaning, "ridership_lines"),
+    "stream_quality_counters": (lines.start_counting, "ridership_lines"),
+    "stream_station_hourly": (lines.start_totalling, "ridership_lines"),
+    "stream_on_time_totals": (feed.start_on_time_totals, "fare_counts"),
+    "stream_crowding_alerts": (feed.start_crowding_alerts, "fare_counts"),
+    "stream_station_status": (feed.start_station_status, "fare_counts"),
+    "stream_weather_join": (start_weather_join, "fare_counts", "weather_observations"),
 }
 
 
-def deliver_with_a_stop(data_dir, catch_up, monkeypatch) -> None:
-    """Land the rows shuffled in three files, and stop the second batch just after it has stored."""
-    tables = {name: Random(3).sample(rows, len(rows)) for name, rows in awkward_rows().items()}
-    replace = VersionedTable.replace
-
-    def store_then_stop(*arguments, **note):
-        replace(*arguments, **note)
-        raise OSError("stopped")
-
-    def land(n: int) -> None:
-        write_tables(data_dir, str(n), **{name: rows[n::3] for name, rows in tables.items()})
-
-    land(0)
-    catch_up()
-    land(1)
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
-        patch.setattr(VersionedTable, "replace", store_then_stop)
-        catch_up()
-    land(2)
-    catch_up()
+def catch_up(spark, name: str, data_dir, settings: StreamSettings) -> None:
+    start, *tables = JOBS[name]
+    inputs = [stream_table(spark, data_dir, table) for table in tables]
+    if name == "stream_weather_join":
+        inputs.append(frame(spark, "station_complexes", STATIONS))
+    started = start(*inputs, settings)
+    await_streams(*(started if isinstance(started, tuple) else [started]))
 
 
-@pytest.fixture
-def settings(tmp_path):
-    return StreamSettings(str(tmp_path / "out"), period=Period.MONTH)
+def stored_result(spark, name: str, folder: str) -> pa.Table:
+    if name == "stream_weather_join":
+        return read_borough_hours(spark, folder).toArrow()
+    rows = VersionedTable(spark, folder).read()
+    return (with_hour_as_text(rows) if name == "stream_clean_lines" else rows).toArrow()
 
 
-@pytest.mark.parametrize("name", JOBS)
-def test_batches_and_stops_change_nothing(spark, tmp_path, settings, monkeypatch, name):
-    table, start = JOBS[name]
+class TestInterruptedRuns:
+    @pytest.mark.parametrize("name", JOBS)
+    def test_batches_and_stops_change_nothing(self, spark, interrupted_runs, name):
+        data_dir, folder = interrupted_runs[name].result()
+        assert_same_rows(stored_result(spark, name, folder), expected(name, data_dir))
+        table = VersionedTable(spark, folder)
+        assert len(table.read().inputFiles()) == len(table.folders())
 
-    def catch_up() -> None:
-        started = start(stream_table(spark, tmp_path, table), settings)
-        await_streams(*(started if isinstance(started, tuple) else [started]))
 
-    deliver_with_a_stop(tmp_path, catch_up, monkeypatch)
-    stored = VersionedTable(spark, settings.folder).read()
-    result = with_hour_as_text(stored) if name == "stream_clean_lines" else stored
-    assert_same_rows(result, expected(name, tmp_path))
-
-
-def test_either_side_of_the_weather_join_may_come_first(spark, tmp_path, settings, monkeypatch):
-    def catch_up() -> None:
-        counts = stream_table(spark, tmp_path, "fare_counts")
-        weather = stream_table(spark, tmp_path, "weather_observations")
-        stations = frame(spark, "station_complexes", STATIONS)
-        await_streams(start_weather_join(counts, weather, stations, settings))
+@pytest.fixture(scope="class")
+def interrupted_runs(request, spark, tmp_path_factory):
+    """Each job gets shuffled rows in three files, and is stopped just after storing the second."""
+    root = tmp_path_factory.mktemp("streams")
+    tables = {name: Random(3).sample(rows, len(rows)) for name, rows in awkward_rows().items()}
+    replace, stopping = VersionedTable.replace, set()
+
+    def store_then_stop(table, *arguments, **note):
+        replace(table, *arguments, **note)
+        if table.location.startswith(tuple(stopping)):
+            raise OSError("stopped")
+
+    def run(name: str) -> tuple[str, str]:
+        session, data_dir = spark.newSession(), root / name
+        settings = StreamSettings(str(data_dir / "out"), period=Period.MONTH)
+
+        def deliver(n: int) -> None:
+            write_tables(data_dir, str(n), **{table: rows[n::3] for table, rows in tables.items()})
+            catch_up(session, name, data_dir, settings)
+
+        deliver(0)
+        stopping.add(settings.folder)
+        with pytest.raises(StreamingQueryException, match="stopped"):
+            deliver(1)
+        stopping.remove(settings.folder)
+        deliver(2)
+        return str(data_dir), settings.folder
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(VersionedTable, "replace", store_then_stop)
+        yield from side_by_side(request, run)
 
-    deliver_with_a_stop(tmp_path, catch_up, monkeypatch)
-    joined = read_borough_hours(spark, settings.folder)
-    assert_same_rows(joined, expected("stream_weather_join", tmp_path))
 
+def test_a_late_record_moves_when_an_on_time_copy_turns_up(spark, tmp_path):
+    settings = StreamSettings(str(tmp_path / "out"))
 
-def test_a_late_record_moves_when_an_on_time_copy_turns_up(spark, tmp_path, settings):
     def totals_after(file_name: str, received: str) -> list[tuple]:
         write_tables(tmp_path, file_name, fare_counts=[feed_row("2024-03-09 08:40", 5, received)])
         counts = stream_table(spark, tmp_path, "fare_counts")
