@@ -127,12 +127,14 @@ def _fit_date_factors(panel: Panel) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _fitted_overlap(factors: np.ndarray, batch: pa.RecordBatch) -> np.ndarray:
+    """The date overlaps under the given factors. Each row adds up to its date's fitted riders."""
     shares = _by_date(batch, len(factors)) * factors
     shares /= shares.sum(axis=1, keepdims=True)
     return (shares.T * _by_date(batch, len(factors), "riders").sum(axis=1)) @ shares
 
 
 def _array_literal(values: np.ndarray) -> Column:
+    """One value per date as a constant. As text it reaches the JVM in one call, not one each."""
     return F.split(F.lit(" ".join(map(repr, values.tolist()))), " ").cast("array<double>")
 
 

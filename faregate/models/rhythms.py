@@ -1,6 +1,7 @@
 """Stations compared by when their riders come, whatever their size."""
 
 from concurrent.futures import ThreadPoolExecutor
+from math import ceil
 
 from pyspark import inheritable_thread_target
 from pyspark.ml.clustering import KMeans, KMeansModel
@@ -21,7 +22,10 @@ _STATIONS_PER_TASK = 100_000
 def station_profiles(
     records: DataFrame, slot: Column, slots: int, min_dates: int = 28
 ) -> DataFrame:
-    """Per station with enough dates: the shares of its riders in each `slot`, as a `profile`."""
+    """Per station with enough dates: the shares of its riders in each `slot`, as a `profile`.
+
+    The lists gathered on the way are bounded by the calendar and by the number of `slots`.
+    """
     riders = F.col("riders")
     per_slot = records.groupBy(STATION, slot.alias("slot")).agg(
         F.sum("ridership").alias("riders"),
@@ -48,14 +52,14 @@ def cluster_profiles(profiles: DataFrame, clusters: int = 4, starts: int = 6) ->
     if count == 0:
         return profiles.select(STATION, F.lit(0).alias("cluster_id"), F.lit(0.0).alias("distance"))
     points = (
-        profiles.repartition(-(-count // _STATIONS_PER_TASK), STATION)
+        profiles.repartition(ceil(count / _STATIONS_PER_TASK), STATION)
         .sortWithinPartitions(STATION)
         .withColumn("features", array_to_vector("profile"))
     )
 
     @inheritable_thread_target(profiles.sparkSession)
     def fit(seed: int) -> KMeansModel:
-        options = {"initSteps": 3, "maxIter": 300, "tol": 0.0, "predictionCol": "cluster_id"}
+        options = {"initSteps": 3, "maxIter": 300, "tol": 1e-9, "predictionCol": "cluster_id"}
         return KMeans(k=clusters, seed=seed, **options).fit(points)
 
     with ThreadPoolExecutor(starts) as pool:

@@ -8,6 +8,7 @@ whatever the data looks like, and a block yields only each member's best few mat
 
 from collections.abc import Iterator
 from functools import partial
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -34,7 +35,7 @@ def nearest_neighbours(
         raise ValueError("blocks must hold at least 2 * (k + 1) vectors")
     vectors = materialize(vectors.select("id", "vector"))
     count = vectors.count()
-    blocks_per_curve = -(-count // block_size)
+    blocks_per_curve = ceil(count / block_size)
     if blocks_per_curve > 1:
         on_curves = vectors.mapInArrow(
             partial(_place_on_curves, curves),
@@ -58,6 +59,7 @@ def nearest_neighbours(
 
 
 def _place_on_curves(curves: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each vector's `place` on each curve: the interleaved bits of its projected coordinates."""
     for batch in batches:
         points = as_matrix(batch["vector"])
         for curve in range(curves):
@@ -78,6 +80,7 @@ def _place_on_curves(curves: int, batches: Iterator[pa.RecordBatch]) -> Iterator
 
 
 def _best_matches(block: pa.Table, k: int) -> pa.Table:
+    """Each member's `k` nearest others within one block."""
     block = block.sort_by("id")
     points = as_matrix(block["vector"].combine_chunks())
     k = min(k, len(points) - 1)

@@ -31,7 +31,7 @@ def station_day_analysis_table(
     name: str = "faregate_station_days",
     location: str | None = None,
 ) -> DataFrame:
-    """Publish the analysis table as `name`, and return it as SQL users see it.
+    """Publish riders, weather and nearby crime per station and day, for SQL users to analyse.
 
     Without a `location` the files go to scratch space and last only as long as the application.
     """

@@ -71,7 +71,7 @@ def incremental_file_load(
     data_dir: str,
     cutoffs: Sequence[datetime] = (datetime(2024, 7, 1), datetime(2024, 11, 1)),
 ) -> DataFrame:
-    """Load the raw files in three runs as they land, and return the stored records."""
+    """Load the raw files in runs as they land, taking no file and storing no record twice."""
     deliveries = read_table(spark, data_dir, "ridership_lines").select(*_DELIVERY)
     lines = read_raw_lines(spark, data_dir)
     period = fitting_period(spark, data_dir, "ridership_lines")

@@ -97,7 +97,7 @@ def _stage(name: str) -> Iterator[None]:
 
 
 def ridership_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run both stages on the raw lines, and return the stored hourly totals."""
+    """Clean the raw lines into one folder, total them into another, and return the totals."""
     base = scratch_folder(spark, "run")
     run_both_stages(read_raw_lines(spark, data_dir), base)
     return read_hourly(spark, f"{base}/{STATION_HOURLY}")

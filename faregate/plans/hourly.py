@@ -26,7 +26,7 @@ def read_hourly(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def station_hourly_from_cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total the stored cleaned lines into a text folder, and return its rows."""
+    """Total stored cleaned lines per hour, station and payment method, into a text folder."""
     folder = f"{scratch_folder(spark, 'hourly')}/station_hourly"
     write_hourly(read_table(spark, data_dir, "cleaned_lines"), folder)
     return read_hourly(spark, folder)

@@ -61,7 +61,7 @@ def publish_hourly_table(
 
 
 def backfill_all_years(spark: SparkSession, data_dir: str, rebuilt_year: int = 2023) -> DataFrame:
-    """Store the hourly totals of the whole history, rebuild one year alone, return the table."""
+    """Store the hourly totals of the whole history by year, then rebuild one year alone."""
     lines = read_raw_lines(spark, data_dir)
     history = history_table(spark, scratch_folder(spark, "history"))
     rebuild_years(history, lines, HISTORY_YEARS)

@@ -65,12 +65,12 @@ def spillover(days: DataFrame, stations: DataFrame, radius_m: float = 800) -> Da
         )
         .join(positions.toDF("closed_station_id", "position"), "closed_station_id")
     )
+    neighbours = calendars.join(positions, STATION).withColumnRenamed(STATION, "neighbour_id")
     riders, shared = F.col("riders"), F.col("shared")
     shared_total = F.aggregate(shared, F.lit(0).cast("long"), lambda total, day: total + day)
     return (
-        pairs_within(closures, positions.toDF("neighbour_id", "position"), radius_m)
+        pairs_within(closures, neighbours, radius_m, also_on=["weekday"])
         .where(F.col("neighbour_id") != F.col("closed_station_id"))
-        .join(calendars.withColumnRenamed(STATION, "neighbour_id"), ["neighbour_id", "weekday"])
         .withColumn("shared", F.array_compact(F.transform("open_on", lambda day: riders[day])))
         .withColumn("usual_ridership", F.try_divide(shared_total, F.array_size(shared)))
         .withColumn("service_date", F.explode(F.array_intersect("closed_on", F.map_keys(riders))))

@@ -46,7 +46,7 @@ def test_totals_of_cleaned_text(spark, lines, totals):
 
 
 def test_lines_are_read_from_a_file_a_folder_or_a_glob(spark, tmp_path):
-    (tmp_path / "a.csv").write_bytes("﻿one\r\ntwo\rthree".encode())
+    (tmp_path / "a.csv").write_bytes("\ufeffone\r\ntwo\rthree".encode())
     (tmp_path / "b.txt").write_text("four\n\n")
 
     def read(path) -> list[str]:
