@@ -138,9 +138,9 @@ def _balance(trips: DataFrame, model: GravityModel) -> DataFrame:
     """Add `riders`: in turn, correct each destination's `pull` and share out each origin anew."""
     riders, pull = F.col("riders"), F.col("pull")
     draw = F.col("appeal") * pull
-    all_draws = F.sum(draw).over(Window.partitionBy("period", "origin_id"))
+    all_draws = F.sum(draw).over(Window.partitionBy("origin_id", "period"))
     shared_out = F.col("morning") * draw / all_draws
-    arrivals = F.sum(riders).over(Window.partitionBy("period", "destination_id"))
+    arrivals = F.sum(riders).over(Window.partitionBy("destination_id", "period"))
     corrected = F.pow(pull * F.col("evening") / arrivals, model.firmness)
 
     trips = trips.withColumn("pull", F.lit(1.0)).withColumn("riders", shared_out)
