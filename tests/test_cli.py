@@ -10,7 +10,17 @@ from faregate.cli import main
 from faregate.plans.feed_updates import current_counts
 from faregate.queries import QUERIES
 from faregate.sources.versioned import VersionedTable
-from tests.support import HEADER, assert_same_rows, expected, raw_line, rows_of, stored_lines
+from tests.awkward_tables import STATIONS
+from tests.support import (
+    HEADER,
+    assert_same_rows,
+    expected,
+    feed_row,
+    raw_line,
+    rows_of,
+    stored_lines,
+    write_tables,
+)
 
 HOUR = datetime(2024, 3, 5, 8)
 
@@ -135,6 +145,14 @@ def test_commands_on_the_feed(spark, awkward_dir, out):
     assert {row[0].year for row in rows_of(VersionedTable(spark, out / "hours").read())} == {2023}
 
 
+@pytest.mark.parametrize(("job", "rows"), [("on-time", 1), ("alerts", 3), ("weather", 1)])
+def test_the_other_feed_streams_fill_their_table(spark, tmp_path, out, job, rows):
+    counts = [feed_row(str(HOUR), riders=2000)]
+    data_dir = write_tables(tmp_path, fare_counts=counts, station_complexes=STATIONS)
+    assert run("stream-feed", job, data_dir, out) == 0
+    assert VersionedTable(spark, out).read().count() == rows
+
+
 def test_query_writes_its_result(spark, awkward_dir, out):
     assert run("query", "quality_report", awkward_dir, "--output", out) == 0
     assert_same_rows(spark.read.parquet(str(out)), expected("quality_report", awkward_dir))

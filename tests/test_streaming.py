@@ -8,7 +8,7 @@ from pyspark.errors import StreamingQueryException
 
 from faregate.operators.records import with_hour_as_text
 from faregate.sources.parquet import Period
-from faregate.sources.streams import stream_table
+from faregate.sources.streams import stream_lines, stream_table
 from faregate.sources.versioned import VersionedTable
 from faregate.streaming import feed, lines
 from faregate.streaming.updates import StreamSettings, await_streams, is_applied
@@ -19,6 +19,7 @@ from tests.support import (
     expected,
     feed_row,
     frame,
+    raw_line,
     rows_of,
     side_by_side,
     write_tables,
@@ -108,6 +109,22 @@ def test_a_late_record_moves_when_an_on_time_copy_turns_up(spark, tmp_path):
     assert late_row.received_at.second == 1
 
 
+def test_a_stream_with_an_interval_keeps_taking_files(spark, tmp_path):
+    landing, folder = tmp_path / "landing", str(tmp_path / "out")
+    landing.mkdir()
+    settings = StreamSettings(folder, interval="1 second")
+    stream = lines.start_totalling(stream_lines(spark, landing), settings)
+    try:
+        for riders in (1, 2):
+            upload = tmp_path / f"{riders}.csv"
+            upload.write_text(f"{raw_line(riders=10)}\n{raw_line(riders=riders)}")
+            upload.rename(landing / upload.name)
+            stream.processAllAvailable()
+    finally:
+        stream.stop()
+    assert [row[-1] for row in rows_of(VersionedTable(spark, folder).read())] == [13]
+
+
 def test_a_stream_that_lost_its_progress_does_not_skip_batches(spark, tmp_path):
     table = VersionedTable.create_if_missing(spark, tmp_path, "id BIGINT")
     table.append(spark.range(1), batch_id=7)
