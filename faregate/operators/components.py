@@ -10,8 +10,12 @@ from pyspark.sql import functions as F
 
 from faregate.sources.scratch import materialize
 
+EDGES_PER_TASK = 1_000_000
 
-def connected_components(edges: DataFrame, edges_per_task: int = 1_000_000) -> DataFrame:
+_LOCAL_ROOTS = "node BIGINT, root BIGINT"
+
+
+def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """For edges between 64-bit nodes `a` and `b`: each `node` and its smallest linked `component`.
 
     Every task collapses its own range of edges into local components. A node that several tasks saw
@@ -22,13 +26,18 @@ def connected_components(edges: DataFrame, edges_per_task: int = 1_000_000) -> D
     # Ranges of the higher end bring a node's edges together, so it drops out of the next pass.
     ends = F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")
     edges = materialize(edges.select(*ends).distinct())
-    tasks = max(1, ceil(edges.count() / edges_per_task))
+    tasks = ceil(edges.count() / edges_per_task)
+    if tasks <= 1:
+        return edges.coalesce(1).mapInArrow(_collapse, _LOCAL_ROOTS).toDF("node", "component")
     ranges = edges.repartitionByRange(tasks, "a", "b")
-    local_roots = ranges.mapInArrow(_collapse, "node BIGINT, root BIGINT")
-    if tasks == 1:
-        return local_roots.toDF("node", "component")
+    return merge_components(materialize(ranges.mapInArrow(_collapse, _LOCAL_ROOTS)), edges_per_task)
+
 
-    local_roots = materialize(local_roots)
+def merge_components(local_roots: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
+    """Like `connected_components`, for a graph whose parts have been collapsed already.
+
+    `local_roots` has each `node` with its smallest linked `root`, once for every part it lies in.
+    """
     labels = local_roots.groupBy("node").agg(F.min("root").alias("component"))
     ties = local_roots.join(labels, "node").where(F.col("root") != F.col("component"))
     merged = connected_components(ties.selectExpr("root AS a", "component AS b"), edges_per_task)
