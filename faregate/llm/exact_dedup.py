@@ -51,7 +51,7 @@ def drop_copies(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
 
 
 def text_identities(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
-    """Per row key: its `row`, number of `rows`, and the `level` and `name` that its text ends on."""
+    """Each key `row` with its number of `rows`, and the `level` and `name` its text ends on."""
     if block_bytes < 1:
         raise ValueError("a block needs at least one byte")
     levels = [_named(_blocks(docs, block_bytes))]
@@ -135,4 +135,5 @@ def _with_slices(items: DataFrame) -> DataFrame:
     )
     slices = F.least(F.ceil(F.col("count") / _ROWS_PER_SLICE), F.lit(tasks))
     dealt = F.when(F.col("count").isNotNull(), F.pmod(F.xxhash64("row", "place"), slices))
-    return hashed.join(F.broadcast(hot), "hash", "left").select(*_ITEM, "value", dealt.alias("slice"))
+    counted = hashed.join(F.broadcast(hot), "hash", "left")
+    return counted.select(*_ITEM, "value", dealt.alias("slice"))

@@ -23,7 +23,10 @@ _WHITE_SPACE = " \t\v\f\r"
 
 
 def remove_boilerplate_lines(
-    docs: DataFrame, site: str = "source", min_sites: int = MIN_SITES, sketch_bits: int = SKETCH_BITS
+    docs: DataFrame,
+    site: str = "source",
+    min_sites: int = MIN_SITES,
+    sketch_bits: int = SKETCH_BITS,
 ) -> DataFrame:
     """Take out of `text` every line that `min_sites` or more sites have.
 

@@ -121,7 +121,9 @@ def fit_quality_model(frame: DataFrame, signals: Column, rules: Sequence[Rule])
     return estimate_accuracies(rules, votes[order], patterns["count"].to_numpy()[order])
 
 
-def estimate_accuracies(rules: Sequence[Rule], votes: np.ndarray, texts: np.ndarray) -> QualityModel:
+def estimate_accuracies(
+    rules: Sequence[Rule], votes: np.ndarray, texts: np.ndarray
+) -> QualityModel:
     """Expectation-maximisation, where `texts[i]` texts got the votes `votes[i]`."""
     said_good, said_bad = (votes == GOOD).astype(float), (votes == BAD).astype(float)
 
@@ -139,9 +141,8 @@ def estimate_accuracies(rules: Sequence[Rule], votes: np.ndarray, texts: np.ndar
         )
         prior, for_good, for_bad = model.log_odds()
         expected = texts / (1 + np.exp(-(prior + said_good @ for_good + said_bad @ for_bad)))
-        if np.abs(expected - good).sum() + np.abs(texts - expected - bad).sum() <= (
-            _TOLERANCE * texts.sum()
-        ):
+        moved = np.abs(expected - good).sum() + np.abs(texts - expected - bad).sum()
+        if moved <= _TOLERANCE * texts.sum():
             return model
         good, bad = expected, texts - expected
 

@@ -3,11 +3,22 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from faregate.llm.bpe import BytePairCodec
 from faregate.llm.corpus import read_corpus_table
 from faregate.llm.exact_dedup import mark_copies, normalized_text
+from faregate.llm.licences import scan_licences
 from faregate.llm.line_dedup import remove_boilerplate_lines
+from faregate.llm.main_text import extract_main_text
+from faregate.llm.near_dedup import mark_near_copies
+from faregate.llm.packing import pack_documents
 from faregate.llm.quality import assess_quality
+from faregate.llm.tokenizer import tokenizer_file
+from faregate.llm.toxicity import THRESHOLD, Examples, gather_examples, is_held_out, score_toxicity
 from faregate.llm.url_filter import ALLOW, BLOCK, judge_urls
+from faregate.operators.projection import with_columns_once
+
+PACKING_TOKENIZER = "word_bpe_49k.json"
+BYTE_PAIR_RANKS = "byte_bpe_50k.tiktoken"
 
 # The crawl's URL policy, as host, path and verdict.
 URL_RULES = (
@@ -47,3 +58,65 @@ def texts_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
     cleaned = remove_boilerplate_lines(read_corpus_table(spark, data_dir, "documents"))
     removed = F.size("removed_lines").cast("bigint").alias("n_removed_lines")
     return cleaned.select("doc_id", "text", removed, "removed_lines")
+
+
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of near copies, and the number of documents it is linked with."""
+    marked = mark_near_copies(read_corpus_table(spark, data_dir, "documents"))
+    return marked.select("doc_id", "class_id", "n_links", "class_size", "kept")
+
+
+def toxicity_examples(spark: SparkSession, data_dir: str) -> Examples:
+    """The labelled documents that may be learned from, which are those that are not held out."""
+    labels = read_corpus_table(spark, data_dir, "labels").where(~is_held_out())
+    return gather_examples(read_corpus_table(spark, data_dir, "documents"), labels)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability of being toxic, with the examples that speak for it."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return score_toxicity(docs, toxicity_examples(spark, data_dir)).select(
+        "doc_id",
+        is_held_out().alias("held_out"),
+        "score",
+        (F.col("score") >= THRESHOLD).cast("int").alias("predicted"),
+        "evidence",
+    )
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies in the training sequences, with a checksum."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    pieces = pack_documents(docs, tokenizer_file(PACKING_TOKENIZER))
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return pieces.select(
+        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "cost"
+    )
+
+
+def byte_pair_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's number of byte-pair tokens, with digests of its ids and of their decoding."""
+    codec = BytePairCodec(spark, tokenizer_file(BYTE_PAIR_RANKS))
+    docs = read_corpus_table(spark, data_dir, "documents")
+    encoded = with_columns_once(docs.select("doc_id", "text"), ids=codec.encode("text"))
+    return encoded.select(
+        "doc_id",
+        F.size("ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2(codec.decode("ids"), 256).alias("decoded_sha256"),
+    )
+
+
+def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page's article, without menus, adverts, comments and markup."""
+    pages = extract_main_text(read_corpus_table(spark, data_dir, "pages"))
+    return pages.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
+
+
+def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's best matching licence, if any, and all passages that match one."""
+    scanned = scan_licences(read_corpus_table(spark, data_dir, "documents"))
+    best = F.get("licences", 0)
+    return scanned.select(
+        "doc_id", best["licence"].alias("licence"), best["dice"].alias("dice"), "licences"
+    )

@@ -46,7 +46,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
 
 def _canonical(rules: DataFrame) -> DataFrame:
     usable = rules.where((F.col("host") != "") & F.col("verdict").isin(ALLOW, BLOCK))
-    listed = usable.groupBy(_lower(F.col("host")).alias("host"), text_or_empty("path").alias("path"))
+    listed = usable.groupBy(_lower("host").alias("host"), text_or_empty("path").alias("path"))
     blocked = F.bool_or(F.col("verdict") == BLOCK)
     return materialize(listed.agg(F.when(blocked, BLOCK).otherwise(ALLOW).alias("verdict")))
 
@@ -71,5 +71,5 @@ def _fitting_rules(places: DataFrame, rules: DataFrame) -> DataFrame:
     )
 
 
-def _lower(host: Column) -> Column:
+def _lower(host: str | Column) -> Column:
     return F.translate(host, ascii_uppercase, ascii_lowercase)
