@@ -5,34 +5,29 @@ how many came there in the morning. A gravity model shares out each station's mo
 proportion to those, favouring short trips and trips without a change, and the shares are then
 balanced until arrivals follow the evening entries.
 
-The wish to travel fades to nothing at a longest trip, so a station has partners in its own region
-only, and the work grows in proportion to the network.
+Every trip has a positive weight, however long it is. To avoid a row for each pair of stations, an
+origin sees its destinations in zones that double in width as the distance doubles, as in the fast
+multipole method. Each other station lies in exactly one of an origin's zones, and an origin has a
+few dozen zones of each width, however crowded the network is.
 """
 
-import logging
 from dataclasses import dataclass
+from math import ceil, log2
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faregate.functions.clock import day_type
-from faregate.functions.geo import Grid, in_space, position
-from faregate.functions.numbers import sum_where
+from faregate.functions.geo import AXES, EARTH_RADIUS_M, distance_m, in_space, on_surface, position
+from faregate.functions.numbers import or_zero, sum_where
 from faregate.operators.groups import with_group_values
 from faregate.operators.records import clean_fare_counts, service_date
-from faregate.operators.spatial import pairs_within
 from faregate.schemas import STATION
-from faregate.sources.scratch import materialize
+from faregate.sources.scratch import materialize, materialized
 from faregate.sources.tables import read_table
 
-log = logging.getLogger(__name__)
-
-# More stations than this in one cell are balanced as one place. Each stays an origin of its own,
-# and as a destination they go by their smallest id.
-_POOLING_GRID = Grid(500)
-_POOL_ABOVE = 8
-
-_SWEEPS_PER_CHECK = 4
+_ORIGIN, _ZONE = ["period", "origin_id"], ["period", "zone"]
 
 
 @dataclass(frozen=True)
@@ -41,14 +36,25 @@ class GravityModel:
 
     morning_hours: tuple[int, int] = (5, 11)
     evening_hours: tuple[int, int] = (15, 21)
-    longest_trip_m: float = 10_000
+    # A trip of this length is a quarter as attractive as the shortest one.
+    typical_trip_m: float = 5000
     shared_route_factor: float = 2.0
-    # How firmly arrivals are held to evening entries. Just below 1 there is always a solution, also
-    # where a region's morning and evening entries cannot be matched within the longest trip.
-    firmness: float = 0.9
-    # Balancing ends when a sweep moves less than this share of all riders.
+    smallest_zone_m: int = 125
+    # Balancing ends when a sweep moves less than this share of all arrivals.
     tolerance: float = 0.005
-    max_sweeps: int = 100
+    max_sweeps: int = 200
+
+
+class Flows(NamedTuple):
+    """Joined on `period` and `zone`, these give the riders between any two stations.
+
+    `trips` has the `riders_per_day` from `origin_id` to a `zone`, its number of `stations`, and the
+    `destination_id` if that number is 1. `members` has the `weight` of each station of a zone; the
+    zone's riders go to its stations other than the origin in proportion to that.
+    """
+
+    trips: DataFrame
+    members: DataFrame
 
 
 def estimate_flows(
@@ -56,49 +62,38 @@ def estimate_flows(
     stations: DataFrame,
     model: GravityModel = GravityModel(),
     period: Column | None = None,
-) -> DataFrame:
-    """Morning `riders_per_day` from `origin_id` to `destination_id`, which return in the evening.
+) -> Flows:
+    """The morning's flows, which return in the evening. Raises if balancing does not settle.
 
     Days are averaged per `period`, an expression over `service_date`: by default weekdays and
     weekends, or the date itself for one estimate per day. Every morning entry is accounted for; a
-    station without a position or a destination in reach has one row with a null destination.
+    station without a position, or with no other station to go to, has one row with a null zone.
     """
-    places = _places(stations)
     period = day_type(F.col("service_date")) if period is None else period
-    daily = _daily_entries(records, model, period)
-    entries = materialize(daily.join(places.select(STATION, "place"), STATION, "left"))
-    pooled = (
-        entries.groupBy("period", F.col("place").alias(STATION))
-        .agg(F.sum("morning").alias("morning"), F.sum("evening").alias("evening"))
-        .join(places.select(STATION, "position", "routes"), STATION)
-    )
-    trips = _balance(_possible_trips(pooled, model), model)
-    shares = trips.withColumn("share", F.col("riders") / F.col("morning")).drop("morning")
-    return (
-        entries.where(F.col("morning") > 0)
-        .join(shares.withColumnRenamed("origin_id", "place"), ["period", "place"], "left")
-        .select(
-            "period",
-            F.col(STATION).alias("origin_id"),
-            "destination_id",
-            "distance_m",
-            "shares_route",
-            (F.col("morning") * F.coalesce("share", F.lit(1.0))).alias("riders_per_day"),
-        )
-    )
-
-
-def _places(stations: DataFrame) -> DataFrame:
-    """Positioned stations with the `place` they count as. Pooling bounds a place's partners."""
-    place = F.when(F.col("members") > _POOL_ABOVE, F.col("pool")).otherwise(F.col(STATION))
-    return (
-        stations.select(STATION, position(), "routes")
-        .where(F.col("position").isNotNull())
-        .withColumn("cell", _POOLING_GRID.cell(in_space(F.col("position"))))
-        .transform(with_group_values, ["cell"], pool=F.min(STATION), members=F.count("*"))
-        .withColumn("place", place)
-        .transform(materialize)
+    places = stations.select(STATION, in_space(position()).alias("place"), "routes")
+    entries = materialize(_daily_entries(records, model, period).join(places, STATION, "left"))
+    placed = entries.where(F.col("place").isNotNull()).withColumn("cells", _cells(model))
+    origins = placed.where(F.col("morning") > 0).withColumnRenamed(STATION, "origin_id")
+    ends = placed.where(F.col("evening") > 0)
+    trips = materialize(_possible_trips(origins, ends, model))
+    zones = F.array_append(F.transform("cells", _zone_name), _own_zone(STATION)).alias("zones")
+    ends = _balance(trips, ends.select("period", STATION, "evening", zones), model)
+
+    members = ends.select("period", F.explode("zones").alias("zone"), STATION, "weight")
+    own = ends.select("period", F.col(STATION).alias("origin_id"), F.col("weight").alias("own"))
+    others = F.col("weight") - F.when(F.col("holds_origin"), F.col("own")).otherwise(0)
+    shares = (
+        trips.drop("morning")
+        .join(_zone_weights(ends), _ZONE)
+        .join(own, _ORIGIN, "left")
+        .withColumn("draw", F.col("appeal") * others)
+        .transform(with_group_values, _ORIGIN, all_draws=F.sum("draw"))
     )
+    riders = F.col("morning") * F.coalesce(F.col("draw") / F.col("all_draws"), F.lit(1.0))
+    details = "zone", "stations", "destination_id", "distance_m", "route_share"
+    starts = entries.where(F.col("morning") > 0).withColumnRenamed(STATION, "origin_id")
+    flows = starts.join(shares, _ORIGIN, "left")
+    return Flows(flows.select(*_ORIGIN, *details, riders.alias("riders_per_day")), members)
 
 
 def _daily_entries(records: DataFrame, model: GravityModel, period: Column) -> DataFrame:
@@ -115,48 +110,138 @@ def _daily_entries(records: DataFrame, model: GravityModel, period: Column) -> D
     )
 
 
-def _possible_trips(places: DataFrame, model: GravityModel) -> DataFrame:
-    """Origins with each destination in reach, and the trip's `appeal` before balancing."""
-    starts = places.where(F.col("morning") > 0).selectExpr(
-        "period", f"{STATION} AS origin_id", "morning", "routes", "position"
+def _cells(model: GravityModel) -> Column:
+    """The cubes of all widths that hold `place`. Doubled once more, all cubes on earth touch."""
+    doublings = ceil(log2(EARTH_RADIUS_M / model.smallest_zone_m))
+    widths = F.lit([model.smallest_zone_m << n for n in range(doublings)])
+
+    def cell(width: Column) -> Column:
+        steps = (F.floor(F.col("place")[axis] / width).alias(axis) for axis in AXES)
+        return F.struct(width.alias("width"), *steps)
+
+    return F.transform(widths, cell)
+
+
+def _zone_name(cell: Column) -> Column:
+    return F.format_string("%dm/%d/%d/%d", cell["width"], *(cell[axis] for axis in AXES))
+
+
+def _own_zone(station: str) -> Column:
+    """A zone of just this station, by which an origin is taken out of the zone that holds it."""
+    return F.concat(F.lit("station/"), station)
+
+
+def _possible_trips(origins: DataFrame, ends: DataFrame, model: GravityModel) -> DataFrame:
+    """Origins with each of their zones, and the trip's `appeal` before balancing."""
+    in_cells = origins.withColumn("from", F.explode("cells"))
+    members = ends.withColumn("cell", F.explode("cells"))
+    zones = materialize(
+        members.groupBy("period", "cell").agg(
+            F.count("*").alias("members"),
+            F.array(F.min(STATION), F.max(STATION)).alias("outermost_ids"),
+            F.struct(*(F.sum(F.col("place")[axis]).alias(axis) for axis in AXES)).alias("sum"),
+        )
+    )
+    holds_origin = (F.col("from") == F.col("cell")) & (F.col("evening") > 0)
+    itself = F.col("holds_origin").cast("int")
+    trips = materialize(
+        in_cells.drop("cells")
+        .join(_zones_seen(in_cells, zones), ["period", "from"])
+        .withColumn("holds_origin", holds_origin)
+        .withColumn("stations", F.col("members") - itself)
+        .where(F.col("stations") > 0)
+    )
+
+    route = F.explode(F.array_distinct("routes")).alias("route")
+    stops = members.select("period", "cell", route).groupBy("period", "cell", "route").count()
+    direct = (
+        trips.select(*_ORIGIN, "cell", "holds_origin", route)
+        .join(stops, ["period", "cell", "route"])
+        .groupBy(*_ORIGIN, "cell")
+        .agg(F.max(F.col("count") - itself).alias("on_best_route"))
     )
-    ends = places.where(F.col("evening") > 0).selectExpr(
-        "period", f"{STATION} AS destination_id", "evening", "routes AS onward_routes", "position"
+    centre = on_surface(*(F.col("sum")[axis] - itself * F.col("place")[axis] for axis in AXES))
+    only = F.when(F.col("stations") == 1, F.array_remove("outermost_ids", F.col("origin_id"))[0])
+    nearness = F.pow(1 + F.col("distance_m") / model.typical_trip_m, -2)
+    ease = 1 + (model.shared_route_factor - 1) * F.col("route_share")
+    return (
+        trips.join(direct, [*_ORIGIN, "cell"], "left")
+        .select(
+            *_ORIGIN,
+            "morning",
+            _zone_name(F.col("cell")).alias("zone"),
+            "holds_origin",
+            "stations",
+            only.alias("destination_id"),
+            distance_m(F.col("place"), centre).alias("distance_m"),
+            (or_zero(F.col("on_best_route")) / F.col("stations")).alias("route_share"),
+        )
+        .withColumn("appeal", nearness * ease)
     )
-    nearness = F.pow(1 - F.col("distance_m") / model.longest_trip_m, 2)
-    ease = F.when(F.col("shares_route"), model.shared_route_factor).otherwise(1.0)
+
+
+def _zones_seen(origins: DataFrame, zones: DataFrame) -> DataFrame:
+    """Each cube `from` with the zones of its width that are apart, but touch when both are doubled.
+
+    The smallest cubes also get the zones that touch them.
+    """
+
+    def doubled(cell: str, *offsets: Column | int) -> Column:
+        steps = (F.shiftright(F.col(cell)[axis], 1) + by for axis, by in zip(AXES, offsets))
+        return F.array(F.col(cell)["width"], *steps)
+
+    cubes = origins.select("period", "from", F.col("cells")[0]["width"].alias("finest")).distinct()
+    for axis in AXES:
+        cubes = cubes.withColumn(axis, F.explode(F.lit([-1, 0, 1])))
+    gap = F.greatest(*(F.abs(F.col("from")[axis] - F.col("cell")[axis]) for axis in AXES))
     return (
-        pairs_within(starts, ends, model.longest_trip_m, also_on=["period"])
-        .withColumn("shares_route", F.arrays_overlap("routes", "onward_routes").eqNullSafe(True))
-        .withColumn("appeal", nearness * ease * F.col("evening"))
-        .where((F.col("origin_id") != F.col("destination_id")) & (F.col("appeal") > 0))
-        .drop("routes", "onward_routes")
+        cubes.withColumn("doubled", doubled("from", *map(F.col, AXES)))
+        .join(zones.withColumn("doubled", doubled("cell", 0, 0, 0)), ["period", "doubled"])
+        .where((gap > 1) | (F.col("cell.width") == F.col("finest")))
+        .select("from", *zones.columns)
     )
 
 
-def _balance(trips: DataFrame, model: GravityModel) -> DataFrame:
-    """Add `riders`: in turn, correct each destination's `pull` and share out each origin anew."""
-    riders, pull = F.col("riders"), F.col("pull")
-    draw = F.col("appeal") * pull
-    all_draws = F.sum(draw).over(Window.partitionBy("origin_id", "period"))
-    shared_out = F.col("morning") * draw / all_draws
-    arrivals = F.sum(riders).over(Window.partitionBy("destination_id", "period"))
-    corrected = F.pow(pull * F.col("evening") / arrivals, model.firmness)
-
-    trips = trips.withColumn("pull", F.lit(1.0)).withColumn("riders", shared_out)
-    for _ in range(0, model.max_sweeps, _SWEEPS_PER_CHECK):
-        for _ in range(_SWEEPS_PER_CHECK):
-            trips = trips.withColumns({"pull": corrected, "riders_before": riders})
-            trips = trips.withColumn("riders", shared_out)
-        trips = materialize(trips)
-        moved = trips.agg(F.sum(F.abs(riders - F.col("riders_before"))) / F.sum(riders)).first()[0]
+def _zone_weights(ends: DataFrame) -> DataFrame:
+    members = ends.withColumn("zone", F.explode("zones"))
+    return members.groupBy(*_ZONE).agg(F.sum("weight").alias("weight"))
+
+
+def _balance(trips: DataFrame, ends: DataFrame, model: GravityModel) -> DataFrame:
+    """Give `ends` the `weight` under which their arrivals follow their evening entries.
+
+    A sweep only reads `trips`. What it writes has one row for each station or zone.
+    """
+    appeal, weight, arrivals = F.col("appeal"), F.col("weight"), F.col("arrivals")
+    to_itself = {"zone": _own_zone("origin_id"), "appeal": -appeal}
+    trips = trips.union(trips.where("holds_origin").withColumns(to_itself))
+    ends = ends.withColumns({"weight": F.col("evening"), "arrivals": F.lit(0.0)})
+    for _ in range(model.max_sweeps):
+        with materialized(_zone_weights(ends), ends.sparkSession) as zones:
+            rate = (F.max("morning") / F.sum(appeal * weight)).alias("rate")
+            rates = materialize(trips.join(zones, _ZONE).groupBy(*_ORIGIN).agg(rate))
+        demands = trips.join(rates, _ORIGIN).groupBy(*_ZONE)
+        demand = F.col("demand")
+        updated = {
+            "weight": F.col("evening") / F.coalesce(demand, F.lit(1.0)),
+            "arrivals": or_zero(weight * demand),
+            "moved": F.abs(or_zero(weight * demand) - arrivals),
+        }
+        ends = materialize(
+            ends.withColumn("zone", F.explode("zones"))
+            .join(demands.agg(F.sum(appeal * F.col("rate")).alias("demand")), _ZONE, "left")
+            .groupBy("period", STATION, "evening", "weight", "arrivals")
+            .agg(F.collect_list("zone").alias("zones"), F.nullifzero(F.sum(demand)).alias("demand"))
+            .withColumns(updated)
+            .drop("demand")
+        )
+        moved = ends.agg(F.try_divide(F.sum("moved"), F.sum(arrivals))).first()[0]
         if moved is None or moved < model.tolerance:
-            return trips
-    log.warning("flows are still moving after %d sweeps", model.max_sweeps)
-    return trips
+            return ends
+    raise RuntimeError(f"the flows are still moving after {model.max_sweeps} sweeps")
 
 
 def origin_destination_flows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated riders per day between stations, on weekdays and on weekends."""
+    """Estimated riders per day from each station to near stations and ever wider zones."""
     stations = read_table(spark, data_dir, "station_complexes")
-    return estimate_flows(clean_fare_counts(spark, data_dir), stations)
+    return estimate_flows(clean_fare_counts(spark, data_dir), stations).trips
