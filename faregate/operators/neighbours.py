@@ -8,7 +8,7 @@ whatever the data looks like, and a block yields only each member's best few mat
 
 from collections.abc import Iterator
 from functools import partial
-from math import ceil
+from math import ceil, sqrt
 
 import numpy as np
 import pyarrow as pa
@@ -22,31 +22,32 @@ from faregate.sources.scratch import materialize
 _CURVE_AXES = 12
 _BITS_PER_AXIS = 16
 
+# The more vectors there are, the further apart true neighbours land on a curve. Blocks hold this
+# many times the square root of their number.
+_BLOCK_FACTOR = 6
+
 
 def nearest_neighbours(
-    vectors: DataFrame, k: int, curves: int = 8, block_size: int = 2048
+    vectors: DataFrame, k: int, curves: int = 12, block_size: int = 2048
 ) -> DataFrame:
     """For rows of text `id` and `vector` (length at most 1): `rank`, `neighbour` and `distance`.
 
     Each id gets `k` others, or all if there are fewer, and distances are true Euclidean ones. More
-    `curves` or larger blocks find the true neighbours more often.
+    `curves` find the true neighbours more often. No block holds more than `block_size` vectors.
     """
     if block_size < 2 * (k + 1):
         raise ValueError("blocks must hold at least 2 * (k + 1) vectors")
     vectors = materialize(vectors.select("id", "vector"))
-    count = vectors.count()
-    blocks_per_curve = ceil(count / block_size)
-    if blocks_per_curve > 1:
-        on_curves = vectors.mapInArrow(
-            partial(_place_on_curves, curves),
-            "id STRING, vector ARRAY<DOUBLE>, curve BIGINT, place BINARY",
-        )
-        ordered = numbered(on_curves, ["curve", "place", "id"])
-        blocked = ordered.withColumn("block", F.expr(f"number * {blocks_per_curve} div {count}"))
-    else:
-        blocked = vectors.withColumn("block", F.lit(0))
+    count = max(vectors.count(), 1)
+    wanted_size = max(_BLOCK_FACTOR * sqrt(count), 2 * (k + 1))
+    blocks_per_curve = ceil(count / min(wanted_size, block_size))
+    place = partial(_place_on_curves, curves)
+    places = vectors.mapInArrow(place, "id STRING, curve BIGINT, place BINARY")
+    block = F.expr(f"number * {blocks_per_curve} div {count}").alias("block")
     matches = (
-        blocked.select("block", "id", "vector")
+        numbered(places, ["curve", "place", "id"])
+        .select("id", block)
+        .join(vectors, "id")
         .groupBy("block")
         .applyInArrow(
             lambda block: _best_matches(block, k), "id STRING, neighbour STRING, distance DOUBLE"
@@ -72,7 +73,6 @@ def _place_on_curves(curves: int, batches: Iterator[pa.RecordBatch]) -> Iterator
             yield pa.record_batch(
                 {
                     "id": batch["id"],
-                    "vector": batch["vector"],
                     "curve": np.full(len(points), curve),
                     "place": pa.array(map(bytes, places), pa.binary()),
                 }

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from faregate.audits.deliveries import estimate_records
 from faregate.audits.outcomes import audit_sample, sample_by_outcome
+from faregate.models.rhythms import similar_stations
 from faregate.operators.neighbours import nearest_neighbours
 from faregate.operators.ranking import cumulative_counts, exact_quantiles, numbered, top_rows
 from faregate.reports.network import approx_load_percentiles
@@ -98,6 +99,18 @@ def test_neighbours_from_many_blocks_are_nearly_the_true_ones(spark):
     assert (found <= 1.2 * best).all(axis=1).mean() >= 0.95
 
 
+@pytest.mark.tables
+def test_similar_stations_are_nearly_the_true_ones(spark, larger_sample_dir):
+    hours = expected("station_hour_totals", larger_sample_dir).to_pandas()
+    times, stations = hours.hour_start.dt, hours.station_complex_id
+    riders = hours.total_ridership.groupby([stations, times.hour + 24 * (times.weekday >= 5)]).sum()
+    riders = riders.unstack(fill_value=0)[times.date.groupby(stations).nunique() >= 28]
+    points = riders.div(riders.sum(axis=1), axis=0).to_numpy()
+    best = np.sort(np.linalg.norm(points[:, None] - points, axis=2))[:, 1:6]
+    found = [distance for *_, distance in rows_of(similar_stations(spark, larger_sample_dir))]
+    assert (np.reshape(found, best.shape) <= 1.2 * best).all(axis=1).mean() >= 0.99
+
+
 @pytest.mark.parametrize("count", [1, 3])
 def test_few_vectors_get_all_the_others(spark, count):
     vectors = frame(spark, VECTORS, [(str(n), [n / 10, 0.0]) for n in range(count)])
