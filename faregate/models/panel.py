@@ -23,9 +23,6 @@ from faregate.reports.crime import read_reports_and_stations, station_reports, w
 from faregate.schemas import STATION
 from faregate.sources.scratch import materialize
 
-# The date-by-date system is held in memory, which this limit keeps to a few megabytes.
-MAX_SPAN_DAYS = 1100
-
 _MAX_NEWTON_STEPS = 200
 
 
@@ -46,8 +43,6 @@ def _panel(days: DataFrame, **values: Column) -> Panel:
     if start is None:
         start = end = date(1970, 1, 1)
     span = (end - start).days + 1
-    if span > MAX_SPAN_DAYS:
-        raise ValueError(f"{start} to {end} is longer than {MAX_SPAN_DAYS} days")
     offsets = F.transform(dates, lambda day: F.date_diff(day, F.lit(start))).alias("days")
     return Panel(stations.select(STATION, offsets, *(f"entries.{n}" for n in values)), start, span)
 
