@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from faregate.functions.clock import month_label, month_start
 from faregate.functions.numbers import most_frequent, or_zero, sum_where
-from faregate.functions.text import clean_field, split_fields, unless_missing
+from faregate.functions.text import clean_field, digest, split_fields, unless_missing
 from faregate.operators.validation import is_header, valid_lines
 from faregate.schemas import RAW_FIELDS, RECORD, STATION
 from faregate.sources.tables import read_raw_lines, read_table
@@ -49,17 +49,17 @@ def file_overlap(lines: DataFrame, resend_percent: int = 80) -> DataFrame:
     """
     appearances = (
         lines.where((F.col("line") != "") & ~is_header())
-        .groupBy("line", "file_name")
+        .groupBy(digest("line").alias("digest"), "file_name")
         .agg(F.min(F.struct("landed_at", "line_id")).alias("arrival"))
     )
     origins = (
-        appearances.groupBy("line")
+        appearances.groupBy("digest")
         .agg(F.min(F.struct("arrival", "file_name")).alias("first"), F.count("*").alias("files"))
         .where(F.col("files") > 1)
     )
     source = F.when(F.col("arrival") != F.col("first.arrival"), F.col("first.file_name"))
     files = (
-        appearances.join(origins, "line", "left")
+        appearances.join(origins, "digest", "left")
         .groupBy("file_name", source.alias("source"))
         .count()
         .groupBy("file_name")

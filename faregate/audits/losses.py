@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faregate.functions.numbers import sum_where
+from faregate.functions.text import digest
 from faregate.functions.timestamps import rolls_over
 from faregate.operators.cleaned_text import (
     key_is_whole,
@@ -33,7 +34,7 @@ def duplicate_losses(lines: DataFrame) -> DataFrame:
     riders = F.col("ridership")
     return (
         valid_lines(lines)
-        .groupBy(*RECORD, "line")
+        .groupBy(*RECORD, digest("line").alias("digest"))
         .count()
         .groupBy(*RECORD)
         .agg(F.sum("count").alias("lines"), F.count("*").alias("texts"))

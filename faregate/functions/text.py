@@ -88,3 +88,8 @@ def plain_form(label: Column) -> Column:
 def comma_joined(*columns: str) -> Column:
     """The named columns as one line, without any quoting."""
     return F.concat_ws(",", *(F.col(name).cast("string") for name in columns))
+
+
+def digest(text: str | Column) -> Column:
+    """The 32 bytes of a text's SHA-256, which stand in for it as the key of a shuffle."""
+    return F.unhex(F.sha2(text, 256))

@@ -55,9 +55,10 @@ def busiest_stations(records: DataFrame, stations: DataFrame, top: int = 10) ->
     leaders = top_rows(totals, ["month", "borough"], [riders.desc(), F.col(STATION)], top).join(
         earlier, ["month", "borough", STATION], "left"
     )
+    # There are at most `top` leaders for each borough and month, however many stations there are.
     previous_ranks = (
         earlier.select("month", "borough", F.col("standing").alias("rival"))
-        .join(leaders, ["month", "borough"])
+        .join(F.broadcast(leaders), ["month", "borough"])
         .where(F.col("rival") <= F.col("standing"))
         .groupBy("month", STATION)
         .agg(F.count("*").cast("int").alias("previous_rank"))

@@ -81,6 +81,12 @@ def test_a_report_reads_the_feed_once_and_stays_distributed(spark, awkward_dir,
     assert not re.search("SinglePartition|Broadcast|Cartesian|Python|InArrow|InPandas", plan)
 
 
+@pytest.mark.parametrize("name", ["resent_file_overlap", "duplicate_loss_audit"])
+def test_an_audit_shuffles_digests_and_not_raw_lines(spark, awkward_dir, name):
+    keys = re.findall(r"Exchange (.*)", physical_plan(QUERIES[name](spark, awkward_dir)))
+    assert any("digest#" in key for key in keys) and not any("line#" in key for key in keys)
+
+
 def test_a_hot_group_is_split_when_it_is_joined_with_its_aggregate(spark, configure):
     configure("spark.sql.adaptive.enabled", True)
     configure("spark.sql.shuffle.partitions", 40)
