@@ -57,9 +57,10 @@ def harmonized_records(fare_counts: DataFrame, year: int = DEFAULT_YEAR) -> Data
     """The feed's records with payment method and fare class in their plain form.
 
     A row sent again under another spelling is a repeat here, where the strict rules count it twice.
+    Labels are folded before they are checked, so a padded `null` is as missing as a bare one.
     """
     plain = {name: plain_form(F.col(name)) for name in ("payment_method", "fare_class_category")}
-    return valid_counts(fare_counts, year).withColumns(plain).select(*RECORD).distinct()
+    return valid_counts(fare_counts.withColumns(plain), year).select(*RECORD).distinct()
 
 
 def complete_stations(stations: DataFrame, fare_counts: DataFrame) -> DataFrame:

@@ -5,4 +5,5 @@ FROM (SELECT DISTINCT hour_start, station_complex_id, ridership,
                                            '[\x00-\x20]+', ' ', 'g'), ' '),
                        'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')
       FROM clean_fare_counts)
+WHERE payment_method NOT IN ('null', 'none') AND fare_class_category NOT IN ('null', 'none')
 GROUP BY ALL

@@ -1,10 +1,12 @@
-"""Every ready-made query against its DuckDB statement, and on tables without rows."""
+"""Every ready-made query against worked examples, its DuckDB statement, and empty tables."""
 
+import pyarrow as pa
 import pytest
 
 from faregate.duckdb_sql import has_statement
 from faregate.queries import QUERIES
-from tests.support import assert_same_rows, expected, side_by_side
+from tests.support import assert_same_rows, expected, side_by_side, write_tables
+from tests.worked_examples import EXAMPLES
 
 STATED = [name for name in QUERIES if has_statement(name)]
 
@@ -19,6 +21,25 @@ def runs(request, spark):
     yield from side_by_side(request, lambda name: QUERIES[name](spark, data_dir).toArrow())
 
 
+@pytest.fixture(scope="class")
+def example_runs(request, spark, tmp_path_factory):
+    """The result of each query on the tables of its worked example."""
+    root = tmp_path_factory.mktemp("examples")
+
+    def run(name: str) -> pa.Table:
+        return QUERIES[name](spark, write_tables(root / name, **EXAMPLES[name].tables)).toArrow()
+
+    yield from side_by_side(request, run)
+
+
+class TestWorkedExamples:
+    @pytest.mark.parametrize("name", EXAMPLES)
+    def test_gives_the_rows_worked_out_by_hand(self, example_runs, name):
+        result = example_runs[name].result()
+        rows = [dict(zip(result.column_names, row, strict=True)) for row in EXAMPLES[name].result]
+        assert_same_rows(result, pa.Table.from_pylist(rows))
+
+
 class TestAwkwardTables:
     tables = "awkward_dir"
 
