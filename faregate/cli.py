@@ -13,12 +13,12 @@ from faregate.audits.outcomes import format_counters, quality_counters
 from faregate.plans import feed_updates, file_loads, publishing
 from faregate.plans.cleaning import write_cleaned
 from faregate.plans.compaction import compact
-from faregate.plans.full_run import reset_output, run_both_stages
+from faregate.plans.full_run import archived_runs, reset_output, run_both_stages
 from faregate.plans.hourly import write_hourly
 from faregate.plans.staging import quarantine
 from faregate.queries import QUERIES
 from faregate.schemas import DEFAULT_YEAR
-from faregate.sources.parquet import Period
+from faregate.sources.parquet import DEFAULT_PERIOD, Period
 from faregate.sources.streams import stream_lines, stream_table
 from faregate.sources.tables import read_table
 from faregate.sources.text import list_files, read_lines, read_numbered_lines
@@ -41,6 +41,7 @@ _ARGUMENTS = {
     "output": {"help": "a folder that does not exist yet"},
     "base": {"help": "the folder that holds the output folders"},
     "table": {"help": "the folder of the stored table"},
+    "folder": {"help": "the folder of a stored table, or an output base"},
     "name": {"help": "the name under which SQL users find the table"},
     "data_dir": {"help": "the folder of the input tables"},
     "query": {"choices": sorted(QUERIES), "metavar": "query", "help": "a name that `list` shows"},
@@ -56,12 +57,12 @@ _ARGUMENTS = {
     "--period": {
         "type": Period,
         "choices": list(Period),
-        "default": Period.DAY,
+        "default": DEFAULT_PERIOD,
         "help": "what one partition of a new table covers (%(default)s)",
     },
     "--before": {
         "type": datetime.fromisoformat,
-        "help": "the arrival time up to which the feed is complete (that of its latest row)",
+        "help": "use only the rows that were received before this time",
     },
     "--sorted": {"action": "store_true", "help": "put the output files into one total order"},
     "--reset": {"action": "store_true", "help": "set earlier output aside first"},
@@ -110,7 +111,7 @@ def _parser() -> ArgumentParser:
     add("load", _load, "input", "table", "--year", "--period")
     add("upsert", _upsert, "data_dir", "table", "--period")
     add("refresh", _refresh, "data_dir", "table", "--year", "--before")
-    add("unused", _unused, "table")
+    add("unused", _unused, "folder")
     streaming = ("table", "--year", "--interval", "--period")
     add("stream", _stream, "line_job", "input", *streaming)
     add("stream-feed", _stream_feed, "feed_job", "data_dir", *streaming)
@@ -198,8 +199,9 @@ def _refresh(spark: SparkSession, args: Namespace) -> None:
 
 
 def _unused(spark: SparkSession, args: Namespace) -> None:
-    """List the folders that a stored table no longer needs."""
-    for folder in VersionedTable(spark, args.table).unused_folders():
+    """List what a stored table no longer needs, or what resets have set aside in an output base."""
+    archived = archived_runs(spark, args.folder)
+    for folder in archived or VersionedTable(spark, args.folder).unused_folders():
         print(folder)
 
 

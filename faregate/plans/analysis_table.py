@@ -5,9 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from faregate.reports.crime import read_reports_and_stations, station_reports, with_daily_reports
 from faregate.reports.weather import read_weather_days
 from faregate.schemas import STATION
-from faregate.sources.parquet import publish
-from faregate.sources.scratch import scratch_folder
-from faregate.sources.tables import fitting_period
+from faregate.sources.parquet import DEFAULT_PERIOD, Period, publish
 
 
 def analysis_rows(weather_days: DataFrame, assigned_reports: DataFrame) -> DataFrame:
@@ -30,12 +28,12 @@ def station_day_analysis_table(
     data_dir: str,
     name: str = "faregate_station_days",
     location: str | None = None,
+    period: Period = DEFAULT_PERIOD,
 ) -> DataFrame:
     """Publish riders, weather and nearby crime per station and day, for SQL users to analyse.
 
-    Without a `location` the files go to scratch space and last only as long as the application.
+    Without a `location`, the name and its files last only as long as the session.
     """
     assigned = station_reports(*read_reports_and_stations(spark, data_dir))
     rows = analysis_rows(read_weather_days(spark, data_dir), assigned)
-    period = fitting_period(spark, data_dir, "fare_counts")
-    return publish(rows, name, location or scratch_folder(spark, "analysis"), period)
+    return publish(rows, name, location, period)

@@ -3,21 +3,25 @@
 import logging
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from faregate.audits.outcomes import TOTAL_RECORDS, format_counters
-from faregate.functions.numbers import sum_where
-from faregate.operators.cleaned_text import record_line
-from faregate.operators.records import with_hour_as_text
-from faregate.operators.validation import Outcome, classify, has_outcome, valid_lines
+from faregate.functions.numbers import or_zero, sum_where
+from faregate.operators.cleaned_text import cleaned_fields, record_line
+from faregate.operators.records import line_records, with_hour_as_text
+from faregate.operators.validation import Outcome, classify, has_outcome, is_header, valid_lines
 from faregate.schemas import DEFAULT_YEAR, LABELS, RECORD
-from faregate.sources.scratch import materialize, scratch_folder
+from faregate.sources.files import StoragePath
+from faregate.sources.scratch import scratch_folder
 from faregate.sources.tables import read_raw_lines
-from faregate.sources.text import in_file_order, read_numbered_lines, write_lines
+from faregate.sources.text import in_file_order, read_numbered_lines, read_part_files, write_lines
 
 log = logging.getLogger(__name__)
 
+# Written last into a cleaned folder: its counters, and what it was made from.
+REPORT_FILE = "_report.json"
+
 
 def write_cleaned(
     lines: DataFrame, folder: str, years: Collection[int] = (DEFAULT_YEAR,), ordered: bool = False
@@ -26,51 +30,61 @@ def write_cleaned(
 
     One pass and one shuffle serve both: rejected lines travel as one tally per outcome next to the
     records. With `ordered`, a second shuffle puts the files into the total order of their bytes.
+    The tallies are added up in the final stage, where Spark counts each task once however often it
+    ran, so the counters stay exact when executors are lost.
     """
-    tallies = classify(lines, years).groupBy("outcome", record_line()).count()
-    return _write_and_count(in_file_order(tallies, "line") if ordered else tallies, folder)
-
-
-def export_sorted_records(
-    lines: DataFrame, folder: str, years: Collection[int] = (DEFAULT_YEAR,)
-) -> None:
-    """Write the distinct cleaned lines in the total order of their bytes, without counting."""
-    cleaned = valid_lines(lines, years).select(record_line()).distinct()
-    write_lines(in_file_order(cleaned, "line"), folder)
-
-
-def _write_and_count(tallies: DataFrame, folder: str) -> dict[str, int]:
-    """Write the valid ones among distinct `line` tallies, adding up all of them on the way.
-
-    They are added up in the final stage, where Spark counts each task once however often it ran,
-    so the counters stay exact when executors are lost.
-    """
+    per_line = classify(lines, years).groupBy("outcome", record_line())
+    tallies = per_line.agg(F.count("*").alias("count"), _checksum())
     observation = Observation()
-    per_outcome = (sum_where(has_outcome(outcome), "count").alias(outcome) for outcome in Outcome)
-    observed = tallies.observe(observation, *per_outcome)
+    observed = (in_file_order(tallies, "line") if ordered else tallies).observe(
+        observation,
+        or_zero(F.sum("checksum")).alias("checksum"),
+        *(sum_where(has_outcome(outcome), "count").alias(outcome) for outcome in Outcome),
+    )
     write_lines(observed.where(has_outcome(Outcome.VALID_RECORDS)), folder)
     seen = observation.get
     outcomes = {outcome.value: seen.get(outcome.value, 0) for outcome in Outcome}
     counters = {TOTAL_RECORDS: sum(outcomes.values()), **outcomes}
+    origin = _origin(counters[TOTAL_RECORDS], seen.get("checksum", 0), years, ordered)
+    report = {"counters": counters, "origin": origin}
+    (StoragePath(lines.sparkSession, folder) / REPORT_FILE).write_json(report)
     log.info("cleaned records written to %s\n%s", folder, format_counters(counters))
     return counters
 
 
-def _as_line_tallies(record_tallies: DataFrame) -> DataFrame:
-    """Different records can give one line only if a label holds a comma, so only those shuffle."""
-    has_comma = F.concat_ws("", *LABELS).contains(",")
-    plain = record_tallies.where(~has_comma).select("outcome", record_line(), "count")
-    ambiguous = record_tallies.where(has_comma).groupBy("outcome", record_line())
-    return plain.unionByName(ambiguous.agg(F.sum("count").alias("count")))
+def origin_of(lines: DataFrame, years: Collection[int], ordered: bool) -> dict:
+    """The `origin` that `write_cleaned` would report. This reads `lines` but does not parse them."""
+    count, checksum = lines.where(~is_header()).agg(F.count("*"), _checksum()).first()
+    return _origin(count, checksum or 0, years, ordered)
+
+
+def _origin(lines: int, checksum: int, years: Collection[int], ordered: bool) -> dict:
+    return {"lines": lines, "checksum": checksum, "years": sorted(set(years)), "ordered": ordered}
+
+
+def _checksum() -> Column:
+    """The same for the same raw lines in any order. Eight trillion lines cannot overflow it."""
+    return F.sum(F.shiftright(F.xxhash64("line"), 43)).alias("checksum")
+
+
+def export_sorted_records(
+    lines: DataFrame, folder: str, years: Collection[int] = (DEFAULT_YEAR,)
+) -> None:
+    """Write the distinct cleaned lines in the total order of their bytes, without counting."""
+    cleaned = valid_lines(lines, years).select(record_line()).distinct()
+    write_lines(in_file_order(cleaned, "line"), folder)
 
 
 def clean_ridership(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the raw lines into a text folder, and return the distinct records."""
-    # Unquoted text cannot be read back where a label holds a comma, so the parsed values are kept.
-    classified = classify(read_raw_lines(spark, data_dir))
-    tallies = materialize(classified.groupBy("outcome", *RECORD).count())
-    _write_and_count(_as_line_tallies(tallies), f"{scratch_folder(spark, 'clean')}/cleaned")
-    return with_hour_as_text(tallies.where(has_outcome(Outcome.VALID_RECORDS)).select(*RECORD))
+    lines, folder = read_raw_lines(spark, data_dir), f"{scratch_folder(spark, 'clean')}/cleaned"
+    write_cleaned(lines, folder)
+    # Unquoted text cannot be read back where a label holds a comma, so those are parsed again.
+    ambiguous = with_hour_as_text(line_records(lines).where(F.concat(*LABELS).contains(",")))
+    fields = F.col("fields")
+    stored = read_part_files(spark, folder).select(cleaned_fields().alias("fields"))
+    values = (fields[i].cast(kind).alias(name) for i, (name, kind) in enumerate(ambiguous.dtypes))
+    return stored.where(F.size(fields) == len(RECORD)).select(*values).union(ambiguous)
 
 
 def cleaned_sorted_export(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,13 +9,13 @@ from faregate.functions.timestamps import exact_hour
 from faregate.operators.cleaned_text import cleaned_fields
 from faregate.operators.projection import with_columns_once
 from faregate.schemas import DEFAULT_YEAR, RECORD
-from faregate.sources.parquet import Period, write_hourly_table
+from faregate.sources.parquet import DEFAULT_PERIOD, Period, write_table
 from faregate.sources.scratch import scratch_folder
-from faregate.sources.tables import fitting_period, read_table
+from faregate.sources.tables import read_table
 
 
 def compact(
-    cleaned_lines: DataFrame, base: str, year: int = DEFAULT_YEAR, period: Period = Period.DAY
+    cleaned_lines: DataFrame, base: str, year: int = DEFAULT_YEAR, period: Period = DEFAULT_PERIOD
 ) -> DataFrame:
     """Write the distinct records to `base/records`, and return them as read back.
 
@@ -29,7 +29,7 @@ def compact(
         .groupBy(*RECORD)
         .agg(F.count("*").alias("copies"), F.count_distinct("file_name").alias("files"))
     )
-    return write_hourly_table(records, f"{base}/records", period)
+    return write_table(records, f"{base}/records", "hour_start", period)
 
 
 def _with_soundness(cleaned_lines: DataFrame, year: int) -> DataFrame:
@@ -46,8 +46,9 @@ def _with_soundness(cleaned_lines: DataFrame, year: int) -> DataFrame:
     return with_columns_once(typed, sound=sound.eqNullSafe(True))
 
 
-def compact_cleaned_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def compact_cleaned_lines(
+    spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD
+) -> DataFrame:
     """Compact the stored cleaned lines into a typed table in which no record counts twice."""
     cleaned_lines = read_table(spark, data_dir, "cleaned_lines")
-    period = fitting_period(spark, data_dir, "cleaned_lines")
     return compact(cleaned_lines, scratch_folder(spark, "compact"), period=period)

@@ -1,7 +1,7 @@
 """Keeping stored tables current as later rows of the live feed arrive.
 
-Each run reads and rewrites only the partitions that its new rows touch, and commits its rows and
-its progress together. A run can be stopped anywhere and started again, or simply repeated.
+Each run writes only what its new rows change, and commits its rows and its progress together. A run
+can be stopped anywhere and started again, or simply repeated.
 """
 
 from collections.abc import Sequence
@@ -13,21 +13,28 @@ from pyspark.sql import functions as F
 
 from faregate.functions.clock import between, in_year
 from faregate.operators.records import feed_records, hourly_totals
-from faregate.operators.statements import latest_statements, statements
+from faregate.operators.statements import statements
 from faregate.schemas import DEFAULT_YEAR, HOURLY_KEY, HOURLY_SCHEMA
-from faregate.sources.parquet import Period
+from faregate.sources.parquet import DEFAULT_PERIOD, Period
 from faregate.sources.scratch import scratch_folder
-from faregate.sources.tables import fitting_period, read_table
+from faregate.sources.tables import read_table
 from faregate.sources.versioned import VersionedTable
 
 
-def count_table(spark: SparkSession, location: str, period: Period = Period.DAY) -> VersionedTable:
+def count_table(
+    spark: SparkSession, location: str, period: Period = DEFAULT_PERIOD
+) -> VersionedTable:
     """The latest statement of every count, withdrawals included."""
     schema = (
         "transit_timestamp TIMESTAMP_NTZ, station_complex_id STRING, payment_method STRING, "
         "fare_class_category STRING, ridership INT, received_at TIMESTAMP_NTZ"
     )
-    return VersionedTable.create_if_missing(spark, location, schema, "transit_timestamp", period)
+    latest = {
+        "ridership": "max(struct(received_at, ridership)).ridership",
+        "received_at": "max(received_at)",
+    }
+    layout = schema, "transit_timestamp", period
+    return VersionedTable.create_if_missing(spark, location, *layout, aggregates=latest)
 
 
 def merge_counts(counts: VersionedTable, fare_counts: DataFrame) -> None:
@@ -36,7 +43,7 @@ def merge_counts(counts: VersionedTable, fare_counts: DataFrame) -> None:
     A withdrawal stays in the table as the winning row, so batches may come in any order and a
     replayed one revives nothing.
     """
-    counts.merge(statements(fare_counts), latest_statements)
+    counts.append(statements(fare_counts))
 
 
 def current_counts(counts: VersionedTable) -> DataFrame:
@@ -46,7 +53,8 @@ def current_counts(counts: VersionedTable) -> DataFrame:
 
 def hourly_table(spark: SparkSession, location: str) -> VersionedTable:
     """Hourly totals of the feed, stored by date."""
-    return VersionedTable.create_if_missing(spark, location, HOURLY_SCHEMA, "hour_start")
+    layout = HOURLY_SCHEMA, "hour_start", Period.DAY
+    return VersionedTable.create_if_missing(spark, location, *layout)
 
 
 def refresh_hours(
@@ -55,37 +63,25 @@ def refresh_hours(
     before: datetime | None = None,
     year: int = DEFAULT_YEAR,
 ) -> DataFrame:
-    """Rebuild the dates that rows received since the last refresh touch; return what changed.
+    """Rebuild the dates that have got rows since the last refresh, and return what changed.
 
-    `fare_counts` must hold all rows received `before` that time, by default all up to its latest.
-    Old rows are needed too, since only they can tell whether a new one is a repeat.
+    `fare_counts` is the whole feed, to which rows are only ever added; `before` limits it by
+    arrival. A date is rebuilt if its number of rows has changed, which takes a scan of the time
+    column alone and finds a new row whatever its `received_at` says. Old rows of such a date are
+    read too, since only they can tell whether a new one is a repeat.
     """
-    noted = hourly.note.get("received_before")
-    since = datetime.fromisoformat(noted) if noted else None
-    before = before or _after_latest_arrival(fare_counts, since)
-    if before is None or (since is not None and before <= since):
-        return _changes(hourly.read([]), hourly.read([]))
-
-    this_year = in_year(F.col("transit_timestamp"), year)
-    known = fare_counts.where(this_year & between("received_at", None, before))
-    if since is None:
-        hourly.overwrite(hourly_totals(feed_records(known, year)), received_before=str(before))
-        return _changes(hourly.read([]), hourly.read())
-
-    later = known.where(between("received_at", since, None))
-    dates = hourly.partitions_of(later.selectExpr("transit_timestamp AS hour_start"))
+    time = F.col("transit_timestamp")
+    known = fare_counts.where(in_year(time, year) & between("received_at", None, before))
+    rows = {str(day): count for day, count in known.groupBy(time.cast("date")).count().collect()}
+    noted = hourly.note.get("rows_per_date", {})
+    dates = sorted({day for day, _ in rows.items() ^ noted.items()})
     old = hourly.read(dates)
-    totals = hourly_totals(feed_records(known.where(_on_dates(dates)), year))
-    hourly.replace(dates, totals, received_before=str(before))
+    if dates:
+        totals = hourly_totals(feed_records(known.where(_on_dates(dates)), year))
+        hourly.replace(dates, totals, rows_per_date=rows)
     return _changes(old, hourly.read(dates))
 
 
-def _after_latest_arrival(fare_counts: DataFrame, since: datetime | None) -> datetime | None:
-    arrivals = fare_counts.where(between("received_at", since, None))
-    latest = arrivals.agg(F.max("received_at")).first()[0]
-    return None if latest is None else latest + timedelta(microseconds=1)
-
-
 def _on_dates(dates: Sequence[str]) -> Column:
     """Whether a count falls on one of `dates`, with their span as a filter for the scan."""
     if not dates:
@@ -114,10 +110,10 @@ def upsert_restated_counts(
     spark: SparkSession,
     data_dir: str,
     cutoffs: Sequence[datetime] = (datetime(2024, 2, 1), datetime(2024, 4, 1)),
+    period: Period = DEFAULT_PERIOD,
 ) -> DataFrame:
     """Merge the feed in batches by arrival, and return the counts that stand after restatements."""
     feed = read_table(spark, data_dir, "fare_counts")
-    period = fitting_period(spark, data_dir, "fare_counts")
     counts = count_table(spark, scratch_folder(spark, "counts"), period)
     for start, end in pairwise((None, *cutoffs, None)):
         merge_counts(counts, feed.where(between("received_at", start, end)))

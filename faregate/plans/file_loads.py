@@ -15,16 +15,18 @@ from faregate.functions.clock import between
 from faregate.operators.records import with_hour_as_text
 from faregate.operators.validation import valid_lines
 from faregate.schemas import DEFAULT_YEAR, RECORD, RECORD_SCHEMA
-from faregate.sources.parquet import Period
+from faregate.sources.parquet import DEFAULT_PERIOD, Period
 from faregate.sources.scratch import materialized, scratch_folder
-from faregate.sources.tables import fitting_period, read_raw_lines, read_table
+from faregate.sources.tables import read_raw_lines, read_table
 from faregate.sources.versioned import VersionedTable
 
 _DELIVERY = ["file_name", "landed_at"]
 _LEDGER_SCHEMA = "file_name STRING, landed_at TIMESTAMP_NTZ, load INT"
 
 
-def record_table(spark: SparkSession, location: str, period: Period = Period.DAY) -> VersionedTable:
+def record_table(
+    spark: SparkSession, location: str, period: Period = DEFAULT_PERIOD
+) -> VersionedTable:
     """Distinct records, each with its earliest landing in the load that brought it."""
     schema = f"{RECORD_SCHEMA}, first_landed_at TIMESTAMP_NTZ"
     return VersionedTable.create_if_missing(spark, location, schema, "hour_start", period)
@@ -70,11 +72,11 @@ def incremental_file_load(
     spark: SparkSession,
     data_dir: str,
     cutoffs: Sequence[datetime] = (datetime(2024, 7, 1), datetime(2024, 11, 1)),
+    period: Period = DEFAULT_PERIOD,
 ) -> DataFrame:
     """Load the raw files in runs as they land, taking no file and storing no record twice."""
     deliveries = read_table(spark, data_dir, "ridership_lines").select(*_DELIVERY)
     lines = read_raw_lines(spark, data_dir)
-    period = fitting_period(spark, data_dir, "ridership_lines")
     records = record_table(spark, scratch_folder(spark, "records"), period)
     for cutoff in (*cutoffs, None):
         has_landed = between("landed_at", None, cutoff)

@@ -7,9 +7,8 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faregate.audits.outcomes import quality_counters
 from faregate.functions.clock import wall_clock
-from faregate.plans.cleaning import write_cleaned
+from faregate.plans.cleaning import REPORT_FILE, origin_of, write_cleaned
 from faregate.plans.hourly import read_hourly, write_hourly
 from faregate.schemas import DEFAULT_YEAR
 from faregate.sources.files import StoragePath, unique_name
@@ -22,7 +21,6 @@ log = logging.getLogger(__name__)
 CLEANED = "cleaned"
 STATION_HOURLY = "station_hourly"
 ARCHIVE = "_archive"
-_COUNTERS_FILE = "_quality.json"
 
 
 class StageError(RuntimeError):
@@ -38,28 +36,31 @@ def run_both_stages(
 ) -> dict[str, int]:
     """Clean `lines` into `base/cleaned`, total that into `base/station_hourly`, return counters.
 
-    A stopped run can be started again; if it got to stage two, it goes on from its finished cleaned
-    folder. Any other earlier output is refused and left as it is; `reset_output` makes room.
+    A stopped run can be started again. If it got to stage two, it goes on from its finished cleaned
+    folder, provided that it is given the same lines and options. Any other earlier output is
+    refused and left as it is; `reset_output` makes room.
     """
     spark = lines.sparkSession
     root = StoragePath(spark, base)
     cleaned, hourly = root / CLEANED, root / STATION_HOURLY
-    resuming = is_finished(cleaned) and not is_finished(hourly)
-    if not resuming and (_holds_output(cleaned) or _holds_output(hourly)):
+    was_stopped = is_finished(cleaned) and not is_finished(hourly)
+    if not was_stopped and (_holds_output(cleaned) or _holds_output(hourly)):
         raise FileExistsError(f"{base} holds the output of an earlier run; reset it first")
 
-    saved_counters = cleaned / _COUNTERS_FILE
-    with _stage("cleaning"):
-        if not resuming:
+    if was_stopped and (cleaned / REPORT_FILE).exists():
+        report = (cleaned / REPORT_FILE).read_json()
+        if report["origin"] != origin_of(lines, years, ordered):
+            raise FileExistsError(f"{base} holds a run of other lines or options; reset it first")
+        counters = report["counters"]
+    else:
+        with _stage("cleaning"):
             _archive(root, [CLEANED])
-            saved_counters.write_json(write_cleaned(lines, str(cleaned), years, ordered))
-        elif not saved_counters.exists():
-            saved_counters.write_json(quality_counters(lines, years))
+            counters = write_cleaned(lines, str(cleaned), years, ordered)
 
     with _stage("aggregation"):
         _archive(root, [STATION_HOURLY])
         write_hourly(read_part_files(spark, str(cleaned)), str(hourly), ordered)
-    return saved_counters.read_json()
+    return counters
 
 
 def reset_output(spark: SparkSession, base: str) -> str | None:
@@ -72,6 +73,12 @@ def reset_output(spark: SparkSession, base: str) -> str | None:
     return _archive(StoragePath(spark, base), [CLEANED, STATION_HOURLY])
 
 
+def archived_runs(spark: SparkSession, base: str) -> list[str]:
+    """The folders that resets and restarts have set aside, oldest first, for a retention job."""
+    archive = StoragePath(spark, base) / ARCHIVE
+    return [str(archive / name) for name in archive.names()]
+
+
 def _holds_output(folder: StoragePath) -> bool:
     """Whether `folder` holds more than the working files of a write that never finished."""
     return any(name != "_temporary" for name in folder.names())

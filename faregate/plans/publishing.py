@@ -8,18 +8,18 @@ from pyspark.sql import functions as F
 
 from faregate.operators.records import hourly_totals, line_records, service_date
 from faregate.schemas import DEFAULT_YEAR, HISTORY_YEARS, HOURLY_KEY, HOURLY_SCHEMA, STATION
-from faregate.sources.parquet import Period, publish, write_hourly_table
+from faregate.sources.parquet import DEFAULT_PERIOD, Period, publish, write_table
 from faregate.sources.scratch import scratch_folder
-from faregate.sources.tables import fitting_period, read_raw_lines, read_table
+from faregate.sources.tables import read_raw_lines, read_table
 from faregate.sources.versioned import VersionedTable
 
 
 def publish_hourly(
     lines: DataFrame,
     name: str,
-    location: str,
+    location: str | None,
     years: Collection[int] = (DEFAULT_YEAR,),
-    period: Period = Period.DAY,
+    period: Period = DEFAULT_PERIOD,
 ) -> DataFrame:
     """Publish the hourly totals of `lines` as `name`, replacing its earlier rows."""
     totals = (
@@ -52,12 +52,17 @@ def with_station_details(totals: DataFrame, stations: DataFrame) -> DataFrame:
 
 
 def publish_hourly_table(
-    spark: SparkSession, data_dir: str, name: str = "faregate_station_hourly"
+    spark: SparkSession,
+    data_dir: str,
+    name: str = "faregate_station_hourly",
+    location: str | None = None,
+    period: Period = DEFAULT_PERIOD,
 ) -> DataFrame:
-    """Publish hourly totals in the catalog, and return them as SQL users see them."""
-    lines = read_raw_lines(spark, data_dir)
-    period = fitting_period(spark, data_dir, "ridership_lines")
-    return publish_hourly(lines, name, scratch_folder(spark, "publish"), period=period)
+    """Publish hourly totals in the catalog, and return them as SQL users see them.
+
+    Without a `location`, the name and its files last only as long as the session.
+    """
+    return publish_hourly(read_raw_lines(spark, data_dir), name, location, period=period)
 
 
 def backfill_all_years(spark: SparkSession, data_dir: str, rebuilt_year: int = 2023) -> DataFrame:
@@ -69,9 +74,10 @@ def backfill_all_years(spark: SparkSession, data_dir: str, rebuilt_year: int = 2
     return history.read()
 
 
-def hourly_with_station_details(spark: SparkSession, data_dir: str) -> DataFrame:
+def hourly_with_station_details(
+    spark: SparkSession, data_dir: str, period: Period = DEFAULT_PERIOD
+) -> DataFrame:
     """Store hourly totals with each station's name, borough and position, and return them."""
     totals = hourly_totals(line_records(read_raw_lines(spark, data_dir)))
     enriched = with_station_details(totals, read_table(spark, data_dir, "station_complexes"))
-    period = fitting_period(spark, data_dir, "ridership_lines")
-    return write_hourly_table(enriched, f"{scratch_folder(spark, 'details')}/hourly", period)
+    return write_table(enriched, f"{scratch_folder(spark, 'details')}/hourly", "hour_start", period)

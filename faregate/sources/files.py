@@ -7,6 +7,8 @@ from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+UNIQUE_NAME_PATTERN = "[0-9]{8}_[0-9]{6}_[0-9a-f]{12}"
+
 
 def unique_name() -> str:
     """A fresh name for a folder or table that sorts by the time it was made."""
@@ -83,7 +85,7 @@ class StoragePath:
 
 
 class TemporaryFolder(StoragePath):
-    """A folder made here under a fresh name, and the only kind of path this library removes.
+    """A folder made here under a fresh name.
 
     It goes at the end of its `with` block or, without one, when the application ends.
     """
@@ -99,3 +101,27 @@ class TemporaryFolder(StoragePath):
     def __exit__(self, *_exception) -> None:
         self._fs.cancelDeleteOnExit(self._path)
         self._fs.delete(self._path, True)
+
+
+class OwnPaths:
+    """The files and folders that this run has made below `root`, and may therefore remove again."""
+
+    def __init__(self, root: StoragePath):
+        self._root = root
+        self._names: set[str] = set()
+
+    def claim(self, name: str) -> StoragePath:
+        """The path for something new."""
+        path = self._root / name
+        if path.exists():
+            raise FileExistsError(f"{path} already exists")
+        self._names.add(name)
+        return path
+
+    def remove(self, name: str) -> None:
+        """Remove a claimed path, or an entry of a claimed folder."""
+        if not self._names & {name, name.rpartition("/")[0]}:
+            raise PermissionError(f"{self._root / name} was not made by this run")
+        path = self._root / name
+        path._fs.delete(path._path, True)
+        self._names.discard(name)

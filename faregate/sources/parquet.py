@@ -1,11 +1,13 @@
 """Typed output tables, partitioned by time, and publishing them under a name for SQL users."""
 
+import re
 from enum import StrEnum
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from faregate.sources.files import StoragePath, unique_name
+from faregate.sources.files import UNIQUE_NAME_PATTERN, StoragePath, unique_name
+from faregate.sources.scratch import scratch_folder
 
 
 class Period(StrEnum):
@@ -26,6 +28,10 @@ class Period(StrEnum):
         return day if self is Period.DAY else F.trunc(day, self.value)
 
 
+# Days suit a feed that fills a file or more each day; months never give tiny files.
+DEFAULT_PERIOD = Period.MONTH
+
+
 def partitioned_writer(frame: DataFrame, column: str, value: Column) -> DataFrameWriter:
     """A Parquet writer with one folder `column=...` per `value` and files of a sensible size.
 
@@ -37,29 +43,48 @@ def partitioned_writer(frame: DataFrame, column: str, value: Column) -> DataFram
     return frame.write.format("parquet").partitionBy(column)
 
 
-def write_hourly_table(frame: DataFrame, folder: str, period: Period = Period.DAY) -> DataFrame:
-    """Write a new table partitioned by the period of `hour_start`, and return it as read back."""
-    partitioned_writer(frame, period.column, period.start("hour_start")).save(str(folder))
+def write_table(frame: DataFrame, folder: str, time: str, period: Period) -> DataFrame:
+    """Write a new table partitioned by the `period` of its column `time`; return it as read."""
+    partitioned_writer(frame, period.column, period.start(time)).save(str(folder))
     return frame.sparkSession.read.schema(frame.schema).parquet(str(folder)).select(*frame.columns)
 
 
-def publish(frame: DataFrame, name: str, location: str, period: Period = Period.DAY) -> DataFrame:
+def publish(
+    frame: DataFrame, name: str, location: str | None, period: Period = DEFAULT_PERIOD
+) -> DataFrame:
     """Make `frame`, which has a `service_date`, the content of `name` in the catalog; return that.
 
     Each publication is a table of its own, in a new folder under `location`. `name` is a view that
     is pointed at it once it is complete, so readers see the old rows or the new ones, never a mix,
-    and a failed run changes nothing. Earlier editions stay in place for running queries.
+    and a failed run changes nothing. Earlier editions then leave the catalog, while their files
+    stay for running queries.
+
+    Without a `location`, the files go to scratch space and `name` lasts as long as the session.
     """
     spark = frame.sparkSession
+    if location is None:
+        stored = write_table(frame, f"{scratch_folder(spark, 'view')}/rows", "service_date", period)
+        stored.createOrReplaceTempView(_quoted(name))
+        return spark.table(_quoted(name))
     edition = unique_name()
-    folder = StoragePath(spark, location) / edition
     table = _quoted(f"{name}_{edition}")
     writer = partitioned_writer(frame, period.column, period.start("service_date"))
-    writer.saveAsTable(table, path=folder.qualified())
+    writer.saveAsTable(table, path=(StoragePath(spark, location) / edition).qualified())
     columns = ", ".join(_quoted(column) for column in frame.columns)
+    spark.catalog.dropTempView(name)
     spark.sql(f"CREATE OR REPLACE VIEW {_quoted(name)} AS SELECT {columns} FROM {table}")
+    _unlist_other_editions(spark, name, edition)
     return spark.table(_quoted(name))
 
 
+def _unlist_other_editions(spark: SparkSession, name: str, edition: str) -> None:
+    """Editions are external tables, so dropping one removes its catalog entry and no file."""
+    database, dot, short_name = name.lower().rpartition(".")
+    is_edition = re.compile(f"{re.escape(short_name)}_(?!{edition}){UNIQUE_NAME_PATTERN}").fullmatch
+    for table in spark.catalog.listTables(database or None, f"{short_name}_*"):
+        if is_edition(table.name) and table.tableType == "EXTERNAL":
+            spark.sql(f"DROP TABLE {_quoted(database + dot + table.name)}")
+
+
 def _quoted(dotted_name: str) -> str:
     return ".".join("`" + part.replace("`", "``") + "`" for part in dotted_name.split("."))

@@ -4,15 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from faregate.schemas import TABLE_SCHEMAS
 from faregate.sources.files import StoragePath
-from faregate.sources.parquet import Period
-
-_MEGABYTE = 1 << 20
 
 # Spark cuts a table into splits of no less than this, so a small one leaves most cores idle.
-_SMALLEST_SPLIT_BYTES = 4 * _MEGABYTE
-
-# From this size on, a year of input has enough rows to fill a file for every day.
-_DAILY_FILES_FROM_BYTES = 366 * 16 * _MEGABYTE
+_SMALLEST_SPLIT_BYTES = 4 << 20
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -41,9 +35,3 @@ def spread_if_small(raw_lines: DataFrame, data_dir: str) -> DataFrame:
     if size.files < cores and size.bytes < cores * _SMALLEST_SPLIT_BYTES:
         return raw_lines.repartition(cores, "line_id")
     return raw_lines
-
-
-def fitting_period(spark: SparkSession, data_dir: str, name: str) -> Period:
-    """How to partition what is derived from a table: by day, unless that gives only tiny files."""
-    size = StoragePath(spark, table_path(data_dir, name)).size()
-    return Period.DAY if size.bytes >= _DAILY_FILES_FROM_BYTES else Period.MONTH

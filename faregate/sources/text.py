@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from faregate.functions.timestamps import time_at
 from faregate.sources.files import StoragePath
+from faregate.sources.scratch import materialize
 
 # Part files are numbered with five digits, so beyond this many their names stop sorting in order.
 _MAX_SORTED_FILES = 100_000
@@ -45,8 +46,9 @@ def read_part_files(spark: SparkSession, folder: str) -> DataFrame:
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     """`line_id`, `file_name` and `line`, where ids count from 1 through the files in name order.
 
-    Lines are numbered within each input split, whose size Spark bounds. Only the line counts of the
-    splits meet in one place, to be turned into offsets.
+    A first pass counts the lines of each input split, and only those counts meet in one place to be
+    turned into offsets. The lines stay where they are read as long as the offsets, one row for each
+    split, are within the session's broadcast threshold.
     """
     split = ["file_name", "split_start"]
     lines = spark.read.text(str(path)).select(
@@ -55,14 +57,10 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
         F.monotonically_increasing_id().alias("read_order"),
         F.col("value").alias("line"),
     )
-    lines_before = F.sum("count").over(Window.orderBy(*split)) - F.col("count")
-    offsets = lines.groupBy(*split).count().select(*split, lines_before.alias("offset"))
-    in_split = F.row_number().over(Window.partitionBy(*split).orderBy("read_order"))
-    return (
-        lines.withColumn("in_split", in_split)
-        .join(offsets, split)
-        .select((F.col("offset") + F.col("in_split")).alias("line_id"), "file_name", "line")
-    )
+    sizes = lines.groupBy(*split).agg(F.count("*").alias("n"), F.min("read_order").alias("first"))
+    shift = F.sum("n").over(Window.orderBy(*split)) - F.col("n") - F.col("first") + 1
+    shifted = lines.join(materialize(sizes.select(*split, shift.alias("shift"))), split)
+    return shifted.selectExpr("read_order + shift AS line_id", "file_name", "line")
 
 
 def write_lines(lines: DataFrame, folder: str) -> None:

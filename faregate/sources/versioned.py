@@ -1,16 +1,19 @@
 """Partitioned Parquet tables that can be changed safely while jobs may stop at any moment."""
 
-from collections.abc import Callable, Collection
+from collections.abc import Collection, Mapping
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faregate.sources.files import StoragePath, unique_name
-from faregate.sources.parquet import Period, partitioned_writer
+from faregate.sources.files import OwnPaths, StoragePath, unique_name
+from faregate.sources.parquet import DEFAULT_PERIOD, Period, partitioned_writer
 
-# A partition that has been appended to this often is rewritten, so small files cannot pile up.
-MAX_APPENDS = 32
+# Once a partition has this many folders its small ones are merged, so that they cannot pile up.
+MAX_APPENDS = 16
+
+# What a change replaces stays readable for this many further changes.
+KEPT_VERSIONS = 8
 
 _PARTITION = "part"
 
@@ -22,18 +25,25 @@ class VersionedTable:
     change exists only once its manifest does, and the manifest carries the job's `note` (how far
     it has loaded, which batch it has applied), so rows and progress cannot disagree.
 
+    A table may have `aggregates`, SQL for some of its columns. Rows that agree in all the others
+    are then combined whenever they are read or written together, so appending is an upsert that
+    writes no more than its own rows.
+
     Partitions are named by their first date. A table has one writer at a time: a handle that has
-    fallen behind fails when it tries to commit.
+    fallen behind fails when it tries to commit. A handle removes the folders and manifests that it
+    wrote itself once they are out of date; `unused_folders` lists what earlier ones left.
     """
 
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self.location = str(location)
         self._root = StoragePath(spark, location)
-        versions = [name for name in (self._root / "_versions").names() if name.endswith(".json")]
-        if not versions:
+        version = _latest_version(self._root)
+        if version is None:
             raise FileNotFoundError(f"{location} holds no table")
-        self._manifest = (self._root / f"_versions/{versions[-1]}").read_json()
+        self._manifest = (self._root / _manifest_name(version)).read_json()
+        self._own = OwnPaths(self._root)
+        self._last_used: dict[str, int] = {}
 
     @classmethod
     def create_if_missing(
@@ -42,14 +52,18 @@ class VersionedTable:
         location: str,
         schema: str,
         time: str | None = None,
-        period: Period = Period.DAY,
+        period: Period = DEFAULT_PERIOD,
+        aggregates: Mapping[str, str] | None = None,
     ) -> Self:
         """Open a table. A new one is partitioned by the `period` of its column `time`, if any."""
-        first = _manifest_path(StoragePath(spark, location), 0)
+        first = StoragePath(spark, location) / _manifest_name(0)
         if not first.exists():
-            layout = {"schema": schema, "time": time, "period": period}
+            layout = {"schema": schema, "time": time, "period": period, "aggregates": aggregates}
             first.write_json({**layout, "version": 0, "folders": {}, "note": {}})
-        return cls(spark, location)
+        table = cls(spark, location)
+        if table._manifest.get("aggregates") != aggregates:
+            raise ValueError(f"{location} holds a table that combines its rows in another way")
+        return table
 
     @property
     def note(self) -> dict:
@@ -58,12 +72,7 @@ class VersionedTable:
 
     def folders(self, partitions: Collection[str] | None = None) -> list[str]:
         """The folders that hold the current rows, of all partitions or the given ones."""
-        return [
-            f"{self._root}/{folder}"
-            for partition, folders in self._manifest["folders"].items()
-            if partitions is None or partition in partitions
-            for folder in folders
-        ]
+        return [f"{self._root}/{name}" for names in self._listed(partitions) for name in names]
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced rows and of stopped runs, for a retention job to clear away."""
@@ -72,8 +81,12 @@ class VersionedTable:
         return sorted(stored - set(self.folders()))
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """The current rows. Later changes to the table do not affect the returned DataFrame."""
-        return self.spark.read.schema(self._manifest["schema"]).parquet(*self.folders(partitions))
+        """The current rows. The next `KEPT_VERSIONS` changes do not affect the DataFrame."""
+        listed = self._listed(partitions)
+        settled = [names[0] for names in listed if len(names) == 1]
+        layered = [name for names in listed if len(names) > 1 for name in names]
+        rows = self._scan(settled)
+        return rows.union(self._combined(self._scan(layered))) if layered else rows
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions that `rows` belong to. The calendar bounds their number."""
@@ -81,19 +94,8 @@ class VersionedTable:
         return sorted(name for (name,) in starts.select(F.col("start").cast("string")).collect())
 
     def append(self, rows: DataFrame, **note) -> None:
-        """Add `rows`. Stored rows are rewritten only to merge the files of many earlier appends."""
-        stored = self._manifest["folders"]
-        scattered = [partition for partition in stored if len(stored[partition]) >= MAX_APPENDS]
-        if scattered:
-            rows = rows.unionByName(self.read(scattered))
-        self.replace(scattered, rows, **note)
-
-    def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], **note) -> None:
-        """Upsert: rewrite the partitions that `rows` touch as `combine(stored rows + rows)`."""
-        touched = self.partitions_of(rows) if self.folders() else []
-        if self.folders(touched):
-            rows = rows.unionByName(self.read(touched))
-        self.replace(touched, combine(rows), **note)
+        """Add `rows`."""
+        self.replace([], rows, **note)
 
     def overwrite(self, rows: DataFrame, **note) -> None:
         """Make `rows` the whole content of the table."""
@@ -101,17 +103,70 @@ class VersionedTable:
 
     def replace(self, partitions: Collection[str], rows: DataFrame, **note) -> None:
         """Empty the given partitions and add `rows`, in one step."""
+        folders, merging = {}, []
+        for partition, names in self._manifest["folders"].items():
+            if partition not in partitions:
+                folders[partition] = names[: self._staying(names)]
+                merging += names[len(folders[partition]) :]
+        if merging:
+            rows = rows.unionByName(self._scan(merging))
         write = unique_name()
-        partitioned_writer(rows, _PARTITION, self._partition()).save(f"{self._root}/data/{write}")
-        stored = self._manifest["folders"]
-        folders = {name: stored[name] for name in stored if name not in partitions}
-        for name, folder in self._written(write).items():
-            folders[name] = [*folders.get(name, ()), folder]
+        writer = partitioned_writer(self._combined(rows), _PARTITION, self._partition())
+        writer.save(str(self._own.claim(f"data/{write}")))
+        written = self._written(write)
+        for partition, name in written.items():
+            folders[partition] = [*folders.get(partition, ()), name]
+        self._commit(folders, note)
+        self._expire([*written.values(), f"data/{write}"])
+
+    def _commit(self, folders: dict[str, list[str]], note: dict) -> None:
         version = self._manifest["version"] + 1
+        if _latest_version(self._root) >= version:
+            raise FileExistsError(f"another writer has changed {self.location}")
         manifest = {**self._manifest, "version": version, "folders": folders, "note": note}
-        _manifest_path(self._root, version).write_json(manifest)
+        self._own.claim(_manifest_name(version)).write_json(manifest)
         self._manifest = manifest
 
+    def _expire(self, new_folders: list[str]) -> None:
+        """Remove what this handle wrote and none of the last `KEPT_VERSIONS` versions uses."""
+        version = self._manifest["version"]
+        in_use = {name for names in self._listed() for name in names}
+        in_use |= {name.rpartition("/")[0] for name in in_use}
+        still_used = in_use & self._last_used.keys()
+        for name in (*new_folders, _manifest_name(version), *still_used):
+            self._last_used[name] = version
+        for name, last_used in list(self._last_used.items()):
+            if last_used < version - KEPT_VERSIONS:
+                self._own.remove(name)
+                del self._last_used[name]
+
+    def _staying(self, names: list[str]) -> int:
+        """How many of a partition's oldest folders are left as they are.
+
+        A folder is merged only once the later ones add up to its size, so that a row is rewritten
+        about once for each doubling of its partition.
+        """
+        if len(names) < MAX_APPENDS:
+            return len(names)
+        sizes = [(self._root / name).size().bytes for name in names]
+        outgrown = (n for n, size in enumerate(sizes) if size <= sum(sizes[n + 1 :]))
+        return next(outgrown, len(names))
+
+    def _listed(self, partitions: Collection[str] | None = None) -> list[list[str]]:
+        stored = self._manifest["folders"]
+        return [stored[name] for name in stored if partitions is None or name in partitions]
+
+    def _scan(self, names: list[str]) -> DataFrame:
+        paths = (f"{self._root}/{name}" for name in names)
+        return self.spark.read.schema(self._manifest["schema"]).parquet(*paths)
+
+    def _combined(self, rows: DataFrame) -> DataFrame:
+        aggregates = self._manifest.get("aggregates")
+        if not aggregates:
+            return rows
+        values = (F.expr(sql).alias(name) for name, sql in aggregates.items())
+        return rows.groupBy(*rows.drop(*aggregates).columns).agg(*values).select(*rows.columns)
+
     def _partition(self) -> Column:
         time, period = self._manifest["time"], Period(self._manifest["period"])
         return period.start(time) if time else F.lit("all")
@@ -125,5 +180,15 @@ class VersionedTable:
         }
 
 
-def _manifest_path(root: StoragePath, version: int) -> StoragePath:
-    return root / f"_versions/{version:010d}.json"
+def sums(*columns: str) -> dict[str, str]:
+    """The `aggregates` of a table that adds up these columns."""
+    return {name: f"sum({name})" for name in columns}
+
+
+def _manifest_name(version: int) -> str:
+    return f"_versions/{version:010d}.json"
+
+
+def _latest_version(root: StoragePath) -> int | None:
+    manifests = [name for name in (root / "_versions").names() if name.endswith(".json")]
+    return int(manifests[-1].removesuffix(".json")) if manifests else None

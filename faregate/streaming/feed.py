@@ -12,19 +12,17 @@ from faregate.operators.records import station_hours, valid_counts
 from faregate.schemas import HOURLY_KEY, HOURLY_KEY_SCHEMA, RECORD, STATION
 from faregate.sources.scratch import materialized
 from faregate.sources.streams import stream_table
-from faregate.sources.versioned import VersionedTable
+from faregate.sources.versioned import VersionedTable, sums
 from faregate.streaming.updates import (
     StreamSettings,
     await_streams,
-    first_seen,
+    first_sightings,
     is_applied,
     new_records,
     one_off_settings,
     start,
-    start_merging,
+    start_appending,
     start_updates,
-    sums_by,
-    with_batch_time,
 )
 
 _ON_TIME_SCHEMA = f"{HOURLY_KEY_SCHEMA}, on_time_ridership BIGINT, late_ridership BIGINT"
@@ -47,27 +45,24 @@ def start_on_time_totals(
     seen late moves to the on-time total if an on-time copy turns up. A second stream sets the late
     rows aside, as Parquet in the subfolder `late_rows`.
     """
-    table = VersionedTable.create_if_missing(
-        fare_counts.sparkSession, settings.folder, _ON_TIME_SCHEMA, "hour_start", settings.period
-    )
+    totals = sums("on_time_ridership", "late_ridership")
+    layout = _ON_TIME_SCHEMA, "hour_start", settings.period, totals
+    table = VersionedTable.create_if_missing(fare_counts.sparkSession, settings.folder, *layout)
     counts = valid_counts(fare_counts, settings.year)
     on_time = F.col("received_at") <= plus_hours(F.col("hour_start"), close_after_hours)
-    newly_seen = F.when(first_seen(), F.col("ridership")).otherwise(0)
-    newly_on_time = F.when(first_seen(on_time), F.col("ridership")).otherwise(0)
-    changes = (
-        with_batch_time(counts)
-        .groupBy(*RECORD)
-        .agg(
-            newly_on_time.alias("on_time_ridership"),
-            (newly_seen - newly_on_time).alias("late_ridership"),
-        )
-        .drop("fare_class_category", "ridership")
+    # Being seen books a record as late, and being on time moves it over. Each happens only once.
+    facts = F.explode(F.when(on_time, F.lit([False, True])).otherwise(F.lit([False])))
+    moves, riders = F.col("moves"), F.col("ridership")
+    changes = first_sightings(counts.select(*RECORD, facts.alias("moves"))).select(
+        *HOURLY_KEY,
+        F.when(moves, riders).otherwise(0).alias("on_time_ridership"),
+        F.when(moves, -riders).otherwise(riders).alias("late_ridership"),
     )
     late_folder = f"{settings.folder}/late_rows"
     late_rows = counts.where(~on_time).select(*fare_counts.columns)
     late_writer = late_rows.writeStream.format("parquet").option("path", late_folder)
     return (
-        start_merging(changes, table, sums_by(HOURLY_KEY), settings),
+        start_appending(changes, table, settings),
         start(late_writer, late_folder, settings.interval),
     )
 
@@ -81,10 +76,13 @@ def start_crowding_alerts(
     """
     spark = fare_counts.sparkSession
     layout = (_WINDOW_SCHEMA, "window_start", settings.period)
-    alerts = VersionedTable.create_if_missing(spark, settings.folder, *layout)
-    windows = VersionedTable.create_if_missing(spark, f"{settings.folder}/windows", *layout)
+    # Totals only grow, so a window's latest alert is its highest.
+    highest = {"total_ridership": "max(total_ridership)"}
+    alerts = VersionedTable.create_if_missing(spark, settings.folder, *layout, highest)
+    windows = VersionedTable.create_if_missing(
+        spark, f"{settings.folder}/windows", *layout, sums("total_ridership")
+    )
     window = F.window("hour_start", f"{window_hours} hours", "1 hour")
-    add_up = sums_by([STATION, "window_start", "window_end"])
 
     def store(records: DataFrame, batch_id: int) -> None:
         with materialized(station_hours(records), spark) as hours:
@@ -95,10 +93,11 @@ def start_crowding_alerts(
                 "total_ridership",
             )
             if not is_applied(windows, batch_id):
-                windows.merge(added, add_up, batch_id=batch_id)
-            touched = windows.partitions_of(added)
-        crowded = windows.read(touched).where(F.col("total_ridership") >= threshold)
-        alerts.replace(touched, crowded, batch_id=batch_id)
+                windows.append(added, batch_id=batch_id)
+            nearby = windows.read(windows.partitions_of(added))
+            crowded = nearby.where(F.col("total_ridership") >= threshold)
+            lifted = crowded.join(added, [STATION, "window_start"], "left_semi")
+            alerts.append(lifted, batch_id=batch_id)
 
     records = new_records(valid_counts(fare_counts, settings.year))
     return start_updates(records, alerts, store, settings)
@@ -134,7 +133,8 @@ def start_station_status(
 
 def _latest_and_total(rows: DataFrame) -> DataFrame:
     return (
-        rows.transform(sums_by([STATION, "last_hour"]))
+        rows.groupBy(STATION, "last_hour")
+        .agg(*(F.sum(name).alias(name) for name in ("last_hour_ridership", "total_ridership")))
         .groupBy(STATION)
         .agg(
             F.max("last_hour").alias("last_hour"),
@@ -146,20 +146,20 @@ def _latest_and_total(rows: DataFrame) -> DataFrame:
 
 def stream_on_time_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the feed, and return each hour's riders split into on time and reported late."""
-    settings = one_off_settings(spark, data_dir, "fare_counts")
+    settings = one_off_settings(spark)
     await_streams(*start_on_time_totals(stream_table(spark, data_dir, "fare_counts"), settings))
     return VersionedTable(spark, settings.folder).read()
 
 
 def stream_crowding_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the feed, and return the three-hour windows in which a station was crowded."""
-    settings = one_off_settings(spark, data_dir, "fare_counts")
+    settings = one_off_settings(spark)
     start_crowding_alerts(stream_table(spark, data_dir, "fare_counts"), settings).awaitTermination()
     return VersionedTable(spark, settings.folder).read()
 
 
 def stream_station_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the feed, and return each station's status after the last file."""
-    settings = one_off_settings(spark, data_dir, "fare_counts")
+    settings = one_off_settings(spark)
     start_station_status(stream_table(spark, data_dir, "fare_counts"), settings).awaitTermination()
     return VersionedTable(spark, settings.folder).read()

@@ -11,14 +11,13 @@ from faregate.operators.records import with_hour_as_text
 from faregate.operators.validation import classify, valid_lines
 from faregate.schemas import HOURLY_KEY, HOURLY_SCHEMA, RECORD_SCHEMA
 from faregate.sources.streams import stream_raw_lines
-from faregate.sources.versioned import VersionedTable
+from faregate.sources.versioned import VersionedTable, sums
 from faregate.streaming.updates import (
     StreamSettings,
     new_records,
     one_off_settings,
-    start_merging,
+    start_appending,
     start_updates,
-    sums_by,
 )
 
 _COUNTER_SCHEMA = "landed_date DATE, outcome STRING, line_count BIGINT, share DOUBLE"
@@ -29,11 +28,7 @@ def start_cleaning(lines: DataFrame, settings: StreamSettings) -> StreamingQuery
     table = VersionedTable.create_if_missing(
         lines.sparkSession, settings.folder, RECORD_SCHEMA, "hour_start", settings.period
     )
-
-    def store(records: DataFrame, batch_id: int) -> None:
-        table.append(records, batch_id=batch_id)
-
-    return start_updates(new_records(valid_lines(lines, [settings.year])), table, store, settings)
+    return start_appending(new_records(valid_lines(lines, [settings.year])), table, settings)
 
 
 def start_counting(lines: DataFrame, settings: StreamSettings) -> StreamingQuery:
@@ -42,8 +37,8 @@ def start_counting(lines: DataFrame, settings: StreamSettings) -> StreamingQuery
     share = F.col("line_count") / F.sum("line_count").over(Window.partitionBy("landed_date"))
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        counted = batch.unionByName(table.read().drop("share"))
-        counters = counted.transform(sums_by(["landed_date", "outcome"]))
+        counted = batch.unionByName(table.read().drop("share")).groupBy("landed_date", "outcome")
+        counters = counted.agg(F.sum("line_count").alias("line_count"))
         table.overwrite(counters.withColumn("share", share), batch_id=batch_id)
 
     outcomes = classify(lines, [settings.year]).select(
@@ -56,30 +51,29 @@ def start_counting(lines: DataFrame, settings: StreamSettings) -> StreamingQuery
 
 def start_totalling(lines: DataFrame, settings: StreamSettings) -> StreamingQuery:
     """Validate landing lines and add each new record's riders to the total of its own hour."""
-    table = VersionedTable.create_if_missing(
-        lines.sparkSession, settings.folder, HOURLY_SCHEMA, "hour_start", settings.period
-    )
+    layout = HOURLY_SCHEMA, "hour_start", settings.period, sums("total_ridership")
+    table = VersionedTable.create_if_missing(lines.sparkSession, settings.folder, *layout)
     records = new_records(valid_lines(lines, [settings.year]))
     riders = records.select(*HOURLY_KEY, F.col("ridership").alias("total_ridership"))
-    return start_merging(riders, table, sums_by(HOURLY_KEY), settings)
+    return start_appending(riders, table, settings)
 
 
 def stream_clean_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the raw lines as a stream, and return the stored records after the last file."""
-    settings = one_off_settings(spark, data_dir, "ridership_lines")
+    settings = one_off_settings(spark)
     start_cleaning(stream_raw_lines(spark, data_dir), settings).awaitTermination()
     return with_hour_as_text(VersionedTable(spark, settings.folder).read())
 
 
 def stream_quality_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count outcomes per landing date as a stream, and return the counters after the last file."""
-    settings = one_off_settings(spark, data_dir, "ridership_lines")
+    settings = one_off_settings(spark)
     start_counting(stream_raw_lines(spark, data_dir), settings).awaitTermination()
     return VersionedTable(spark, settings.folder).read()
 
 
 def stream_station_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean and total the raw lines as one stream, and return the totals after the last file."""
-    settings = one_off_settings(spark, data_dir, "ridership_lines")
+    settings = one_off_settings(spark)
     start_totalling(stream_raw_lines(spark, data_dir), settings).awaitTermination()
     return VersionedTable(spark, settings.folder).read()

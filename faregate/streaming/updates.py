@@ -5,22 +5,19 @@ still count correctly. State is one small entry per distinct record of the one y
 covers, and it is kept on disk in RocksDB, not on the heap.
 """
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from faregate.schemas import DEFAULT_YEAR, RECORD
-from faregate.sources.parquet import Period
-from faregate.sources.scratch import materialized, scratch_folder
-from faregate.sources.tables import fitting_period
+from faregate.sources.parquet import DEFAULT_PERIOD, Period
+from faregate.sources.scratch import scratch_folder
 from faregate.sources.versioned import VersionedTable
 
-Step = Callable[[DataFrame], DataFrame]
-
 _ADAPTIVE = "spark.sql.adaptive.enabled"
 
 # How state is kept, unless the session says otherwise.
@@ -45,47 +42,32 @@ class StreamSettings:
     folder: str
     year: int = DEFAULT_YEAR
     interval: str | None = None
-    period: Period = Period.DAY
+    period: Period = DEFAULT_PERIOD
 
 
-def one_off_settings(spark: SparkSession, data_dir: str, table: str) -> StreamSettings:
+def one_off_settings(spark: SparkSession) -> StreamSettings:
     """Settings for streaming an input table once into scratch space."""
-    period = fitting_period(spark, data_dir, table)
-    return StreamSettings(scratch_folder(spark, "stream"), period=period)
-
-
-def with_batch_time(rows: DataFrame) -> DataFrame:
-    """Add `batch_time`, which tells batches apart. Spark reuses it when it replays a batch."""
-    return rows.withColumn("batch_time", F.current_timestamp())
+    return StreamSettings(scratch_folder(spark, "stream"))
 
 
-def first_seen(condition: Column | bool = True) -> Column:
-    """Streaming aggregate: whether this batch is the first with a row that meets `condition`.
+def first_sightings(rows: DataFrame) -> DataFrame:
+    """Each distinct row of a stream, in the first batch that has it.
 
-    In update mode a group is emitted only by a batch that has rows for it, which is its latest.
+    Streaming `dropDuplicates` shuffles every copy of a row to one task. Copies are therefore merged
+    within each Arrow batch first, so a gate that repeats one row without end cannot stall the job.
     """
-    seen_in = F.when(F.lit(condition), F.col("batch_time"))
-    return F.min(seen_in).eqNullSafe(F.max("batch_time"))
 
+    def merge_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in map(pa.table, batches):
+            groups = table.group_by(table.column_names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
 
-def new_records(rows: DataFrame) -> DataFrame:
-    """Each distinct record of a stream, in the first batch that has it.
-
-    Streaming `dropDuplicates` would shuffle every copy of a record to one task. An aggregate merges
-    the copies first, so a gate that repeats one row without end cannot stall the job.
-    """
-    sightings = with_batch_time(rows).groupBy(*RECORD).agg(first_seen().alias("is_new"))
-    return sightings.where("is_new").drop("is_new")
+    return rows.mapInArrow(merge_copies, rows.schema).dropDuplicates()
 
 
-def sums_by(keys: Sequence[str]) -> Step:
-    """A step that adds up all other columns per `keys`."""
-
-    def add_up(rows: DataFrame) -> DataFrame:
-        amounts = [name for name in rows.columns if name not in keys]
-        return rows.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in amounts))
-
-    return add_up
+def new_records(rows: DataFrame) -> DataFrame:
+    """Each distinct record of a stream, in the first batch that has it."""
+    return first_sightings(rows.select(*RECORD))
 
 
 def is_applied(table: VersionedTable, batch_id: int) -> bool:
@@ -96,26 +78,17 @@ def is_applied(table: VersionedTable, batch_id: int) -> bool:
     return applied == batch_id
 
 
-def start_merging(
-    changes: DataFrame, table: VersionedTable, combine: Step, settings: StreamSettings
+def start_appending(
+    changes: DataFrame, table: VersionedTable, settings: StreamSettings
 ) -> StreamingQuery:
-    """Fold every batch of `changes` into `table`. `combine` reduces rows to one per key."""
+    """Add every batch of `changes` to `table`, which combines rows as its aggregates say."""
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        merge_batch(table, batch, combine, batch_id)
+        table.append(batch, batch_id=batch_id)
 
     return start_updates(changes, table, store, settings)
 
 
-def merge_batch(table: VersionedTable, batch: DataFrame, combine: Step, batch_id: int) -> None:
-    """Fold one batch into `table`, computing the batch only once."""
-    if not table.folders():
-        table.append(combine(batch), batch_id=batch_id)
-        return
-    with materialized(combine(batch), table.spark) as rows:
-        table.merge(rows, combine, batch_id=batch_id)
-
-
 def start_updates(
     changes: DataFrame,
     table: VersionedTable,
@@ -135,7 +108,7 @@ def start_updates(
         with _configured(batch.sparkSession, adaptive):
             store(batch, batch_id)
 
-    writer = changes.writeStream.outputMode("update").foreachBatch(handle)
+    writer = changes.writeStream.foreachBatch(handle)
     left_open = {key: v for key, v in _STATE_DEFAULTS.items() if spark.conf.get(key, None) is None}
     with _configured(spark, left_open):
         return start(writer, settings.folder, settings.interval)

@@ -4,7 +4,7 @@ An outer join of two streams needs a watermark and drops what comes after it. He
 folded into the same stored row instead, so either may come first and neither can be too late.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -18,17 +18,21 @@ from faregate.sources.tables import read_table
 from faregate.sources.versioned import VersionedTable
 from faregate.streaming.updates import (
     StreamSettings,
-    first_seen,
-    merge_batch,
+    first_sightings,
     one_off_settings,
     start_updates,
-    with_batch_time,
 )
 
 _BOROUGH_HOUR_SCHEMA = (
     "borough STRING, hour_start TIMESTAMP_NTZ, total_ridership BIGINT, observations INT, "
     "max_temperature_c DOUBLE, max_precipitation_mm DOUBLE"
 )
+_AGGREGATES = {
+    "total_ridership": "sum(total_ridership)",
+    "observations": "int(coalesce(sum(observations), 0))",
+    "max_temperature_c": "max(max_temperature_c)",
+    "max_precipitation_mm": "max(max_precipitation_mm)",
+}
 
 
 def start_weather_join(
@@ -37,20 +41,25 @@ def start_weather_join(
     """Keep riders and weather per borough and hour. `stations` is static and gives the borough."""
     spark = fare_counts.sparkSession
     table = VersionedTable.create_if_missing(
-        spark, settings.folder, _BOROUGH_HOUR_SCHEMA, "hour_start", settings.period
+        spark, settings.folder, _BOROUGH_HOUR_SCHEMA, "hour_start", settings.period, _AGGREGATES
     )
     records = valid_counts(fare_counts, settings.year).select(*RECORD)
     readings = _readings(observations, settings.year)
-    sightings = (
-        with_batch_time(records.unionByName(readings, allowMissingColumns=True))
-        .groupBy(*RECORD, "observed_in", "observed_at")
-        .agg(first_seen().alias("is_new"), *_maxima())
+    times = readings.select("observed_in", "observed_at", "hour_start")
+    counted = first_sightings(records.unionByName(times, allowMissingColumns=True)).selectExpr(
+        STATION,
+        "observed_in",
+        "hour_start",
+        "ridership AS total_ridership",
+        "int(observed_at IS NOT NULL) AS observations",
     )
+    # A repeated reading cannot change a maximum, so readings need no state.
+    changes = counted.unionByName(readings.drop("observed_at"), allowMissingColumns=True)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        merge_batch(table, _additions(batch, stations), _per_borough_hour, batch_id)
+        table.append(_in_boroughs(batch, stations), batch_id=batch_id)
 
-    return start_updates(sightings, table, store, settings)
+    return start_updates(changes, table, store, settings)
 
 
 def read_borough_hours(spark: SparkSession, folder: str) -> DataFrame:
@@ -72,37 +81,18 @@ def _readings(observations: DataFrame, year: int) -> DataFrame:
     )
 
 
-def _additions(sightings: DataFrame, stations: DataFrame) -> DataFrame:
-    """What a batch adds: the riders of new records, new observation times, and higher readings."""
-    is_new = F.col("is_new")
-    hours = sightings.groupBy(STATION, "observed_in", "hour_start").agg(
-        F.sum(F.when(is_new, F.col("ridership"))).alias("total_ridership"),
-        F.count(F.when(is_new, F.col("observed_at"))).alias("observations"),
-        *_maxima(),
-    )
-    return (
-        with_borough(hours, stations)
-        .withColumn("borough", F.coalesce("borough", "observed_in"))
-        .where(F.col("borough").isNotNull())
-        .drop(STATION, "observed_in")
-    )
-
-
-def _per_borough_hour(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("borough", "hour_start").agg(
-        F.sum("total_ridership").alias("total_ridership"),
-        F.sum("observations").cast("int").alias("observations"),
-        *_maxima(),
-    )
-
-
-def _maxima() -> list[Column]:
-    return [F.max(name).alias(name) for name in ("max_temperature_c", "max_precipitation_mm")]
+def _in_boroughs(changes: DataFrame, stations: DataFrame) -> DataFrame:
+    """A batch by borough and hour. Rows are combined before they are joined with the stations."""
+    values = (F.expr(sql).alias(name) for name, sql in _AGGREGATES.items())
+    hours = changes.groupBy(STATION, "observed_in", "hour_start").agg(*values)
+    borough = F.coalesce("borough", "observed_in").alias("borough")
+    placed = with_borough(hours, stations).select(borough, "hour_start", *_AGGREGATES)
+    return placed.where(F.col("borough").isNotNull())
 
 
 def stream_weather_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the feed and the weather, and return each borough hour's riders with its weather."""
-    settings = one_off_settings(spark, data_dir, "fare_counts")
+    settings = one_off_settings(spark)
     start_weather_join(
         stream_table(spark, data_dir, "fare_counts"),
         stream_table(spark, data_dir, "weather_observations"),

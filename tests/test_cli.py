@@ -74,7 +74,7 @@ def test_failures_give_a_status_of_one(raw, out, capsys):
     assert "already exists" in capsys.readouterr().err
 
 
-def test_run_refuses_old_output_until_asked_to_reset(raw, out):
+def test_run_refuses_old_output_until_asked_to_reset(raw, out, capsys):
     assert run("run", raw, out) == 0
     assert run("run", raw, out, "--years", 2023) == 1
     assert run("run", raw / "missing", out, "--reset") == 1
@@ -83,6 +83,9 @@ def test_run_refuses_old_output_until_asked_to_reset(raw, out):
     assert stored_lines(out / "station_hourly") == ["2023-03-05 08:00:00,1,tap,5"]
     assert run("reset", out) == 0
     assert not (out / "cleaned").exists()
+    capsys.readouterr()
+    assert run("unused", out) == 0
+    assert capsys.readouterr().out.split() == sorted(map(str, (out / "_archive").iterdir()))
 
 
 def test_quality(raw, capsys):

@@ -6,15 +6,17 @@ from itertools import permutations
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 
 from faregate.functions.clock import between
 from faregate.plans import feed_updates, file_loads
 from faregate.sources import versioned
-from faregate.sources.files import StoragePath
+from faregate.sources.files import OwnPaths, StoragePath
+from faregate.sources.parquet import Period, publish
 from faregate.sources.scratch import CHECKPOINT_SETTING, materialized, scratch_folder
 from faregate.sources.text import list_files, read_lines
-from faregate.sources.versioned import VersionedTable
+from faregate.sources.versioned import VersionedTable, sums
 from tests.support import feed_row, frame, lines_frame, raw_line, rows_of
 
 SCHEMA = "day DATE, n INT"
@@ -23,7 +25,7 @@ MONDAY, TUESDAY = date(2024, 1, 1), date(2024, 1, 2)
 
 @pytest.fixture
 def table(spark, tmp_path):
-    return VersionedTable.create_if_missing(spark, tmp_path, SCHEMA, "day")
+    return VersionedTable.create_if_missing(spark, tmp_path, SCHEMA, "day", Period.DAY)
 
 
 def stop(*_arguments, **_note):
@@ -55,6 +57,57 @@ def test_many_appends_are_merged(spark, table, monkeypatch):
     assert rows_of(table.read()) == [(MONDAY, n) for n in range(3)]
 
 
+def test_small_late_batches_write_little_and_leave_few_dead_folders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(versioned, "MAX_APPENDS", 4)
+    monkeypatch.setattr(versioned, "KEPT_VERSIONS", 1)
+    schema = "day DATE, key BIGINT, n BIGINT"
+    table = VersionedTable.create_if_missing(spark, tmp_path, schema, "day", Period.DAY, sums("n"))
+    days, batches = (MONDAY, TUESDAY), 14
+    table.append(frame(spark, schema, [(day, key, 1) for day in days for key in range(20_000)]))
+    first_files, written = set(tmp_path.rglob("*.parquet")), {}
+    for key in range(batches):
+        table.append(frame(spark, schema, [(day, key, 1) for day in days]))
+        for file in set(tmp_path.rglob("*.parquet")) - first_files:
+            written[file] = pq.read_metadata(file).num_rows
+        assert len(table.folders()) <= 4 * len(days) >= len(table.unused_folders())
+        assert len(list(tmp_path.glob("_versions/*.json"))) <= 3
+    assert sum(written.values()) <= 5 * batches * len(days)
+    assert rows_of(table.read().groupBy("n").count()) == [(1, 39_972), (2, 28)]
+
+
+def test_what_an_earlier_run_wrote_is_listed_but_not_removed(spark, table, tmp_path, monkeypatch):
+    monkeypatch.setattr(versioned, "KEPT_VERSIONS", 0)
+    table.append(frame(spark, SCHEMA, [(MONDAY, 1)]))
+    later_run = VersionedTable(spark, tmp_path)
+    for n in (2, 3):
+        later_run.overwrite(frame(spark, SCHEMA, [(MONDAY, n)]))
+    assert later_run.unused_folders() == table.folders()
+    with pytest.raises(PermissionError):
+        OwnPaths(StoragePath(spark, tmp_path)).remove("data")
+
+
+@pytest.mark.parametrize("rows", [1, 50_000])
+@pytest.mark.parametrize(
+    ("options", "folder"),
+    [({}, "service_month=2024-01-01"), ({"period": Period.DAY}, "service_date=2024-01-02")],
+)
+def test_the_stored_layout_follows_only_the_period(spark, tmp_path, rows, options, folder):
+    counts = spark.range(rows).selectExpr("id", "DATE '2024-01-02' AS service_date")
+    assert publish(counts, "laid_out", tmp_path, **options).columns == ["id", "service_date"]
+    assert [path.name for path in tmp_path.glob("*/service_*")] == [folder]
+
+
+def test_publishing_leaves_one_edition_in_the_catalog(spark, tmp_path):
+    def publish_rows(count: int, location) -> list[str]:
+        rows = spark.range(count).selectExpr("id", "DATE '2024-01-02' AS service_date")
+        assert publish(rows, "editions", location).count() == count
+        return [table.tableType for table in spark.catalog.listTables(pattern="editions*")]
+
+    assert publish_rows(1, None) == ["TEMPORARY"]
+    assert publish_rows(2, tmp_path) == publish_rows(3, tmp_path) == ["VIEW", "EXTERNAL"]
+    assert len(list(tmp_path.iterdir())) == 2
+
+
 def test_a_writer_that_has_fallen_behind_cannot_commit(spark, table, tmp_path):
     rival = VersionedTable(spark, tmp_path)
     table.append(frame(spark, SCHEMA, [(MONDAY, 1)]))
@@ -141,3 +194,13 @@ def test_a_refresh_rewrites_only_the_dates_with_later_rows(spark, tmp_path):
     assert hourly.folders(["2024-03-02"]) == untouched
     assert [total for *_, total in rows_of(hourly.read())] == [5, 5, 7, 1]
     assert feed_updates.refresh_hours(hourly, feed).isEmpty()
+
+
+@pytest.mark.parametrize("received", ["2024-03-05 10:00", "2099-01-01"], ids=["tied", "future"])
+def test_a_refresh_finds_new_rows_whenever_others_claim_to_have_come(spark, tmp_path, received):
+    first = [feed_row("2024-03-05 08:00", 5, received)]
+    later = [feed_row(f"2024-03-0{day} 08:00", 2, "2024-03-05 10:00") for day in (4, 5)]
+    for rows in (first, first + later):
+        hourly = feed_updates.hourly_table(spark, tmp_path)
+        feed_updates.refresh_hours(hourly, frame(spark, "fare_counts", rows))
+    assert [(hour.day, total) for hour, *_, total in rows_of(hourly.read())] == [(4, 2), (5, 7)]

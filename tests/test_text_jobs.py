@@ -9,7 +9,7 @@ from faregate.plans.cleaning import write_cleaned
 from faregate.plans.full_run import StageError, reset_output, run_both_stages
 from faregate.plans.hourly import write_hourly
 from faregate.sources.text import read_lines, read_numbered_lines
-from tests.support import HEADER, lines_frame, raw_line, rows_of, stored_lines
+from tests.support import HEADER, lines_frame, physical_plan, raw_line, rows_of, stored_lines
 
 HOUR = "2024-03-05 08:00:00"
 LINES = [HEADER, raw_line(), raw_line(), raw_line(fare="Half"), raw_line(riders="0"), ""]
@@ -63,6 +63,7 @@ def test_lines_are_numbered_across_files_and_splits(spark, tmp_path, configure):
     (tmp_path / "a").write_text("\n".join(texts[:100]))
     numbered = read_numbered_lines(spark, tmp_path).drop("file_name")
     assert rows_of(numbered) == list(enumerate(texts, 1))
+    assert "Exchange hashpartitioning" not in physical_plan(numbered)
 
 
 def test_ordered_output_spans_many_files_and_keeps_its_counters(spark, tmp_path, configure):
@@ -136,6 +137,19 @@ def test_a_run_that_stopped_in_stage_two_goes_on_from_the_cleaned_folder(
     assert stored_lines(tmp_path / "station_hourly") == [f"{HOUR},1,tap,10"]
 
 
+def test_a_stopped_run_does_not_go_on_with_other_lines_or_options(spark, tmp_path, monkeypatch):
+    lines = lines_frame(spark, LINES)
+    with monkeypatch.context() as patch, pytest.raises(StageError, match="aggregation"):
+        patch.setattr(full_run, "write_hourly", fail)
+        run_both_stages(lines, tmp_path)
+    as_many_others = lines_frame(spark, [line.replace("Half", "Free") for line in LINES])
+    changes = (as_many_others, {}), (lines, {"years": [2023]}), (lines, {"ordered": True})
+    for given, options in changes:
+        with pytest.raises(FileExistsError, match="other lines or options"):
+            run_both_stages(given, tmp_path, **options)
+    assert run_both_stages(lines_frame(spark, reversed(LINES)), tmp_path) == COUNTERS
+
+
 def test_a_run_that_stopped_in_stage_one_starts_again(spark, tmp_path, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(StageError, match="cleaning"):
         patch.setattr(full_run, "write_cleaned", fail)
