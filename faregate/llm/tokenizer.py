@@ -14,7 +14,8 @@ from faregate.llm.words import Words, bounds_of
 _MAX_KNOWN_WORDS = 2_000_000
 _WORDS_PER_CALL = 256
 
-_TRAILING_MARKS = r"(\pL)([!#$%&*,.:;?]+)$"
+# Normalising turns some other letters into a letter and an accent, which then joins the marks.
+_TRAILING_MARKS = "([A-Za-zÀ-ÖØ-öø-ÿ])([!#$%&*,.:;?]+)$"
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> Path:
