@@ -39,6 +39,9 @@ class Match(NamedTuple):
     n_words: int
 
 
+_Scored = tuple[float, Match]
+
+
 def scan_licences(
     docs: DataFrame, templates: Sequence[Template] = TEMPLATES, min_dice: float = MIN_DICE
 ) -> DataFrame:
@@ -105,17 +108,14 @@ class LicenceMatcher:
         return matches
 
     def _best_matches(self, words: np.ndarray, candidates: np.ndarray) -> list[Match]:
-        found = [scored for template in candidates for scored in self._passages(words, template)]
+        found = []
+        for template in candidates:
+            passages = sorted(self._passages(words, template), key=lambda scored: -scored[1].dice)
+            found += _without_overlaps(passages, len(words))
         found.sort(key=lambda scored: (-scored[0], scored[1].first_word, scored[1].licence))
-        taken, chosen = np.zeros(len(words), bool), []
-        for _, match in found:
-            passage = taken[match.first_word : match.first_word + match.n_words]
-            if not passage.any():
-                passage[:] = True
-                chosen.append(match)
-        return chosen
-
-    def _passages(self, words: np.ndarray, template: int) -> Iterator[tuple[float, Match]]:
+        return [match for _, match in _without_overlaps(found, len(words))]
+
+    def _passages(self, words: np.ndarray, template: int) -> Iterator[_Scored]:
         """The best passage from each place where a run of the template's bigrams begins."""
         bigrams, wanted, longest = _bigrams(words), self._sets[template], self._longest[template]
         is_shared = np.isin(bigrams, wanted)
@@ -133,6 +133,15 @@ class LicenceMatcher:
                 yield match.dice * shared[best], match
 
 
+def _without_overlaps(found: list[_Scored], words: int) -> Iterator[_Scored]:
+    taken = np.zeros(words, bool)
+    for score, match in found:
+        passage = taken[match.first_word : match.first_word + match.n_words]
+        if not passage.any():
+            passage[:] = True
+            yield score, match
+
+
 def _bigrams(words: np.ndarray) -> np.ndarray:
     return words[:-1] << 32 | words[1:]
 
