@@ -81,7 +81,7 @@ def _hashed_words(texts: pa.Array) -> np.ndarray:
 
 
 def _shapes(pages: Sequence[Page]) -> np.ndarray:
-    """A block's length and links, the same for what surrounds it, and the step from the last one."""
+    """A block's length and links, the same for its surroundings, and the step from the last."""
     rows = []
     for page in pages:
         root = previous = page.elements[0]

@@ -73,8 +73,8 @@ def labels_from_markup(page: Page) -> list[int]:
 
 
 def labels_from_attributes(page: Page) -> list[int]:
-    """Per block: what the nearest `LABEL_ATTRIBUTE` above it says; without one, 0."""
-    return [int(block.element.label == "1") for block in page.blocks]
+    """Per block: what the nearest `LABEL_ATTRIBUTE` above it says; without one, 1."""
+    return [int(block.element.label != "0") for block in page.blocks]
 
 
 class PageComposer:
@@ -89,33 +89,37 @@ class PageComposer:
         """One page, with `LABEL_ATTRIBUTE` on the article and on all other parts."""
         # How often this site uses the tag for a part, and how often a telling name.
         self._tagged, self._named = self._pick([(1, 0.2), (1, 1), (0, 1), (0.5, 0.7), (0, 0)])
-        self._paragraph_tag = self._pick(["p"] * 6 + ["div"])
+        self._paragraph_shape = self._pick(["<p>{}</p>"] * 7 + ["<div>{}</div>", "{}<br>"])
         self._wordiness = self._pick([6, 25, 50, 90])
-        before = self._parts("menu sidebar advert", 0.12)
-        after = self._parts("tools related advert form", 0.2) + self._parts("comments", 0.45)
-        middle = self._wrapped(before + self._article() + after)
+        if self._chance(0.05):
+            return self._article()
+        busy = self._pick([0.4, 1, 1, 1.3])
+        before = self._parts("menu sidebar advert notice", 0.1 * busy)
+        after = self._parts("tools related advert form", 0.2 * busy)
+        middle = self._wrapped(before + self._article() + after + self._parts("comments", 0.45))
         if self._chance(0.3 * self._tagged):
             middle = f"<main>{middle}</main>"
-        top = self._parts("header menu", 0.7) + self._parts("notice advert", 0.3)
-        middle = self._wrapped(self._parts("sidebar", 0.2) + middle + self._parts("sidebar", 0.35))
-        bottom = self._parts("footer", 0.85) + self._parts("notice", 0.15)
-        body = self._wrapped(self._parts("notice", 0.15) + top + middle + bottom)
-        if self._chance(0.06):
-            body = self._article()
+        left, right = self._parts("sidebar", 0.2 * busy), self._parts("sidebar", 0.35 * busy)
+        top = self._parts("header menu", 0.7 * busy) + self._parts("notice advert", 0.3 * busy)
+        bottom = self._parts("comments form", 0.1) + self._parts("footer", 0.85 * busy)
+        if self._named and self._chance(0.4):
+            left, right = left + self._told_part(), self._told_part() + right
+        first, last = (self._parts("notice", 0.15) for _ in range(2))
+        body = self._wrapped(first + top + self._wrapped(left + middle + right) + bottom + last)
         return f"<form>{body}</form>" if self._chance(0.02) else body
 
     def _article(self) -> str:
-        title = f"<h1>{self._text(7)}</h1>" if self._chance(0.85) else ""
+        title = self._pick(["<h1>{}</h1>"] * 10 + ["<h2>{}</h2>", "", ""]).format(self._text(7))
         if title and self._chance(0.25):
             tag = "header" if self._chance(self._tagged) else "div"
             title = self._element(tag, self._pick(["", "entry-header", "title", "headline"]), title)
         body = self._paragraph() + self._several(self._article_item, 0, self._pick([1, 5, 10, 18]))
         if self._chance(0.3):
             body = self._element("div", self._name(ARTICLE), body)
-        ending = self._parts("tools related form comments", 0.1 * max(self._named, 0.5))
-        if self._chance(0.1):
-            return f'<div {LABEL_ATTRIBUTE}="1">{title}</div>' + self._box(ARTICLE, body + ending)
-        return self._box(ARTICLE, title + body + ending)
+        body += self._parts("tools related form comments", 0.1 * max(self._named, 0.5))
+        body += self._told_part() if self._named and self._chance(0.3) else ""
+        outside, inside = self._pick([("", title + body)] * 8 + [(title, body), (title + body, "")])
+        return outside + (inside and self._box(ARTICLE, inside))
 
     def _article_item(self) -> str:
         match self._random.randrange(22):
@@ -132,10 +136,15 @@ class PageComposer:
                 inner = self._heading() + self._several(self._paragraph, 1, 3)
                 return self._element(self._pick(["section", "div"]), "", inner)
             case 6 | 7 if self._named:
-                kind = self._pick(["advert", "advert", "related", "form", "tools", "notice"])
-                return self._box(PARTS[kind], self._filling(kind), telling=True) + self._paragraph()
+                return self._told_part() + self._paragraph()
         return self._paragraph()
 
+    def _told_part(self) -> str:
+        """A part that may read just like the article, so that only its markup gives it away."""
+        kind = self._pick(["advert", *(kind for kind in PARTS if kind != "header")])
+        inner = self._several(self._paragraph, 1, 3) if self._chance(0.5) else self._filling(kind)
+        return self._box(PARTS[kind], inner, telling=True)
+
     def _filling(self, kind: str) -> str:
         """What a part other than the article holds."""
         heading = self._heading() if self._chance(0.5) else ""
@@ -178,8 +187,7 @@ class PageComposer:
     def _paragraph(self) -> str:
         shapes = ["{0}"] * 8 + ["{0} <a>{1}</a>.", "<b>{0}</b>", "<em>{0}</em>", "<span>{0}</span>"]
         text = self._text(self._wordiness).rstrip(",.") + self._pick([".", ".", ".", ""])
-        inner = self._pick(shapes).format(text or ".", self._text(3))
-        return self._element(self._paragraph_tag, "", inner)
+        return self._paragraph_shape.format(self._pick(shapes).format(text or ".", self._text(3)))
 
     def _heading(self) -> str:
         return self._element(self._pick(["h2", "h2", "h3", "h4"]), "", self._text(4))
