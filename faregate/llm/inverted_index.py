@@ -14,8 +14,8 @@ from faregate.llm.words import bounds_of, ranges
 
 BLOCK_ROWS = 128
 
-# Scores are rounded so that ties stay ties, and bounds leave room for that.
-_DIGITS, _SLACK = 12, 1e-9
+# Scores are rounded so that ties stay ties, and bounds allow for another order of adding up.
+_DIGITS, _SLACK = 12, 1e-14
 
 
 @dataclass(frozen=True)
@@ -59,10 +59,13 @@ class BlockMaxIndex:
         owners = rows.owners()
         filled = np.flatnonzero(np.diff(rows.bounds))
         # Rows with the same heaviest term share blocks, which makes the blocks' bounds differ.
-        heaviest = rows.terms[np.lexsort([-rows.values, owners])][rows.bounds[filled]]
+        heaviest = np.lexsort([-rows.values, owners])[rows.bounds[filled]]
+        filled = filled[np.lexsort([rows.values[heaviest], rows.terms[heaviest]])]
         blocks = np.zeros(len(rows), np.int64)
-        blocks[filled[np.argsort(heaviest, kind="stable")]] = np.arange(len(filled)) // block_rows
+        blocks[filled] = np.arange(len(filled)) // block_rows
         shape = n_terms, len(filled) // block_rows + 1
+        self._first_rows = np.full(shape[1], len(rows))
+        np.minimum.at(self._first_rows, blocks[filled], filled)
         cells = rows.terms * shape[1] + blocks[owners]
         order = np.argsort(cells, kind="stable")
         self._rows, self._weights = owners[order], rows.values[order]
@@ -72,8 +75,8 @@ class BlockMaxIndex:
 
     def nearest(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
         """The `k` rows with the largest positive dot products, and those. Ties go to the first."""
-        reachable = weights @ self._maxima[terms]
-        waiting = np.argsort(-reachable)[: np.count_nonzero(reachable)]
+        reachable = (weights @ self._maxima[terms] + _SLACK).round(_DIGITS)
+        waiting = np.argsort(-reachable, kind="stable")[: np.count_nonzero(reachable)]
         rows, scores = np.zeros(0, np.int64), np.zeros(0)
         at_once = 2
         while len(waiting):
@@ -82,7 +85,9 @@ class BlockMaxIndex:
             best = np.lexsort([rows, -scores])[:k]
             rows, scores, waiting = rows[best], scores[best], waiting[at_once:]
             if len(rows) == k:
-                waiting = waiting[reachable[waiting] + _SLACK >= scores[-1]]
+                wins_tie = self._first_rows[waiting] < rows[-1]
+                margin = reachable[waiting] - scores[-1]
+                waiting = waiting[(margin > 0) | (margin == 0) & wins_tie]
             at_once *= 4
         return rows, scores
 

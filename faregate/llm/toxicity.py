@@ -153,11 +153,11 @@ def _verdict(corpus: DataFrame, counts: Column, examples: Examples, neighbours:
 
     @F.arrow_udf(_VERDICT)
     def judge(batch: pa.Array) -> pa.Array:
-        votes, voters = electorate.vote(_as_rows(batch))
+        tallies, voters = electorate.vote(_as_rows(batch))
         details = doc_ids[voters.terms], electorate.labels[voters.terms], voters.values
         entries = pa.StructArray.from_arrays(details, ["doc_id", "toxic", "cosine"])
         evidence = pa.ListArray.from_arrays(voters.bounds.astype(np.int32), entries)
-        scores = probability(line, votes)
+        scores = probability(line, tallies)
         return pa.StructArray.from_arrays([scores, evidence], ["score", "evidence"])
 
     return judge(counts)

@@ -12,12 +12,13 @@ from faregate.llm.words import bounds_of
 MIN_ASSOCIATION = 15.0
 
 _FOLDS = 5
+_NEWTON_STEPS = 100
 
 # The weight of a vote for "no" that is always cast, so that a few far neighbours decide little.
 _DOUBT = 1.0
 
-# The intercept and slope that map votes to log odds before any example is seen, and their weight.
-_PRIOR_LINE, _PRIOR_WEIGHT = (-4.0, 10.0), 0.05
+# The calibration that is assumed before any example is seen, and the weight of that assumption.
+_PRIOR_LINE, _PRIOR_WEIGHT = (-4.0, 5.0, 8.0), 0.05
 
 
 def association(hits: np.ndarray, texts: np.ndarray, positives: float, total: float) -> np.ndarray:
@@ -55,9 +56,11 @@ class Electorate:
         return cls(labels, idf, BlockMaxIndex(counts.tf_idf(idf), len(idf)), neighbours)
 
     def vote(self, counts: SparseRows) -> tuple[np.ndarray, SparseRows]:
-        """Per row: the weighted share of positive neighbours, and their numbers and cosines.
+        """Per row: its tally, and the numbers and cosines of its neighbours.
 
-        A neighbour at the cosine distance `d` has the weight `(1 - d)²`.
+        A neighbour at the cosine distance `d` has the weight `(1 - d)²`. A cosine is the same for
+        one stray word as for many, so the tally has 1, the weighted share of positive neighbours,
+        and the part of that share which rests on more than the text's first telling word.
         """
         vectors = counts.tf_idf(self.idf)
         nearest = np.zeros((len(counts), self.neighbours), np.int64)
@@ -68,31 +71,33 @@ class Electorate:
         voted = cosines > 0
         voters = SparseRows(nearest[voted], cosines[voted], bounds_of(voted.sum(axis=1)))
         ayes = voters.values**2 * self.labels[voters.terms]
-        weight = (cosines**2).sum(axis=1) + _DOUBT
-        return np.bincount(voters.owners(), ayes, len(counts)) / weight, voters
+        share = np.bincount(voters.owners(), ayes, len(counts)) / ((cosines**2).sum(1) + _DOUBT)
+        telling = counts.values * (self.idf[counts.terms] > 0)
+        backed = share * (1 - 1 / np.bincount(counts.owners(), telling, len(counts)).clip(1))
+        return np.column_stack([np.ones(len(share)), share, backed]), voters
 
 
 def calibration(
     counts: SparseRows, labels: np.ndarray, idf: np.ndarray, neighbours: int
 ) -> np.ndarray:
-    """The intercept and slope that turn a vote into log odds (Platt, 1999).
+    """The weights that turn a tally into log odds, by logistic regression (Platt, 1999).
 
     Each example is voted on by the other folds, with terms chosen without it, as a new text is.
     """
-    votes, folds = np.zeros(len(labels)), np.arange(len(labels)) % _FOLDS
+    line, folds = np.zeros(len(_PRIOR_LINE)), np.arange(len(labels)) % _FOLDS
+    tallies = np.zeros((len(labels), len(line)))
     for own in (folds == fold for fold in range(_FOLDS)):
         others = Electorate.of(counts.take(~own), labels[~own], idf, neighbours)
-        votes[own] = others.vote(counts.take(own))[0]
-    inputs, line = np.column_stack([np.ones(len(votes)), votes]), np.zeros(2)
-    for _ in range(100):
-        chance = probability(line, votes)
-        slope = inputs.T @ (labels - chance) + _PRIOR_WEIGHT * (_PRIOR_LINE - line)
-        curvature = (inputs.T * chance * (1 - chance)) @ inputs + _PRIOR_WEIGHT * np.eye(2)
-        step = np.linalg.solve(curvature, slope)
+        tallies[own] = others.vote(counts.take(own))[0]
+    for _ in range(_NEWTON_STEPS):
+        chance = probability(line, tallies)
+        slope = tallies.T @ (labels - chance) + _PRIOR_WEIGHT * (_PRIOR_LINE - line)
+        curvature = (tallies.T * chance * (1 - chance)) @ tallies
+        step = np.linalg.solve(curvature + _PRIOR_WEIGHT * np.eye(len(line)), slope)
         line += step / max(1, np.abs(step).max() / 2)
     return line
 
 
-def probability(line: np.ndarray, votes: np.ndarray) -> np.ndarray:
-    """Votes as probabilities, under a `calibration`."""
-    return 1 / (1 + np.exp(-(line[0] + line[1] * votes)))
+def probability(line: np.ndarray, tallies: np.ndarray) -> np.ndarray:
+    """Tallies as probabilities, under a `calibration`."""
+    return 1 / (1 + np.exp(-(tallies * line).sum(axis=1)))
