@@ -38,7 +38,7 @@ _PIECES = """doc_id BIGINT, start BIGINT, length BIGINT, sequence_id BIGINT, off
 class CostModel:
     """The cost of `n` tokens that attend to each other is `linear * n + quadratic * n²`.
 
-    A transformer layer of width `h` takes `24 n h² + 4 n² h` operations; the default has h = 2048.
+    A transformer layer of width `h` takes `24 n h² + 4 n² h` operations; by default h = 2048.
     """
 
     linear: float = 1.0

@@ -35,7 +35,7 @@ _STOP_WORDS = """
     el los las y del se por con no una su para es al lo
 """.split()
 
-_PLAIN_WORD = r"^[\p{Ps}\p{Pi}\"'¿¡]?\pL[\p{Ll}\p{Lo}\pM'’-]*[\p{Pe}\p{Pf}\"]?[.,;:!?]?[\p{Pf}\"]?$"
+_PLAIN_WORD = r"^[\p{Ps}\p{Pi}\"'¿¡]?\pL[\p{Ll}\p{Lo}\pM'’-]*[\p{Pe}\p{Pf}\"]?[.,;:!?]?[”»\"]?$"
 _SENTENCE_END = r"[^.!?][.!?。؟।][\p{Pe}\p{Pf}\"']?$"
 
 
