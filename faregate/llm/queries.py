@@ -45,6 +45,18 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return mark_copies(docs).select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
 
 
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of near copies, and the number of documents it is linked with."""
+    marked = mark_near_copies(read_corpus_table(spark, data_dir, "documents"))
+    return marked.select("doc_id", "class_id", "n_links", "class_size", "kept")
+
+
+def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page's article, without menus, adverts, comments and markup."""
+    pages = extract_main_text(read_corpus_table(spark, data_dir, "pages"))
+    return pages.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page's URL is allowed or blocked, and by which rule."""
     listed = F.array(*(F.struct(*map(F.lit, rule)) for rule in URL_RULES))
@@ -53,17 +65,17 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("page_id", "host", "path", "rule", "verdict")
 
 
-def texts_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's text without the lines that five or more sources share."""
-    cleaned = remove_boilerplate_lines(read_corpus_table(spark, data_dir, "documents"))
-    removed = F.size("removed_lines").cast("bigint").alias("n_removed_lines")
-    return cleaned.select("doc_id", "text", removed, "removed_lines")
+def checked_pieces(docs: DataFrame) -> DataFrame:
+    """Pack `docs` for training, and give each piece a checksum of its `ids`."""
+    pieces = pack_documents(docs, tokenizer_file(PACKING_TOKENIZER))
+    place = "doc_tokens", "sequence_id", "offset"
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return pieces.select("doc_id", "start", "length", checksum, *place, "cost", "ids")
 
 
-def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's class of near copies, and the number of documents it is linked with."""
-    marked = mark_near_copies(read_corpus_table(spark, data_dir, "documents"))
-    return marked.select("doc_id", "class_id", "n_links", "class_size", "kept")
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies in the training sequences, with a checksum."""
+    return checked_pieces(read_corpus_table(spark, data_dir, "documents")).drop("ids")
 
 
 def toxicity_examples(spark: SparkSession, data_dir: str) -> Examples:
@@ -84,13 +96,19 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each piece of each document lies in the training sequences, with a checksum."""
-    docs = read_corpus_table(spark, data_dir, "documents")
-    pieces = pack_documents(docs, tokenizer_file(PACKING_TOKENIZER))
-    checksum = F.crc32("ids").alias("ids_crc32")
-    return pieces.select(
-        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "cost"
+def texts_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text without the lines that five or more sources share."""
+    cleaned = remove_boilerplate_lines(read_corpus_table(spark, data_dir, "documents"))
+    removed = F.size("removed_lines").cast("bigint").alias("n_removed_lines")
+    return cleaned.select("doc_id", "text", removed, "removed_lines")
+
+
+def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's best matching licence, if any, and all passages that match one."""
+    scanned = scan_licences(read_corpus_table(spark, data_dir, "documents"))
+    best = F.get("licences", 0)
+    return scanned.select(
+        "doc_id", best["licence"].alias("licence"), best["dice"].alias("dice"), "licences"
     )
 
 
@@ -107,16 +125,18 @@ def byte_pair_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each page's article, without menus, adverts, comments and markup."""
-    pages = extract_main_text(read_corpus_table(spark, data_dir, "pages"))
-    return pages.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
-
-
-def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's best matching licence, if any, and all passages that match one."""
-    scanned = scan_licences(read_corpus_table(spark, data_dir, "documents"))
-    best = F.get("licences", 0)
-    return scanned.select(
-        "doc_id", best["licence"].alias("licence"), best["dice"].alias("dice"), "licences"
+QUERIES = {
+    query.__name__: query
+    for query in (
+        document_quality,
+        exact_copies,
+        near_copies,
+        page_main_texts,
+        url_verdicts,
+        packed_sequences,
+        toxicity_scores,
+        texts_without_boilerplate,
+        document_licences,
+        byte_pair_round_trip,
     )
+}
