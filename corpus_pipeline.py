@@ -6,17 +6,18 @@ does with nulls, empty texts and repeated rows is described at its operator. An
 empty.
 """
 
+from argparse import ArgumentParser
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, SparkSession
 
 from faregate.llm.corpus import read_corpus_table
 from faregate.llm.exact_dedup import drop_copies
 from faregate.llm.near_dedup import drop_near_copies
-from faregate.llm.packing import pack_documents
 from faregate.llm.quality import drop_low_quality
-from faregate.llm.queries import PACKING_TOKENIZER, toxicity_examples
-from faregate.llm.tokenizer import tokenizer_file
+from faregate.llm.queries import checked_pieces, toxicity_examples
 from faregate.llm.toxicity import drop_toxic
-from faregate.sources.scratch import materialize
+from faregate.sources.scratch import materialize, materialized
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -41,7 +42,7 @@ def keep_one_near_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenize the documents and return the pieces of the sequences, with their ids."""
-    return pack_documents(docs, tokenizer_file(PACKING_TOKENIZER))
+    return checked_pieces(docs)
 
 
 STAGES = [
@@ -56,6 +57,19 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to `documents`. Each reads its input from Parquet in the shared folder."""
     docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    *filters, last = (stage for _, stage in STAGES)
+    with ExitStack() as stored:
+        for stage in filters:
+            # The copy that a stage reads is freed as soon as the stage's own output is written.
+            with stored.pop_all():
+                docs = stored.enter_context(materialized(stage(spark, docs, sf_dir), spark))
+        return materialize(last(spark, docs, sf_dir))
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("data_dir", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a folder that does not exist yet")
+    args = parser.parse_args()
+    session = SparkSession.builder.appName("faregate corpus pipeline").getOrCreate()
+    run(session, args.data_dir).write.parquet(args.output)
