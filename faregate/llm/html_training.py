@@ -105,6 +105,8 @@ class PageComposer:
         if self._named and self._chance(0.4):
             left, right = left + self._told_part(), self._told_part() + right
         first, last = (self._parts("notice", 0.15) for _ in range(2))
+        if self._chance(0.15):
+            first, last = self._stray("a", "", 3) + first, last + self._stray("a", "", 3)
         body = self._wrapped(first + top + self._wrapped(left + middle + right) + bottom + last)
         return f"<form>{body}</form>" if self._chance(0.02) else body
 
@@ -137,14 +139,23 @@ class PageComposer:
                 return self._element(self._pick(["section", "div"]), "", inner)
             case 6 | 7 if self._named:
                 return self._told_part() + self._paragraph()
+            case 8:
+                shapes = ["<figure><figcaption>{}</figcaption></figure>", "<dl><dt>{}<dd>{}</dl>"]
+                return self._pick(shapes).format(self._text(6), self._text(15))
         return self._paragraph()
 
     def _told_part(self) -> str:
         """A part that may read just like the article, so that only its markup gives it away."""
         kind = self._pick(["advert", *(kind for kind in PARTS if kind != "header")])
+        if self._chance(0.2):
+            return self._stray(self._pick(["p", "span"]), self._name(PARTS[kind], surely=True), 15)
         inner = self._several(self._paragraph, 1, 3) if self._chance(0.5) else self._filling(kind)
         return self._box(PARTS[kind], inner, telling=True)
 
+    def _stray(self, tag: str, name: str, words: int) -> str:
+        """A part that is a single element, on a line of its own."""
+        return f'<hr><{tag} class="{name}" {LABEL_ATTRIBUTE}="0">{self._text(words)}</{tag}><hr>'
+
     def _filling(self, kind: str) -> str:
         """What a part other than the article holds."""
         heading = self._heading() if self._chance(0.5) else ""
