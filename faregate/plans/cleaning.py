@@ -53,7 +53,7 @@ def write_cleaned(
 
 
 def origin_of(lines: DataFrame, years: Collection[int], ordered: bool) -> dict:
-    """The `origin` that `write_cleaned` would report. This reads `lines` but does not parse them."""
+    """The `origin` that `write_cleaned` would report. This reads `lines` without parsing them."""
     count, checksum = lines.where(~is_header()).agg(F.count("*"), _checksum()).first()
     return _origin(count, checksum or 0, years, ordered)
 
