@@ -3,8 +3,12 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from faregate.sources.scratch import materialize
 from faregate.sources.tables import table_path
 
+# A Bloom filter has at most this many words of 64 bits, which bounds its broadcast.
+_FILTER_WORDS = 1 << 22
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """`documents`, `labels` or `pages`, with whatever further columns the table has."""
@@ -42,12 +46,44 @@ def attach(docs: DataFrame, results: DataFrame) -> DataFrame:
 
 
 def kept_rows(docs: DataFrame, results: DataFrame) -> DataFrame:
-    """The rows for which `attach` would give a true `kept`, with all their columns untouched."""
-    key, number = _unused_name(docs, "row"), _unused_name(docs, "number")
-    keyed = docs.withColumn(key, row_key())
-    chosen = keyed.join(results.where("kept").select(F.col("row").alias(key)), key, "left_semi")
-    numbered = chosen.withColumn(number, _repeat_number(keyed, key))
-    return numbered.where(F.col(number) == 1).drop(key, number)
+    """The rows for which `attach` would give a true `kept`, with all their columns untouched.
+
+    `results` also tell how many `rows` have each key. Rows that surely stay are not shuffled.
+    """
+    key, allowed, number = (_unused_name(docs, name) for name in ("row", "allowed", "number"))
+    staying = F.col("kept").cast("int")
+    thinned = materialize(results.where(F.col("rows") > staying).select("row", staying))
+    suspects, others = sift(docs, thinned)
+    keyed = suspects.withColumn(key, row_key())
+    survivors = (
+        keyed.join(thinned.toDF(key, allowed), key, "left")
+        .withColumn(number, _repeat_number(keyed, key))
+        .where(F.col(number) <= F.coalesce(allowed, number))
+    )
+    return others.union(survivors.drop(key, allowed, number))
+
+
+def sift(docs: DataFrame, wanted: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows that may have a key `row` of `wanted`, and those that have none, without a shuffle.
+
+    A Bloom filter tells them apart. Beyond some 30 million keys it lets ever more rows through to
+    the first part, which costs time but changes no result.
+    """
+    slot, bits = (_unused_name(docs, name) for name in ("slot", "bits"))
+
+    def slot_of(key: Column) -> Column:
+        return F.pmod(F.xxhash64(key), F.lit(_FILTER_WORDS))
+
+    def mask_of(key: Column) -> Column:
+        one = F.lit(1).cast("bigint")
+        a, b, c = (F.call_function("shiftleft", one, F.hash(key, F.lit(n))) for n in range(3))
+        return a.bitwiseOR(b).bitwiseOR(c)
+
+    row, mask = F.col("row"), mask_of(row_key())
+    words = wanted.groupBy(slot_of(row).alias(slot)).agg(F.bit_or(mask_of(row)).alias(bits))
+    looked_up = docs.withColumn(slot, slot_of(row_key())).join(F.broadcast(words), slot, "left")
+    passes = F.col(bits).bitwiseAND(mask).eqNullSafe(mask)
+    return looked_up.where(passes).drop(slot, bits), looked_up.where(~passes).drop(slot, bits)
 
 
 def _repeat_number(keyed: DataFrame, key: str) -> Column:

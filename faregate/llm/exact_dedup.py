@@ -42,7 +42,7 @@ def mark_copies(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     with the smallest `doc_id`, nulls last. Null and empty texts are one group. Repeated rows each
     count in `group_size`, and rows that merely share an id are told apart by their text.
     """
-    return attach(docs, _copy_groups(docs, block_bytes))
+    return attach(docs, _copy_groups(docs, block_bytes).drop("rows"))
 
 
 def drop_copies(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
@@ -71,6 +71,7 @@ def _copy_groups(docs: DataFrame, block_bytes: int) -> DataFrame:
     totals = {"keeper": F.min("row"), "group_size": F.sum("rows")}
     return with_group_values(identities, ["level", "name"], **totals).select(
         "row",
+        "rows",
         F.col("keeper.doc_id").alias("keep_id"),
         "group_size",
         (F.col("row") == F.col("keeper")).alias("kept"),

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from faregate.llm.batches import from_text, map_groups
-from faregate.llm.corpus import attach, kept_rows, row_key, text_or_empty
+from faregate.llm.corpus import attach, kept_rows, row_key, sift, text_or_empty
 from faregate.llm.minhash import SKETCH, Forest
 from faregate.operators.blocks import as_matrix
 from faregate.operators.components import merge_components, smallest_linked
@@ -47,7 +47,7 @@ def mark_near_copies(
     single shingle, so it is linked only with its copies; null and blank texts form one class.
     Repeated rows are copies, and rows that merely share an id are told apart by their text.
     """
-    return attach(docs, _classes(docs, forest, block_nodes))
+    return attach(docs, _classes(docs, forest, block_nodes).drop("rows"))
 
 
 def drop_near_copies(
@@ -67,7 +67,8 @@ def _classes(docs: DataFrame, forest: Forest, block_nodes: int) -> DataFrame:
     )
     visits = _search(nodes.select("node", "shingles", "labels"), forest, block_nodes)
     wanted = materialize(visits.join(nodes.select("node", "row", "copies"), "node"))
-    texts = docs.select(row_key().alias("row"), text_or_empty().alias("text"))
+    candidates, _ = sift(docs, wanted)
+    texts = candidates.select(row_key().alias("row"), text_or_empty().alias("text"))
     visitors = texts.join(wanted, "row").dropDuplicates(["row"]).drop("row")
     verify = partial(_verify_tile, forest)
     linked = materialize(_in_tiles(visitors, verify, "node BIGINT, root BIGINT, links BIGINT"))
@@ -85,9 +86,10 @@ def _classes(docs: DataFrame, forest: Forest, block_nodes: int) -> DataFrame:
     )
     totals = {"keeper": F.min("row"), "class_size": F.sum("copies")}
     classes = with_group_values(members, ["component"], **totals).drop("row")
-    rows = sketches.select("row", "fingerprint").distinct()
+    rows = sketches.groupBy("row", "fingerprint").agg(F.count("*").alias("rows"))
     return rows.join(classes, "fingerprint").select(
         "row",
+        "rows",
         F.col("keeper.doc_id").alias("class_id"),
         "class_size",
         "n_links",
@@ -133,7 +135,7 @@ def _trie_entries(nodes: DataFrame, forest: Forest, depth: int) -> DataFrame:
 
 
 def _with_blocks(nodes: DataFrame, entries: DataFrame, block_nodes: int) -> DataFrame:
-    """The nodes that share a prefix, each in a `block` with others that meet the same first node."""
+    """The nodes that share a prefix, each in a `block` of nodes that meet the same first node."""
     below = with_group_values(entries, ["prefix"], first=F.min("node"), size=F.count("*"))
     anchors = below.where(F.col("size") > 1).groupBy("node").agg(F.min("first").alias("anchor"))
     room = F.sum(F.ceil(F.col("shingles") / _SHINGLES_PER_NODE))
