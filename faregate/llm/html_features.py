@@ -80,11 +80,23 @@ def _hashed_words(texts: pa.Array) -> np.ndarray:
     return counts.reshape(len(texts), WORD_BUCKETS) / words.sizes[:, None]
 
 
+def _steps_from_bulk(page: Page) -> dict[Element, int]:
+    """How many levels above the innermost holder of most running text each element branches off."""
+    root = page.elements[0]
+    running = root.chars - root.link_chars
+    holders = [root, *(e for e in page.elements[1:] if 2 * (e.chars - e.link_chars) > running)]
+    steps = {holder: len(holders) - 1 - depth for depth, holder in enumerate(holders)}
+    for element in page.elements[1:]:
+        steps.setdefault(element, steps[element.parent])
+    return steps
+
+
 def _shapes(pages: Sequence[Page]) -> np.ndarray:
     """A block's length and links, the same for its surroundings, and the step from the last."""
     rows = []
     for page in pages:
         root = previous = page.elements[0]
+        steps_from_bulk = _steps_from_bulk(page)
         for block in page.blocks:
             element, chars = block.element, len(block.text)
             around = element.parent or root
@@ -100,6 +112,8 @@ def _shapes(pages: Sequence[Page]) -> np.ndarray:
                     around.link_chars / around.chars,
                     wider.chars / root.chars,
                     around is root,
+                    chars / root.chars,
+                    1 / (1 + steps_from_bulk[element]),
                     min(previous.depth - shared, 6) / 2,
                     min(element.depth - shared, 6) / 2,
                 )

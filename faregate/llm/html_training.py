@@ -40,6 +40,7 @@ ARTICLE = Part(
 )
 _WRAPPERS = "page wrapper wrap container row col inner layout grid box block site body".split()
 _LAYOUT_NAMES = "content main has-sidebar with-ads nav-open".split()
+_OTHER_PARAGRAPHS = ["<div>{}</div>", "{}<br>", "<div><p>{}</div>", "<section><p>{}</section>"]
 
 _FALLBACK_WORDS = "The old road runs along a river and over the hills to a small town.".split()
 
@@ -89,10 +90,12 @@ class PageComposer:
         """One page, with `LABEL_ATTRIBUTE` on the article and on all other parts."""
         # How often this site uses the tag for a part, and how often a telling name.
         self._tagged, self._named = self._pick([(1, 0.2), (1, 1), (0, 1), (0.5, 0.7), (0, 0)])
-        self._paragraph_shape = self._pick(["<p>{}</p>"] * 7 + ["<div>{}</div>", "{}<br>"])
+        self._paragraph_shape = self._pick(["<p>{}</p>"] * 8 + _OTHER_PARAGRAPHS)
         self._wordiness = self._pick([6, 25, 50, 90])
         if self._chance(0.05):
             return self._article()
+        if self._chance(0.1):
+            return self._table_layout()
         busy = self._pick([0.4, 1, 1, 1.3])
         before = self._parts("menu sidebar advert notice", 0.1 * busy)
         after = self._parts("tools related advert form", 0.2 * busy)
@@ -110,7 +113,19 @@ class PageComposer:
         body = self._wrapped(first + top + self._wrapped(left + middle + right) + bottom + last)
         return f"<form>{body}</form>" if self._chance(0.02) else body
 
-    def _article(self) -> str:
+    def _table_layout(self) -> str:
+        def cell(kinds: str, chance: float) -> str:
+            kind = self._pick(kinds.split())
+            start = f'<td class="{self._name(PARTS[kind])}" {LABEL_ATTRIBUTE}="0">'
+            return start + self._filling(kind) if self._chance(chance) else ""
+
+        article = f'<td class="{self._name(ARTICLE)}">{self._article(boxed=0.3)}'
+        middle = cell("menu sidebar", 0.7) + article + cell("sidebar advert", 0.5)
+        rows = [cell("header menu", 0.8), cell("notice advert", 0.3), middle]
+        rows += [cell("comments", 0.3), cell("footer", 0.8)]
+        return f"<table><tr>{'<tr>'.join(rows)}</table>"
+
+    def _article(self, boxed: float = 0.9) -> str:
         title = self._pick(["<h1>{}</h1>"] * 10 + ["<h2>{}</h2>", "", ""]).format(self._text(7))
         if title and self._chance(0.25):
             tag = "header" if self._chance(self._tagged) else "div"
@@ -120,8 +135,13 @@ class PageComposer:
             body = self._element("div", self._name(ARTICLE), body)
         body += self._parts("tools related form comments", 0.1 * max(self._named, 0.5))
         body += self._told_part() if self._named and self._chance(0.3) else ""
-        outside, inside = self._pick([("", title + body)] * 8 + [(title, body), (title + body, "")])
-        return outside + (inside and self._box(ARTICLE, inside))
+        if not self._chance(boxed):
+            return title + body
+        outside, inside = (title, body) if self._chance(0.1) else ("", title + body)
+        article = outside + self._box(ARTICLE, inside)
+        if self._named and self._chance(0.1):
+            article += self._told_part() + self._box(ARTICLE, self._several(self._paragraph, 1, 6))
+        return article
 
     def _article_item(self) -> str:
         match self._random.randrange(22):
@@ -139,6 +159,8 @@ class PageComposer:
                 return self._element(self._pick(["section", "div"]), "", inner)
             case 6 | 7 if self._named:
                 return self._told_part() + self._paragraph()
+            case 6:
+                return self._box(PARTS["related"], self._links(4)) + self._paragraph()
             case 8:
                 shapes = ["<figure><figcaption>{}</figcaption></figure>", "<dl><dt>{}<dd>{}</dl>"]
                 return self._pick(shapes).format(self._text(6), self._text(15))
@@ -232,8 +254,6 @@ class PageComposer:
         return f'<{tag} class="{name}" {LABEL_ATTRIBUTE}="{part is ARTICLE:d}">{inner}</{tag}>'
 
     def _wrapped(self, inner: str) -> str:
-        if self._chance(0.03):
-            return f"<table><tr><td>{inner}</td></tr></table>"
         name = self._pick(_WRAPPERS + _LAYOUT_NAMES) if self._chance(self._named) else ""
         return self._element("div", name, inner) if self._chance(0.35) else inner
 

@@ -22,8 +22,8 @@ from faregate.llm.html_training import PageComposer, labels_from_attributes, lab
 
 SAMPLE_PAGES = 200
 SAMPLE_PAGE_BYTES = 200_000
-COMPOSED_PAGES = 2400
-EPOCHS = 4
+COMPOSED_PAGES = 4000
+EPOCHS = 6
 
 
 @dataclass(frozen=True)
