@@ -4,7 +4,7 @@ The examples are a bounded sample of the labelled texts, so their index can go t
 the corpus is never shuffled. Document frequencies are counted over the whole corpus.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -81,15 +81,17 @@ def score_toxicity(docs: DataFrame, examples: Examples, neighbours: int = NEIGHB
     below 0.02. Of equally near examples, those come first whose text has the smaller hash.
     """
     counted = materialize(docs.select("doc_id", _term_counts(examples.vocabulary).alias("counts")))
-    verdict = _verdict(counted, F.col("counts"), examples, neighbours)
-    return counted.select("doc_id", verdict.alias("verdict")).select("doc_id", "verdict.*")
+    judge = F.arrow_udf(_judge(counted, F.col("counts"), examples, neighbours), _VERDICT)
+    return counted.select("doc_id", judge("counts").alias("verdict")).select("doc_id", "verdict.*")
 
 
 def drop_toxic(
     docs: DataFrame, examples: Examples, threshold: float = THRESHOLD, neighbours: int = NEIGHBOURS
 ) -> DataFrame:
     """The rows whose score is below `threshold`, unchanged. Texts are read twice."""
-    verdict = _verdict(docs, _term_counts(examples.vocabulary), examples, neighbours)
+    vocabulary = examples.vocabulary
+    judge = _judge(docs, _term_counts(vocabulary), examples, neighbours)
+    verdict = from_text("text", lambda texts: judge(_count_terms(vocabulary, texts)), _VERDICT)
     return docs.where(verdict["score"] < threshold)
 
 
@@ -145,13 +147,15 @@ def _inverse_frequencies(corpus: DataFrame, counts: Column, n_terms: int) -> np.
     return 1 + np.log((1 + texts[-1]) / (1 + texts[:-1]))
 
 
-def _verdict(corpus: DataFrame, counts: Column, examples: Examples, neighbours: int) -> Column:
+def _judge(
+    corpus: DataFrame, counts: Column, examples: Examples, neighbours: int
+) -> Callable[[pa.Array], pa.Array]:
+    """What turns term counts into verdicts, under the document frequencies of `corpus`."""
     idf = _inverse_frequencies(corpus, counts, len(examples.vocabulary))
     electorate = Electorate.of(examples.counts, examples.labels, idf, neighbours)
     line = calibration(examples.counts, examples.labels, idf, neighbours)
     doc_ids = examples.doc_ids
 
-    @F.arrow_udf(_VERDICT)
     def judge(batch: pa.Array) -> pa.Array:
         tallies, voters = electorate.vote(_as_rows(batch))
         details = doc_ids[voters.terms], electorate.labels[voters.terms], voters.values
@@ -160,4 +164,4 @@ def _verdict(corpus: DataFrame, counts: Column, examples: Examples, neighbours:
         scores = probability(line, tallies)
         return pa.StructArray.from_arrays([scores, evidence], ["score", "evidence"])
 
-    return judge(counts)
+    return judge

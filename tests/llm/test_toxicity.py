@@ -6,7 +6,7 @@ import pytest
 from faregate.llm.corpus import read_corpus_table
 from faregate.llm.inverted_index import BlockMaxIndex, SparseRows
 from faregate.llm.queries import toxicity_scores
-from faregate.llm.toxicity import gather_examples, score_toxicity
+from faregate.llm.toxicity import drop_toxic, gather_examples, score_toxicity
 from faregate.llm.words import bounds_of
 from tests.llm.support import SCHEMAS, documents, insulting, prose, write_corpus
 from tests.support import frame, physical_plan, rows_of
@@ -37,7 +37,9 @@ def test_unseen_texts_are_scored_by_their_whole_text_with_evidence(spark):
     examples = gather_examples(documents(spark, TEXTS), labels, max_examples=200)
     assert len(examples.labels) == 200
     new = [prose(1000), prose(1001, 30_000), None, insulting(1002).upper()]
-    scored = score_toxicity(documents(spark, [*new, f"{new[1]} {insulting(1003)}"]), examples)
+    docs = documents(spark, [*new, f"{new[1]} {insulting(1003)}"])
+    assert rows_of(drop_toxic(docs, examples)) == rows_of(docs)[:3]
+    scored = score_toxicity(docs, examples)
     assert "Exchange" not in physical_plan(scored)
     rows = rows_of(scored)
     assert [score < 0.05 for _, score, _ in rows] == [True, True, True, False, False]
