@@ -8,11 +8,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from faregate.llm.words import Words, bounds_of
-
-# At some 35 bytes a word, this bounds what a worker remembers.
-_MAX_KNOWN_WORDS = 2_000_000
-_WORDS_PER_CALL = 256
+from faregate.llm.memo import IdMemo, Ids
+from faregate.llm.words import Words
 
 # Normalising turns some other letters into a letter and an accent, which then joins the marks.
 _TRAILING_MARKS = "([A-Za-zÀ-ÖØ-öø-ÿ])([!#$%&*,.:;?]+)$"
@@ -33,39 +30,18 @@ class WordTokenizer:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._forget()
+        self._memo = IdMemo(self._encode_words)
         probe = " One, two.\n\nThree's  4?!\t(five) six; "
         expected = self._tokenizer.encode(probe, add_special_tokens=False).ids
         if self.encode(pa.array([probe]))[0].tolist() != expected:
             raise ValueError("this tokenizer's ids depend on the white space around words")
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def encode(self, texts: pa.Array) -> Ids:
         """The ids of all `texts` end to end, and the texts' bounds among them."""
         words = Words.split(texts)
         parts = Words.split(pc.replace_substring_regex(words.distinct, _TRAILING_MARKS, r"\1 \2"))
-        ids = self._look_up(parts.distinct.cast(pa.large_string()))
-        per_part = ids.flatten().to_numpy(), bounds_of(ids.value_lengths().to_numpy())
-        return words.expand(*parts.expand(*per_part))
-
-    def _forget(self) -> None:
-        self._known = pa.array([], pa.large_string())
-        self._ids = pa.array([], pa.large_list(pa.uint32()))
-
-    def _look_up(self, words: pa.Array) -> pa.LargeListArray:
-        if len(self._known) > _MAX_KNOWN_WORDS:
-            self._forget()
-        asked = pc.index_in(self._known, words).fill_null(-1).to_numpy()
-        places = np.full(len(words), -1)
-        places[asked[asked >= 0]] = np.flatnonzero(asked >= 0)
-        new = words.filter(places < 0)
-        places[places < 0] = len(self._known) + np.arange(len(new))
-        calls = (new[at : at + _WORDS_PER_CALL] for at in range(0, len(new), _WORDS_PER_CALL))
-        self._known = pa.concat_arrays([self._known, new])
-        self._ids = pa.concat_arrays([self._ids, *map(self._encode_words, calls)])
-        return self._ids.take(places)
+        return words.expand(*parts.expand(*self._memo.look_up(parts.distinct)))
 
-    def _encode_words(self, words: pa.Array) -> pa.LargeListArray:
-        strings = words.to_numpy(zero_copy_only=False).tolist()
-        found = self._tokenizer.encode(strings, is_pretokenized=True, add_special_tokens=False)
-        bounds = np.searchsorted(found.word_ids, np.arange(len(words) + 1))
-        return pa.LargeListArray.from_arrays(bounds, np.array(found.ids, np.uint32))
+    def _encode_words(self, words: list[str]) -> Ids:
+        found = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+        return np.array(found.ids), np.searchsorted(found.word_ids, np.arange(len(words) + 1))

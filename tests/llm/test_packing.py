@@ -10,6 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from faregate.llm import memo
 from faregate.llm.packing import CostModel, Piece, pack_documents, plan_sequences
 from faregate.llm.queries import PACKING_TOKENIZER
 from faregate.llm.tokenizer import WordTokenizer, tokenizer_file
@@ -54,10 +55,11 @@ def test_the_quadratic_cost_sends_a_document_to_the_fuller_sequence():
     assert (last_sequence(0), last_sequence(1)) == (0, 1)
 
 
-def test_word_by_word_ids_are_those_of_the_whole_text(definition):
+def test_word_by_word_ids_are_those_of_the_whole_text(definition, monkeypatch):
+    monkeypatch.setattr(memo, "MAX_STRINGS", 4000)
     own, library = WordTokenizer(definition), Tokenizer.from_str(definition)
     texts = ["".join(Random(n).choices(FRAGMENTS, k=n % 30)) for n in range(3000)]
-    for part in (texts[:1000], texts):
+    for part in (texts[:1000], texts, texts[:50], [""]):
         ids, bounds = own.encode(pa.array(part))
         found = [row.tolist() for row in np.split(ids, bounds[1:-1])]
         assert found == [library.encode(text, add_special_tokens=False).ids for text in part]
