@@ -34,7 +34,8 @@ def duplicate_losses(lines: DataFrame) -> DataFrame:
     riders = F.col("ridership")
     return (
         valid_lines(lines)
-        .groupBy(*RECORD, digest("line").alias("digest"))
+        .withColumn("digest", digest("line"))
+        .groupBy(*RECORD, "digest")
         .count()
         .groupBy(*RECORD)
         .agg(F.sum("count").alias("lines"), F.count("*").alias("texts"))

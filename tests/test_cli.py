@@ -102,7 +102,7 @@ def test_quarantine_keeps_rejected_lines_unchanged(spark, raw, out):
 def test_compact_sets_unsound_lines_aside(spark, tmp_path, out):
     land(tmp_path / "run1/part-0", [f"{HOUR},1,tap,Full,5", f"{HOUR},1,tap,Full,0"], day=1)
     land(tmp_path / "run2/part-0", [f"{HOUR},1,tap,Full,+5"], day=2)
-    assert run("compact", tmp_path / "run*", out) == 0
+    assert run("compact", tmp_path / "run*", out, "--period", "day") == 0
     record = (HOUR, "1", "tap", "Full", 5)
     assert rows_of(spark.read.parquet(f"{out}/records")) == [(*record, 2, 2, HOUR.date())]
     unsound = spark.read.parquet(f"{out}/quarantine").select("line")
