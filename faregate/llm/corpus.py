@@ -48,19 +48,17 @@ def attach(docs: DataFrame, results: DataFrame) -> DataFrame:
 def kept_rows(docs: DataFrame, results: DataFrame) -> DataFrame:
     """The rows for which `attach` would give a true `kept`, with all their columns untouched.
 
-    `results` also tell how many `rows` have each key. Rows that surely stay are not shuffled.
+    `results` also tell how many `rows` have each key. Rows that surely stay are not shuffled, and
+    of those that share a key, each task passes on only one.
     """
-    key, allowed, number = (_unused_name(docs, name) for name in ("row", "allowed", "number"))
-    staying = F.col("kept").cast("int")
-    thinned = materialize(results.where(F.col("rows") > staying).select("row", staying))
+    key, number = _unused_name(docs, "row"), _unused_name(docs, "number")
+    goes = ~F.col("kept")
+    thinned = materialize(results.where(goes | (F.col("rows") > 1)).select("row", "kept"))
     suspects, others = sift(docs, thinned)
     keyed = suspects.withColumn(key, row_key())
-    survivors = (
-        keyed.join(thinned.toDF(key, allowed), key, "left")
-        .withColumn(number, _repeat_number(keyed, key))
-        .where(F.col(number) <= F.coalesce(allowed, number))
-    )
-    return others.union(survivors.drop(key, allowed, number))
+    firsts = keyed.withColumn(number, _repeat_number(keyed, key)).where(F.col(number) == 1)
+    survivors = firsts.join(thinned.where(goes).select(F.col("row").alias(key)), key, "left_anti")
+    return others.union(survivors.drop(key, number))
 
 
 def sift(docs: DataFrame, wanted: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -81,7 +81,7 @@ class PrefixTable:
         self._last: list[int] = []
 
     def append(self, data: bytes) -> None:
-        """Add bytes at the end, at a cost that does not depend on how many came before."""
+        """Add bytes at the end, without encoding any earlier byte again."""
         merges, last, done = self._merges, self._last, len(self._last)
         sizes, compatible = merges.sizes, merges.compatible
         first = max(0, done - merges.longest)
