@@ -44,6 +44,9 @@ _OTHER_PARAGRAPHS = ["<div>{}</div>", "{}<br>", "<div><p>{}</div>", "<section><p
 
 _FALLBACK_WORDS = "The old road runs along a river and over the hills to a small town.".split()
 
+# Words are reused many times over, so an endless one would blow up the composed pages.
+_LONGEST_WORD = 40
+
 
 def labels_from_markup(page: Page) -> list[int]:
     """Per block: 1 for plain text right in an article, 0 for what is only in other parts."""
@@ -82,7 +85,7 @@ class PageComposer:
     """Makes up pages around running `words`."""
 
     def __init__(self, words: Sequence[str], seed: int = 0):
-        self._words = [escape(word) for word in words or _FALLBACK_WORDS]
+        self._words = [escape(word[:_LONGEST_WORD]) for word in words or _FALLBACK_WORDS]
         self._words *= 1 + 1000 // len(self._words)
         self._random = Random(seed)
 
