@@ -61,16 +61,18 @@ class BlockMaxIndex:
         # Rows with the same heaviest term share blocks, which makes the blocks' bounds differ.
         heaviest = np.lexsort([-rows.values, owners])[rows.bounds[filled]]
         filled = filled[np.lexsort([rows.values[heaviest], rows.terms[heaviest]])]
-        blocks = np.zeros(len(rows), np.int64)
-        blocks[filled] = np.arange(len(filled)) // block_rows
-        shape = n_terms, len(filled) // block_rows + 1
-        self._first_rows = np.full(shape[1], len(rows))
-        np.minimum.at(self._first_rows, blocks[filled], filled)
-        cells = rows.terms * shape[1] + blocks[owners]
+        n_blocks = len(filled) // block_rows + 1
+        self._rows = np.full((n_blocks, block_rows), len(rows))
+        self._rows.flat[: len(filled)] = filled
+        self._first_rows = self._rows.min(axis=1)
+        places = np.zeros(len(rows), np.int64)
+        places[filled] = np.arange(len(filled))
+        blocks, offsets = np.divmod(places[owners], block_rows)
+        cells = rows.terms * n_blocks + blocks
         order = np.argsort(cells, kind="stable")
-        self._rows, self._weights = owners[order], rows.values[order]
-        self._bounds = bounds_of(np.bincount(cells, minlength=shape[0] * shape[1]))
-        self._maxima = np.zeros(shape)
+        self._offsets, self._weights = offsets[order], rows.values[order]
+        self._bounds = bounds_of(np.bincount(cells, minlength=n_terms * n_blocks))
+        self._maxima = np.zeros((n_terms, n_blocks))
         np.maximum.at(self._maxima.ravel(), cells, rows.values)
 
     def nearest(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
@@ -78,12 +80,14 @@ class BlockMaxIndex:
         reachable = (weights @ self._maxima[terms] + _SLACK).round(_DIGITS)
         waiting = np.argsort(-reachable, kind="stable")[: np.count_nonzero(reachable)]
         rows, scores = np.zeros(0, np.int64), np.zeros(0)
-        at_once = 2
+        at_once = 4
         while len(waiting):
-            new_rows, new_scores = self._score(terms, weights, waiting[:at_once])
-            rows, scores = np.concatenate([rows, new_rows]), np.concatenate([scores, new_scores])
-            best = np.lexsort([rows, -scores])[:k]
-            rows, scores, waiting = rows[best], scores[best], waiting[at_once:]
+            blocks, waiting = waiting[:at_once], waiting[at_once:]
+            rows = np.concatenate([rows, self._rows[blocks].ravel()])
+            scores = np.concatenate([scores, self._score(terms, weights, blocks)])
+            leading = np.flatnonzero((scores > 0) & (scores >= np.sort(scores)[-k:][0]))
+            best = leading[np.lexsort([rows[leading], -scores[leading]])[:k]]
+            rows, scores = rows[best], scores[best]
             if len(rows) == k:
                 wins_tie = self._first_rows[waiting] < rows[-1]
                 margin = reachable[waiting] - scores[-1]
@@ -91,10 +95,13 @@ class BlockMaxIndex:
             at_once *= 4
         return rows, scores
 
-    def _score(self, terms: np.ndarray, weights: np.ndarray, blocks: np.ndarray) -> tuple:
-        cells = (terms[:, None] * self._maxima.shape[1] + blocks).ravel()
+    def _score(self, terms: np.ndarray, weights: np.ndarray, blocks: np.ndarray) -> np.ndarray:
+        """The dot product for every place in `blocks`."""
+        n_blocks, block_rows = self._rows.shape
+        cells = blocks[:, None] + terms * n_blocks
         sizes = self._bounds[cells + 1] - self._bounds[cells]
-        postings = ranges(self._bounds[cells], sizes)
-        products = self._weights[postings] * weights.repeat(len(blocks)).repeat(sizes)
-        rows, numbers = np.unique(self._rows[postings], return_inverse=True)
-        return rows, np.bincount(numbers, products).round(_DIGITS)
+        postings = ranges(self._bounds[cells].ravel(), sizes.ravel())
+        products = self._weights[postings] * np.tile(weights, len(blocks)).repeat(sizes.ravel())
+        firsts = (np.arange(len(blocks)) * block_rows).repeat(sizes.sum(axis=1))
+        sums = np.bincount(firsts + self._offsets[postings], products, len(blocks) * block_rows)
+        return sums.round(_DIGITS)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from faregate.llm.batches import from_text, text_slices
 from faregate.llm.corpus import text_or_empty
 from faregate.llm.inverted_index import SparseRows
+from faregate.llm.minhash import SKETCH, Forest
 from faregate.llm.voting import Electorate, association, calibration, probability
 from faregate.llm.words import Words, bounds_of
 from faregate.sources.scratch import materialize
@@ -51,7 +52,8 @@ def gather_examples(
 
     At most `max_examples` are taken, by a hash of their id, with the `max_terms` terms that lean
     most towards the toxic ones. Other labels and null ids are ignored. Equal texts are one example,
-    which is toxic if any of their labels says so.
+    which is toxic if any of their labels says so. Near copies with the same label are one example
+    too, or their every word would seem to go with that label.
     """
     usable = labels.where(F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull())
     toxic = F.max("toxic").cast("int").alias("toxic")
@@ -63,9 +65,9 @@ def gather_examples(
         .agg(F.min("doc_id").cast("bigint").alias("doc_id"), toxic)
         .withColumn("order", F.xxhash64("text"))
     )
-    # An id that many texts share would otherwise break the bound.
-    last = texts.select("order").orderBy("order").limit(max_examples).agg(F.max("order")).first()[0]
-    texts = texts.where(F.col("order") <= F.lit(last))
+    # An id that many texts share would break the bound without this second limit.
+    originals = materialize(_originals(texts).orderBy("order").limit(max_examples))
+    texts = texts.join(F.broadcast(originals), "order")
     vocabulary = _leaning_terms(texts, max_terms)
     table = texts.withColumn("text", _term_counts(vocabulary)).toArrow().sort_by("order")
     counts = _as_rows(table["text"].combine_chunks())
@@ -95,6 +97,15 @@ def drop_toxic(
     return docs.where(verdict["score"] < threshold)
 
 
+def _originals(texts: DataFrame) -> DataFrame:
+    """The `order` of each text that is the first of its kind under all of its MinHash labels."""
+    forest = Forest()
+    sketched = texts.withColumn("sketch", from_text("text", forest.sketch, SKETCH))
+    labels = sketched.select("order", "toxic", F.explode("sketch.labels").alias("label"))
+    firsts = labels.groupBy("label", "toxic").agg(F.min("order").alias("order"))
+    return firsts.groupBy("order").count().where(F.col("count") == forest.trees).select("order")
+
+
 def _leaning_terms(texts: DataFrame, max_terms: int) -> pa.Array:
     total, positives = texts.agg(F.count("*"), F.count_if(F.col("toxic") == 1)).first()
 
@@ -116,11 +127,11 @@ def _leaning_terms(texts: DataFrame, max_terms: int) -> pa.Array:
         .mapInArrow(tally, ", ".join(map(" ".join, columns.items())))
         .groupBy("term")
         .agg(F.sum("hits").alias("hits"), F.sum("texts").alias("texts"))
-        .where((F.col("hits") > 1) & (F.col("hits") * total > F.col("texts") * positives))
+        .where(F.col("hits") > 1)
         .select("term", lean("hits", "texts").alias("lean"))
         .orderBy(F.desc("lean"), "term")
     )
-    return pa.array([row.term for row in ranked.take(max_terms)], pa.string())
+    return pa.array([row.term for row in ranked.take(max_terms) if row.lean > 0], pa.string())
 
 
 def _term_counts(vocabulary: pa.Array) -> Column:

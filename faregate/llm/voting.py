@@ -11,6 +11,9 @@ from faregate.llm.words import bounds_of
 # By chance alone, about one term in 20,000 leans this far towards the positive examples.
 MIN_ASSOCIATION = 15.0
 
+# With enough examples the faintest leaning of an everyday word is significant, yet tells nothing.
+MIN_LIFT = 3.0
+
 _FOLDS = 5
 _NEWTON_STEPS = 100
 
@@ -24,7 +27,7 @@ _PRIOR_LINE, _PRIOR_WEIGHT = (-4.0, 5.0, 8.0), 0.05
 def association(hits: np.ndarray, texts: np.ndarray, positives: float, total: float) -> np.ndarray:
     """The G statistic of terms that are in `texts` of `total` examples, `hits` of them positive.
 
-    It is 0 for terms that are no more common among the `positives` than elsewhere.
+    It is 0 unless a term is over `MIN_LIFT` times as common among the `positives` as elsewhere.
     """
 
     def entropy(*counts):
@@ -32,7 +35,8 @@ def association(hits: np.ndarray, texts: np.ndarray, positives: float, total: fl
 
     cells = entropy(hits, texts - hits, positives - hits, total - texts - positives + hits)
     margins = entropy(texts, total - texts, positives, total - positives) - entropy(total)
-    return np.where(hits * total > texts * positives, 2 * (cells - margins), 0)
+    leans = hits * (total - positives) > MIN_LIFT * (texts - hits) * positives
+    return np.where(leans, 2 * (cells - margins), 0)
 
 
 @dataclass(frozen=True)

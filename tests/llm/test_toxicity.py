@@ -7,6 +7,7 @@ from faregate.llm.corpus import read_corpus_table
 from faregate.llm.inverted_index import BlockMaxIndex, SparseRows
 from faregate.llm.queries import toxicity_scores
 from faregate.llm.toxicity import drop_toxic, gather_examples, score_toxicity
+from faregate.llm.voting import MIN_ASSOCIATION, association
 from faregate.llm.words import bounds_of
 from tests.llm.support import SCHEMAS, documents, insulting, prose, write_corpus
 from tests.support import frame, physical_plan, rows_of
@@ -48,6 +49,20 @@ def test_unseen_texts_are_scored_by_their_whole_text_with_evidence(spark):
         assert all(n % 5 == 0 and toxic and 0 < cosine <= 1 for n, toxic, cosine in evidence)
 
 
+def test_near_copies_of_a_toxic_text_do_not_taint_its_harmless_words(spark):
+    harmless = prose(500, 200)
+    texts = [*TEXTS, *(f"{harmless} You grolk {n}!" for n in range(60))]
+    labels = frame(spark, SCHEMAS["labels"], [*LABELS, *((n, 1, 1) for n in range(300, 360))])
+    examples = gather_examples(documents(spark, texts), labels)
+    assert len(examples.labels) == 301
+    assert score_toxicity(documents(spark, [harmless]), examples).first().score < 0.05
+
+
+def test_a_faint_leaning_of_a_common_term_counts_for_nothing():
+    found = association(np.array([60_000, 50]), np.array([510_000, 55]), 100_000, 1_000_000)
+    assert found[0] == 0 and found[1] > MIN_ASSOCIATION
+
+
 def test_without_examples_nothing_is_toxic(spark):
     docs = documents(spark, TEXTS[:10])
     scored = score_toxicity(docs, gather_examples(docs, frame(spark, SCHEMAS["labels"], [])))
