@@ -143,7 +143,9 @@ class _BlockParser(HTMLParser):
             self._link_chars += len(data) if self._depths["a"] else 0
 
     def close(self):
-        super().close()
+        # A page may be cut off inside a tag or comment, which must not be flushed as text.
+        if not re.match("<[A-Za-z/!?]", self.rawdata):
+            super().close()
         self._end_block()
         for element in reversed(self.page.elements[1:]):
             element.parent.chars += element.chars

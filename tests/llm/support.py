@@ -107,8 +107,9 @@ def odd_tables() -> dict[str, Rows]:
         ],
         "pages": [
             *((n, url, article) for n, url in enumerate(urls)),
-            *[(20, "http://a.com/de/", None), (21, None, ""), (22, None, "<<a <![x <!-- ")],
+            *[(20, "http://a.com/de/", None), (21, None, ""), (22, None, "<a <![x <!-- ")],
             *[(None, "http://a.com/de/", article)] * 2,
+            (23, None, f"{article}<footer>{'x' * 150_000}</footer>"),
         ],
     }
 

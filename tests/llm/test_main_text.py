@@ -66,9 +66,11 @@ def labeller() -> BlockLabeller:
         ("<ul><li>a<ul><li>b</ul>c<li>d</ul></div></p>e", ["a", "b", "c", "d", "e"]),
         ("<b><p>a</b>b</p><select><option>c</select><svg><text>d</text></svg>", ["ab"]),
         ("<![odd]>a &#" + "9" * 5000 + "; 1 < 2", ["a \ufffd 1 < 2"]),
+        ("a <<b <![x <!-- ", ["a <"]),
+        ("<p>a &amp", ["a &"]),
         ("<div>" * 20_000 + "deep", ["deep"]),
     ],
-    ids=["inline", "textless", "implied ends", "misnested", "broken", "deep"],
+    ids=["inline", "textless", "implied ends", "misnested", "broken", "cut", "cut text", "deep"],
 )
 def test_blocks(html, blocks):
     assert [block.text for block in parse_page(html).blocks] == blocks
