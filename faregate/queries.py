@@ -50,7 +50,9 @@ from faregate.plans.repairs import (
     harmonized_hourly_totals,
     recover_rejected_lines,
 )
+from faregate.plans.retraction import retract_delivered_files
 from faregate.plans.staging import classify_lines, parse_transit_timestamps, split_raw_fields
+from faregate.reports.correlations import ridership_weather_crime_correlations
 from faregate.reports.crime import (
     crime_nearest_station,
     crime_rate_per_rider,
@@ -96,6 +98,7 @@ QUERIES = {
         upsert_restated_counts,
         refresh_changed_hours,
         incremental_file_load,
+        retract_delivered_files,
         ridership_end_to_end,
         reset_and_rerun,
         station_hourly_from_cleaned,
@@ -137,6 +140,7 @@ QUERIES = {
         fare_class_mix,
         transfer_share_by_station,
         crime_hotspots,
+        ridership_weather_crime_correlations,
         walkable_station_groups,
         closure_spillover,
         ridership_rollup,

@@ -86,6 +86,14 @@ REPAIRS = {
             raw_line(riders="5.0", station="none"),
         ),
     ),
+    "retract_delivered_files": example(
+        [(at(HOUR), "1", "tap", 12, 5, 1), (at(HOUR), "2", "tap", 5, None, 1)],
+        ridership_lines=[
+            *lines(raw_line(), raw_line(riders="7"), raw_line(riders="7")),
+            *lines(raw_line(station="2"), landed="2024-05-31", first_id=5),
+            *lines(raw_line(riders="+5"), file="b", landed="2024-07-01", first_id=9),
+        ],
+    ),
     "completed_station_list": example(
         [
             ("1", "Stop 1", "North", 45.0, 7.0, True, ""),
@@ -469,6 +477,22 @@ PLACE_REPORTS = {
             crime(4, "2023-03-01"),
         ],
     ),
+    "ridership_weather_crime_correlations": example(
+        [
+            ("North", "crime", "rain", 3, None, None, None),
+            ("North", "crime", "ridership", 4, 6 / 37.5**0.5, 3 / 15**0.5, 4 / 17**0.5),
+            ("North", "crime", "temperature", 2, None, None, None),
+            ("North", "rain", "ridership", 3, None, None, None),
+            ("North", "rain", "temperature", 2, None, None, None),
+            ("North", "ridership", "temperature", 2, -1.0, -1.0, None),
+        ],
+        station_complexes=[station("1"), station("2", 2000)],
+        fare_counts=daily({0: 1, 1: 2, 7: 3, 8: 10}) + daily({0: 9}, "unlisted"),
+        crime_reports=[crime(1, str(later(8)), 2000)] * 2,
+        weather_observations=[
+            weather(str(later(n)), celsius, 0.1) for n, celsius in [(0, 9.0), (1, 4.0), (7, None)]
+        ],
+    ),
     "crime_hotspots": example(
         [(46_080, 7168, 2, 7, 1), (46_083, 7167, 1, 3, 0)],
         station_complexes=[station("1")],
