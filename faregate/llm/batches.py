@@ -14,7 +14,23 @@ from pyspark.sql import functions as F
 from faregate.llm.corpus import text_or_empty
 
 # Working arrays take some twenty times the size of their text, so texts are taken in such slices.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
+
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Have the session send Python about one slice at a time, unless it has a setting of its own.
+
+    By default Spark sends 10,000 texts at once, and holds several copies of them outside its heap.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, SLICE_BYTES)
+
+
+def release_memory() -> None:
+    """Hand back what Arrow has freed. A worker outlives its task and would otherwise keep it."""
+    pa.default_memory_pool().release_unused()
 
 
 def spans_of_size(sizes: np.ndarray, limit: int) -> Iterator[slice]:
@@ -42,7 +58,9 @@ def from_text(column: str | Column, compute: Callable[[pa.Array], pa.Array], kin
     def per_slice(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             yield from map(compute, text_slices(batch))
+        release_memory()
 
+    prefer_small_batches(SparkSession.active())
     return per_slice(text_or_empty(column))
 
 
@@ -66,7 +84,9 @@ def map_groups(
                 yield pa.concat_batches([compute(rows[span]) for span in whole])
             unfinished = [rows[last]]
         yield from map(compute, unfinished)
+        release_memory()
 
+    prefer_small_batches(frame.sparkSession)
     return frame.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(per_task, schema)
 
 

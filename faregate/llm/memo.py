@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from faregate.llm.batches import release_memory
 from faregate.llm.words import bounds_of
 
 MAX_STRINGS = 1_500_000
@@ -37,6 +38,7 @@ class IdMemo:
         missing = missing[pc.sort_indices(strings.take(missing)).to_numpy()]
         places[missing] = len(self._known) + np.arange(len(missing))
         self._learn(strings.take(missing))
+        release_memory()
         found = self._ids.take(places)
         return found.flatten().to_numpy(), bounds_of(found.value_lengths().to_numpy())
 
@@ -46,7 +48,9 @@ class IdMemo:
             strings = new[first : first + _STRINGS_PER_CALL].to_numpy(zero_copy_only=False)
             ids, bounds = self._encode(strings.tolist())
             lists.append(pa.LargeListArray.from_arrays(bounds, ids.astype(np.int32)))
-        self._known, self._ids = pa.concat_arrays([self._known, new]), pa.concat_arrays(lists)
+        release_memory()
+        self._known = pa.concat_arrays([self._known, new])
+        self._ids = pa.concat_arrays(lists)
 
     def _forget(self) -> None:
         self._known = pa.array([], pa.large_string())

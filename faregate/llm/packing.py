@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from faregate.llm.batches import PerWorker
+from faregate.llm.batches import PerWorker, prefer_small_batches
 from faregate.llm.corpus import text_or_empty
 from faregate.llm.tokenizer import WordTokenizer
 from faregate.llm.words import bounds_of
@@ -132,6 +132,7 @@ def pack_documents(
         }
         return pa.table(columns)
 
+    prefer_small_batches(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("bigint"), text_or_empty().alias("text"))
     size = F.octet_length("text").cast("bigint") + _BYTES_PER_ROW
     pools = ceil((texts.agg(F.sum(size)).first()[0] or 1) / pool_bytes)

@@ -101,7 +101,8 @@ def _originals(texts: DataFrame) -> DataFrame:
     """The `order` of each text that is the first of its kind under all of its MinHash labels."""
     forest = Forest()
     sketched = texts.withColumn("sketch", from_text("text", forest.sketch, SKETCH))
-    labels = sketched.select("order", "toxic", F.explode("sketch.labels").alias("label"))
+    # Before a plain `explode`, Spark would sketch every text once more to look for empty lists.
+    labels = sketched.select("order", "toxic", F.explode_outer("sketch.labels").alias("label"))
     firsts = labels.groupBy("label", "toxic").agg(F.min("order").alias("order"))
     return firsts.groupBy("order").count().where(F.col("count") == forest.trees).select("order")
 
