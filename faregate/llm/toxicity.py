@@ -97,12 +97,16 @@ def drop_toxic(
     return docs.where(verdict["score"] < threshold)
 
 
+def _each(items: str) -> Column:
+    """A row per item. A plain `explode` would compute each list twice, to skip empty ones."""
+    return F.explode_outer(items)
+
+
 def _originals(texts: DataFrame) -> DataFrame:
     """The `order` of each text that is the first of its kind under all of its MinHash labels."""
     forest = Forest()
     sketched = texts.withColumn("sketch", from_text("text", forest.sketch, SKETCH))
-    # Before a plain `explode`, Spark would sketch every text once more to look for empty lists.
-    labels = sketched.select("order", "toxic", F.explode_outer("sketch.labels").alias("label"))
+    labels = sketched.select("order", "toxic", _each("sketch.labels").alias("label"))
     firsts = labels.groupBy("label", "toxic").agg(F.min("order").alias("order"))
     return firsts.groupBy("order").count().where(F.col("count") == forest.trees).select("order")
 
@@ -154,7 +158,7 @@ def _inverse_frequencies(corpus: DataFrame, counts: Column, n_terms: int) -> np.
     """The smoothed IDF of each term. One more term, given to every text, counts the texts."""
     terms = corpus.select(F.array_append(counts["term"], n_terms).alias("terms"))
     texts = np.zeros(n_terms + 1)
-    for term, count in terms.select(F.explode("terms")).groupBy("col").count().collect():
+    for term, count in terms.select(_each("terms")).groupBy("col").count().collect():
         texts[term] = count
     return 1 + np.log((1 + texts[-1]) / (1 + texts[:-1]))
 
