@@ -1,6 +1,5 @@
 """Byte-level BPE as column functions: encoding, decoding, and re-encoding after an edit."""
 
-from array import array
 from base64 import b64decode
 from collections.abc import Iterator, Mapping
 from functools import partial
@@ -14,16 +13,16 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from faregate.llm.batches import SLICE_BYTES, PerWorker, from_text, spans_of_size
+from faregate.llm.memo import IdMemo, Ids
 from faregate.llm.prefix_bpe import Merges, PrefixTable
-from faregate.llm.words import bounds_of
+from faregate.llm.words import Words, bounds_of
 
 # The pieces that are encoded separately: contractions, letters, digits, other marks, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# Whatever stands around them, a new piece begins at a space with a visible character after it.
-_PIECE_START = rb" [!-~]"
-
-_MAX_REMEMBERED_PIECES = 500_000
+# Pairs of bytes between or before which a piece begins, whatever stands around them.
+_CUT_BETWEEN = rb"[!-~][\t-\r ]|[A-Za-z][!-/:-@]"
+_CUT_BEFORE = rb" [!-~\xC3]"
 
 
 class BytePairCodec:
@@ -39,7 +38,17 @@ class BytePairCodec:
     def encode(self, text: str | Column = "text") -> Column:
         """The ids of a whole text, in time linear in its length. Null and empty texts have none."""
         encoder = self._encoder
-        return from_text(text, lambda texts: encoder.get().encode(texts.to_pylist()), "ARRAY<INT>")
+        return from_text(text, lambda texts: encoder.get().encode(texts), "ARRAY<INT>")
+
+    def round_trip(self, text: str | Column = "text") -> Column:
+        """A struct of a text's `ids` and their `decoded` bytes, from one visit to Python."""
+        encoder = self._encoder
+
+        def there_and_back(texts: pa.Array) -> pa.StructArray:
+            ids = encoder.get().encode(texts)
+            return pa.StructArray.from_arrays([ids, encoder.get().decode(ids)], ["ids", "decoded"])
+
+        return from_text(text, there_and_back, "ids ARRAY<INT>, decoded BINARY")
 
     def decode(self, ids: str | Column) -> Column:
         """The bytes that `ids` stand for; null if the list is, or has a null or unknown id."""
@@ -84,7 +93,7 @@ def read_ranks(rank_file: str | Path) -> dict[bytes, int]:
 
 
 class TextEncoder:
-    """What a worker keeps for `BytePairCodec`: the merges, and the ids of recent pieces."""
+    """What a worker keeps for `BytePairCodec`: the merges, and the ids of recent words."""
 
     def __init__(self, ranks: Mapping[bytes, int]):
         merges = Merges(ranks)
@@ -92,18 +101,13 @@ class TextEncoder:
         by_id = {rank: token for token, rank in ranks.items()}
         self._tokens = pa.array(map(by_id.get, range(merges.id_limit)), pa.binary())
         self._split = regex.compile(SPLIT_PATTERN).findall
-        self._known: dict[str, bytes] = {}
-
-    def encode(self, texts: list[str]) -> pa.ListArray:
-        if len(self._known) > _MAX_REMEMBERED_PIECES:
-            self._known.clear()
-        split = list(map(self._split, texts))
-        # In sorted order, a piece finds most of its prefixes in the table already.
-        for piece in sorted(set().union(*split).difference(self._known)):
-            self._known[piece] = array("i", self._encode_piece(piece.encode())).tobytes()
-        packed = [b"".join(map(self._known.__getitem__, pieces)) for pieces in split]
-        bounds = bounds_of([len(ids) // 4 for ids in packed]).astype(np.int32)
-        return pa.ListArray.from_arrays(bounds, np.frombuffer(b"".join(packed), np.int32))
+        self._cut_between, self._cut_before = map(_matching_pairs, (_CUT_BETWEEN, _CUT_BEFORE))
+        self._memo = IdMemo(self._encode_stretches)
+
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        stretches = self._stretches(texts.cast(pa.large_string()))
+        ids, bounds = stretches.expand(*self._memo.look_up(stretches.distinct))
+        return pa.ListArray.from_arrays(bounds.astype(np.int32), ids)
 
     def decode(self, lists: pa.ListArray) -> pa.BinaryArray:
         bounds = bounds_of(lists.value_lengths().fill_null(0).to_numpy()).astype(np.int32)
@@ -117,15 +121,38 @@ class TextEncoder:
         data, bounds = b"".join(tokens), bounds_of(list(map(len, tokens)))
         start = min(max(start, 0), len(data))
         end = min(max(end, start), len(data))
-        before = regex.search(_PIECE_START, data, regex.REVERSE, endpos=start)
-        after = regex.search(_PIECE_START, data, pos=end)
+        before = regex.search(_CUT_BEFORE, data, regex.REVERSE, endpos=start)
+        after = regex.search(_CUT_BEFORE, data, pos=end)
         low, high = before.start() if before else 0, after.start() if after else len(data)
         try:
             around = data[low:start].decode() + replacement + data[end:high].decode()
         except UnicodeDecodeError:
             return None
         first, last = np.searchsorted(bounds, [low, high])
-        return [*ids[:first], *self.encode([around])[0].as_py(), *ids[last:]]
+        return [*ids[:first], *self._encode_stretches([around])[0].tolist(), *ids[last:]]
+
+    def _stretches(self, texts: pa.LargeStringArray) -> Words:
+        """Cut texts where a piece surely begins, so that the pattern runs on new stretches only."""
+        _, offsets, buffer = texts.buffers()
+        ends = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
+        data = np.frombuffer(buffer, np.uint8)[ends[0] : ends[-1]]
+        pairs = data[:-1].astype(np.uint16) << 8 | data[1:]
+        is_cut = np.zeros(len(data) + 1, bool)
+        is_cut[ends - ends[0]] = True
+        in_one_text = ~is_cut[1:-1]
+        is_cut[1:-1] |= self._cut_between[pairs]
+        is_cut[:-2] |= self._cut_before[pairs] & in_one_text
+        cuts = np.flatnonzero(is_cut) + ends[0]
+        strings = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), buffer)
+        return Words.of_lists(pa.LargeListArray.from_arrays(np.searchsorted(cuts, ends), strings))
+
+    def _encode_stretches(self, stretches: list[str]) -> Ids:
+        ids, bounds = [], [0]
+        for stretch in stretches:
+            for piece in self._split(stretch):
+                ids += self._encode_piece(piece.encode())
+            bounds.append(len(ids))
+        return np.array(ids, np.int32), np.array(bounds)
 
     def _encode_piece(self, piece: bytes) -> list[int]:
         """A piece that is itself a token stays one, even if no order of merges would reach it."""
@@ -138,3 +165,9 @@ class TextEncoder:
         numbers = ids.fill_null(-1).to_numpy()
         is_unknown = (numbers < 0) | (numbers >= len(self._tokens))
         return self._tokens.take(pa.array(numbers, mask=is_unknown))
+
+
+def _matching_pairs(pattern: bytes) -> np.ndarray:
+    """For each two bytes, read as one number: whether they match."""
+    matches = regex.compile(pattern).fullmatch
+    return np.array([bool(matches(pair.to_bytes(2))) for pair in range(1 << 16)])

@@ -15,7 +15,6 @@ from faregate.llm.quality import assess_quality
 from faregate.llm.tokenizer import tokenizer_file
 from faregate.llm.toxicity import THRESHOLD, Examples, gather_examples, is_held_out, score_toxicity
 from faregate.llm.url_filter import ALLOW, BLOCK, judge_urls
-from faregate.operators.projection import with_columns_once
 
 PACKING_TOKENIZER = "word_bpe_49k.json"
 BYTE_PAIR_RANKS = "byte_bpe_50k.tiktoken"
@@ -116,12 +115,12 @@ def byte_pair_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of byte-pair tokens, with digests of its ids and of their decoding."""
     codec = BytePairCodec(spark, tokenizer_file(BYTE_PAIR_RANKS))
     docs = read_corpus_table(spark, data_dir, "documents")
-    encoded = with_columns_once(docs.select("doc_id", "text"), ids=codec.encode("text"))
-    return encoded.select(
+    encoded = docs.select("doc_id", codec.round_trip("text").alias("tokens"))
+    return encoded.select("doc_id", "tokens.*").select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2(codec.decode("ids"), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

@@ -3,6 +3,7 @@
 from itertools import pairwise
 from random import Random
 
+import pyarrow as pa
 import pytest
 import tiktoken
 from hypothesis import given, settings
@@ -61,7 +62,7 @@ def test_texts_are_encoded_as_by_the_library_and_decoded_again(name):
     unbroken = ["a" * 5001, "=" * 3000, " " * 999, "".join(Random(0).choices("abcde", k=5000))]
     alphabets = " ".join(f"a{chr(code)}1{chr(code)} " for code in range(0x530))
     texts, encoder = [*TEXTS, *unbroken, alphabets], TextEncoder(ranks)
-    encoded = encoder.encode(texts)
+    encoded = encoder.encode(pa.array(["sliced off", *texts])[1:])
     assert encoded.to_pylist() == list(map(library_for(ranks), texts))
     assert encoder.decode(encoded).to_pylist() == [text.encode() for text in texts]
 
