@@ -8,6 +8,7 @@ the rows of the one before. Everything is done in Spark's own expressions.
 """
 
 from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -32,7 +33,11 @@ _ITEM = ("row", "rows", "place", "width")
 
 def normalized_text(text: str | Column = "text") -> Column:
     """The text with each run of spaces and U+0009 to U+000D as one space. Null is empty."""
-    return F.regexp_replace(text_or_empty(text), r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " ")
+    one_line = F.replace(text_or_empty(text), F.lit("\n"), F.lit(" "))
+    # Searching for the few things that need the pattern costs a fraction of running it.
+    needs_pattern = reduce(or_, map(one_line.contains, ["  ", "\t", "\v", "\f", "\r"]))
+    replaced = F.regexp_replace(one_line, r"\s(?:\s+|(?<! ))", " ")
+    return F.when(needs_pattern, replaced).otherwise(one_line)
 
 
 def mark_copies(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
