@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from faregate.functions.clock import hour_at, hour_number, in_year, plus_hours, seconds_between
 from faregate.functions.numbers import sum_where
 from faregate.operators.ranking import cumulative_counts, exact_quantiles
-from faregate.operators.records import service_date, valid_counts
+from faregate.operators.records import counts_by_station_hour, service_date, valid_counts
 from faregate.schemas import DEFAULT_YEAR, RECORD, STATION
 from faregate.sources.tables import read_table
 
@@ -50,7 +50,7 @@ def known_shares(
         for hours in deadlines
     ]
     return (
-        valid_counts(fare_counts, year)
+        counts_by_station_hour(fare_counts, year)
         .groupBy(*RECORD)
         .agg(F.min("received_at").alias("known_at"))
         .select(service_date(), "ridership", "known_at")

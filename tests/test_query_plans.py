@@ -13,7 +13,7 @@ from faregate.plans.repairs import recover
 from faregate.plans.staging import stage_fields
 from faregate.queries import QUERIES
 from faregate.sources.tables import read_table
-from tests.support import physical_plan
+from tests.support import assert_same_rows, expected, feed_row, physical_plan, write_tables
 
 # The JVM does not compile a method with more bytes of code than this.
 COMPILED_METHOD_LIMIT = 8000
@@ -40,6 +40,8 @@ SINGLE_PASS_REPORTS = [
     "weather_response_by_station",
 ]
 
+FEED_ROWS_PER_TASK = 60
+
 
 @pytest.fixture(autouse=True)
 def plan_for_large_tables(configure):
@@ -53,6 +55,29 @@ def lines(spark, awkward_dir):
     return read_table(spark, awkward_dir, "ridership_lines")
 
 
+@pytest.fixture(params=[6, 18])
+def feed(request, spark, tmp_path, monkeypatch) -> tuple[str, int]:
+    """A made-up feed of so many stations that sends each row twice, and the tasks it needs."""
+    monkeypatch.setattr(
+        "faregate.operators.records._FEED_ROWS_PER_TASK", FEED_ROWS_PER_TASK, raising=False
+    )
+    rows = [
+        feed_row(f"2024-03-{day:02} {station:02}:15", day, received, str(station))
+        for station in range(request.param)
+        for day in range(1, 31)
+        for received in (None, "2024-04-15")
+    ]
+    return write_tables(tmp_path, fare_counts=rows), len(rows) // FEED_ROWS_PER_TASK
+
+
+def assert_feed_is_dealt_out_first(plan: str, tasks: int) -> None:
+    """The tasks that scan the feed gather nothing, and pass their rows on to `tasks` others."""
+    scan_stage = plan.rpartition("Exchange")[2]
+    assert "fare_counts.parquet" in scan_stage
+    assert not re.search("Aggregate|Sort", scan_stage)
+    assert re.match(rf" hashpartitioning\(.*hour_start.*, {tasks}\)", scan_stage)
+
+
 def test_a_line_is_split_once_and_combined_before_each_shuffle(lines):
     plan = physical_plan(hourly_totals(line_records(lines)))
     assert plan.count("split(regexp_replace(line") == 1
@@ -74,6 +99,14 @@ def test_the_feed_scan_is_filtered_and_pruned(spark, awkward_dir):
     assert "georeference" not in plan
 
 
+@pytest.mark.parametrize("name", ["day_completeness"])
+def test_a_longer_feed_is_merged_in_more_tasks_and_not_in_larger_ones(spark, feed, name):
+    data_dir, tasks = feed
+    result = QUERIES[name](spark, data_dir)
+    assert_feed_is_dealt_out_first(physical_plan(result), tasks)
+    assert_same_rows(result, expected(name, data_dir))
+
+
 @pytest.mark.parametrize("name", SINGLE_PASS_REPORTS)
 def test_a_report_reads_the_feed_once_and_stays_distributed(spark, awkward_dir, name):
     plan = physical_plan(QUERIES[name](spark, awkward_dir))
