@@ -18,7 +18,7 @@ from faregate.functions.text import (
 )
 from faregate.functions.timestamps import iso_time
 from faregate.operators.projection import with_columns_once
-from faregate.operators.records import hourly_totals, valid_counts, with_hour_as_text
+from faregate.operators.records import feed_records, hourly_totals, with_hour_as_text
 from faregate.operators.validation import Outcome, has_outcome, with_fields, with_outcome, with_time
 from faregate.schemas import DEFAULT_YEAR, RECORD, STATION
 from faregate.sources.tables import read_raw_lines, read_table
@@ -60,7 +60,7 @@ def harmonized_records(fare_counts: DataFrame, year: int = DEFAULT_YEAR) -> Data
     Labels are folded before they are checked, so a padded `null` is as missing as a bare one.
     """
     plain = {name: plain_form(F.col(name)) for name in ("payment_method", "fare_class_category")}
-    return valid_counts(fare_counts.withColumns(plain), year).select(*RECORD).distinct()
+    return feed_records(fare_counts.withColumns(plain), year)
 
 
 def complete_stations(stations: DataFrame, fare_counts: DataFrame) -> DataFrame:

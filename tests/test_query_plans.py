@@ -99,7 +99,9 @@ def test_the_feed_scan_is_filtered_and_pruned(spark, awkward_dir):
     assert "georeference" not in plan
 
 
-@pytest.mark.parametrize("name", ["day_completeness"])
+@pytest.mark.parametrize(
+    "name", ["day_completeness", "clean_fare_counts", "harmonized_hourly_totals"]
+)
 def test_a_longer_feed_is_merged_in_more_tasks_and_not_in_larger_ones(spark, feed, name):
     data_dir, tasks = feed
     result = QUERIES[name](spark, data_dir)
