@@ -1,6 +1,7 @@
 """Properties of the physical plans that the jobs need in order to scale."""
 
 import re
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from faregate.operators.validation import classify
 from faregate.plans.repairs import recover
 from faregate.plans.staging import stage_fields
 from faregate.queries import QUERIES
+from faregate.sources.scratch import materialize
 from faregate.sources.tables import read_table
 from tests.support import assert_same_rows, expected, feed_row, physical_plan, write_tables
 
@@ -109,6 +111,13 @@ def test_a_longer_feed_is_merged_in_more_tasks_and_not_in_larger_ones(spark, fee
     assert_same_rows(result, expected(name, data_dir))
 
 
+def test_similar_stations_build_their_profiles_in_tasks_of_a_fixed_size(spark, feed):
+    data_dir, tasks = feed
+    with patch("faregate.operators.neighbours.materialize", wraps=materialize) as stored:
+        QUERIES["similar_stations"](spark, data_dir)
+    assert_feed_is_dealt_out_first(physical_plan(stored.call_args.args[0]), tasks)
+
+
 @pytest.mark.parametrize("name", SINGLE_PASS_REPORTS)
 def test_a_report_reads_the_feed_once_and_stays_distributed(spark, awkward_dir, name):
     plan = physical_plan(QUERIES[name](spark, awkward_dir))
