@@ -118,6 +118,13 @@ def test_similar_stations_build_their_profiles_in_tasks_of_a_fixed_size(spark, f
     assert_feed_is_dealt_out_first(physical_plan(stored.call_args.args[0]), tasks)
 
 
+def test_station_clusters_build_their_profiles_in_tasks_of_a_fixed_size(spark, feed):
+    data_dir, tasks = feed
+    with patch("faregate.models.rhythms.materialize", wraps=materialize) as stored:
+        QUERIES["station_profile_clusters"](spark, data_dir)
+    assert_feed_is_dealt_out_first(physical_plan(stored.call_args.args[0]), tasks)
+
+
 @pytest.mark.parametrize("name", SINGLE_PASS_REPORTS)
 def test_a_report_reads_the_feed_once_and_stays_distributed(spark, awkward_dir, name):
     plan = physical_plan(QUERIES[name](spark, awkward_dir))
