@@ -10,9 +10,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faregate.functions.clock import is_weekend
-from faregate.functions.numbers import or_zero
+from faregate.functions.numbers import sum_where
 from faregate.operators.neighbours import nearest_neighbours
-from faregate.operators.records import clean_fare_counts
+from faregate.operators.records import clean_fare_counts, service_month, totals_by
 from faregate.schemas import STATION
 from faregate.sources.scratch import materialize
 
@@ -24,21 +24,22 @@ def station_profiles(
 ) -> DataFrame:
     """Per station with enough dates: the shares of its riders in each `slot`, as a `profile`.
 
-    The lists gathered on the way are bounded by the calendar and by the number of `slots`.
+    Only a station's hourly totals, which the calendar bounds, meet in one task. For each of its
+    months, that task keeps one sum per slot and one bit per date. Gathering dates in sets instead
+    would make Spark buffer and sort every row that reaches the task.
     """
-    riders = F.col("riders")
-    per_slot = records.groupBy(STATION, slot.alias("slot")).agg(
-        F.sum("ridership").alias("riders"),
-        F.collect_set(F.col("hour_start").cast("date")).alias("dates"),
+    hours = totals_by(records, STATION, "hour_start", slot.alias("slot")).repartition(STATION)
+    in_slot = {f"riders_{number}": F.col("slot") == number for number in range(slots)}
+    per_month = hours.groupBy(STATION, service_month()).agg(
+        F.bit_or(F.expr("shiftleft(1L, day(hour_start))")).alias("date_bits"),
+        F.sum("total_ridership").alias("total"),
+        *(sum_where(fits, "total_ridership").alias(name) for name, fits in in_slot.items()),
     )
-    per_station = per_slot.groupBy(STATION).agg(
-        F.map_from_entries(F.collect_list(F.struct("slot", riders))).alias("riders"),
-        F.sum(riders).alias("total"),
-        F.size(F.array_distinct(F.flatten(F.collect_list("dates")))).alias("dates"),
+    per_station = per_month.groupBy(STATION).agg(
+        F.sum(F.bit_count("date_bits")).alias("dates"),
+        F.array(*(F.sum(name) / F.sum("total") for name in in_slot)).alias("profile"),
     )
-    all_slots = F.sequence(F.lit(0), F.lit(slots - 1))
-    profile = F.transform(all_slots, lambda number: or_zero(riders[number]) / F.col("total"))
-    return per_station.where(F.col("dates") >= min_dates).select(STATION, profile.alias("profile"))
+    return per_station.where(F.col("dates") >= min_dates).select(STATION, "profile")
 
 
 def cluster_profiles(profiles: DataFrame, clusters: int = 4, starts: int = 6) -> DataFrame:

@@ -11,7 +11,12 @@ from faregate.models.crime_risk import crime_risk_model
 from faregate.models.forecast import daily_ridership_forecast
 from faregate.models.panel import crime_effect_on_ridership, fixed_effects_slope, impute_days
 from faregate.models.per_station import level_shifts, weather_response_by_station, weather_responses
-from faregate.models.rhythms import cluster_profiles, similar_stations, station_profile_clusters
+from faregate.models.rhythms import (
+    cluster_profiles,
+    similar_stations,
+    station_profile_clusters,
+    station_profiles,
+)
 from faregate.schemas import STATION
 from tests.awkward_tables import awkward_rows
 from tests.support import assert_same_rows, expected, frame, rows_of, write_tables
@@ -117,6 +122,23 @@ def test_level_shifts_take_the_earliest_of_equal_splits(spark):
     assert shifts == [("flat", day(28), 7, 7, 1), ("step", day(40), 10, 30, 3)]
 
 
+def test_profiles_count_each_date_once_across_hours_months_and_years(spark):
+    dates = {
+        "one month": [day(n) for n in range(3, 31)],
+        "month starts": [date(2022 + n // 12, n % 12 + 1, 1) for n in range(28)],
+        "one short": [day(n) for n in range(20, 47)],
+    }
+    rows = [
+        (station, datetime(on.year, on.month, on.day, hour), 2**31 - 1)
+        for station, own in dates.items()
+        for on in own
+        for hour in (0, 2, 2, 2)
+    ]
+    records = frame(spark, f"{STATION} STRING, hour_start TIMESTAMP_NTZ, ridership INT", rows)
+    found = station_profiles(records.repartition(5), F.hour("hour_start"), 3)
+    assert rows_of(found) == [("month starts", [0.25, 0, 0.75]), ("one month", [0.25, 0, 0.75])]
+
+
 def test_similar_stations_equal_brute_force(spark, awkward_dir):
     shares = profiles(awkward_dir, by_day_type=True)
     wanted = []

@@ -80,6 +80,13 @@ def assert_feed_is_dealt_out_first(plan: str, tasks: int) -> None:
     assert re.match(rf" hashpartitioning\(.*hour_start.*, {tasks}\)", scan_stage)
 
 
+def assert_profiles_are_running_totals(plan: str) -> None:
+    """A station's hours are totalled before they meet in one task, which buffers none of them."""
+    assert not re.search("ObjectHashAggregate|Sort", plan)
+    assert plan.count("Exchange") == 2
+    assert re.search(r"partitioning\(station_complex_id#\d+, \d+\).*\n.*HashAggregate.*sum", plan)
+
+
 def test_a_line_is_split_once_and_combined_before_each_shuffle(lines):
     plan = physical_plan(hourly_totals(line_records(lines)))
     assert plan.count("split(regexp_replace(line") == 1
@@ -118,6 +125,12 @@ def test_similar_stations_build_their_profiles_in_tasks_of_a_fixed_size(spark, f
     assert_feed_is_dealt_out_first(physical_plan(stored.call_args.args[0]), tasks)
 
 
+def test_similar_stations_keep_only_running_totals_per_station(spark, awkward_dir):
+    with patch("faregate.operators.neighbours.materialize", wraps=materialize) as stored:
+        QUERIES["similar_stations"](spark, awkward_dir)
+    assert_profiles_are_running_totals(physical_plan(stored.call_args.args[0]))
+
+
 def test_station_clusters_build_their_profiles_in_tasks_of_a_fixed_size(spark, feed):
     data_dir, tasks = feed
     with patch("faregate.models.rhythms.materialize", wraps=materialize) as stored:
