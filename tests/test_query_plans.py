@@ -138,6 +138,12 @@ def test_station_clusters_build_their_profiles_in_tasks_of_a_fixed_size(spark, f
     assert_feed_is_dealt_out_first(physical_plan(stored.call_args.args[0]), tasks)
 
 
+def test_station_clusters_keep_only_running_totals_per_station(spark, awkward_dir):
+    with patch("faregate.models.rhythms.materialize", wraps=materialize) as stored:
+        QUERIES["station_profile_clusters"](spark, awkward_dir)
+    assert_profiles_are_running_totals(physical_plan(stored.call_args.args[0]))
+
+
 @pytest.mark.parametrize("name", SINGLE_PASS_REPORTS)
 def test_a_report_reads_the_feed_once_and_stays_distributed(spark, awkward_dir, name):
     plan = physical_plan(QUERIES[name](spark, awkward_dir))
