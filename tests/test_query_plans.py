@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from faregate.audits.outcomes import outcomes_by_file
 from faregate.operators.groups import with_group_values
-from faregate.operators.records import hourly_totals, line_records
+from faregate.operators.records import feed_records, hourly_totals, line_records
 from faregate.operators.validation import classify
 from faregate.plans.repairs import recover
 from faregate.plans.staging import stage_fields
@@ -72,6 +72,18 @@ def feed(request, spark, tmp_path, monkeypatch) -> tuple[str, int]:
     return write_tables(tmp_path, fare_counts=rows), len(rows) // FEED_ROWS_PER_TASK
 
 
+def write_station_files(data_dir, stations: int) -> str:
+    """A made-up feed with one file of 30 days for each of so many stations."""
+    for station in map(str, range(stations)):
+        rows = [feed_row(f"2024-03-{day:02} 08:15", station=station) for day in range(1, 31)]
+        write_tables(data_dir, station, fare_counts=rows)
+    return str(data_dir)
+
+
+def rows_per_task(scan) -> list[int]:
+    return [rows for _, rows in scan.groupBy(F.spark_partition_id()).count().collect()]
+
+
 def assert_feed_is_dealt_out_first(plan: str, tasks: int) -> None:
     """The tasks that scan the feed gather nothing, and pass their rows on to `tasks` others."""
     scan_stage = plan.rpartition("Exchange")[2]
@@ -144,6 +156,33 @@ def test_station_clusters_keep_only_running_totals_per_station(spark, awkward_di
     assert_profiles_are_running_totals(physical_plan(stored.call_args.args[0]))
 
 
+def test_station_clusters_scan_a_longer_feed_in_more_tasks_and_not_in_larger_ones(spark, tmp_path):
+    largest = []
+    for stations in (24, 72):
+        data_dir = write_station_files(tmp_path / str(stations), stations)
+        with patch("faregate.operators.records.feed_records", wraps=feed_records) as cleaned:
+            assert QUERIES["station_profile_clusters"](spark, data_dir).count() == stations
+        scanned = rows_per_task(cleaned.call_args.args[0])
+        assert sum(scanned) == 30 * stations
+        largest.append(max(scanned))
+    assert largest[0] == largest[1]
+
+
+def test_reading_the_feed_leaves_the_session_as_it_was(spark, awkward_dir):
+    before = spark.conf.getAll
+    assert read_table(spark, awkward_dir, "fare_counts").sparkSession is spark
+    assert spark.conf.getAll == before
+
+
+def test_the_feed_is_read_under_the_settings_of_the_session(spark, tmp_path, configure):
+    data_dir = write_station_files(tmp_path, 24)
+    # A damaged file, made up for the test.
+    (tmp_path / "fare_counts.parquet" / "damaged.parquet").write_text("not a Parquet file")
+    configure("spark.sql.files.ignoreCorruptFiles", True)
+    configure("spark.sql.files.maxPartitionBytes", "1m")
+    assert rows_per_task(read_table(spark, data_dir, "fare_counts")) == [30] * 24
+
+
 @pytest.mark.parametrize("name", SINGLE_PASS_REPORTS)
 def test_a_report_reads_the_feed_once_and_stays_distributed(spark, awkward_dir, name):
     plan = physical_plan(QUERIES[name](spark, awkward_dir))
