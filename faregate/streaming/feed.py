stream_on_time_totals: send both facts of a record to one task

Symptom: The stream shuffled 464 MB to total a feed of 62 MB.
Evidence: An on-time record is booked as two facts, which hashed to different tasks. They took 228 MB to reach the state store, and 8.7 of 10.5 million rows were left unsummed for the next shuffle (169 MB).
Fix: Mark the facts with values that hash alike and make them after copies are merged, so a pair compresses together and is summed where it lands. The state key changes: start an existing on-time stream again in a new folder.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1647 -> 1443 s, shuffle 5.55 -> 3.58 GB, spill 0.00 -> 0.00 GB, read 1.06 -> 1.06 GB, longest task 29 -> 20 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 10834 -> 9186 s, shuffle 32.93 -> 21.22 GB, spill 0.00 -> 0.00 GB, read 7.08 -> 7.09 GB, longest task 46 -> 43 s, peak JVM execution memory of a task 403 -> 369 MB; with hot keys, at 1 GB of input CPU 1655 -> 1442 s, shuffle 5.14 -> 3.33 GB, spill 0.00 -> 0.00 GB, read 1.04 -> 1.04 GB, longest task 30 -> 21 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -51,9 +51,13 @@ def start_on_time_totals(
     counts = valid_counts(fare_counts, settings.year)
     on_time = F.col("received_at") <= plus_hours(F.col("hour_start"), close_after_hours)
     # Being seen books a record as late, and being on time moves it over. Each happens only once.
-    facts = F.explode(F.when(on_time, F.lit([False, True])).otherwise(F.lit([False])))
-    moves, riders = F.col("moves"), F.col("ridership")
-    changes = first_sightings(counts.select(*RECORD, facts.alias("moves"))).select(
+    # Unlike false and true, these two marks add nothing to Spark's hash. Both facts of a record
+    # thus travel side by side to one task, which adds them up before the next shuffle.
+    seen, moved = F.lit(None), F.struct()
+    facts = F.explode(F.when(F.col("on_time"), F.array(seen, moved)).otherwise(F.array(seen)))
+    reports = counts.select(*RECORD, on_time.alias("on_time"))
+    moves, riders = F.col("moves").isNotNull(), F.col("ridership")
+    changes = first_sightings(reports, [facts.alias("moves"), *RECORD]).select(
         *HOURLY_KEY,
         F.when(moves, riders).otherwise(0).alias("on_time_ridership"),
         F.when(moves, -riders).otherwise(riders).alias("late_ridership"),

@@ -5,12 +5,12 @@ still count correctly. State is one small entry per distinct record of the one y
 covers, and it is kept on disk in RocksDB, not on the heap.
 """
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from faregate.schemas import DEFAULT_YEAR, RECORD
@@ -50,8 +50,8 @@ def one_off_settings(spark: SparkSession) -> StreamSettings:
     return StreamSettings(scratch_folder(spark, "stream"))
 
 
-def first_sightings(rows: DataFrame) -> DataFrame:
-    """Each distinct row of a stream, in the first batch that has it.
+def first_sightings(rows: DataFrame, columns: Sequence[Column | str] = ("*",)) -> DataFrame:
+    """Each distinct row that `columns` select from a stream, in the first batch that has it.
 
     Streaming `dropDuplicates` shuffles every copy of a row to one task. Copies are therefore merged
     within each Arrow batch first, so a gate that repeats one row without end cannot stall the job.
@@ -62,7 +62,7 @@ def first_sightings(rows: DataFrame) -> DataFrame:
             groups = table.group_by(table.column_names, use_threads=False)
             yield from groups.aggregate([]).to_batches()
 
-    return rows.mapInArrow(merge_copies, rows.schema).dropDuplicates()
+    return rows.mapInArrow(merge_copies, rows.schema).select(*columns).dropDuplicates()
 
 
 def new_records(rows: DataFrame) -> DataFrame:

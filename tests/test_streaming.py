@@ -1,12 +1,15 @@
 """The streams give the batch results, whatever the order of arrival and wherever they stop."""
 
+from datetime import datetime
 from random import Random
 
 import pyarrow as pa
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from faregate.operators.records import with_hour_as_text
+from faregate.schemas import LABELS
 from faregate.sources.parquet import Period
 from faregate.sources.streams import stream_lines, stream_table
 from faregate.sources.versioned import VersionedTable
@@ -109,6 +112,32 @@ def test_a_late_record_moves_when_an_on_time_copy_turns_up(spark, tmp_path):
     assert late_row.received_at.second == 1
 
 
+def test_both_facts_of_an_on_time_record_reach_one_task(spark, tmp_path, monkeypatch):
+    facts = []
+
+    def note_tasks(_table, batch, **_note):
+        facts.extend(batch.select("station_complex_id", F.spark_partition_id()).collect())
+
+    monkeypatch.setattr(VersionedTable, "append", note_tasks)
+    counts = [feed_row("2024-03-09 08:40", station=str(n)) for n in range(50)]
+    write_tables(tmp_path, fare_counts=counts)
+    catch_up(spark, "stream_on_time_totals", tmp_path, StreamSettings(str(tmp_path / "out")))
+    assert (len(facts), len(set(facts))) == (100, 50)
+
+
+def test_on_time_totals_ignore_nulls_repeats_and_empty_files(spark, tmp_path):
+    time, late = "2024-03-09 08:40", "2024-04-01"
+    counts = [feed_row(time, 5), feed_row(time, 5, late), feed_row(time, 7, late)]
+    needed = ("transit_timestamp", *LABELS, "ridership")
+    counts += [feed_row(time, 100) | {name: None} for name in needed]
+    settings = StreamSettings(str(tmp_path / "out"))
+    for n, rows in enumerate([[], counts * 2, counts]):
+        write_tables(tmp_path, str(n), fare_counts=rows)
+        catch_up(spark, "stream_on_time_totals", tmp_path, settings)
+    totals = rows_of(VersionedTable(spark, settings.folder).read())
+    assert totals == [(datetime(2024, 3, 9, 8), "1", "tap", 5, 7)]
+
+
 def test_a_stream_with_an_interval_keeps_taking_files(spark, tmp_path):
     landing, folder = tmp_path / "landing", str(tmp_path / "out")
     landing.mkdir()
