stream_crowding_alerts: total and store windows with one shuffle

Symptom: The stream shuffled 430 MB for a feed of 62 MB.
Evidence: Each station hour became three window rows before it moved. They took 105 MB to be summed and another 78 MB to be laid out in files.
Fix: Shuffle the station hours once by station, sum each window there and write it from the same task. A month of the windows table now gets a file per task; day tables and merges are gathered as before.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1218 -> 1021 s, shuffle 4.99 -> 2.42 GB, spill 0.00 -> 0.00 GB, read 0.68 -> 0.54 GB, longest task 18 -> 18 s, peak JVM execution memory of a task 436 -> 470 MB; at 6 GB of input CPU 6776 -> 5453 s, shuffle 29.02 -> 14.67 GB, spill 5.81 -> 0.00 GB, read 5.43 -> 3.69 GB, longest task 79 -> 22 s, peak JVM execution memory of a task 1544 -> 403 MB; with hot keys, at 1 GB of input CPU 1066 -> 914 s, shuffle 4.74 -> 2.27 GB, spill 0.00 -> 0.00 GB, read 0.66 -> 0.53 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 604 -> 503 MB.

@@ -32,13 +32,15 @@ class Period(StrEnum):
 DEFAULT_PERIOD = Period.MONTH
 
 
-def partitioned_writer(frame: DataFrame, column: str, value: Column) -> DataFrameWriter:
+def partitioned_writer(
+    frame: DataFrame, column: str, value: Column, rebalance: bool = True
+) -> DataFrameWriter:
     """A Parquet writer with one folder `column=...` per `value` and files of a sensible size.
 
     Rebalancing gathers a small partition into one file and splits a large one over many tasks.
     """
     frame = frame.withColumn(column, value)
-    if frame.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true":
+    if rebalance and frame.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true":
         frame = frame.hint("rebalance", column)
     return frame.write.format("parquet").partitionBy(column)
 

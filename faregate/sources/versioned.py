@@ -93,25 +93,34 @@ class VersionedTable:
         starts = rows.select(self._partition().alias("start")).distinct()
         return sorted(name for (name,) in starts.select(F.col("start").cast("string")).collect())
 
-    def append(self, rows: DataFrame, **note) -> None:
-        """Add `rows`."""
-        self.replace([], rows, **note)
+    def append(self, rows: DataFrame, *, combined: bool = False, **note) -> None:
+        """Add `rows`. See `replace` for `combined`."""
+        self.replace([], rows, combined=combined, **note)
 
     def overwrite(self, rows: DataFrame, **note) -> None:
         """Make `rows` the whole content of the table."""
         self.replace(self._manifest["folders"], rows, **note)
 
-    def replace(self, partitions: Collection[str], rows: DataFrame, **note) -> None:
-        """Empty the given partitions and add `rows`, in one step."""
+    def replace(
+        self, partitions: Collection[str], rows: DataFrame, *, combined: bool = False, **note
+    ) -> None:
+        """Empty the given partitions and add `rows`, in one step.
+
+        Rows that a shuffle has just `combined` to one per key are written by the tasks that hold
+        them. Only a table of days still gathers them, or each task would leave hundreds of files.
+        """
         folders, merging = {}, []
         for partition, names in self._manifest["folders"].items():
             if partition not in partitions:
                 folders[partition] = names[: self._staying(names)]
                 merging += names[len(folders[partition]) :]
         if merging:
-            rows = rows.unionByName(self._scan(merging))
+            rows, combined = rows.unionByName(self._scan(merging)), False
+        if not combined:
+            rows = self._combined(rows)
+        rebalance = not combined or self._manifest["period"] == Period.DAY
         write = unique_name()
-        writer = partitioned_writer(self._combined(rows), _PARTITION, self._partition())
+        writer = partitioned_writer(rows, _PARTITION, self._partition(), rebalance)
         writer.save(str(self._own.claim(f"data/{write}")))
         written = self._written(write)
         for partition, name in written.items():

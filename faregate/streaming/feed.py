@@ -3,7 +3,7 @@
 Each `start_*` function keeps a `VersionedTable` in the folder of its settings.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -90,14 +90,10 @@ def start_crowding_alerts(
 
     def store(records: DataFrame, batch_id: int) -> None:
         with materialized(station_hours(records), spark) as hours:
-            added = hours.withColumn("window", window).selectExpr(
-                STATION,
-                "window.start AS window_start",
-                "window.end AS window_end",
-                "total_ridership",
-            )
+            added = hours.select(STATION, window["start"].alias("window_start"))
             if not is_applied(windows, batch_id):
-                windows.append(added, batch_id=batch_id)
+                totals = _window_totals(hours, window_hours)
+                windows.append(totals, combined=True, batch_id=batch_id)
             nearby = windows.read(windows.partitions_of(added))
             crowded = nearby.where(F.col("total_ridership") >= threshold)
             lifted = crowded.join(added, [STATION, "window_start"], "left_semi")
@@ -107,6 +103,35 @@ def start_crowding_alerts(
     return start_updates(records, alerts, store, settings)
 
 
+def _window_totals(hours: DataFrame, window_hours: int) -> DataFrame:
+    """One row per station and sliding window with riders, from one shuffle of stored station hours.
+
+    An hour yields the windows in which it is the first with riders. However busy a station is, the
+    calendar bounds its rows.
+    """
+    # The rows multiply after the shuffle, so they keep as many tasks as wrote them.
+    by_station = hours.repartition(max(1, len(hours.inputFiles())), STATION)
+    time, hour, earlier = F.col("hour_start"), F.col("hour"), F.col("earlier")
+    in_order = Window.partitionBy(STATION).orderBy(hour)
+    frames = (in_order.rangeBetween(0, window_hours - 1 - n) for n in range(window_hours))
+    totalled = by_station.withColumn("hour", hour_number(time)).select(
+        STATION,
+        time,
+        F.coalesce(hour - F.lag(hour).over(in_order), F.lit(window_hours)).alias("gap"),
+        F.array(*(F.sum("total_ridership").over(frame) for frame in frames)).alias("totals"),
+    )
+    return (
+        totalled.select("*", F.posexplode("totals").alias("earlier", "total_ridership"))
+        .where(earlier < F.col("gap"))
+        .select(
+            STATION,
+            plus_hours(time, -earlier).alias("window_start"),
+            plus_hours(time, window_hours - earlier).alias("window_end"),
+            "total_ridership",
+        )
+    )
+
+
 def start_station_status(
     fare_counts: DataFrame, settings: StreamSettings, silent_after_hours: int = 24
 ) -> StreamingQuery:

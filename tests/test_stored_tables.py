@@ -57,6 +57,21 @@ def test_many_appends_are_merged(spark, table, monkeypatch):
     assert rows_of(table.read()) == [(MONDAY, n) for n in range(3)]
 
 
+@pytest.mark.parametrize(("period", "files"), [(Period.DAY, 1), (Period.MONTH, 2)])
+def test_combined_rows_are_gathered_only_for_days_and_merges(
+    spark, tmp_path, monkeypatch, period, files
+):
+    monkeypatch.setattr(versioned, "MAX_APPENDS", 2)
+    schema = "day DATE, key BIGINT, n BIGINT"
+    table = VersionedTable.create_if_missing(spark, tmp_path, schema, "day", period, sums("n"))
+    keys = spark.range(4, numPartitions=2)
+    rows = keys.selectExpr("DATE '2024-01-01' AS day", "id AS key", "1L AS n")
+    for wanted_files in (files, 2 * files, 1):
+        table.append(rows, combined=True)
+        assert len(table.read().inputFiles()) == wanted_files
+    assert rows_of(table.read()) == [(MONDAY, key, 3) for key in range(4)]
+
+
 def test_small_late_batches_write_little_and_leave_few_dead_folders(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(versioned, "MAX_APPENDS", 4)
     monkeypatch.setattr(versioned, "KEPT_VERSIONS", 1)

@@ -1,6 +1,8 @@
 """The streams give the batch results, whatever the order of arrival and wherever they stop."""
 
-from datetime import datetime
+from collections import Counter
+from datetime import datetime, timedelta
+from itertools import product
 from random import Random
 
 import pyarrow as pa
@@ -10,6 +12,7 @@ from pyspark.sql import functions as F
 
 from faregate.operators.records import with_hour_as_text
 from faregate.schemas import LABELS
+from faregate.sources import versioned
 from faregate.sources.parquet import Period
 from faregate.sources.streams import stream_lines, stream_table
 from faregate.sources.versioned import VersionedTable
@@ -22,6 +25,7 @@ from tests.support import (
     expected,
     feed_row,
     frame,
+    physical_plan,
     raw_line,
     rows_of,
     side_by_side,
@@ -138,6 +142,47 @@ def test_on_time_totals_ignore_nulls_repeats_and_empty_files(spark, tmp_path):
     assert totals == [(datetime(2024, 3, 9, 8), "1", "tap", 5, 7)]
 
 
+@pytest.fixture
+def write_plans(monkeypatch, configure) -> list[str]:
+    """The plan of each write to a stored table, as it is for tables too large to broadcast."""
+    plans, writer_of = [], versioned.partitioned_writer
+
+    def note_plan(*arguments):
+        writer = writer_of(*arguments)
+        plans.append(physical_plan(writer._df))
+        return writer
+
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    monkeypatch.setattr(versioned, "partitioned_writer", note_plan)
+    return plans
+
+
+def test_windows_are_totalled_and_stored_with_one_shuffle(spark, tmp_path, write_plans):
+    write_tables(tmp_path, fare_counts=[feed_row("2024-03-09 08:40")])
+    catch_up(spark, "stream_crowding_alerts", tmp_path, StreamSettings(str(tmp_path / "out")))
+    windows_plan, _ = write_plans
+    assert windows_plan.count("Exchange") == 1
+
+
+@pytest.mark.parametrize("window_hours", [1, 3, 5])
+def test_windows_span_gaps_and_ignore_nulls_and_repeats(spark, tmp_path, window_hours):
+    # The turn of the year, the end of a month, and an hour that a clock change skips.
+    firsts = datetime(2024, 1, 1), datetime(2024, 1, 31, 22), datetime(2024, 3, 10, 1)
+    hour, counts, totals = timedelta(hours=1), [], Counter()
+    for station, first, n in product("12", firsts, (0, 1, 2, 4, 7, 11, 20)):
+        time, riders = first + n * hour, 2**n * int(station)
+        counts += [feed_row(str(time), riders, station=name) for name in (station, station, None)]
+        for start in (time - earlier * hour for earlier in range(window_hours)):
+            totals[station, start, start + window_hours * hour] += riders
+    stream = stream_table(spark, write_tables(tmp_path, fare_counts=counts), "fare_counts")
+    settings = StreamSettings(str(tmp_path / "out"))
+    await_streams(feed.start_crowding_alerts(stream, settings, window_hours, threshold=7))
+    for folder, least in ((f"{settings.folder}/windows", 0), (settings.folder, 7)):
+        stored = VersionedTable(spark, folder).read().toArrow().to_pylist()
+        wanted = [(*window, total) for window, total in totals.items() if total >= least]
+        assert sorted(tuple(row.values()) for row in stored) == sorted(wanted)
+
+
 def test_a_stream_with_an_interval_keeps_taking_files(spark, tmp_path):
     landing, folder = tmp_path / "landing", str(tmp_path / "out")
     landing.mkdir()
