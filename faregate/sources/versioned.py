stream_crowding_alerts: join only months that already held windows

Symptom: Picking the alerts of a batch shuffled 69 MB and made the job's largest task.
Evidence: A semi join moved and sorted 5.8 million window keys, three per station hour, and removed none of the 108,337 crowded windows.
Fix: Read back the windows that were last written. A partition with one folder needs no join; the others are matched against the distinct keys of their newest folder. After a merge, some unchanged alerts are written again, which readers do not see.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1218 -> 1021 s, shuffle 4.99 -> 2.42 GB, spill 0.00 -> 0.00 GB, read 0.68 -> 0.54 GB, longest task 18 -> 18 s, peak JVM execution memory of a task 436 -> 470 MB; at 6 GB of input CPU 6776 -> 5453 s, shuffle 29.02 -> 14.67 GB, spill 5.81 -> 0.00 GB, read 5.43 -> 3.69 GB, longest task 79 -> 22 s, peak JVM execution memory of a task 1544 -> 403 MB; with hot keys, at 1 GB of input CPU 1066 -> 914 s, shuffle 4.74 -> 2.27 GB, spill 0.00 -> 0.00 GB, read 0.66 -> 0.53 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 604 -> 503 MB.

@@ -88,6 +88,22 @@ class VersionedTable:
         rows = self._scan(settled)
         return rows.union(self._combined(self._scan(layered))) if layered else rows
 
+    def read_last_written(self, partitions: Collection[str]) -> DataFrame:
+        """The current rows of the keys that were last appended or merged in each of `partitions`.
+
+        In a partition with one folder, those are all its rows, so it needs no join.
+        """
+        stored = self._manifest["folders"]
+        layered = {name: stored[name] for name in partitions if len(stored.get(name, ())) > 1}
+        rows = self.read(set(partitions) - layered.keys())
+        if not layered:
+            return rows
+        current = self._combined(self._scan([name for names in layered.values() for name in names]))
+        newest = self._scan([names[-1] for names in layered.values()])
+        keys = newest.drop(*self._manifest.get("aggregates") or ()).columns
+        same_key = [current[key].eqNullSafe(newest[key]) for key in keys]
+        return rows.union(current.join(newest, same_key, "left_semi"))
+
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions that `rows` belong to. The calendar bounds their number."""
         starts = rows.select(self._partition().alias("start")).distinct()

@@ -90,14 +90,12 @@ def start_crowding_alerts(
 
     def store(records: DataFrame, batch_id: int) -> None:
         with materialized(station_hours(records), spark) as hours:
-            added = hours.select(STATION, window["start"].alias("window_start"))
             if not is_applied(windows, batch_id):
                 totals = _window_totals(hours, window_hours)
                 windows.append(totals, combined=True, batch_id=batch_id)
-            nearby = windows.read(windows.partitions_of(added))
-            crowded = nearby.where(F.col("total_ridership") >= threshold)
-            lifted = crowded.join(added, [STATION, "window_start"], "left_semi")
-            alerts.append(lifted, batch_id=batch_id)
+            starts = hours.select(window["start"].alias("window_start"))
+            lifted = windows.read_last_written(windows.partitions_of(starts))
+            alerts.append(lifted.where(F.col("total_ridership") >= threshold), batch_id=batch_id)
 
     records = new_records(valid_counts(fare_counts, settings.year))
     return start_updates(records, alerts, store, settings)

@@ -72,6 +72,15 @@ def test_combined_rows_are_gathered_only_for_days_and_merges(
     assert rows_of(table.read()) == [(MONDAY, key, 3) for key in range(4)]
 
 
+def test_the_last_written_keys_come_with_their_whole_totals(spark, tmp_path):
+    schema = "day DATE, key BIGINT, n BIGINT"
+    table = VersionedTable.create_if_missing(spark, tmp_path, schema, "day", Period.DAY, sums("n"))
+    table.append(frame(spark, schema, [(MONDAY, key, 1) for key in (None, 1, 2)]))
+    table.append(frame(spark, schema, [(MONDAY, None, 1), (MONDAY, 1, 2), (TUESDAY, 2, 3)] * 2))
+    written = table.read_last_written([str(MONDAY), str(TUESDAY), "2024-01-03"])
+    assert rows_of(written) == [(MONDAY, None, 3), (MONDAY, 1, 5), (TUESDAY, 2, 6)]
+
+
 def test_small_late_batches_write_little_and_leave_few_dead_folders(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(versioned, "MAX_APPENDS", 4)
     monkeypatch.setattr(versioned, "KEPT_VERSIONS", 1)

@@ -164,6 +164,21 @@ def test_windows_are_totalled_and_stored_with_one_shuffle(spark, tmp_path, write
     assert windows_plan.count("Exchange") == 1
 
 
+def test_only_a_revisited_month_needs_a_join_to_find_its_alerts(spark, tmp_path, write_plans):
+    settings = StreamSettings(str(tmp_path / "out"))
+
+    def joins_for(file_name: str, *counts: dict) -> int:
+        write_tables(tmp_path, file_name, fare_counts=counts)
+        catch_up(spark, "stream_crowding_alerts", tmp_path, settings)
+        return write_plans[-1].count("Join")
+
+    assert joins_for("first", feed_row("2024-03-05", 2000), feed_row("2024-03-09", 1999)) == 0
+    assert joins_for("empty") == 0
+    assert joins_for("late", feed_row("2024-03-09", 2), feed_row("2024-04-09", 2002)) == 1
+    written = spark.read.parquet(*VersionedTable(spark, settings.folder).folders())
+    assert rows_of(written.groupBy("total_ridership").count()) == [(2000, 3), (2001, 3), (2002, 3)]
+
+
 @pytest.mark.parametrize("window_hours", [1, 3, 5])
 def test_windows_span_gaps_and_ignore_nulls_and_repeats(spark, tmp_path, window_hours):
     # The turn of the year, the end of a month, and an hour that a clock change skips.
