@@ -82,11 +82,13 @@ def _readings(observations: DataFrame, year: int) -> DataFrame:
 
 
 def _in_boroughs(changes: DataFrame, stations: DataFrame) -> DataFrame:
-    """A batch by borough and hour. Rows are combined before they are joined with the stations."""
-    values = (F.expr(sql).alias(name) for name, sql in _AGGREGATES.items())
-    hours = changes.groupBy(STATION, "observed_in", "hour_start").agg(*values)
+    """The rows of a batch under their borough, for the table to combine.
+
+    A station hour's records lie in different tasks, so totalling them first would take a shuffle of
+    its own. With the borough known, each task comes down to one row per borough and hour.
+    """
     borough = F.coalesce("borough", "observed_in").alias("borough")
-    placed = with_borough(hours, stations).select(borough, "hour_start", *_AGGREGATES)
+    placed = with_borough(changes, stations).select(borough, "hour_start", *_AGGREGATES)
     return placed.where(F.col("borough").isNotNull())
 
 

@@ -18,7 +18,7 @@ from faregate.sources.streams import stream_lines, stream_table
 from faregate.sources.versioned import VersionedTable
 from faregate.streaming import feed, lines
 from faregate.streaming.updates import StreamSettings, await_streams, is_applied
-from faregate.streaming.weather import read_borough_hours, start_weather_join
+from faregate.streaming.weather import read_borough_hours, start_weather_join, stream_weather_join
 from tests.awkward_tables import STATIONS, awkward_rows
 from tests.support import (
     assert_same_rows,
@@ -198,6 +198,39 @@ def test_windows_span_gaps_and_ignore_nulls_and_repeats(spark, tmp_path, window_
         assert sorted(tuple(row.values()) for row in stored) == sorted(wanted)
 
 
+def test_riders_get_their_borough_before_they_are_totalled(spark, tmp_path, write_plans):
+    write_tables(tmp_path, fare_counts=[feed_row("2024-03-09 08:40")])
+    catch_up(spark, "stream_weather_join", tmp_path, StreamSettings(str(tmp_path / "out")))
+    [plan] = write_plans
+    assert "Aggregate" not in plan[plan.index("Join") :]
+    assert "Broadcast" not in plan
+
+
+@pytest.mark.parametrize("broadcast_limit", [-1, "10m"])
+def test_the_weather_join_ignores_nulls_and_repeats(spark, tmp_path, configure, broadcast_limit):
+    configure("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
+    eight, nine, most = datetime(2024, 3, 9, 8), datetime(2024, 3, 9, 9), 2**31 - 1
+    stations = [("1", "A", "North"), ("2", "B", "North"), ("3", "C", None)]
+    counts = [feed_row(str(eight), most, station=name) for name in ("1", "2", "3", "4", None)]
+    observations = [
+        ("North", eight, 4.0, None),
+        ("North", eight, float("nan"), 0.5),
+        ("North", None, 30.0, 9.0),
+        ("South", eight, 30.0, 9.0),
+        (None, eight, 30.0, 9.0),
+    ]
+    data_dir = write_tables(
+        tmp_path,
+        fare_counts=[*counts, feed_row(str(nine))] * 2,
+        station_complexes=stations,
+        weather_observations=observations * 2,
+    )
+    assert rows_of(stream_weather_join(spark, data_dir)) == [
+        ("North", eight, 2 * most, 1, 4.0, 0.5),
+        ("North", nine, 5, 0, None, None),
+    ]
+
+
 def test_a_stream_with_an_interval_keeps_taking_files(spark, tmp_path):
     landing, folder = tmp_path / "landing", str(tmp_path / "out")
     landing.mkdir()
